@@ -1,71 +1,66 @@
-"""Strict readers of JSON values held as variants.
+"""Strict readers of JSON values held as variants. Each takes and returns a Spark SQL expression.
 
 A variant keeps apart what ``from_json`` merges: an absent key is SQL null, while JSON null is a
 value, and ``"true"`` is not ``true``. The feed's defaults and faults depend on both differences.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 SEALED_ROOT = "$[0]"
 
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
-def parse_sealed(text: Column) -> Column:
+def parse_sealed(text: str) -> str:
     """Parse a text into a variant that holds its value at ``SEALED_ROOT``; null if it is no JSON.
 
     Spark's parser stops after the first value and ignores whatever follows. Parsing
     ``[text, hash of text]`` instead lets ``is_one_object`` see that the whole text was consumed.
     """
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    return f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
 
 
-def is_one_object(sealed: Column, text: Column) -> Column:
+def is_one_object(sealed: str, text: str) -> str:
     """Whether ``text``, parsed by ``parse_sealed``, is exactly one JSON object."""
-    seal_intact = F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
-    return seal_intact & is_object(sealed, SEALED_ROOT)
+    return f"(try_variant_get({sealed}, '$[1]', 'bigint') <=> xxhash64({text}) AND {is_object(sealed, SEALED_ROOT)})"
 
 
-def value_at(value: Column, path: Column | str) -> Column:
-    """The variant at a path; SQL null if any level is absent."""
-    return F.try_variant_get(value, path, "variant")
+def is_present(value: str, path: str) -> str:
+    """Whether anything stands at a path, be it JSON null."""
+    return f"(try_variant_get({value}, '{path}') IS NOT NULL)"
 
 
-def is_object(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, path, "struct<>").isNotNull()
+def is_object(value: str, path: str) -> str:
+    return f"(try_variant_get({value}, '{path}', 'struct<>') IS NOT NULL)"
 
 
-def is_non_object(value: Column, path: str) -> Column:
-    """Whether something is present at a path, be it JSON null, that is not an object."""
-    return ~is_object(value, path) & value_at(value, path).isNotNull()
+def is_non_object(value: str, path: str) -> str:
+    return f"(NOT {is_object(value, path)} AND {is_present(value, path)})"
 
 
-def scalar_type(value: Column) -> Column:
+def scalar_type(value: str) -> str:
     """The JSON type of a scalar: ``string``, ``number``, ``boolean`` or ``null``; else SQL null."""
-    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
-    names |= dict.fromkeys(("BIGINT", "DECIMAL", "DOUBLE"), "number")
-    lookup = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return F.try_element_at(lookup, F.substring_index(F.schema_of_variant(value), "(", 1))
+    return f"""try_element_at(
+        map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null',
+            'BIGINT', 'number', 'DECIMAL', 'number', 'DOUBLE', 'number'),
+        substring_index(schema_of_variant({value}), '(', 1))"""
 
 
-def parse_text(value: Column) -> Column:
+def parse_text(value: str) -> str:
     """A JSON string without its escapes; JSON null becomes SQL null."""
-    return value.try_cast("string")
+    return f"try_cast({value} AS string)"
 
 
-def parse_measure(value: Column) -> Column:
+def parse_measure(value: str) -> str:
     """A JSON number or decimal string as a double, else null. A cast alone accepts ``1d`` and ``true``."""
-    readable = parse_text(value).rlike(_DECIMAL) | (F.schema_of_variant(value) == "DOUBLE")
-    return F.when(readable, value.try_cast("double"))
+    decimal = f"try_cast(regexp_extract({parse_text(value)}, r'{_DECIMAL}', 0) AS double)"
+    beyond_range = f"if(schema_of_variant({value}) = 'DOUBLE', try_cast({value} AS double), NULL)"
+    return f"coalesce({decimal}, {beyond_range})"
 
 
-def flag_to_int(value: Column) -> Column:
+def flag_to_int(value: str) -> str:
     """A JSON boolean as 1 or 0, else null."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean").cast("long"))
+    return f"if(schema_of_variant({value}) = 'BOOLEAN', bigint(try_cast({value} AS boolean)), NULL)"
 
 
-def nested_default(value: Column, parsed: Column, default: Column) -> Column:
+def nested_default(value: str, parsed: str, default: str) -> str:
     """``default`` where a value or one of its parents is absent, else ``parsed``, even if that is null."""
-    return F.when(value.isNull(), default).otherwise(parsed)
+    return f"if({value} IS NULL, {default}, {parsed})"

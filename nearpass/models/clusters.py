@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from nearpass.models.points import AXES, sql_double, standardized
+from nearpass.functions.numbers import sql_double
+from nearpass.models.points import AXES, standardized
 from nearpass.schemas import KEY, schema_of
 from nearpass.sources.literal import literal_rows
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType
 
-from nearpass.models.points import AXES, sql_double
+from nearpass.functions.numbers import sql_double
+from nearpass.models.points import AXES
 from nearpass.schemas import KEY, schema_of
 from nearpass.sources.literal import literal_rows
 
@@ -21,6 +22,7 @@ _KNOTS = {
     "log_size": (0.1, 0.14, 0.2, 0.3, 0.5),
     "log_distance": (1e6, 7.5e6, 2e7),
 }
+_CELLS_PER_DECADE = 20
 _SCORE_BINS = 10_000
 _MODEL_SCHEMA = schema_of(terms=ArrayType(StringType()), weights=ArrayType(DoubleType()), intercept=DoubleType())
 
@@ -56,13 +58,19 @@ class HazardModel:
 
 
 def fit_hazard_model(points: DataFrame) -> HazardModel:
-    """A logistic regression of ``hazardous``, piecewise linear in the axes; even odds if there are no points."""
+    """A logistic regression of ``hazardous``, piecewise linear in the axes; even odds if there are no points.
+
+    Neighbouring points of one class are first merged into a weighted one. That takes a single pass,
+    and the many passes of the fit then read a table that hardly grows with the data.
+    """
     if points.isEmpty():
         return HazardModel([], [], 0.0)
+    cell = (F.floor(F.col(axis) * _CELLS_PER_DECADE) for axis in AXES)
+    merged = points.groupBy("hazardous", *cell).agg(F.count("*").alias("n"), *(F.avg(axis).alias(axis) for axis in AXES))
     terms = [*AXES, *(f"greatest({axis} - log10({knot}), 0)" for axis, knots in _KNOTS.items() for knot in knots)]
     features = array_to_vector(F.expr(f"array({', '.join(terms)})"))
-    training = points.select(features.alias("features"), F.col("hazardous").cast("double").alias("label"))
-    fitted = LogisticRegression(family="binomial", regParam=1e-4, maxIter=25, tol=1e-4).fit(training)
+    training = merged.select(features.alias("features"), F.col("hazardous").cast("double").alias("label"), "n")
+    fitted = LogisticRegression(family="binomial", weightCol="n", regParam=1e-4, maxIter=25, tol=1e-4).fit(training)
     return HazardModel(terms, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 

@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearpass.models.points import AXES, sql_double, standardized
+from nearpass.functions.numbers import sql_double
+from nearpass.models.points import AXES, standardized
 from nearpass.schemas import KEY
 
 # The 99.9th percentile of the chi-squared distribution with three degrees of freedom.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearpass.functions.measures import all_known, is_hazardous
+from nearpass.functions.numbers import sql_double
 from nearpass.schemas import KEY, SIZE_SPEED_DISTANCE
 
 AXES = ("log_size", "log_speed", "log_distance")
@@ -18,8 +19,3 @@ def to_points(approaches: DataFrame) -> DataFrame:
 def standardized(axis: str, mean: float, deviation: float) -> str:
     """SQL for an axis in standard deviations from its mean; 0 if it does not vary."""
     return f"(({axis} - {sql_double(mean)}) / {sql_double(deviation)})" if deviation else "0D"
-
-
-def sql_double(value: float) -> str:
-    """A finite number as an SQL literal that loses no precision."""
-    return f"({float(value)!r}D)"

@@ -20,16 +20,16 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     edges = materialize(edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")))
     while True:
         parents = materialize(edges.groupBy("node").agg(F.min("root").alias("parent")))
-        grandparents = parents.toDF("parent", "grandparent")
-        jumped = parents.join(grandparents, "parent", "left").selectExpr(
-            "node", "coalesce(grandparent, parent) AS root", "grandparent IS NOT NULL AS moved"
-        )
-        hooked = (
+        # A node's edge to its parent jumps to the grandparent; its other neighbours are hooked there too.
+        edges = materialize(
             edges.join(parents, "node")
-            .where("root != parent")
-            .selectExpr("root AS node", "parent AS root", "true AS moved")
+            .join(parents.toDF("parent", "grandparent"), "parent", "left")
+            .selectExpr(
+                "if(root = parent, node, root) AS node",
+                "coalesce(grandparent, parent) AS root",
+                "root != parent OR grandparent IS NOT NULL AS moved",
+            )
             .distinct()
         )
-        edges = materialize(jumped.unionByName(hooked))
         if edges.where("moved").isEmpty():
             return edges.drop("moved")

@@ -4,13 +4,12 @@ A point beats another if it is no higher in any cost and lower in at least one.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import product
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearpass.functions.numbers import sql_double
 from nearpass.operators.ordered import OrderedGroups, lowest, number_rows, scan_groups
 from nearpass.scratch import materialize
 
@@ -31,9 +30,11 @@ def _beaten_by_a_leader(points: DataFrame) -> Column:
     scaled = [f"signum({axis}) * log1p(abs({axis}))" for axis in _POINT]
     scores = (" + ".join(f"{weight} * {cost}" for weight, cost in zip(weights, scaled)) for weights in _WEIGHTS)
     leaders = set(points.selectExpr(*(f"min_by(struct(_x, _y, _z), {score})" for score in scores)).first()) - {None}
-    x, y, z = map(F.col, _POINT)
-    beaten = ((x >= a) & (y >= b) & (z >= c) & ((x > a) | (y > b) | (z > c)) for a, b, c in leaders)
-    return reduce(or_, beaten, F.lit(False))
+    beaten = (
+        f"(_x >= {x} AND _y >= {y} AND _z >= {z} AND (_x > {x} OR _y > {y} OR _z > {z}))"
+        for x, y, z in (map(sql_double, leader) for leader in leaders)
+    )
+    return F.expr(" OR ".join(beaten) or "false")
 
 
 def _front(points: DataFrame) -> DataFrame:

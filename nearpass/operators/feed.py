@@ -7,10 +7,8 @@ are shuffled and never the documents.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import getitem, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearpass.functions.variants import (
@@ -18,27 +16,29 @@ from nearpass.functions.variants import (
     flag_to_int,
     is_non_object,
     is_one_object,
+    is_present,
     nested_default,
     parse_measure,
     parse_sealed,
     parse_text,
-    value_at,
 )
 from nearpass.schemas import BUSINESS_COLUMNS, MEASURES
 
 ELEMENT_KEY = ("response_id", "pos")
 FETCH_KEY = ("feed_date", "attempt")
 WHOLE_RESPONSE = -1
+IS_HTTP_ERROR = "(http_status IS NULL OR http_status >= 400)"
 
-_DAY_INDEX = f"{SEALED_ROOT}.near_earth_objects"
-_OBJECT_TYPE = """struct<
-    id: variant, name: variant, is_potentially_hazardous_asteroid: variant,
-    estimated_diameter: struct<
-        kilometers: struct<estimated_diameter_min: variant, estimated_diameter_max: variant>>>"""
-_APPROACH_TYPE = """struct<
-    close_approach_date: variant, orbiting_body: variant,
-    relative_velocity: struct<kilometers_per_hour: variant>, miss_distance: struct<kilometers: variant>>"""
 _PART_PATHS = {"object": "$", "approach": "$.close_approach_data[0]"}
+_PART_TYPES = {
+    "object": """struct<
+        id: variant, name: variant, is_potentially_hazardous_asteroid: variant,
+        estimated_diameter: struct<
+            kilometers: struct<estimated_diameter_min: variant, estimated_diameter_max: variant>>>""",
+    "approach": """struct<
+        close_approach_date: variant, orbiting_body: variant,
+        relative_velocity: struct<kilometers_per_hour: variant>, miss_distance: struct<kilometers: variant>>""",
+}
 
 
 @dataclass(frozen=True)
@@ -49,20 +49,18 @@ class Field:
     """
 
     source: str
-    parse: Callable[[Column], Column]
+    parse: Callable[[str], str]
     default: str | None = None
 
-    def value(self) -> Column:
-        found = F.col(self.source)
-        parsed = self.parse(found)
-        return parsed if self.default is None else nested_default(found, parsed, F.expr(self.default))
+    def value(self) -> str:
+        parsed = self.parse(self.source)
+        return parsed if self.default is None else nested_default(self.source, parsed, self.default)
 
-    def has_broken_parent(self) -> Column:
+    def has_broken_parent(self) -> str:
         """Whether the key is out of reach because a level above it is present but no object."""
         part, *keys = self.source.split(".")
-        parents = [".".join([_PART_PATHS[part], *keys[:depth]]) for depth in range(1, len(keys))]
-        broken = reduce(or_, (is_non_object(F.col("element"), parent) for parent in parents))
-        return F.col(self.source).isNull() & broken
+        parents = (".".join([_PART_PATHS[part], *keys[:depth]]) for depth in range(1, len(keys)))
+        return f"({self.source} IS NULL AND ({' OR '.join(is_non_object('element', path) for path in parents)}))"
 
 
 # The feed's field names, and the defaults for absent ones, in table order.
@@ -77,93 +75,77 @@ FIELDS = {
     "miss_distance_km": Field("approach.miss_distance.kilometers", parse_measure, "0"),
     "orbiting_body": Field("approach.orbiting_body", parse_text, "'Earth'"),
 }
+APPROACH_FIELDS = {name: field for name, field in FIELDS.items() if field.source.startswith("approach.")}
 
+_DAY_INDEX = f"{SEALED_ROOT}.near_earth_objects"
+_OWN_DAY = f"""concat('{_DAY_INDEX}["', string(feed_date), '"]')"""
 
-def is_http_error() -> Column:
-    """Whether a response timed out or came with a status of 400 or more."""
-    return F.expr("http_status IS NULL OR http_status >= 400")
+_RESPONSE_FAULT = f"""
+    CASE WHEN {IS_HTTP_ERROR} THEN 'http_error'
+         WHEN NOT {is_one_object("document", "body")} THEN 'bad_json'
+         WHEN objects IS NOT NULL THEN NULL
+         WHEN {is_non_object("document", _DAY_INDEX)} THEN 'bad_shape'
+         WHEN schema_of_variant(try_variant_get(document, {_OWN_DAY})) != 'VOID' THEN 'bad_shape'
+    END"""
 
+_BAD_MEASURE = " OR ".join(f"{name} IS NULL OR {FIELDS[name].has_broken_parent()}" for name in MEASURES)
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add ``objects``, the list under each response's own day, and ``fault``, if it is unreadable.
+_REASON = f"""
+    CASE WHEN pos = {WHOLE_RESPONSE} THEN fault
+         WHEN object.id IS NULL THEN 'missing_id'
+         WHEN object.name IS NULL THEN 'missing_name'
+         WHEN approach IS NULL AND {is_present("element", "$.close_approach_data")} THEN 'bad_approaches'
+         WHEN {_BAD_MEASURE} THEN 'bad_measure'
+         WHEN is_potentially_hazardous IS NULL THEN 'bad_flag'
+    END"""
 
-    The faults are ``http_error``, ``bad_json`` and ``bad_shape``. Lists of other days are ignored.
-    """
-    document = F.col("document")
-    day_path = F.concat(F.lit(f'{_DAY_INDEX}["'), F.col("feed_date").cast("string"), F.lit('"]'))
-    day_entry = value_at(document, day_path)
-    bad_shape = F.col("objects").isNull() & (
-        is_non_object(document, _DAY_INDEX) | (day_entry.isNotNull() & ~F.is_variant_null(day_entry))
-    )
-    fault = (
-        F.when(is_http_error(), "http_error")
-        .when(~is_one_object(document, F.col("body")), "bad_json")
-        .when(bad_shape, "bad_shape")
-    )
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Replace each body by ``objects``, the list under its own day, and a ``fault`` if it is unreadable."""
+    kept = [name for name in responses.columns if name != "body"]
     return (
-        responses.withColumn("document", parse_sealed(F.col("body")))
-        .withColumn("objects", F.try_variant_get(document, day_path, "array<variant>"))
-        .withColumn("fault", fault)
-        .select(*responses.columns, "fault", F.expr("if(fault IS NULL, objects, NULL) AS objects"))
+        responses.selectExpr("*", f"{parse_sealed('body')} AS document")
+        .selectExpr("*", f"try_variant_get(document, {_OWN_DAY}, 'array<variant>') AS objects")
+        .selectExpr(*kept, f"{_RESPONSE_FAULT} AS fault", "objects")
+        .selectExpr(*kept, "fault", "if(fault IS NULL, objects, NULL) AS objects")
     )
 
 
 def explode_objects(parsed: DataFrame) -> DataFrame:
     """One row per listed ``element`` and its ``pos``; one at ``WHOLE_RESPONSE`` if nothing is listed."""
-    exploded = parsed.select("*", F.posexplode_outer("objects").alias("pos", "element"))
-    return exploded.drop("body", "objects").fillna({"pos": WHOLE_RESPONSE})
+    exploded = parsed.selectExpr("* EXCEPT (objects)", "posexplode_outer(objects) AS (pos, element)")
+    return exploded.fillna({"pos": WHOLE_RESPONSE})
 
 
 def pick_first_approach(elements: DataFrame) -> DataFrame:
     """Add the structs that ``FIELDS`` read: the ``object`` and its first ``approach`` by position."""
-    return elements.withColumns(
-        {
-            "object": F.try_variant_get("element", _PART_PATHS["object"], _OBJECT_TYPE),
-            "approach": F.try_variant_get("element", _PART_PATHS["approach"], _APPROACH_TYPE),
-        }
-    )
-
-
-def drop_repeated_deliveries(elements: DataFrame) -> DataFrame:
-    """Keep each element once, however often its response was delivered."""
-    return elements.dropDuplicates(list(ELEMENT_KEY))
-
-
-def _element_fault() -> Column:
-    bad_measure = reduce(or_, (F.col(name).isNull() | FIELDS[name].has_broken_parent() for name in MEASURES))
-    has_approaches = value_at(F.col("element"), "$.close_approach_data").isNotNull()
-    return (
-        F.when(F.col("object.id").isNull(), "missing_id")
-        .when(F.col("object.name").isNull(), "missing_name")
-        .when(F.col("approach").isNull() & has_approaches, "bad_approaches")
-        .when(bad_measure, "bad_measure")
-        .when(F.col("is_potentially_hazardous").isNull(), "bad_flag")
-    )
+    parts = (f"try_variant_get(element, '{path}', '{_PART_TYPES[part]}') AS {part}" for part, path in _PART_PATHS.items())
+    return elements.selectExpr("*", *parts)
 
 
 def _judge_elements(responses: DataFrame) -> DataFrame:
-    reason = F.when(F.col("pos") == WHOLE_RESPONSE, F.col("fault")).otherwise(_element_fault())
     return (
         pick_first_approach(explode_objects(parse_responses(responses)))
-        .withColumns({name: field.value() for name, field in FIELDS.items()})
-        .withColumn("reason", reason)
+        .selectExpr("*", *(f"{field.value()} AS {name}" for name, field in FIELDS.items()))
+        .selectExpr("*", f"{_REASON} AS reason")
     )
 
 
-def examine(responses: DataFrame, **extras: Column) -> DataFrame:
+def examine(responses: DataFrame, **extras: str) -> DataFrame:
     """One row per listed element, with its flat columns and the ``reason`` why it is faulty, if it is.
 
     A response that is unreadable or lists nothing has one row at ``WHOLE_RESPONSE``, so every
-    response shows up. ``extras`` are further columns; they may read the JSON in ``element``.
+    response shows up, and a repeated one shows up once. ``extras`` are further columns as SQL; they
+    may read the JSON in ``element``.
     """
-    more = [column.alias(name) for name, column in extras.items()]
-    judged = _judge_elements(responses).select(*ELEMENT_KEY, *FETCH_KEY, *BUSINESS_COLUMNS, "reason", *more)
-    return drop_repeated_deliveries(judged)
+    more = (f"{expression} AS {name}" for name, expression in extras.items())
+    judged = _judge_elements(responses).selectExpr(*ELEMENT_KEY, *FETCH_KEY, *BUSINESS_COLUMNS, "reason", *more)
+    return judged.dropDuplicates(list(ELEMENT_KEY))
 
 
 def sound_objects(examined: DataFrame) -> DataFrame:
     """The rows of ``examine`` that are objects without a fault."""
-    return examined.where((F.col("pos") != WHOLE_RESPONSE) & F.col("reason").isNull()).drop("reason")
+    return examined.where(f"pos != {WHOLE_RESPONSE} AND reason IS NULL").drop("reason")
 
 
 def flatten(responses: DataFrame) -> DataFrame:
@@ -174,9 +156,8 @@ def flatten(responses: DataFrame) -> DataFrame:
 def violations(responses: DataFrame) -> DataFrame:
     """Every response and element that would fail its day's extract, with the first reason that applies."""
     # A filter on the reason would be pushed down and decode each element again for every check.
-    if_faulty = F.explode(F.when(F.col("reason").isNotNull(), F.array("reason")))
-    faulty = _judge_elements(responses).select(*ELEMENT_KEY, *FETCH_KEY, if_faulty.alias("reason"))
-    return drop_repeated_deliveries(faulty)
+    if_faulty = "explode(if(reason IS NULL, NULL, array(reason))) AS reason"
+    return _judge_elements(responses).selectExpr(*ELEMENT_KEY, *FETCH_KEY, if_faulty).distinct()
 
 
 def all_approaches(responses: DataFrame) -> DataFrame:
@@ -184,18 +165,13 @@ def all_approaches(responses: DataFrame) -> DataFrame:
 
     The load keeps only the first approach; ``is_closest`` at a later position shows what it misses.
     """
-    fields = {name: field for name, field in FIELDS.items() if field.source.startswith("approach.")}
-
-    def read_entry(entry: Column) -> Column:
-        found = {name: reduce(getitem, field.source.split(".")[1:], entry) for name, field in fields.items()}
-        return F.struct(*(field.parse(found[name]).alias(name) for name, field in fields.items()))
-
-    entries = F.try_variant_get("element", "$.close_approach_data", f"array<{_APPROACH_TYPE}>")
+    listed = f"try_variant_get(element, '$.close_approach_data', 'array<{_PART_TYPES['approach']}>')"
+    values = ", ".join(f"{field.parse(field.source)} AS {name}" for name, field in APPROACH_FIELDS.items())
     distances = F.col("entries.miss_distance_km")
     closest_pos = F.array_position(distances, F.array_min(F.filter(distances, lambda km: km > 0))) - 1
     return (
-        sound_objects(examine(responses, entries=F.transform(entries, read_entry)))
+        sound_objects(examine(responses, entries=f"transform({listed}, approach -> struct({values}))"))
         .withColumn("closest_pos", closest_pos)
-        .select(*ELEMENT_KEY, "neo_id", "closest_pos", F.posexplode("entries").alias("approach_pos", "entry"))
-        .select(*ELEMENT_KEY, "approach_pos", "neo_id", "entry.*", F.expr("approach_pos <=> closest_pos AS is_closest"))
+        .selectExpr(*ELEMENT_KEY, "neo_id", "closest_pos", "posexplode(entries) AS (approach_pos, entry)")
+        .selectExpr(*ELEMENT_KEY, "approach_pos", "neo_id", "entry.*", "approach_pos <=> closest_pos AS is_closest")
     )

@@ -47,7 +47,7 @@ class DailySummary:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._figures = PartitionedTable(spark, f"{path}/figures", _FIGURES_SCHEMA, "approach_year", [DATE])
+        self._figures = PartitionedTable(spark, f"{path}/figures", _FIGURES_SCHEMA, "approach_year")
         self._progress = PartitionedTable(spark, f"{path}/progress", _PROGRESS_SCHEMA, "refresh_number")
 
     def read(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from nearpass.functions.dates import on_days
-from nearpass.operators.feed import FETCH_KEY, is_http_error
+from nearpass.operators.feed import FETCH_KEY, IS_HTTP_ERROR
 from nearpass.schemas import RESPONSE_SCHEMA, schema_of
 from nearpass.sources.feed_service import REQUEST_SCHEMA, FeedService
 from nearpass.sources.literal import literal_rows
@@ -52,7 +52,7 @@ def fetch_days(
         if try_number > 1:
             time.sleep(service.retry_delay_seconds)
         answers = service.answer(literal_rows(spark, [(day, day) for day in to_ask], REQUEST_SCHEMA), try_number)
-        verdicts = answers.groupBy("feed_date").agg(F.max("attempt"), F.bool_or(is_http_error())).collect()
+        verdicts = answers.groupBy("feed_date").agg(F.max("attempt"), F.bool_or(F.expr(IS_HTTP_ERROR))).collect()
         fetched = {day: attempt for day, attempt, failed in verdicts if not failed}
         to_ask = [day for day, _, failed in verdicts if failed]
         results |= {day: DayFetch(day, try_number, FETCHED, attempt) for day, attempt in fetched.items()}

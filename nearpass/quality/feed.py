@@ -18,7 +18,7 @@ def default_usage(responses: DataFrame) -> DataFrame:
     """Per day and column with a default, how many sound objects lack its key, and how many hold null."""
     defaulted = {name: field.source for name, field in FIELDS.items() if field.default is not None}
     gaps = {
-        f"{name}_gap": F.expr(f"CASE WHEN {source} IS NULL THEN 'absent' WHEN is_variant_null({source}) THEN 'null' END")
+        f"{name}_gap": f"CASE WHEN {source} IS NULL THEN 'absent' WHEN is_variant_null({source}) THEN 'null' END"
         for name, source in defaulted.items()
     }
     counts = (
@@ -43,19 +43,16 @@ def schema_census(responses: DataFrame) -> DataFrame:
     A pass opens several levels of nesting. Further passes run only if something lies deeper still.
     """
     elements = explode_objects(parse_responses(responses.dropDuplicates(["response_id"])))
-    members = F.expr("try_cast(element AS map<string, variant>)")
-    values = elements.select("feed_date", F.explode(members).alias("path", "value"))
+    nodes = elements.selectExpr("feed_date", f"explode({_as_members('element')}) AS (path, value)", "string(NULL) AS json_type")
     census = None
     while True:
-        nodes = _typed(values.withColumn("json_type", F.lit(None).cast("string")))
-        for _ in range(_LEVELS_PER_PASS - 1):
-            nodes = _typed(_opened(nodes))
-        nodes = _opened(nodes)
+        for _ in range(_LEVELS_PER_PASS):
+            nodes = _open_one_level(nodes)
         counted = materialize(nodes.groupBy("path", "json_type", "feed_date").count())
         census = counted if census is None else census.unionByName(counted)
         if counted.where("json_type IS NULL").isEmpty():
             break
-        values = materialize(nodes.where("json_type IS NULL").select("feed_date", "path", "value"))
+        nodes = materialize(nodes.where("json_type IS NULL"))
     return (
         census.where("json_type IS NOT NULL")
         .groupBy("path", "json_type")
@@ -67,28 +64,32 @@ def schema_census(responses: DataFrame) -> DataFrame:
     )
 
 
-def _typed(nodes: DataFrame) -> DataFrame:
-    """Give each node that still holds a ``value`` its type, and its ``members`` or ``items``."""
-    containers = {
-        "members": F.expr("try_cast(value AS map<string, variant>)"),
-        "items": F.expr("try_cast(value AS array<variant>)"),
-    }
-    container_type = F.expr("CASE WHEN members IS NOT NULL THEN 'object' WHEN items IS NOT NULL THEN 'array' END")
-    json_type = F.coalesce("json_type", container_type, scalar_type(F.col("value")))
-    return nodes.withColumns(containers).withColumn("json_type", json_type)
-
-
-def _opened(nodes: DataFrame) -> DataFrame:
-    """Keep each typed node, and add one with a ``value`` but no type yet for each of its children."""
-    n_children = "CASE WHEN members IS NOT NULL THEN size(members) WHEN items IS NOT NULL THEN size(items) ELSE 0 END"
-    return nodes.selectExpr("*", f"explode(sequence(-1, {n_children} - 1)) AS child").selectExpr(
-        "feed_date",
-        "if(child < 0, path, path || coalesce('.' || map_keys(members)[child], '[]')) AS path",
-        "if(child < 0, NULL, coalesce(map_values(members)[child], items[child])) AS value",
-        "if(child < 0, json_type, NULL) AS json_type",
+def _open_one_level(nodes: DataFrame) -> DataFrame:
+    """Give a type to each node that still holds a ``value``, and add its children as such nodes."""
+    json_type = f"""
+        CASE WHEN json_type IS NOT NULL THEN json_type
+             WHEN members IS NOT NULL THEN 'object'
+             WHEN items IS NOT NULL THEN 'array'
+             ELSE {scalar_type("value")}
+        END"""
+    itself_and_children = "sequence(-1, coalesce(array_size(map_keys(members)), array_size(items), 0) - 1)"
+    return (
+        nodes.selectExpr("*", f"{_as_members('value')} AS members", "try_cast(value AS array<variant>) AS items")
+        .withColumn("json_type", F.expr(json_type))
+        .selectExpr("*", f"explode({itself_and_children}) AS child")
+        .selectExpr(
+            "feed_date",
+            "if(child < 0, path, path || coalesce('.' || map_keys(members)[child], '[]')) AS path",
+            "if(child < 0, NULL, coalesce(map_values(members)[child], items[child])) AS value",
+            "if(child < 0, json_type, NULL) AS json_type",
+        )
     )
 
 
+def _as_members(value: str) -> str:
+    return f"try_cast({value} AS map<string, variant>)"
+
+
 def fetch_differences(responses: DataFrame) -> DataFrame:
     """The approaches that each usable fetch added, removed or changed against the day's one before."""
     elements = materialize(examine(responses))

@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructField
 from nearpass.functions.comparisons import names_where
 from nearpass.operators.cleaning import drop_null_keys
 from nearpass.schemas import FLAT_SCHEMA, KEY, VALUE_COLUMNS
+from nearpass.scratch import materialize
 
 
 def key_conflicts(raw: DataFrame) -> DataFrame:
@@ -15,8 +16,10 @@ def key_conflicts(raw: DataFrame) -> DataFrame:
     def varies(name: str) -> Column:
         return F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
 
+    # Most keys have a single row, and a narrow count rules them out before whole rows are compared.
+    repeated_keys = materialize(drop_null_keys(raw).groupBy(*KEY).count().where("count > 1").select(*KEY))
     variants = (
-        drop_null_keys(raw)
+        raw.join(repeated_keys, list(KEY), "left_semi")
         .groupBy(*KEY, *VALUE_COLUMNS)
         .agg(F.count("*").alias("n"), F.collect_set("feed_date").alias("days"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nearpass.functions.dates import month_key
 from nearpass.operators import cleaning, feed
-from nearpass.operators.feed import ELEMENT_KEY, FETCH_KEY, FIELDS, WHOLE_RESPONSE
+from nearpass.operators.feed import APPROACH_FIELDS, ELEMENT_KEY, FETCH_KEY, WHOLE_RESPONSE
 from nearpass.operators.fetches import EMPTY, fetch_outcomes
 from nearpass.operators.runs import day_statuses
 from nearpass.operators.versions import current_counts
@@ -48,15 +48,13 @@ def listed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LISTED_OBJECTS_SQL = _listed_sql("feed_date", "neo_id", "name", "reason")
 
-_APPROACH_COLUMNS = [name for name, field in FIELDS.items() if field.source.startswith("approach.")]
-
 
 def first_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the first approach of every listed element gives."""
-    return _listed(spark, data_dir, *_APPROACH_COLUMNS)
+    return _listed(spark, data_dir, *APPROACH_FIELDS)
 
 
-FIRST_APPROACHES_SQL = _listed_sql(*_APPROACH_COLUMNS)
+FIRST_APPROACHES_SQL = _listed_sql(*APPROACH_FIELDS)
 
 
 def defaulted_texts(spark: SparkSession, data_dir: str) -> DataFrame:

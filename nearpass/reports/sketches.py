@@ -18,7 +18,7 @@ class ObjectSketches:
     """One sketch of the non-empty ids of each approach month, stored at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, _SCHEMA, _YEAR, [MONTH])
+        self._table = PartitionedTable(spark, path, _SCHEMA, _YEAR)
 
     def add(self, history: DataFrame) -> None:
         """Take in more rows. An object counts once, so rows that were added before do no harm."""

@@ -56,8 +56,15 @@ class PartitionedTable:
         return self.with_pending_rewrites(self.read())
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows into well-sized, sorted files. Spark splits a large partition over many tasks."""
-        return self._sorted(rows.select(*self.schema.names).hint("rebalance", self.partition))
+        """Shuffle rows into few, well-sized files. A large partition is split over many tasks.
+
+        The files of a sorted table cover separate ranges, so a lookup can skip most of them.
+        """
+        rows = rows.select(*self.schema.names)
+        if not self.sort_by:
+            return rows.hint("rebalance", self.partition)
+        # Ranging by the task of origin too splits up even a single huge key.
+        return self._sorted(rows.repartitionByRange(self.partition, *self.sort_by, F.spark_partition_id()))
 
     def append(self, rows: DataFrame) -> None:
         self._write(self.arrange(rows), "append")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
 from nearpass.functions.dates import on_days
-from nearpass.schemas import RAW_SCHEMA, schema_of
+from nearpass.schemas import KEY, RAW_SCHEMA, schema_of
 from nearpass.sources.partitioned import PartitionedTable
 
 QUARANTINE_SCHEMA = schema_of(
@@ -36,7 +36,7 @@ class RawLayer:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._table = PartitionedTable(spark, path, RAW_SCHEMA, "feed_date")
+        self._table = PartitionedTable(spark, path, RAW_SCHEMA, "feed_date", KEY)
 
     def days(self) -> set[date]:
         """The days that have a partition."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from nearpass.functions.dates import month_key
+from nearpass.operators.counting import RowCounter
 from nearpass.operators.versions import approaching_on, current_rows
 from nearpass.schemas import HISTORY_SCHEMA, KEY, MONTH, RAW_SCHEMA, VERSION_ORDER, schema_of
 from nearpass.sources.files import Location
@@ -110,8 +111,8 @@ class Warehouse:
             (self._load_numbers / str(highest)).make_marker()
         self.append(versions)
 
-    def append(self, versions: DataFrame) -> None:
-        """Append rows whose ``_seq`` was reserved. A null in any column fails the whole write."""
+    def append(self, versions: DataFrame) -> int:
+        """Append rows whose ``_seq`` was reserved, and return how many. Any null fails the whole write."""
         if "updated_at" not in versions.columns:
             versions = versions.withColumn("updated_at", F.expr(_TIME_OF_INSERTION))
         # Spark does not enforce NOT NULL on Parquet tables.
@@ -123,8 +124,10 @@ class Warehouse:
             )
         )
         self.finish_rewrites()
-        self._files.arrange(checked.withColumn(MONTH, month_key())).write.insertInto(self.name)
+        written = RowCounter()
+        written.watch(self._files.arrange(checked.withColumn(MONTH, month_key()))).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
+        return written.count
 
     def rewrite_months(self, versions: DataFrame) -> None:
         """Replace the months that occur in ``versions``, which may be read from this table."""

@@ -27,18 +27,17 @@ _HOURS_SCHEMA = schema_of(
 
 def response_facts(responses: DataFrame) -> DataFrame:
     """What the health figures need to know of each response: its hour, its size and what went wrong."""
-    status, body = F.col("http_status"), F.col("body")
-    trouble = (
-        F.when(status.isNull(), "timeouts")
-        .when(status == 429, "rate_limited")
-        .when(status >= 400, "other_errors")
-        .when(~is_one_object(F.col("document"), body), "bad_json")
-    )
-    return responses.withColumn("document", parse_sealed(body)).select(
+    trouble = F.expr(f"""
+        CASE WHEN http_status IS NULL THEN 'timeouts'
+             WHEN http_status = 429 THEN 'rate_limited'
+             WHEN http_status >= 400 THEN 'other_errors'
+             WHEN NOT {is_one_object("document", "body")} THEN 'bad_json'
+        END""")
+    return responses.withColumn("document", F.expr(parse_sealed("body"))).select(
         "response_id",
         hour_start("fetched_at").alias("hour_start"),
         trouble.alias("trouble"),
-        F.coalesce(F.octet_length(body), F.lit(0)).cast("long").alias("body_bytes"),
+        F.coalesce(F.octet_length("body"), F.lit(0)).cast("long").alias("body_bytes"),
         utc_day("fetched_at").alias("day"),
     )
 

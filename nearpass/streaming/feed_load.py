@@ -37,7 +37,7 @@ class FeedLoadStream(StreamJob):
         return self.read_files(self.landing, RESPONSE_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(examine(spread_for_parsing(batch), fetched_at=F.col("fetched_at"))) as elements:
+        with cached(examine(spread_for_parsing(batch), fetched_at="fetched_at")) as elements:
             faults = elements.where(F.col("reason").isNotNull())
             first_faults = faults.groupBy("response_id").agg(F.min_by("reason", "pos").alias("reason"))
             faulty = self._quarantine.write(batch_id, batch.join(first_faults, "response_id"))

@@ -72,7 +72,7 @@ class DailyVerificationStream(FlagStream):
 
     @property
     def _counts(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.folder}/counts", _COUNTS_SCHEMA, "approach_year", [DATE])
+        return PartitionedTable(self.spark, f"{self.folder}/counts", _COUNTS_SCHEMA, "approach_year")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = self._remember_flags(batch, batch_id)
@@ -95,7 +95,7 @@ class HazardAlertStream(FlagStream):
 
     @property
     def _alerts(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/alerts", _ALERTS_SCHEMA, ["_seq"])
+        return BatchLog(self.spark, f"{self.folder}/alerts", _ALERTS_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = self._remember_flags(batch, batch_id)
