@@ -15,6 +15,11 @@ def today() -> date:
     return now().date()
 
 
+def yesterday() -> date:
+    """The last day that is over, and so the last one that a scheduled run works on."""
+    return today() - timedelta(days=1)
+
+
 def epoch_seconds(moment: datetime) -> int:
     """Whole seconds since 1970; a moment without a time zone is taken as UTC."""
     aware = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)

@@ -31,6 +31,11 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
 
 
+def explode_names_where(conditions: Mapping[str, Column]) -> Column:
+    """Generator: a row for each condition, holding its name if it is met and null if it is not."""
+    return F.explode(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+
+
 def differing_columns(one: Column, other: Column) -> Column:
     """The business columns in which two structs differ, in table order, joined by commas."""
     return names_where({name: ~one[name].eqNullSafe(other[name]) for name in VALUE_COLUMNS})

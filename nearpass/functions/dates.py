@@ -1,6 +1,6 @@
 """Date expressions. None of them depends on the session's time zone."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import Column
@@ -44,3 +44,9 @@ def on_days(column: str, days: Collection[date]) -> Column:
         return F.expr(f"`{column}` BETWEEN DATE '{days.start}' AND DATE '{days.end}'")
     literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
     return F.expr(f"`{column}` IN ({literals})") if days else F.lit(False)
+
+
+def value_of_day(column: str, values: Mapping[date, int]) -> Column:
+    """The number that ``values`` holds for a date column; null for any other day."""
+    entries = ", ".join(f"DATE '{day}', {value:d}L" for day, value in values.items())
+    return F.expr(f"try_element_at(map({entries}), `{column}`)" if values else "bigint(NULL)")

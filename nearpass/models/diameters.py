@@ -1,6 +1,6 @@
 """Estimate the diameters that the feed leaves out from the brightness that it does give."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearpass.functions.variants import scalar_type
@@ -22,7 +22,12 @@ def impute_diameters(responses: DataFrame) -> DataFrame:
         .select(*ELEMENT_KEY, "neo_id", "magnitude", "diameter_max_km")
     )
     is_sized = F.col("diameter_max_km") > 0
-    sample = (F.log10("diameter_max_km"), "magnitude")
-    slope, intercept = objects.where(is_sized).agg(F.regr_slope(*sample), F.regr_intercept(*sample)).first()
-    estimate = F.pow(10, F.lit(slope) * F.col("magnitude") + F.lit(intercept))
+    estimate = F.pow(10, _fitted_log_diameter(objects.where(is_sized)))
     return objects.where(~is_sized).select(*ELEMENT_KEY, "neo_id", "magnitude", estimate.alias("est_diameter_max_km"))
+
+
+def _fitted_log_diameter(sized: DataFrame) -> Column:
+    pair = (F.log10("diameter_max_km"), "magnitude")
+    has_spread = F.min("magnitude") < F.max("magnitude")
+    slope, intercept, is_fitted = sized.agg(F.regr_slope(*pair), F.regr_intercept(*pair), has_spread).first()
+    return slope * F.col("magnitude") + intercept if is_fitted else F.lit(None)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearpass.functions.numbers import sql_double
-from nearpass.models.points import AXES, standardized
+from nearpass.models.points import AXES, LEAST_DEVIATION, standardized
 from nearpass.schemas import KEY
 
 # The 99.9th percentile of the chi-squared distribution with three degrees of freedom.
@@ -26,7 +26,7 @@ def _score_formula(points: DataFrame) -> str | None:
     if n_points <= len(AXES):
         return None
     deviations = np.sqrt(np.diag(covariance))
-    if not deviations.all():
+    if deviations.min() < LEAST_DEVIATION:
         return None
     # The correlations have the same scale in any unit, so one threshold tells whether they can be inverted.
     eigenvalues, eigenvectors = np.linalg.eigh(np.array(covariance) / np.outer(deviations, deviations))

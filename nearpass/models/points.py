@@ -9,6 +9,9 @@ from nearpass.schemas import KEY, SIZE_SPEED_DISTANCE
 
 AXES = ("log_size", "log_speed", "log_distance")
 
+# Merging the partial results of tasks can leave equal values with a deviation of about 1e-16, not 0.
+LEAST_DEVIATION = 1e-12
+
 
 def to_points(approaches: DataFrame) -> DataFrame:
     """Key, ``hazardous`` and the three ``AXES`` of each approach whose three measures are known."""
@@ -18,4 +21,4 @@ def to_points(approaches: DataFrame) -> DataFrame:
 
 def standardized(axis: str, mean: float, deviation: float) -> str:
     """SQL for an axis in standard deviations from its mean; 0 if it does not vary."""
-    return f"(({axis} - {sql_double(mean)}) / {sql_double(deviation)})" if deviation else "0D"
+    return "0D" if deviation < LEAST_DEVIATION else f"(({axis} - {sql_double(mean)}) / {sql_double(deviation)})"

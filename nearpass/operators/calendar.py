@@ -21,3 +21,8 @@ def calendar_of(rows: DataFrame, end: date | None = None) -> DataFrame:
     """One row per day from the earliest approach date in ``rows`` to ``end``, or to the latest."""
     last = F.max(DATE) if end is None else F.lit(end)
     return rows.agg(day_span(F.min(DATE), last).alias("days")).select(F.explode("days").alias(DATE))
+
+
+def days_in(rows: DataFrame, column: str = DATE) -> set[date]:
+    """The days that occur in a date column. The calendar bounds their number, however many rows there are."""
+    return {day for (day,) in rows.select(column).distinct().collect()}

@@ -123,24 +123,24 @@ def pick_first_approach(elements: DataFrame) -> DataFrame:
     return elements.selectExpr("*", *parts)
 
 
-def _judge_elements(responses: DataFrame) -> DataFrame:
+def examine_deliveries(responses: DataFrame, **extras: str) -> DataFrame:
+    """One row per listed element, with its flat columns and the ``reason`` why it is faulty, if it is.
+
+    A response that is unreadable or lists nothing has one row at ``WHOLE_RESPONSE``, so every
+    response shows up. ``extras`` are further columns as SQL; they may read the JSON in ``element``.
+    """
+    more = (f"{expression} AS {name}" for name, expression in extras.items())
     return (
         pick_first_approach(explode_objects(parse_responses(responses)))
         .selectExpr("*", *(f"{field.value()} AS {name}" for name, field in FIELDS.items()))
         .selectExpr("*", f"{_REASON} AS reason")
+        .selectExpr(*ELEMENT_KEY, *FETCH_KEY, *BUSINESS_COLUMNS, "reason", *more)
     )
 
 
 def examine(responses: DataFrame, **extras: str) -> DataFrame:
-    """One row per listed element, with its flat columns and the ``reason`` why it is faulty, if it is.
-
-    A response that is unreadable or lists nothing has one row at ``WHOLE_RESPONSE``, so every
-    response shows up, and a repeated one shows up once. ``extras`` are further columns as SQL; they
-    may read the JSON in ``element``.
-    """
-    more = (f"{expression} AS {name}" for name, expression in extras.items())
-    judged = _judge_elements(responses).selectExpr(*ELEMENT_KEY, *FETCH_KEY, *BUSINESS_COLUMNS, "reason", *more)
-    return judged.dropDuplicates(list(ELEMENT_KEY))
+    """The rows of ``examine_deliveries``, with a response that was delivered twice counting once."""
+    return examine_deliveries(responses, **extras).dropDuplicates(list(ELEMENT_KEY))
 
 
 def sound_objects(examined: DataFrame) -> DataFrame:
@@ -157,7 +157,7 @@ def violations(responses: DataFrame) -> DataFrame:
     """Every response and element that would fail its day's extract, with the first reason that applies."""
     # A filter on the reason would be pushed down and decode each element again for every check.
     if_faulty = "explode(if(reason IS NULL, NULL, array(reason))) AS reason"
-    return _judge_elements(responses).selectExpr(*ELEMENT_KEY, *FETCH_KEY, if_faulty).distinct()
+    return examine_deliveries(responses).selectExpr(*ELEMENT_KEY, *FETCH_KEY, if_faulty).distinct()
 
 
 def all_approaches(responses: DataFrame) -> DataFrame:

@@ -28,27 +28,30 @@ class CurrentTable:
         """
         merge_id = uuid.uuid4().hex
         incoming = stamped.withColumns({"action": F.lit("inserted"), "merge_id": F.lit(merge_id), MONTH: month_key()})
-        self._table.finish_rewrites()
-        if not self._table.partitions():
-            self._table.overwrite(incoming)
-            return merge_id
-        stored = self._table.read(self._table.partitions_of(incoming))
-        old, new = F.col("old"), F.col("new")
-        winner = (
-            F.when(old.isNull(), new)
-            .when(new["_version"] >= old["_version"], new.withField("action", F.lit("replaced")))
-            .otherwise(old)
-        )
-        paired = stored.select(*KEY, F.struct(*_PAYLOAD).alias("old")).join(
-            incoming.select(*KEY, F.struct(*_PAYLOAD).alias("new")), list(KEY), "full"
-        )
-        self._table.rewrite(paired.select(*KEY, winner.alias("row")).select(*KEY, "row.*"))
+        self._table.merge(incoming, _winning_rows)
         return merge_id
 
     def read(self) -> DataFrame:
+        """All rows, one per key."""
         return self._table.snapshot().select(*STAMPED_COLUMNS, MONTH)
 
     def actions_of(self, merge_id: str) -> DataFrame:
         """All rows, with what the latest merge, ``merge_id``, did: ``inserted``, ``replaced`` or ``kept``."""
         action = F.when(F.col("merge_id") == merge_id, F.col("action")).otherwise("kept")
         return self._table.snapshot().select(*STAMPED_COLUMNS, action.alias("action"))
+
+
+def _winning_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Both sides hold a key at most once, so no key can skew the join."""
+    old, new, payload = F.col("old"), F.col("new"), F.struct(*_PAYLOAD)
+    winner = (
+        F.when(old.isNull(), new)
+        .when(new["_version"] >= old["_version"], new.withField("action", F.lit("replaced")))
+        .otherwise(old)
+    )
+    return (
+        stored.select(*KEY, payload.alias("old"))
+        .join(incoming.select(*KEY, payload.alias("new")), list(KEY), "full")
+        .select(*KEY, winner.alias("row"))
+        .select(*KEY, "row.*")
+    )

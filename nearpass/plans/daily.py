@@ -8,9 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 
 from nearpass.days import now
-from nearpass.operators.fetches import EMPTY, OK
-from nearpass.operators.runs import EXTRACT, FAILURE, LOAD, SUCCESS, VERIFY
-from nearpass.plans.extract import extract_days
+from nearpass.operators.runs import FAILURE, LOAD, SUCCESS, VERIFY
+from nearpass.plans.extract import extract_and_record
 from nearpass.plans.load import Load, load, load_each_day
 from nearpass.plans.verify import verify_days
 from nearpass.sources.raw_layer import RawLayer
@@ -33,14 +32,12 @@ class GatedDay(NamedTuple):
 
 
 class CatchUp(NamedTuple):
+    """The load of each day that was caught up, and the days that could not be loaded yet."""
+
     loaded: dict[date, Load]
     still_pending: list[date]
 
 
-def _status(succeeded: bool) -> str:
-    return SUCCESS if succeeded else FAILURE
-
-
 def gated_load(
     run_log: RunLog,
     raw: RawLayer,
@@ -48,13 +45,18 @@ def gated_load(
     days: Collection[date],
     load_time: datetime | None = None,
     min_rows: int = 1,
+    record: bool = True,
 ) -> list[GatedDay]:
     """Load every day whose latest extract succeeded, loaded before or not, then verify all days.
 
-    A failed extract blocks its day; an unfinished or missing one leaves it waiting.
+    A failed extract blocks its day; an unfinished or missing one leaves it waiting. Turn ``record``
+    off if the run log is kept by another system and may only be read.
     """
+    started_at = now()
     statuses = run_log.statuses(days)
     loads = load_each_day(raw.read([day.feed_date for day in statuses if day.is_ready]), warehouse, load_time)
+    if record:
+        run_log.record(LOAD, dict.fromkeys(loads, True), started_at)
     counts = verify_days(warehouse, days, min_rows)
 
     def conclude(status: Row) -> GatedDay:
@@ -70,20 +72,30 @@ def gated_load(
 
 
 def catch_up(
-    run_log: RunLog, raw: RawLayer, warehouse: Warehouse, days: Collection[date], load_time: datetime | None = None
+    run_log: RunLog,
+    raw: RawLayer,
+    warehouse: Warehouse,
+    days: Collection[date],
+    load_time: datetime | None = None,
+    days_per_write: int = 31,
 ) -> CatchUp:
-    """Load the days that are extracted but not yet loaded, and log each success once its rows are stored.
+    """Load the days that are extracted but not yet loaded, oldest first.
 
-    After a stop between the two, the days are loaded again, which changes no current value.
+    Each write's days are logged as loaded once their rows are stored, so a restart takes up only the
+    rest. After a stop between write and log, those days are loaded again, which changes no current value.
     """
-    started_at = now()
     pending = [day for day in run_log.statuses(days) if day.is_pending]
-    loads = load_each_day(raw.read([day.feed_date for day in pending if day.is_ready]), warehouse, load_time)
-    run_log.record(LOAD, dict.fromkeys(loads, SUCCESS), started_at)
-    still_pending = [day.feed_date for day in pending if day.feed_date not in loads]
+    ready = [day.feed_date for day in pending if day.is_ready]
+    loaded = {}
+    for first in range(0, len(ready), days_per_write):
+        started_at = now()
+        loads = load_each_day(raw.read(ready[first : first + days_per_write]), warehouse, load_time)
+        run_log.record(LOAD, dict.fromkeys(loads, True), started_at)
+        loaded |= loads
+    still_pending = [day.feed_date for day in pending if day.feed_date not in loaded]
     if still_pending:
         log.warning("still pending: %s", ", ".join(map(str, still_pending)))
-    return CatchUp(loads, still_pending)
+    return CatchUp(loaded, still_pending)
 
 
 def extract_load_verify(
@@ -100,21 +112,19 @@ def extract_load_verify(
     Each stage logs its outcome per day, and skips the days that it has finished before. A run that
     was stopped is therefore resumed by starting it again. All days ready for it form one load.
     """
-    started_at = now()
-    pending = [day for day in run_log.statuses(days) if day.is_pending]
-    ready = {day.feed_date for day in pending if day.is_ready} & raw.days()
-    if to_extract := [day.feed_date for day in pending if day.feed_date not in ready]:
-        extracts = {day.feed_date: day.outcome in (OK, EMPTY) for day in extract_days(responses, raw, to_extract)}
-        run_log.record(EXTRACT, {day: _status(succeeded) for day, succeeded in extracts.items()}, started_at)
-        ready |= {day for day, succeeded in extracts.items() if succeeded} & raw.days()
+    pending = {day.feed_date: day.is_ready for day in run_log.statuses(days) if day.is_pending}
+    ready = {day for day, is_extracted in pending.items() if is_extracted} & raw.days()
+    if to_extract := pending.keys() - ready:
+        extracts = extract_and_record(responses, run_log, raw, to_extract)
+        ready |= {day.feed_date for day in extracts if day.succeeded} & raw.days()
 
     started_at = now()
     if ready:
         load(raw.read(ready), warehouse, load_time)
-    run_log.record(LOAD, {day.feed_date: _status(day.feed_date in ready) for day in pending}, started_at)
+    run_log.record(LOAD, {day: day in ready for day in pending}, started_at)
 
     started_at = now()
-    counts = verify_days(warehouse, days, min_rows)
-    run_log.record(VERIFY, {day: _status(count >= min_rows) for day, count in counts.items()}, started_at)
-    not_loaded = {day.feed_date for day in pending} - ready
-    return [day for day, count in counts.items() if day in not_loaded or count < min_rows]
+    verified = {day: count >= min_rows for day, count in verify_days(warehouse, days, min_rows).items()}
+    run_log.record(VERIFY, verified, started_at)
+    not_loaded = pending.keys() - ready
+    return [day for day, has_enough in verified.items() if day in not_loaded or not has_enough]

@@ -4,7 +4,6 @@ import logging
 import time
 from collections.abc import Collection
 from datetime import date
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,8 @@ from pyspark.sql.types import DateType, LongType, StringType
 
 from nearpass.functions.dates import on_days
 from nearpass.operators.feed import FETCH_KEY, IS_HTTP_ERROR
-from nearpass.schemas import RESPONSE_SCHEMA, schema_of
-from nearpass.sources.feed_service import REQUEST_SCHEMA, FeedService
+from nearpass.schemas import schema_of
+from nearpass.sources.feed_service import FeedService
 from nearpass.sources.literal import literal_rows
 from nearpass.sources.responses import land_responses
 from nearpass.sources.run_log import RunLog
@@ -35,42 +34,37 @@ class DayFetch(NamedTuple):
     attempt: int | None = None
 
 
-def fetch_days(
-    spark: SparkSession, service: FeedService, days: Collection[date], landing: str, retries: int = 3
-) -> list[DayFetch]:
+def fetch_days(spark: SparkSession, service: FeedService, days: Collection[date], landing: str) -> list[DayFetch]:
     """Ask for each day on its own until a try succeeds, the retries are spent or no answer comes.
 
-    A try succeeds if none of its responses timed out or has an error status; only then is it landed.
-    Bodies are not looked at here. Days do not affect each other.
+    A try succeeds if none of its responses timed out or has an error status; bodies are not looked
+    at here. Successes are landed before any failed day is asked for again, so they never wait for it.
     """
     results = {day: DayFetch(day) for day in sorted(days)}
-    to_land = [literal_rows(spark, [], RESPONSE_SCHEMA)]
     to_ask = list(results)
-    for try_number in range(1, retries + 2):
+    for try_number in range(1, service.retries + 2):
         if not to_ask:
             break
         if try_number > 1:
             time.sleep(service.retry_delay_seconds)
-        answers = service.answer(literal_rows(spark, [(day, day) for day in to_ask], REQUEST_SCHEMA), try_number)
+        answers = service.answer(spark, to_ask, try_number)
         verdicts = answers.groupBy("feed_date").agg(F.max("attempt"), F.bool_or(F.expr(IS_HTTP_ERROR))).collect()
         fetched = {day: attempt for day, attempt, failed in verdicts if not failed}
         to_ask = [day for day, _, failed in verdicts if failed]
+        if fetched:
+            land_responses(answers.where(on_days("feed_date", fetched)), landing)
         results |= {day: DayFetch(day, try_number, FETCHED, attempt) for day, attempt in fetched.items()}
         results |= {day: DayFetch(day, try_number, FAILED) for day in to_ask}
-        to_land.append(answers.where(on_days("feed_date", fetched)))
-    land_responses(reduce(DataFrame.unionByName, to_land), landing)
     for result in results.values():
         level = logging.INFO if result.outcome == FETCHED else logging.ERROR
         log.log(level, "fetch of %s: %s after %d tries", result.feed_date, result.outcome, result.n_tries)
     return list(results.values())
 
 
-def fetch_missing_days(
-    service: FeedService, run_log: RunLog, days: Collection[date], landing: str, retries: int = 3
-) -> list[DayFetch]:
+def fetch_missing_days(service: FeedService, run_log: RunLog, days: Collection[date], landing: str) -> list[DayFetch]:
     """Fetch those of ``days`` whose latest extract did not succeed, or never ran."""
     missing = [status.feed_date for status in run_log.statuses(days) if not status.is_ready]
-    return fetch_days(run_log.spark, service, missing, landing, retries)
+    return fetch_days(run_log.spark, service, missing, landing)
 
 
 def landing_report(fetches: Collection[DayFetch], landed: DataFrame) -> DataFrame:

@@ -5,10 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from nearpass.functions.comparisons import names_where
-from nearpass.operators.cleaning import drop_null_keys
-from nearpass.schemas import FLAT_SCHEMA, KEY, VALUE_COLUMNS
+from nearpass.operators.cleaning import bad_dates, drop_null_keys
+from nearpass.schemas import DATE, FLAT_SCHEMA, KEY, VALUE_COLUMNS
 from nearpass.scratch import materialize
 
+MAX_BROADCAST_HASHES = 1_000_000
+
+# Other ways of writing a day: the shape of the text, and how to read the part in parentheses.
+_DATE_SPELLINGS = {
+    "padded": (r" *(\d{4}-\d{2}-\d{2}) *", "yyyy-MM-dd"),
+    "with_time": (r"(\d{4}-\d{2}-\d{2})[T ]\d{2}:\d{2}(?::\d{2})?", "yyyy-MM-dd"),
+    "no_leading_zeros": (r"(\d{4}-\d{1,2}-\d{1,2})", "yyyy-M-d"),
+    "no_separators": (r"(\d{8})", "yyyyMMdd"),
+    "day_first": (r"(\d{2}\.\d{2}\.\d{4})", "dd.MM.yyyy"),
+}
+
 
 def key_conflicts(raw: DataFrame) -> DataFrame:
     """The keys whose raw rows disagree, so that keeping one of them loses information."""
@@ -16,10 +27,8 @@ def key_conflicts(raw: DataFrame) -> DataFrame:
     def varies(name: str) -> Column:
         return F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
 
-    # Most keys have a single row, and a narrow count rules them out before whole rows are compared.
-    repeated_keys = materialize(drop_null_keys(raw).groupBy(*KEY).count().where("count > 1").select(*KEY))
     variants = (
-        raw.join(repeated_keys, list(KEY), "left_semi")
+        _without_lone_keys(drop_null_keys(raw))
         .groupBy(*KEY, *VALUE_COLUMNS)
         .agg(F.count("*").alias("n"), F.collect_set("feed_date").alias("days"))
     )
@@ -37,6 +46,19 @@ def key_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
+def _without_lone_keys(raw: DataFrame) -> DataFrame:
+    """Rule out most keys that have a single row by a narrow count, before whole rows are shuffled.
+
+    This is only a shortcut. If the other keys are too many to broadcast, all rows go on: a shuffled
+    join would cost more than it saves, and would send all rows of a hot key to one task.
+    """
+    hashed = raw.withColumn("key_hash", F.xxhash64(*KEY))
+    repeated = materialize(hashed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
+    if repeated.count() > MAX_BROADCAST_HASHES:
+        return raw
+    return hashed.join(F.broadcast(repeated), "key_hash", "left_semi")
+
+
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per day and business column: nulls, blanks, exact distinct values, and the range of values.
 
@@ -62,3 +84,24 @@ def column_profile(raw: DataFrame) -> DataFrame:
             F.expr(f"max({extent}) AS max_value"),
         )
     )
+
+
+def date_repairs(raw: DataFrame) -> DataFrame:
+    """Per requested day and date text that the load rejects: its rows, and the day it stands for.
+
+    ``spelling`` and ``repaired_date`` are null for a text that names no real day in any known way.
+    The others show how many rows a fix at the source, or a more lenient load, would win back.
+    """
+
+    def reading(spelling: str, shape: str, pattern: str) -> Column:
+        day = F.try_to_date(F.regexp_extract("date_text", rf"\A{shape}\z", 1), pattern)
+        return F.when(F.year(day) > 0, F.struct(F.lit(spelling).alias("spelling"), day.alias("repaired_date")))
+
+    first_reading = F.coalesce(*(reading(spelling, *rule) for spelling, rule in _DATE_SPELLINGS.items()))
+    return (
+        bad_dates(raw)
+        .groupBy("feed_date", F.col(DATE).alias("date_text"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("reading", first_reading)
+        .select("feed_date", "date_text", "n_rows", "reading.*")
+    )

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearpass.functions.comparisons import differing_columns, same_values
+from nearpass.functions.comparisons import differing_columns, explode_names_where, same_values
 from nearpass.functions.dates import month_key
 from nearpass.functions.measures import all_known, is_known
 from nearpass.operators.calendar import calendar_of
@@ -47,8 +47,7 @@ def implausible_rows(history: DataFrame) -> DataFrame:
         "unknown_velocity": ~is_known("relative_velocity_kmh"),
         "unknown_distance": ~is_known("miss_distance_km"),
     }
-    verdicts = F.array(*(F.when(is_broken, name) for name, is_broken in rules.items()))
-    judged = current_rows(history).select(*KEY, F.explode(verdicts).alias("rule_name"), "_version")
+    judged = current_rows(history).select(*KEY, explode_names_where(rules).alias("rule_name"), "_version")
     return judged.where(F.col("rule_name").isNotNull())
 
 
@@ -82,7 +81,7 @@ def missing_stretches(history: DataFrame, raw: DataFrame, end: date) -> DataFram
     """The runs of days up to ``end`` that have no approach, and how much the raw layer holds for each."""
     stored_days = history.select(DATE).distinct()
     raw_days = raw.groupBy(F.col("feed_date").alias(DATE)).agg(F.count("*").alias("n_raw"))
-    # Along an unbroken run, the date rises in step with the row number.
+    # Along an unbroken run, the date rises in step with the row number. The window sees a row per day at most.
     run = F.date_sub(DATE, F.row_number().over(Window.partitionBy("is_stored").orderBy(DATE)))
     return (
         calendar_of(stored_days, end)

@@ -68,13 +68,15 @@ def gated_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the days whose extract succeeded on top of the history, and tell what became of each day."""
     warehouse = dataset.imported_warehouse(spark, data_dir)
     run_log, raw = dataset.run_log(spark, data_dir), dataset.raw_layer(spark, data_dir)
-    days = gated_load(run_log, raw, warehouse, SCHEDULED_DAYS, LOAD_TIME)
+    days = gated_load(run_log, raw, warehouse, SCHEDULED_DAYS, LOAD_TIME, record=False)
     counts = dict.fromkeys(("n_read", "n_written", "n_current"), LongType())
     return literal_rows(spark, days, schema_of(feed_date=DateType(), outcome=StringType(), **counts))
 
 
 GATED_DAILY_LOAD_SQL = f"""
-WITH passed AS (SELECT * FROM raw_approaches JOIN {sql.DAY_STATUSES} USING (feed_date) WHERE extract_status = 'success'),
+WITH passed AS (
+    SELECT * FROM raw_approaches JOIN {sql.DAY_STATUSES} USING (feed_date)
+    WHERE extract_status = 'success' AND {sql.between("feed_date", SCHEDULED_DAYS)}),
 written AS {sql.cleaned("passed", per="feed_date")},
 stored AS (SELECT {sql.KEY} FROM approach_history UNION SELECT {sql.KEY} FROM written)
 SELECT feed_date,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField
 
 from nearpass.operators.cleaning import account_rows
-from nearpass.quality import raw, warehouse
+from nearpass.quality import raw, runs, warehouse
 from nearpass.queries import dataset, sql
 from nearpass.queries.dataset import SCHEDULED_DAYS
 from nearpass.schemas import DATE, FLAT_SCHEMA, VALUE_COLUMNS
@@ -62,6 +62,58 @@ def _profile_sql(column: StructField) -> str:
 RAW_COLUMN_PROFILE_SQL = "UNION ALL".join(map(_profile_sql, FLAT_SCHEMA))
 
 
+def rejected_date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date texts that the load rejects, and which of them are real days in another spelling."""
+    return raw.date_repairs(dataset.raw(spark, data_dir))
+
+
+REJECTED_DATE_REPAIRS_SQL = rf"""
+WITH texts AS (
+    SELECT feed_date, close_approach_date AS date_text, count(*) AS n_rows,
+           CASE WHEN date_text SIMILAR TO ' *\d\d\d\d-\d\d-\d\d *' THEN 'padded'
+                WHEN date_text SIMILAR TO '\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d(:\d\d)?' THEN 'with_time'
+                WHEN date_text SIMILAR TO '\d\d\d\d-\d\d?-\d\d?' THEN 'no_leading_zeros'
+                WHEN date_text SIMILAR TO '\d\d\d\d\d\d\d\d' THEN 'no_separators'
+                WHEN date_text SIMILAR TO '\d\d\.\d\d\.\d\d\d\d' THEN 'day_first' END AS shape
+    FROM raw_approaches WHERE neo_id IS NOT NULL AND close_approach_date IS NOT NULL AND NOT {sql.VALID_DATE}
+    GROUP BY feed_date, close_approach_date),
+days AS (
+    SELECT *, try_cast(CASE WHEN shape = 'no_separators' THEN regexp_replace(date_text, '(....)(..)(..)', '\1-\2-\3')
+                            WHEN shape = 'day_first' THEN regexp_replace(date_text, '(..).(..).(....)', '\3-\2-\1')
+                            WHEN shape IS NOT NULL THEN left(trim(date_text), 10) END AS DATE) AS day
+    FROM texts)
+SELECT feed_date, date_text, n_rows, if(year(day) > 0, shape, NULL) AS spelling,
+       if(year(day) > 0, day, NULL) AS repaired_date
+FROM days
+"""
+
+
+def run_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the raw layer or the warehouse contradicts the run log."""
+    logged = dataset.run_log(spark, data_dir).read()
+    return runs.audit_runs(logged, dataset.raw(spark, data_dir), dataset.history(spark, data_dir), SCHEDULED_DAYS)
+
+
+RUN_LOG_AUDIT_SQL = f"""
+WITH own_keys AS (
+    SELECT {sql.KEY}, any_value(feed_date) AS feed_date FROM {sql.typed()}
+    GROUP BY ALL HAVING count(DISTINCT feed_date) = 1),
+days AS (
+    SELECT *, (SELECT count(*) FROM raw_approaches r WHERE r.feed_date = d.feed_date) AS n_raw_rows,
+           (SELECT count(*) FROM own_keys k WHERE k.feed_date = d.feed_date) AS n_own_keys,
+           (SELECT count(*) FROM own_keys k SEMI JOIN approach_history USING ({sql.KEY})
+            WHERE k.feed_date = d.feed_date) AS n_stored_keys
+    FROM {sql.calendar(SCHEDULED_DAYS, "feed_date")} d LEFT JOIN {sql.DAY_STATUSES} USING (feed_date)),
+judged AS (
+    SELECT *, CASE WHEN extract_status = 'success' THEN if(n_raw_rows = 0, 'extract_without_raw_rows', NULL)
+                   WHEN n_raw_rows > 0 THEN 'raw_rows_without_extract' END AS finding FROM days
+    UNION ALL
+    SELECT *, CASE WHEN load_status = 'success' THEN if(n_stored_keys < n_own_keys, 'load_with_missing_keys', NULL)
+                   WHEN n_stored_keys > 0 THEN 'stored_keys_without_load' END FROM days)
+SELECT feed_date, finding, * EXCLUDE (feed_date, finding) FROM judged WHERE finding IS NOT NULL
+"""
+
+
 def reconcile_raw_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys on which the raw layer and the warehouse disagree."""
     return warehouse.reconcile(dataset.raw(spark, data_dir), dataset.history(spark, data_dir), SCHEDULED_DAYS)

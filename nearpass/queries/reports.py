@@ -230,7 +230,7 @@ def approx_most_reloaded_objects(spark: SparkSession, data_dir: str) -> DataFram
     return objects.most_reloaded(dataset.history(spark, data_dir))
 
 
-MOST_RELOADED_OBJECTS_SQL = """
+APPROX_MOST_RELOADED_OBJECTS_SQL = """
 SELECT neo_id, count(*) AS est_rows, (SELECT count(*) FROM approach_history) AS total_rows
 FROM approach_history GROUP BY neo_id HAVING count(*) > 0.001 * (SELECT count(*) FROM approach_history)
 """

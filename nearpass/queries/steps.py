@@ -201,7 +201,7 @@ CURRENT_ROWS_PER_DAY_SQL = f"SELECT close_approach_date, count(*) AS n_current F
 
 def hazardous_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole rows behind the main report, before they are ranked."""
-    return hazardous_approaches(dataset.history(spark, data_dir), REPORT_DAYS).select(*STAMPED_COLUMNS)
+    return hazardous_approaches(dataset.history(spark, data_dir), REPORT_DAYS)
 
 
 HAZARDOUS_IN_PERIOD_SQL = f"""

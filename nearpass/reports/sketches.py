@@ -24,13 +24,7 @@ class ObjectSketches:
         """Take in more rows. An object counts once, so rows that were added before do no harm."""
         sketch = F.hll_sketch_agg(F.nullif("neo_id", F.lit("")), _LOG2_REGISTERS)
         added = history.groupBy(month_key().alias(MONTH)).agg(sketch.alias("sketch"))
-        added = added.withColumn(_YEAR, F.expr(f"int({MONTH} DIV 100)"))
-        self._table.finish_rewrites()
-        if self._table.partitions():
-            both = added.unionByName(self._table.read())
-            self._table.rewrite(both.groupBy(_YEAR, MONTH).agg(F.hll_union_agg("sketch").alias("sketch")))
-        else:
-            self._table.overwrite(added)
+        self._table.merge(added.withColumn(_YEAR, F.expr(f"int({MONTH} DIV 100)")), _union_by_month)
 
     def estimate(self, first_month: int, last_month: int) -> int:
         """The distinct objects of a range of months, both included."""
@@ -58,3 +52,7 @@ class ObjectSketches:
             )
             .where(F.col(MONTH).isNotNull())
         )
+
+
+def _union_by_month(stored: DataFrame, added: DataFrame) -> DataFrame:
+    return stored.unionByName(added).groupBy(_YEAR, MONTH).agg(F.hll_union_agg("sketch").alias("sketch"))

@@ -1,81 +1,101 @@
-"""The feed as a service that answers a table of requests with a table of responses."""
+"""The feed as a service that is asked for days and answers with a table of responses."""
 
 import http.client
 import os
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DateType
 
 from nearpass.days import now
+from nearpass.functions.dates import on_days, value_of_day
+from nearpass.operators.calendar import calendar
 from nearpass.operators.feed import FETCH_KEY
-from nearpass.schemas import RESPONSE_SCHEMA, schema_of
+from nearpass.schemas import RESPONSE_SCHEMA
 from nearpass.scratch import materialize
 
 URL_VARIABLE = "NEARPASS_FEED_URL"
 API_KEY_VARIABLE = "NEARPASS_FEED_API_KEY"
-REQUEST_SCHEMA = schema_of(start_date=DateType(), end_date=DateType())
+
+Reply = tuple[int | None, str | None]
 
 
 class FeedService(Protocol):
+    """Where days are fetched from, and how often and how soon a failed one is asked for again."""
+
+    retries: int
     retry_delay_seconds: float
 
-    def answer(self, requests: DataFrame, try_number: int) -> DataFrame:
-        """The responses to one-day ``requests``. Reading them twice must give the same rows."""
+    def answer(self, spark: SparkSession, days: Collection[date], try_number: int) -> DataFrame:
+        """The responses to one request per day. Reading them twice must give the same rows."""
+
+
+def http_get(address: str, timeout_seconds: float) -> Reply:
+    """The status and the body of one request; neither after a timeout or a broken connection."""
+    try:
+        with urllib.request.urlopen(address, timeout=timeout_seconds) as response:
+            return response.status, response.read().decode("utf-8", errors="replace")
+    except urllib.error.HTTPError as error:
+        return error.code, None
+    except (OSError, http.client.HTTPException):
+        return None, None
 
 
 @dataclass(frozen=True)
 class HttpFeed:
-    """The remote feed. Executors send the requests, at most ``days_in_flight`` at a time."""
+    """The remote feed. Executors ``send`` the requests, at most ``days_in_flight`` at a time."""
 
     url: str
     api_key: str = field(repr=False)
     timeout_seconds: float = 30
     days_in_flight: int = 3
+    retries: int = 3
     retry_delay_seconds: float = 300
+    send: Callable[[str, float], Reply] = field(default=http_get, repr=False)
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ, **settings: float) -> "HttpFeed":
+        """Take the address and the API key from the ``NEARPASS_FEED_*`` variables."""
         if not (environment.get(URL_VARIABLE) and environment.get(API_KEY_VARIABLE)):
             raise ValueError(f"set {URL_VARIABLE} and {API_KEY_VARIABLE}")
         return cls(environment[URL_VARIABLE], environment[API_KEY_VARIABLE], **settings)
 
-    def answer(self, requests: DataFrame, try_number: int) -> DataFrame:
+    def address(self, day: date) -> str:
+        """The request for one day, which is both the start and the end of the range asked for."""
+        query = urllib.parse.urlencode({"start_date": day, "end_date": day, "api_key": self.api_key})
+        return f"{self.url}{'&' if '?' in self.url else '?'}{query}"
+
+    def answer(self, spark: SparkSession, days: Collection[date], try_number: int) -> DataFrame:
         """Ask the feed. The attempt is the time in milliseconds, so a later fetch outranks all earlier."""
-        attempt = int(now().timestamp() * 1000)
+        attempt = time.time_ns() // 1_000_000
         arrow_schema = to_arrow_schema(RESPONSE_SCHEMA)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for request in batch.to_pylist():
-                    status, body = self.get(**request)
-                    response = (uuid.uuid4().int >> 65, request["start_date"], attempt, now(), status, body)
+                for day in batch["feed_date"].to_pylist():
+                    status, body = self.send(self.address(day), self.timeout_seconds)
+                    response = (_new_response_id(), day, attempt, now(), status, body)
                     yield pa.record_batch([[value] for value in response], schema=arrow_schema)
 
+        requests = calendar(spark, days, "feed_date").coalesce(self.days_in_flight)
         # Storing the answers keeps later actions and lost executors from asking again.
-        return materialize(requests.repartition(self.days_in_flight).mapInArrow(ask, RESPONSE_SCHEMA))
+        return materialize(requests.mapInArrow(ask, RESPONSE_SCHEMA))
+
 
-    def get(self, start_date: date, end_date: date) -> tuple[int | None, str | None]:
-        """The status and the body of one request; neither after a timeout or a broken connection."""
-        query = urllib.parse.urlencode({"start_date": start_date, "end_date": end_date, "api_key": self.api_key})
-        address = f"{self.url}{'&' if '?' in self.url else '?'}{query}"
-        try:
-            with urllib.request.urlopen(address, timeout=self.timeout_seconds) as response:
-                return response.status or 200, response.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as error:
-            return error.code, None
-        except (OSError, http.client.HTTPException):
-            return None, None
+def _new_response_id() -> int:
+    """The time in microseconds, then three digits for the task. Ids rise, as load numbers must."""
+    return time.time_ns() // 1_000 * 1_000 + TaskContext.get().partitionId() % 1_000
 
 
 @dataclass(frozen=True)
@@ -83,12 +103,17 @@ class SavedFeed:
     """Saved responses playing the service: a day's attempts, in ascending order, answer its tries."""
 
     responses: DataFrame
+    retries: int = 3
     retry_delay_seconds: float = 0
 
-    def answer(self, requests: DataFrame, try_number: int) -> DataFrame:
-        turn = F.row_number().over(Window.partitionBy("feed_date").orderBy("attempt"))
-        fetches = self.responses.select(*FETCH_KEY).distinct().withColumn("turn", turn)
-        asked = requests.select(F.col("start_date").alias("feed_date"))
-        due = fetches.where(F.col("turn") == try_number).join(asked, "feed_date", "left_semi")
-        # There is at most one fetch due per requested day.
-        return self.responses.join(F.broadcast(due), list(FETCH_KEY), "left_semi")
+    def answer(self, spark: SparkSession, days: Collection[date], try_number: int) -> DataFrame:
+        """The responses of each day's next saved attempt; none for a day whose attempts have run out."""
+        due = {fetch.feed_date: fetch.attempt for fetch in self._first_fetches if fetch.try_number == try_number}
+        return self.responses.where(on_days("feed_date", days) & (F.col("attempt") == value_of_day("feed_date", due)))
+
+    @cached_property
+    def _first_fetches(self) -> list[Row]:
+        """Which attempt answers which try: at most ``retries + 1`` rows per calendar day."""
+        try_number = F.row_number().over(Window.partitionBy("feed_date").orderBy("attempt"))
+        fetches = self.responses.select(*FETCH_KEY).distinct().withColumn("try_number", try_number)
+        return fetches.where(F.col("try_number") <= self.retries + 1).collect()

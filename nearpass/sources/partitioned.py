@@ -4,13 +4,14 @@ Plain Parquet has no transactions, so a table must have only one writer at a tim
 """
 
 import logging
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearpass.operators.versions import first_per_key
+from nearpass.scratch import cached
 from nearpass.sources.files import Location
 from nearpass.sources.literal import literal_rows
 
@@ -55,29 +56,39 @@ class PartitionedTable:
         """All rows, as they will be once any stopped rewrite is finished."""
         return self.with_pending_rewrites(self.read())
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows into few, well-sized files. A large partition is split over many tasks.
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that they make few, well-sized files. A large partition is split over many tasks.
 
         The files of a sorted table cover separate ranges, so a lookup can skip most of them.
         """
-        rows = rows.select(*self.schema.names)
         if not self.sort_by:
             return rows.hint("rebalance", self.partition)
         # Ranging by the task of origin too splits up even a single huge key.
-        return self._sorted(rows.repartitionByRange(self.partition, *self.sort_by, F.spark_partition_id()))
+        return rows.repartitionByRange(self.partition, *self.sort_by, F.spark_partition_id())
 
     def append(self, rows: DataFrame) -> None:
-        self._write(self.arrange(rows), "append")
+        """Add rows as new files."""
+        self.append_as_distributed(self.distribute(rows.select(*self.schema.names)))
 
-    def overwrite(self, rows: DataFrame, emptied: Iterable = ()) -> None:
+    def append_as_distributed(self, rows: DataFrame) -> None:
+        """Add rows without a shuffle: each task writes one file for every partition that it has rows of."""
+        self._write(rows.select(*self.schema.names), "append")
+
+    def overwrite(self, rows: DataFrame, emptied: Collection = ()) -> None:
         """Replace the partitions that ``rows`` belong to, and leave those in ``emptied`` without rows.
 
         After a stop, the same call repairs the table. For rows read from it, use ``rewrite``.
         """
-        self._write(self.arrange(rows), "overwrite")
-        for value in sorted(self.partitions().intersection(map(str, emptied))) if emptied else ():
+        self._write(self.distribute(rows.select(*self.schema.names)), "overwrite")
+        if emptied:
             no_rows = literal_rows(self.spark, [], self.schema).drop(self.partition)
-            no_rows.write.mode("overwrite").parquet(self._folder(value))
+            for value in sorted(self.partitions().intersection(map(str, emptied))):
+                no_rows.write.mode("overwrite").parquet(self._folder(value))
+
+    def overwrite_partition(self, value: object, rows: DataFrame) -> None:
+        """Store ``rows``, which lack the partition column, as the partition ``value``."""
+        others = [name for name in self.schema.names if name != self.partition]
+        self._write(rows.select(*others).hint("rebalance").withColumn(self.partition, F.lit(value)), "overwrite")
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace partitions by rows that were derived from them, without risk of losing any.
@@ -91,7 +102,7 @@ class PartitionedTable:
             self._apply(staging)
 
     def finish_rewrites(self) -> bool:
-        """Complete a rewrite that was stopped midway, if there is one. Writers call this first."""
+        """Complete a rewrite that was stopped midway, and tell if there was one. Writers call this first."""
         pending = self._pending_rewrites()
         for staging in pending:
             self._apply(staging)
@@ -105,35 +116,46 @@ class PartitionedTable:
             stored = stored.where(~replaced).unionByName(staged.read())
         return stored
 
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = (), touched: Collection | None = None
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], touched: Collection | None = None
     ) -> None:
-        """Per key, keep the first in ``order`` of the stored and the given rows; a given one on a tie.
+        """Replace the partitions that ``rows`` belong to by ``combine(their stored rows, rows)``.
 
-        The partition must follow from the key. Only the ``touched`` partitions, those that ``rows``
-        belong to, are read and written; they are looked up unless the caller knows them.
-        Repeating the call, as after a stop, is harmless.
+        No other partition is read or written. A caller who knows the ``touched`` ones saves a pass.
         """
         self.finish_rewrites()
         stored = self.partitions()
         if stored and touched is None:
-            touched = self.partitions_of(rows)
-        overlap = stored.intersection(map(str, touched or ()))
-        candidates = rows.select(*self.schema.names, F.lit(False).alias("_is_stored"))
-        if overlap:
-            candidates = candidates.unionByName(self.read(overlap).withColumn("_is_stored", F.lit(True)))
-        write = self.rewrite if overlap else self.overwrite
-        write(first_per_key(candidates, key, [*order, "_is_stored"]))
+            with cached(rows):
+                self.merge(rows, combine, self.partitions_of(rows))
+        elif overlap := stored.intersection(map(str, touched or ())):
+            self.rewrite(combine(self.read(overlap), rows))
+        else:
+            self.overwrite(combine(literal_rows(self.spark, [], self.schema), rows))
+
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = (), touched: Collection | None = None
+    ) -> None:
+        """Per key, keep the first in ``order`` of the stored and the given rows; a given one on a tie.
+
+        The partition must follow from the key. Repeating the call, as after a stop, is harmless.
+        """
+
+        def winners(stored: DataFrame, given: DataFrame) -> DataFrame:
+            both = given.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
+            return first_per_key(both, key, [*order, "_stored"])
+
+        self.merge(rows.select(*self.schema.names), winners, touched)
 
     def _folder(self, value: object) -> str:
         return f"{self.root.uri}/{self.partition}={value}"
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.partition, *self.sort_by)
-
     def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.options(partitionOverwriteMode="dynamic", compression="snappy")
-        writer.mode(mode).partitionBy(self.partition).parquet(self.root.uri)
+        (
+            rows.sortWithinPartitions(self.partition, *self.sort_by)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.root.uri, mode=mode, partitionBy=self.partition, compression="snappy")
+        )
 
     def _staged(self, staging: Location) -> "PartitionedTable":
         return PartitionedTable(self.spark, f"{staging.uri}/rows", self.schema, self.partition, self.sort_by)
@@ -143,5 +165,5 @@ class PartitionedTable:
         return [staging for staging in stagings if (staging / _PENDING).exists()]
 
     def _apply(self, staging: Location) -> None:
-        self._write(self._sorted(self._staged(staging).read()), "overwrite")
+        self._write(self._staged(staging).read(), "overwrite")
         (staging / _PENDING).move_to(staging / _APPLIED)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nearpass.days import now
 from nearpass.functions.dates import on_days
-from nearpass.operators.runs import day_statuses
+from nearpass.operators.runs import FAILURE, SUCCESS, day_statuses
 from nearpass.schemas import RUN_LOG_SCHEMA
 from nearpass.sources.files import Location
 from nearpass.sources.literal import literal_rows
@@ -22,6 +22,7 @@ class RunLog:
         self.path = path
 
     def read(self) -> DataFrame:
+        """All logged tries."""
         if not Location(self.spark, self.path).exists():
             return literal_rows(self.spark, [], RUN_LOG_SCHEMA)
         return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.path)
@@ -31,19 +32,20 @@ class RunLog:
         return sorted(day_statuses(self.read(), days).collect(), key=lambda status: status.feed_date)
 
     def append(self, runs: DataFrame) -> None:
+        """Add runs as they are, such as those that another system logged."""
         runs.select(*RUN_LOG_SCHEMA.names).hint("rebalance").write.mode("append").parquet(self.path)
 
-    def record(self, stage: str, statuses: Mapping[date, str], started_at: datetime) -> None:
-        """Log one more try of ``stage`` for each day, as having ended just now with the given status."""
-        if not statuses:
+    def record(self, stage: str, succeeded: Mapping[date, bool], started_at: datetime) -> None:
+        """Log one more try of ``stage`` for each day, as having just ended in success or failure."""
+        if not succeeded:
             return
-        day_in_question = F.when((F.col("stage") == stage) & on_days("feed_date", statuses), F.col("feed_date"))
+        day_in_question = F.when((F.col("stage") == stage) & on_days("feed_date", succeeded), F.col("feed_date"))
         earlier = self.read().groupBy(day_in_question).agg(F.max("attempt"), F.max("run_id")).collect()
         tries = {day: attempt for day, attempt, _ in earlier}
         first_id = max((run_id for _, _, run_id in earlier), default=0) + 1
         ended_at = now()
         runs = [
-            (run_id, day, stage, tries.get(day, 0) + 1, status, started_at, ended_at)
-            for run_id, (day, status) in enumerate(sorted(statuses.items()), first_id)
+            (run_id, day, stage, tries.get(day, 0) + 1, SUCCESS if succeeded[day] else FAILURE, started_at, ended_at)
+            for run_id, day in enumerate(sorted(succeeded), first_id)
         ]
         self.append(literal_rows(self.spark, runs, RUN_LOG_SCHEMA))

@@ -78,8 +78,7 @@ class Warehouse:
             PARTITIONED BY ({MONTH}) {_location_clause(home and home / table)}
         """)
         warehouse = cls(spark, name)
-        if warehouse._files.partitions():
-            spark.catalog.recoverPartitions(name)
+        warehouse._register_months()
         return warehouse
 
     def create_current_view(self) -> str:
@@ -105,29 +104,25 @@ class Warehouse:
             raise RuntimeError(f"another job is loading {self.name}")
         return range(last + 1, last + count + 1)
 
-    def import_versions(self, versions: DataFrame) -> None:
-        """Append rows that bring their own load numbers, such as the history of another system."""
+    def note_load_numbers(self, versions: DataFrame) -> None:
+        """Keep later loads above the ``_seq`` that these rows bring along. Call it before appending them."""
         if self._load_numbers.exists() and (highest := versions.agg(F.max("_seq")).first()[0]) is not None:
             (self._load_numbers / str(highest)).make_marker()
-        self.append(versions)
+
+    def import_versions(self, versions: DataFrame) -> int:
+        """Append a whole history, such as that of another system, and return the number of its rows.
+
+        They may span any number of months, so they are first shuffled into well-sized files.
+        """
+        self.note_load_numbers(versions)
+        return self._insert(self._files.distribute(self._conform(versions)))
 
     def append(self, versions: DataFrame) -> int:
-        """Append rows whose ``_seq`` was reserved, and return how many. Any null fails the whole write."""
-        if "updated_at" not in versions.columns:
-            versions = versions.withColumn("updated_at", F.expr(_TIME_OF_INSERTION))
-        # Spark does not enforce NOT NULL on Parquet tables.
-        checked = versions.selectExpr(
-            *(
-                f"coalesce(CAST({field.name} AS {field.dataType.simpleString()}), "
-                f"raise_error('{self.name} takes no null in {field.name}')) AS {field.name}"
-                for field in HISTORY_SCHEMA
-            )
-        )
-        self.finish_rewrites()
-        written = RowCounter()
-        written.watch(self._files.arrange(checked.withColumn(MONTH, month_key()))).write.insertInto(self.name)
-        self.spark.catalog.refreshTable(self.name)
-        return written.count
+        """Append a cleaned load, and return the number of its rows. Any null fails the whole write.
+
+        Cleaning has spread the rows evenly and a load spans few months, so this needs no shuffle.
+        """
+        return self._insert(self._conform(versions))
 
     def rewrite_months(self, versions: DataFrame) -> None:
         """Replace the months that occur in ``versions``, which may be read from this table."""
@@ -139,7 +134,31 @@ class Warehouse:
     def finish_rewrites(self) -> None:
         """Complete a rewrite that was stopped midway, if there is one."""
         if self._files.finish_rewrites():
-            self.spark.catalog.recoverPartitions(self.name)
+            self._register_months()
+
+    def _conform(self, versions: DataFrame) -> DataFrame:
+        if "updated_at" not in versions.columns:
+            versions = versions.withColumn("updated_at", F.expr(_TIME_OF_INSERTION))
+        # Spark does not enforce NOT NULL on Parquet tables.
+        checked = (
+            f"coalesce(CAST({field.name} AS {field.dataType.simpleString()}), "
+            f"raise_error('{self.name} takes no null in {field.name}')) AS {field.name}"
+            for field in HISTORY_SCHEMA
+        )
+        return versions.selectExpr(*checked).withColumn(MONTH, month_key())
+
+    def _insert(self, rows: DataFrame) -> int:
+        self.finish_rewrites()
+        written = RowCounter()
+        # Writing by path keeps the order by key, which insertInto would replace with one by month alone.
+        self._files.append_as_distributed(written.watch(rows))
+        self._register_months()
+        return written.count
+
+    def _register_months(self) -> None:
+        """Tell the catalog of all stored months, including any that a stopped job left unregistered."""
+        if months := " ".join(f"PARTITION ({MONTH} = {int(month)})" for month in sorted(self._files.partitions())):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {months}")
 
     def _last_load_number(self) -> int:
         if noted := self._load_numbers.names():

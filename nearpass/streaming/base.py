@@ -6,7 +6,6 @@ the last batch over again under the same number, and every job's writes allow fo
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +23,12 @@ _ANY_AGE = "36500d"
 class BatchLog:
     """Rows filed under the micro-batch that wrote them. A batch that runs again replaces its own rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, sort_by: Sequence[str] = ()):
-        self._table = PartitionedTable(spark, path, schema_of(schema, batch_id=LongType()), "batch_id", sort_by)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._table = PartitionedTable(spark, path, schema_of(schema, batch_id=LongType()), "batch_id")
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as stored."""
-        self._table.overwrite(rows.withColumn("batch_id", F.lit(batch_id)))
+        self._table.overwrite_partition(batch_id, rows)
         return self._table.read([batch_id]).drop("batch_id")
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -59,13 +58,13 @@ class StreamJob(ABC):
         writer = self.source().writeStream.foreachBatch(self.process).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def run(self) -> None:
-        """Process the files that have landed since the last run, then return."""
-        self.start().awaitTermination()
+    def run(self, interval: str | None = None) -> None:
+        """Start the job and wait for its end. It resumes with the files that it has not processed yet."""
+        self.start(interval).awaitTermination()
 
-    def read_files(self, path: str, schema: StructType) -> DataFrame:
+    def read_files(self, path: str, schema: StructType, **options: str) -> DataFrame:
         """The Parquet files that land in a folder, or a single such file, as a stream."""
-        reader = self.spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+        reader = self.spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **options)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if Location(self.spark, path).is_file():

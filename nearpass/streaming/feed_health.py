@@ -68,4 +68,5 @@ class FeedHealthStream(StreamJob):
         self._hours.overwrite(hourly_health(self._facts.read(touched)))
 
     def hours(self) -> DataFrame:
+        """The stored figures, one row per clock hour with responses."""
         return self._hours.read().drop("day")

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType
+from pyspark.sql.types import DateType, LongType, StringType
 
+from nearpass.operators.calendar import days_in
 from nearpass.operators.cleaning import clean, stamp_version
-from nearpass.operators.feed import examine, sound_objects
+from nearpass.operators.feed import examine_deliveries, sound_objects
 from nearpass.plans.verify import verify_days
 from nearpass.schemas import RESPONSE_SCHEMA, schema_of
 from nearpass.scratch import cached
@@ -15,6 +16,9 @@ from nearpass.sources.responses import spread_for_parsing
 from nearpass.sources.warehouse import Warehouse
 from nearpass.streaming.base import BatchLog, StreamJob
 
+_VERDICTS_SCHEMA = schema_of(response_id=LongType(), feed_date=DateType(), reason=StringType())
+_QUARANTINE_SCHEMA = schema_of(RESPONSE_SCHEMA, reason=StringType())
+
 
 class FeedLoadStream(StreamJob):
     """Each response is a load of its own, versioned by the time it came and numbered by its id.
@@ -30,22 +34,22 @@ class FeedLoadStream(StreamJob):
         self.landing = landing
         self.warehouse = warehouse
         self.min_rows = min_rows
-        self._quarantine = BatchLog(self.spark, f"{folder}/quarantine", schema_of(RESPONSE_SCHEMA, reason=StringType()))
-        self._days_seen = BatchLog(self.spark, f"{folder}/days_seen", schema_of(feed_date=DateType()))
+        self._verdicts = BatchLog(self.spark, f"{folder}/verdicts", _VERDICTS_SCHEMA)
+        self._quarantine = BatchLog(self.spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
 
     def source(self) -> DataFrame:
         return self.read_files(self.landing, RESPONSE_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(examine(spread_for_parsing(batch), fetched_at="fetched_at")) as elements:
-            faults = elements.where(F.col("reason").isNotNull())
-            first_faults = faults.groupBy("response_id").agg(F.min_by("reason", "pos").alias("reason"))
-            faulty = self._quarantine.write(batch_id, batch.join(first_faults, "response_id"))
-            accepted = sound_objects(elements).join(faulty, "response_id", "left_anti")
-            stamped = stamp_version(clean(accepted, per=["response_id"]), F.col("fetched_at"))
-            self.warehouse.import_versions(stamped.withColumnRenamed("response_id", "_seq"))
-            days = self._days_seen.write(batch_id, elements.select("feed_date").distinct())
-        verify_days(self.warehouse, [day for (day,) in days.collect()], self.min_rows)
+        with cached(examine_deliveries(spread_for_parsing(batch), fetched_at="fetched_at")) as elements:
+            verdicts = self._verdicts.write(batch_id, _first_faults(elements))
+            faulty = verdicts.where(F.col("reason").isNotNull()).select("response_id", "reason")
+            self._quarantine.write(batch_id, batch.join(faulty, "response_id"))
+            # Cleaning comes before the join because it also drops the rows of repeated responses.
+            accepted = clean(sound_objects(elements), per=["response_id"]).join(faulty, "response_id", "left_anti")
+            self.warehouse.note_load_numbers(verdicts.withColumnRenamed("response_id", "_seq"))
+            self.warehouse.append(stamp_version(accepted, F.col("fetched_at")).withColumnRenamed("response_id", "_seq"))
+        verify_days(self.warehouse, days_in(verdicts, "feed_date"), self.min_rows)
 
     def quarantined(self) -> DataFrame:
         """The faulty responses, each with the reason of its first fault."""
@@ -53,5 +57,11 @@ class FeedLoadStream(StreamJob):
 
     def short_days(self) -> list[date]:
         """Verify all requested days seen so far, and return those that still have too few rows."""
-        days = [day for (day,) in self._days_seen.read().distinct().collect()]
-        return [day for day, count in verify_days(self.warehouse, days, self.min_rows).items() if count < self.min_rows]
+        counts = verify_days(self.warehouse, days_in(self._verdicts.read(), "feed_date"), self.min_rows)
+        return [day for day, count in counts.items() if count < self.min_rows]
+
+
+def _first_faults(elements: DataFrame) -> DataFrame:
+    """One row per response, with the reason of its first fault, if it has any."""
+    first_fault = F.min_by("reason", F.when(F.col("reason").isNotNull(), F.col("pos")))
+    return elements.groupBy("response_id", "feed_date").agg(first_fault.alias("reason"))

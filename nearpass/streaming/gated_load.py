@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
 from nearpass.functions.dates import month_key, on_days
+from nearpass.operators.calendar import days_in
 from nearpass.operators.cleaning import survivor_order, warehouse_cast
 from nearpass.operators.runs import EXTRACT, SUCCESS
 from nearpass.schemas import CLEAN_SCHEMA, KEY, MONTH, RAW_SCHEMA, RUN_LOG_SCHEMA, schema_of
@@ -36,31 +37,28 @@ class GatedLoadStream(StreamJob):
 
     def source(self) -> DataFrame:
         runs = self.read_files(self.run_log, RUN_LOG_SCHEMA)
-        releases = runs.where((F.col("stage") == EXTRACT) & (F.col("status") == SUCCESS))
+        releases = runs.where((F.col("stage") == EXTRACT) & (F.col("status") == SUCCESS)).select("feed_date")
         rows = self.read_files(self.raw, RAW_SCHEMA).withColumn("is_release", F.lit(False))
-        return rows.unionByName(releases.select("feed_date", F.lit(True).alias("is_release")), allowMissingColumns=True)
+        return rows.unionByName(releases.withColumn("is_release", F.lit(True)), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        released_before = _days(self._releases.read(before=batch_id))
-        announced = _days(self._releases.write(batch_id, batch.where("is_release").select("feed_date").distinct()))
-        released = released_before | announced
+        announcements = self._releases.write(batch_id, batch.where("is_release").select("feed_date").distinct())
+        released_before = days_in(self._releases.read(before=batch_id), "feed_date")
+        released = released_before | days_in(announcements, "feed_date")
         rows, is_released = batch.where("NOT is_release").drop("is_release"), on_days("feed_date", released)
         self._held.append(rows.where(~is_released))
-        due = rows.where(is_released).unionByName(self._held.read(announced - released_before))
+        due = rows.where(is_released).unionByName(self._held.read(released - released_before))
         self._table.upsert(warehouse_cast(due).withColumn(MONTH, month_key()), KEY, survivor_order())
         if held := self._held_except(released):
             log.warning("waiting for a successful extract of %s", ", ".join(map(str, held)))
 
     def approaches(self) -> DataFrame:
+        """The stored table: one row per key, with the requested day that it came from."""
         return self._table.snapshot().drop(MONTH)
 
     def held_days(self) -> list[date]:
         """The days whose rows have arrived but are still held back."""
-        return self._held_except(_days(self._releases.read()))
+        return self._held_except(days_in(self._releases.read(), "feed_date"))
 
     def _held_except(self, released: set[date]) -> list[date]:
         return sorted(set(map(date.fromisoformat, self._held.partitions())) - released)
-
-
-def _days(releases: DataFrame) -> set[date]:
-    return {day for (day,) in releases.distinct().collect()}

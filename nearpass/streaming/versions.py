@@ -1,16 +1,20 @@
 """Jobs that follow the stream of versions appended to the warehouse."""
 
+from collections.abc import Collection, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, ShortType, StringType
 
-from nearpass.days import DayRange
-from nearpass.functions.dates import month_key
+from nearpass.days import DayRange, month_of
+from nearpass.functions.dates import month_key, on_days
 from nearpass.functions.measures import is_hazardous
-from nearpass.operators.calendar import calendar
+from nearpass.operators.calendar import calendar, days_in
 from nearpass.operators.revisions import hazard_alerts
-from nearpass.operators.versions import approaching_on, current_rows, newest_first
+from nearpass.operators.versions import current_rows, newest_first
 from nearpass.schemas import DATE, HISTORY_SCHEMA, KEY, MONTH, schema_of
+from nearpass.scratch import cached
 from nearpass.sources.partitioned import PartitionedTable
 from nearpass.sources.warehouse import TABLE_SCHEMA
 from nearpass.streaming.base import BatchLog, StreamJob
@@ -18,66 +22,84 @@ from nearpass.streaming.base import BatchLog, StreamJob
 _KEY_SCHEMA = schema_of(neo_id=StringType(), close_approach_date=DateType())
 _FLAGS_SCHEMA = schema_of(_KEY_SCHEMA, _version=LongType(), _seq=LongType(), is_potentially_hazardous=ShortType())
 _ALERTS_SCHEMA = schema_of(
-    _KEY_SCHEMA, _seq=LongType(), alert=StringType(), _version=LongType(), name=StringType(), miss_distance_km=DoubleType()
+    _KEY_SCHEMA,
+    _seq=LongType(),
+    alert=StringType(),
+    _version=LongType(),
+    name=StringType(),
+    miss_distance_km=DoubleType(),
 )
 _COUNTS_SCHEMA = schema_of(
     close_approach_date=DateType(), n_current=LongType(), n_hazardous=LongType(), approach_year=IntegerType()
 )
 
 
+class FlagMemory:
+    """The newest hazard flag that each batch brought for each key.
+
+    A batch only appends, and one that runs again adds harmless copies. The table is partitioned by
+    month and sorted by date, so a later batch reads little besides the dates that it touches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = schema_of(_FLAGS_SCHEMA, batch_id=LongType(), approach_month=IntegerType())
+        self._table = PartitionedTable(spark, path, schema, MONTH, [DATE, "neo_id"])
+
+    def add(self, batch: DataFrame, batch_id: int) -> set[date]:
+        """Store a batch's flags and return the dates that it touches."""
+        with cached(current_rows(batch.select(*_FLAGS_SCHEMA.names))) as flags:
+            self._table.append(flags.withColumns({"batch_id": F.lit(batch_id).cast("long"), MONTH: month_key()}))
+            return days_in(flags)
+
+    def as_of(self, batch_id: int, days: Collection[date]) -> DataFrame:
+        """The flag of each key dated on ``days``, as it stood after a batch."""
+        flags = self._table.read({month_of(day) for day in days})
+        return current_rows(flags.where(on_days(DATE, days) & (F.col("batch_id") <= batch_id)).drop(MONTH))
+
+
 class VersionStream(StreamJob):
     """A job fed by the history files under ``versions``, which may be the warehouse table's own folder."""
 
+    columns: Sequence[str] = HISTORY_SCHEMA.names
+
     def __init__(self, spark: SparkSession, versions: str, folder: str, files_per_batch: int | None = None):
         super().__init__(spark, folder, files_per_batch)
         self.versions = versions
 
     def source(self) -> DataFrame:
-        return self.read_files(self.versions, HISTORY_SCHEMA).select(*HISTORY_SCHEMA.names)
+        # Month folders are not taken for partitions, so the schema is the same before the first one appears.
+        return self.read_files(self.versions, HISTORY_SCHEMA, recursiveFileLookup="true").select(*self.columns)
 
 
 class CurrentStateStream(VersionStream):
     """Keeps a table with the current row of each key. An old version that arrives late changes nothing."""
 
-    @property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.folder}/current", TABLE_SCHEMA, MONTH, KEY)
+    def __init__(self, spark: SparkSession, versions: str, folder: str, files_per_batch: int | None = None):
+        super().__init__(spark, versions, folder, files_per_batch)
+        self._table = PartitionedTable(spark, f"{folder}/current", TABLE_SCHEMA, MONTH, KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._table.upsert(batch.withColumn(MONTH, month_key()), KEY, newest_first())
 
     def current(self) -> DataFrame:
+        """The stored table, one row per key."""
         return self._table.snapshot().drop(MONTH)
 
 
-class FlagStream(VersionStream):
-    """A job that must remember each key's hazard flag.
-
-    Each batch adds its newest flag per key and rewrites nothing. Files are sorted by date, so a
-    later batch reads little besides the dates that it touches.
-    """
-
-    @property
-    def _flags(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/flags", _FLAGS_SCHEMA, [DATE, "neo_id"])
-
-    def _remember_flags(self, batch: DataFrame, batch_id: int) -> list:
-        """Store the batch's flags and return the dates that it touches."""
-        stored = self._flags.write(batch_id, current_rows(batch))
-        return [day for (day,) in stored.select(DATE).distinct().collect()]
-
-
-class DailyVerificationStream(FlagStream):
+class DailyVerificationStream(VersionStream):
     """Keeps each approach date's counts of current and of hazardous rows."""
 
-    @property
-    def _counts(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.folder}/counts", _COUNTS_SCHEMA, "approach_year")
+    columns = _FLAGS_SCHEMA.names
+
+    def __init__(self, spark: SparkSession, versions: str, folder: str, files_per_batch: int | None = None):
+        super().__init__(spark, versions, folder, files_per_batch)
+        self._flags = FlagMemory(spark, f"{folder}/flags")
+        self._counts = PartitionedTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, "approach_year")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._remember_flags(batch, batch_id)
+        days = self._flags.add(batch, batch_id)
         counts = (
-            current_rows(approaching_on(self._flags.read(), days))
+            self._flags.as_of(batch_id, days)
             .groupBy(DATE, F.year(DATE).alias("approach_year"))
             .agg(F.count("*").alias("n_current"), F.count_if(is_hazardous()).alias("n_hazardous"))
         )
@@ -90,17 +112,20 @@ class DailyVerificationStream(FlagStream):
         return every_day.withColumn("ok", F.col("n_current") >= min_rows)
 
 
-class HazardAlertStream(FlagStream):
+class HazardAlertStream(VersionStream):
     """Logs an alert whenever a key becomes hazardous or stops being so. Loads must land in order."""
 
-    @property
-    def _alerts(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/alerts", _ALERTS_SCHEMA)
+    columns = [*_FLAGS_SCHEMA.names, "name", "miss_distance_km"]
+
+    def __init__(self, spark: SparkSession, versions: str, folder: str, files_per_batch: int | None = None):
+        super().__init__(spark, versions, folder, files_per_batch)
+        self._flags = FlagMemory(spark, f"{folder}/flags")
+        self._alerts = BatchLog(spark, f"{folder}/alerts", _ALERTS_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._remember_flags(batch, batch_id)
-        standing = current_rows(approaching_on(self._flags.read(before=batch_id), days))
-        self._alerts.write(batch_id, hazard_alerts(batch, standing))
+        days = self._flags.add(batch, batch_id)
+        self._alerts.write(batch_id, hazard_alerts(batch, standing=self._flags.as_of(batch_id - 1, days)))
 
     def alerts(self) -> DataFrame:
+        """The stored log of all alerts so far."""
         return self._alerts.read()
