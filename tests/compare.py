@@ -1,6 +1,8 @@
-"""Compare a DataFrame with a DuckDB statement over the same tables."""
+"""Compare a DataFrame with a DuckDB statement over the same tables, and look at its plan."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,38 +15,53 @@ from nearpass.queries import dataset
 _COMPUTED = {"avg_velocity_kmh", "score", "est_diameter_max_km"}
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for table in dataset.TABLES:
-        path = dataset.path(data_dir, table)
-        files = f"{path}/*.parquet" if Path(path).is_dir() else path
-        connection.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
-    return connection
+def duckdb_result(statement: str, data_dir: str) -> pa.Table:
+    """Run a statement with the tables of a data folder as views."""
+    with duckdb.connect() as connection:
+        for table in dataset.TABLES:
+            path = dataset.path(data_dir, table)
+            files = f"{path}/*.parquet" if Path(path).is_dir() else path
+            connection.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        return pa.table(connection.sql(statement))
+
+
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """Check names, types and rows, in any order but with their repeats. Returns the number of rows."""
+    actual, expected = result.toArrow(), duckdb_result(statement, data_dir)
+    assert _types(actual) == _types(expected), f"{_types(actual)} instead of {_types(expected)}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
+        assert all(map(_same, actual.column_names, got, wanted)), f"{got} instead of {wanted}"
+    return actual.num_rows
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` formats it."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns)
-    rows = zip(*(column.to_pylist() for column in columns))
-    return sorted(rows, key=lambda row: [(2, 0) if value is None else (1, 0) if value != value else (0, value) for value in row])
+    return sorted(zip(*(column.to_pylist() for column in columns)), key=lambda row: list(map(_sort_key, row)))
+
+
+def _sort_key(value: object) -> tuple:
+    if value is None:
+        return (2,)
+    return (1,) if _is_nan(value) else (0, value)
+
+
+def _is_nan(value: object) -> bool:
+    return isinstance(value, float) and math.isnan(value)
 
 
 def _same(column: str, one: object, other: object) -> bool:
-    if one == other or (one != one and other != other):
+    if one == other or (_is_nan(one) and _is_nan(other)):
         return True
     return column in _COMPUTED and None not in (one, other) and math.isclose(one, other, rel_tol=1e-8, abs_tol=1e-12)
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
-
-
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
-    """Check names, types and rows, in any order but with their repeats. Returns the number of rows."""
-    actual = result.toArrow()
-    with connect(data_dir) as connection:
-        expected = pa.table(connection.sql(statement))
-    assert _types(actual) == _types(expected)
-    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_same, actual.column_names, got, wanted)), f"{got} instead of {wanted}"
-    return actual.num_rows
