@@ -4,14 +4,15 @@ A window puts each group into a single task. That is fine for the usual key with
 but not for one that holds a large share of the table, nor for a ranking over all rows.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearpass.scratch import checkpoint
+from nearpass.scratch import checkpoint, materialize
 
 MIN_ROWS_TO_SPLIT = 5_000
 
@@ -34,36 +35,44 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` whose results for two stretches of rows can be merged."""
+    """An aggregate of ``value`` that can also be taken over its own results for stretches of rows."""
 
-    value: Column | str
-    aggregate: Callable[[Column | str], Column]
-    merge: Callable[[Column, Column], Column]
+    value: Column
+    aggregate: Callable[[str], Column]
 
 
 def highest(value: Column | str) -> Running:
-    return Running(value, F.max, F.greatest)
+    """The greatest value so far."""
+    return Running(_column(value), F.max)
 
 
 def lowest(value: Column | str) -> Running:
-    return Running(value, F.min, F.least)
+    """The least value so far."""
+    return Running(_column(value), F.min)
 
 
 def total(value: Column | str) -> Running:
-    return Running(value, F.sum, lambda one, other: F.coalesce(one + other, one, other))
+    """The sum of the values so far."""
+    return Running(_column(value), F.sum)
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Running aggregates within groups of rows that share ``key``, taken in ascending ``order``.
 
-    ``piece`` names a column that never falls along the order. Each piece of a group is then scanned
-    on its own, and a summary of one row per piece carries the results across. Keys must not be null.
+    ``piece`` names a whole-number column that never falls along the order. Each piece of a group is
+    then scanned on its own, behind one extra row that sums up the pieces before it. With ``tasks``,
+    the pieces are dealt out to that many tasks in turn, and adaptive execution does not merge them.
     """
 
     key: Sequence[str]
     order: Sequence[str]
     piece: str | None = None
+    tasks: int | None = None
 
     def before(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add aggregates over the group's earlier rows; null where there are none."""
@@ -74,26 +83,22 @@ class OrderedGroups:
         return self._scan(rows, columns, F.desc)
 
     def _scan(self, rows: DataFrame, columns: dict[str, Running], direction: Callable[[str], Column]) -> DataFrame:
-        def passed(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
-            window = Window.partitionBy(*group).orderBy(*map(direction, order))
-            return window.rowsBetween(Window.unboundedPreceding, -1)
-
-        group = [*self.key, self.piece] if self.piece else self.key
-        scanned = rows.withColumns(
-            {name: running.aggregate(running.value).over(passed(group, self.order)) for name, running in columns.items()}
-        )
+        def accumulated(values: DataFrame, group: Sequence[str], *order: Column) -> DataFrame:
+            passed = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+            return values.withColumns({name: running.aggregate(name).over(passed) for name, running in columns.items()})
+
+        values = rows.withColumns({name: running.value for name, running in columns.items()})
         if self.piece is None:
-            return scanned
+            return accumulated(values, self.key, *map(direction, self.order))
 
-        other_pieces = passed(self.key, [self.piece])
-        carried = [running.aggregate(name).over(other_pieces).alias(name) for name, running in columns.items()]
-        carries = (
-            rows.groupBy(*group)
-            .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
-            .select(*group, F.struct(*carried).alias("_carry"))
-        )
-        merged = {name: running.merge(F.col("_carry")[name], F.col(name)) for name, running in columns.items()}
-        return scanned.join(carries, group).withColumns(merged).drop("_carry")
+        group = [*self.key, self.piece]
+        summaries = values.groupBy(*group).agg(*(running.aggregate(name).alias(name) for name, running in columns.items()))
+        carries = accumulated(summaries, self.key, direction(self.piece)).withColumn("_is_carry", F.lit(True))
+        seeded = values.withColumn("_is_carry", F.lit(False)).unionByName(carries, allowMissingColumns=True)
+        if self.tasks:
+            seeded = seeded.repartitionById(self.tasks, self.piece)
+        scanned = accumulated(seeded, group, F.desc("_is_carry"), *map(direction, self.order))
+        return scanned.where("NOT _is_carry").drop("_is_carry")
 
 
 def scan_groups(
@@ -112,12 +117,18 @@ def scan_groups(
     slot = F.pmod(F.xxhash64(*key), F.lit(tasks * _SLOTS_PER_TASK))
     slot_sizes = dict(rows.groupBy(slot).count().collect())
     piece_size = max(MIN_ROWS_TO_SPLIT, sum(slot_sizes.values()) // tasks)
-    crowded = [number for number, size in slot_sizes.items() if size > piece_size]
+    crowded = {number: size for number, size in slot_sizes.items() if size > piece_size}
     if not crowded:
         return scan(rows, whole_groups)
 
-    # Sorting by the task of origin too lets even a mass of identical rows spread out.
-    large = rows.where(slot.isin(crowded)).withColumn("_origin", F.spark_partition_id())
-    pieces = number_rows(large, [*key, *order, "_origin"], "_row").withColumn("_piece", F.expr(f"_row DIV {piece_size}"))
-    small = rows.where(~slot.isin(crowded))
-    return scan(small, whole_groups).unionByName(scan(pieces, OrderedGroups(key, ["_row"], "_piece")))
+    is_crowded, n_pieces = slot.isin(*crowded), math.ceil(sum(crowded.values()) / piece_size)
+    pieces = _cut_into_pieces(rows.where(is_crowded), [*key, *order], n_pieces)
+    split_groups = OrderedGroups(key, order, "_piece", n_pieces)
+    return scan(rows.where(~is_crowded), whole_groups).unionByName(scan(pieces, split_groups))
+
+
+def _cut_into_pieces(rows: DataFrame, order: Sequence[str], n_pieces: int) -> DataFrame:
+    """Number ranges of about equal size in ``_piece``. They come from a sample, so they are stored to stay put."""
+    # Ranging by the task of origin too lets even a mass of identical rows spread out.
+    ranges = rows.repartitionByRange(n_pieces, *order, F.spark_partition_id())
+    return materialize(ranges.withColumn("_piece", F.spark_partition_id()))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nearpass.functions.comparisons import differing_columns, same_values, versioned
 from nearpass.operators.ordered import OrderedGroups, highest, lowest, scan_groups, total
-from nearpass.schemas import BUSINESS_COLUMNS, KEY, VERSION_ORDER
+from nearpass.schemas import BUSINESS_COLUMNS, KEY, VALUE_COLUMNS, VERSION_ORDER
 
 _LOAD_EFFECTS = ("repeats", "new", "stale", "changed", "unchanged")
 
@@ -44,20 +44,30 @@ def validity_intervals(history: DataFrame) -> DataFrame:
     """
 
     def states(rows: DataFrame, versions: OrderedGroups) -> DataFrame:
-        winners = versions.after(rows, next_version=lowest("_version")).where("next_version IS DISTINCT FROM _version")
-        changed = F.col("previous").isNotNull() & ~same_values(F.col("previous"), versioned())
-        marked = versions.before(winners, previous=highest(versioned())).withColumn("changed", changed.cast("long"))
+        previous = F.col("previous")
+        # A version's last load comes first, so it is the only one that follows a lower version.
+        winners = (
+            versions.before(rows, previous=highest(versioned()))
+            .where(~previous["_version"].eqNullSafe(F.col("_version")))
+            .withColumn("changed", (previous.isNotNull() & ~same_values(previous, versioned())).cast("long"))
+        )
+        # Each version belongs to one state. If it changed the values, it also ends the state before.
+        ends = F.col("ends") == 1
+        values = (F.when(ends, previous[name]).otherwise(F.col(name)).alias(name) for name in VALUE_COLUMNS)
         return (
-            versions.before(marked, earlier_changes=total("changed"))
-            .groupBy(*BUSINESS_COLUMNS, F.expr("1 + coalesce(earlier_changes, 0) + changed AS state_no"))
+            versions.before(winners, earlier_changes=total("changed"))
+            .withColumn("ends", F.explode(F.expr("if(changed = 1, array(0, 1), array(0))")))
+            .groupBy(*KEY, *values, F.expr("1 + coalesce(earlier_changes, 0) + changed - ends AS state_no"))
             .agg(
                 F.min("_version").alias("valid_from"),
-                F.max_by("next_version", "_version").alias("valid_to"),
-                F.count("*").alias("n_versions"),
+                F.max(F.when(ends, F.col("_version"))).alias("valid_to"),
+                F.count_if(~ends).alias("n_versions"),
             )
+            .select(*BUSINESS_COLUMNS, "state_no", "valid_from", "valid_to", "n_versions")
         )
 
-    return scan_groups(_versions(history), KEY, VERSION_ORDER, states)
+    rows = _versions(history).withColumn("last_load_first", F.bitwise_not("_seq"))
+    return scan_groups(rows, KEY, ["_version", "last_load_first"], states)
 
 
 def load_effects(history: DataFrame) -> DataFrame:

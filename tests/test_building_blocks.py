@@ -1,7 +1,7 @@
 """The distributed building blocks against brute force, on inputs that are hard for each of them."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pyarrow as pa
@@ -54,6 +54,18 @@ def test_running_aggregates_equal_brute_force(spark, monkeypatch, min_rows_to_sp
     assert any(pieces_seen) == (min_rows_to_split == 1)
 
 
+@pytest.mark.parametrize("step", ["id", "0"], ids=["versions", "copies"])
+def test_a_key_with_half_of_all_rows_is_scanned_by_many_tasks(spark, step):
+    rows = spark.range(200_000, numPartitions=8).selectExpr("if(id % 2 = 0, -1, id) AS key", f"{step} AS step", "1 AS n")
+
+    def scan(part, groups):
+        return groups.before(part, n_before=total("n")).select("key", "n_before", F.spark_partition_id().alias("task"))
+
+    hot = scan_groups(rows, ["key"], ["step"], scan).where("key = -1").toArrow().to_pydict()
+    assert sorted(n_before or 0 for n_before in hot["n_before"]) == list(range(100_000))
+    assert max(Counter(hot["task"]).values()) <= 25_000
+
+
 def chain(nodes):
     return list(zip(nodes, nodes[1:]))
 
