@@ -14,9 +14,10 @@ SUCCESS, FAILURE = "success", "failed"
 
 
 def day_statuses(runs: DataFrame, days: Collection[date]) -> DataFrame:
-    """One row per day with the status of its latest extract and load; null if there was none.
+    """One row per day with the status of its latest extract, load and check; null if there was none.
 
-    A day ``is_ready`` once its latest extract succeeded, and ``is_pending`` until its latest load has.
+    A day ``is_ready`` once its latest extract succeeded, ``is_pending`` until its latest load has, and
+    ``is_verified`` once its latest check has.
     """
 
     def latest(stage: str) -> Column:
@@ -25,11 +26,12 @@ def day_statuses(runs: DataFrame, days: Collection[date]) -> DataFrame:
     logged = (
         runs.where(on_days("feed_date", days))
         .groupBy("feed_date")
-        .agg(latest(EXTRACT).alias("extract_status"), latest(LOAD).alias("load_status"))
+        .agg(*(latest(stage).alias(f"{stage}_status") for stage in (EXTRACT, LOAD, VERIFY)))
     )
     return (
         calendar(runs.sparkSession, days, "feed_date")
         .join(logged, "feed_date", "left")
         .withColumn("is_ready", F.col("extract_status").eqNullSafe(SUCCESS))
         .withColumn("is_pending", ~F.col("load_status").eqNullSafe(SUCCESS))
+        .withColumn("is_verified", F.col("verify_status").eqNullSafe(SUCCESS))
     )

@@ -4,41 +4,40 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import StringType
 
-from nearpass.functions.dates import month_key
-from nearpass.schemas import KEY, MONTH, STAMPED_COLUMNS, STAMPED_SCHEMA, schema_of
-from nearpass.sources.partitioned import PartitionedTable
+from nearpass.schemas import KEY, STAMPED_COLUMNS, STAMPED_SCHEMA, schema_of
+from nearpass.sources.keyed import BY_MONTH, KeyedTable
 
-_SCHEMA = schema_of(STAMPED_SCHEMA, action=StringType(), merge_id=StringType(), approach_month=IntegerType())
+_SCHEMA = schema_of(STAMPED_SCHEMA, action=StringType(), merge_id=StringType())
 _PAYLOAD = [name for name in _SCHEMA.names if name not in KEY]
 
 
 class CurrentTable:
-    """Current rows at ``path``, partitioned by approach month. Each row names the merge that wrote it."""
+    """Current rows at ``path``, in a ``layout`` of ``KeyedTable``. Each row names the merge that wrote it."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, _SCHEMA, MONTH, KEY)
+    def __init__(self, spark: SparkSession, path: str, layout: str = BY_MONTH):
+        self._table = KeyedTable(spark, path, _SCHEMA, layout)
 
     def merge(self, stamped: DataFrame) -> str:
         """Merge stamped rows, one per key, and return an id for this merge. Repeating it is harmless.
 
         A new key is inserted. A stored row is replaced whole unless its version is higher. Nothing is
-        deleted, and months without incoming rows are neither read nor written.
+        deleted, and partitions without incoming rows are neither read nor written.
         """
         merge_id = uuid.uuid4().hex
-        incoming = stamped.withColumns({"action": F.lit("inserted"), "merge_id": F.lit(merge_id), MONTH: month_key()})
+        incoming = stamped.withColumns({"action": F.lit("inserted"), "merge_id": F.lit(merge_id)})
         self._table.merge(incoming, _winning_rows)
         return merge_id
 
     def read(self) -> DataFrame:
         """All rows, one per key."""
-        return self._table.snapshot().select(*STAMPED_COLUMNS, MONTH)
+        return self._table.read().select(*STAMPED_COLUMNS)
 
     def actions_of(self, merge_id: str) -> DataFrame:
         """All rows, with what the latest merge, ``merge_id``, did: ``inserted``, ``replaced`` or ``kept``."""
         action = F.when(F.col("merge_id") == merge_id, F.col("action")).otherwise("kept")
-        return self._table.snapshot().select(*STAMPED_COLUMNS, action.alias("action"))
+        return self._table.read().select(*STAMPED_COLUMNS, action.alias("action"))
 
 
 def _winning_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:

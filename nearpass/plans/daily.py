@@ -2,12 +2,12 @@
 
 import logging
 from collections.abc import Collection
+from contextlib import nullcontext
 from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-from nearpass.days import now
 from nearpass.operators.runs import FAILURE, LOAD, SUCCESS, VERIFY
 from nearpass.plans.extract import extract_and_record
 from nearpass.plans.load import Load, load, load_each_day
@@ -52,11 +52,11 @@ def gated_load(
     A failed extract blocks its day; an unfinished or missing one leaves it waiting. Turn ``record``
     off if the run log is kept by another system and may only be read.
     """
-    started_at = now()
     statuses = run_log.statuses(days)
-    loads = load_each_day(raw.read([day.feed_date for day in statuses if day.is_ready]), warehouse, load_time)
-    if record:
-        run_log.record(LOAD, dict.fromkeys(loads, True), started_at)
+    ready = [day.feed_date for day in statuses if day.is_ready]
+    with run_log.trying(LOAD, ready) if record else nullcontext({}) as succeeded:
+        loads = load_each_day(raw.read(ready), warehouse, load_time)
+        succeeded.update(dict.fromkeys(loads, True))
     counts = verify_days(warehouse, days, min_rows)
 
     def conclude(status: Row) -> GatedDay:
@@ -88,9 +88,10 @@ def catch_up(
     ready = [day.feed_date for day in pending if day.is_ready]
     loaded = {}
     for first in range(0, len(ready), days_per_write):
-        started_at = now()
-        loads = load_each_day(raw.read(ready[first : first + days_per_write]), warehouse, load_time)
-        run_log.record(LOAD, dict.fromkeys(loads, True), started_at)
+        chosen = ready[first : first + days_per_write]
+        with run_log.trying(LOAD, chosen) as succeeded:
+            loads = load_each_day(raw.read(chosen), warehouse, load_time)
+            succeeded.update(dict.fromkeys(loads, True))
         loaded |= loads
     still_pending = [day.feed_date for day in pending if day.feed_date not in loaded]
     if still_pending:
@@ -112,19 +113,20 @@ def extract_load_verify(
     Each stage logs its outcome per day, and skips the days that it has finished before. A run that
     was stopped is therefore resumed by starting it again. All days ready for it form one load.
     """
-    pending = {day.feed_date: day.is_ready for day in run_log.statuses(days) if day.is_pending}
+    statuses = run_log.statuses(days)
+    pending = {day.feed_date: day.is_ready for day in statuses if day.is_pending}
     ready = {day for day, is_extracted in pending.items() if is_extracted} & raw.days()
     if to_extract := pending.keys() - ready:
         extracts = extract_and_record(responses, run_log, raw, to_extract)
         ready |= {day.feed_date for day in extracts if day.succeeded} & raw.days()
 
-    started_at = now()
-    if ready:
-        load(raw.read(ready), warehouse, load_time)
-    run_log.record(LOAD, {day: day in ready for day in pending}, started_at)
+    with run_log.trying(LOAD, pending) as loaded:
+        if ready:
+            load(raw.read(ready), warehouse, load_time)
+        loaded.update((day, day in ready) for day in pending)
 
-    started_at = now()
-    verified = {day: count >= min_rows for day, count in verify_days(warehouse, days, min_rows).items()}
-    run_log.record(VERIFY, verified, started_at)
-    not_loaded = pending.keys() - ready
-    return [day for day, has_enough in verified.items() if day in not_loaded or not has_enough]
+    # No key is ever removed, so a day that once had enough rows need not be counted again.
+    to_verify = [day.feed_date for day in statuses if day.is_pending or not day.is_verified]
+    with run_log.trying(VERIFY, to_verify) as verified:
+        verified.update((day, count >= min_rows) for day, count in verify_days(warehouse, to_verify, min_rows).items())
+    return [day for day in to_verify if not (loaded.get(day, True) and verified[day])]

@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 
 _REWRITE, _PENDING, _APPLIED = "_rewrite", "_PENDING", "_APPLIED"
 
+# Up to this many partitions are looked up one by one, which costs the same however many the table has.
+_MAX_LOOKUPS = 8
+
 
 class PartitionedTable:
     """Snappy Parquet under ``path``, one folder per value of ``partition``, files sorted by ``sort_by``.
@@ -33,6 +36,10 @@ class PartitionedTable:
         self.partition = partition
         self.sort_by = sort_by
 
+    def exists(self) -> bool:
+        """Whether any partition is stored, or waits in a stopped rewrite."""
+        return any(table.partitions() for table in (self, *map(self._staged, self._pending_rewrites())))
+
     def partitions(self) -> set[str]:
         """The stored values of the partition column, as text."""
         prefix = f"{self.partition}="
@@ -44,11 +51,12 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows of the given partitions, by default all. Other folders are not even listed."""
-        stored = self.partitions()
-        wanted = stored if partitions is None else stored.intersection(map(str, partitions))
-        if not wanted:
+        if partitions is None:
+            paths = [self.root.uri] if self.partitions() else []
+        else:
+            paths = list(map(self._folder, self._stored_among(partitions)))
+        if not paths:
             return literal_rows(self.spark, [], self.schema)
-        paths = [self.root.uri] if wanted == stored else map(self._folder, sorted(wanted))
         reader = self.spark.read.schema(self.schema).option("basePath", self.root.uri)
         return reader.parquet(*paths).select(*self.schema.names)
 
@@ -80,10 +88,9 @@ class PartitionedTable:
         After a stop, the same call repairs the table. For rows read from it, use ``rewrite``.
         """
         self._write(self.distribute(rows.select(*self.schema.names)), "overwrite")
-        if emptied:
+        for value in self._stored_among(emptied):
             no_rows = literal_rows(self.spark, [], self.schema).drop(self.partition)
-            for value in sorted(self.partitions().intersection(map(str, emptied))):
-                no_rows.write.mode("overwrite").parquet(self._folder(value))
+            no_rows.write.mode("overwrite").parquet(self._folder(value))
 
     def overwrite_partition(self, value: object, rows: DataFrame) -> None:
         """Store ``rows``, which lack the partition column, as the partition ``value``."""
@@ -147,6 +154,12 @@ class PartitionedTable:
 
         self.merge(rows.select(*self.schema.names), winners, touched)
 
+    def _stored_among(self, partitions: Iterable) -> list[str]:
+        wanted = set(map(str, partitions))
+        if len(wanted) > _MAX_LOOKUPS:
+            return sorted(wanted & self.partitions())
+        return sorted(value for value in wanted if Location(self.spark, self._folder(value)).exists())
+
     def _folder(self, value: object) -> str:
         return f"{self.root.uri}/{self.partition}={value}"
 

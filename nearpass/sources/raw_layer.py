@@ -1,9 +1,11 @@
 """The raw layer: flat rows exactly as the feed gave them, filed under the day that was requested."""
 
+import re
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
 from nearpass.functions.dates import on_days
@@ -19,6 +21,8 @@ QUARANTINE_SCHEMA = schema_of(
     feed_date=DateType(),
 )
 
+_DAY_FILE = re.compile(r"(?:^|/)(\d{4}-\d{2}-\d{2})\.parquet/?$")
+
 
 def raw_cast(rows: DataFrame) -> DataFrame:
     """The columns of the raw layer, in its order and types."""
@@ -31,7 +35,10 @@ def quarantine_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 class RawLayer:
-    """Raw rows at ``path``, partitioned by ``feed_date``. A plain Parquet file or folder can be read too."""
+    """Raw rows at ``path``, partitioned by ``feed_date``.
+
+    A plain Parquet file or folder can be read too. One named ``yyyy-MM-dd.parquet`` holds that day.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -47,6 +54,8 @@ class RawLayer:
         if self.days():
             return self._table.read(days)
         rows = self.spark.read.schema(RAW_SCHEMA).parquet(self.path)
+        if named := _DAY_FILE.search(self.path):
+            rows = rows.withColumn("feed_date", F.lit(date.fromisoformat(named[1])))
         return rows if days is None else rows.where(on_days("feed_date", days))
 
     def replace_days(self, rows: DataFrame, emptied: Collection[date] = ()) -> None:

@@ -1,12 +1,44 @@
 """Saved feed responses: the landing area that fetches add to and extracts read from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nearpass.schemas import RESPONSE_SCHEMA
 
+# Spark puts a partition column last. A stream that starts on an empty folder must expect it there.
+LANDING_SCHEMA = StructType(sorted(RESPONSE_SCHEMA, key=lambda column: column.name == "feed_date"))
+
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
+    """The responses in a landing area, or in a plain Parquet file or folder."""
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(path).select(*RESPONSE_SCHEMA.names)
+
+
+def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Bodies that another tool saved as ``folder/yyyy-MM-dd.json``, as responses.
+
+    Each counts as fetched when its file was last changed, and is numbered like a fetch of that moment.
+    """
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="????-??-??.json")
+    day = F.to_date(F.substring_index("_metadata.file_name", ".", 1), "yyyy-MM-dd")
+    changed_at = F.col("_metadata.file_modification_time")
+    return files.select(
+        (F.unix_millis(changed_at) * 1_000_000 + F.pmod(F.unix_date(day), F.lit(1_000_000))).alias("response_id"),
+        day.alias("feed_date"),
+        F.unix_millis(changed_at).alias("attempt"),
+        changed_at.alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("body"),
+    )
+
+
+def land_responses(responses: DataFrame, path: str) -> None:
+    """Add responses to their requested day's folder, so that extracting a day opens no other.
+
+    They get new file names, because a stream would not notice a file that was replaced.
+    """
+    responses.select(*LANDING_SCHEMA.names).write.parquet(path, mode="append", partitionBy="feed_date")
 
 
 def spread_for_parsing(responses: DataFrame) -> DataFrame:
@@ -17,8 +49,3 @@ def spread_for_parsing(responses: DataFrame) -> DataFrame:
     """
     cores = responses.sparkSession.sparkContext.defaultParallelism
     return responses.repartition(cores) if responses.rdd.getNumPartitions() * 2 <= cores else responses
-
-
-def land_responses(responses: DataFrame, path: str) -> None:
-    """Add responses under new file names; a stream would not notice a file that was replaced."""
-    responses.select(*RESPONSE_SCHEMA.names).write.mode("append").parquet(path)

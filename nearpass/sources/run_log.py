@@ -1,6 +1,7 @@
 """The stored record of which stage ran for which day, and how it ended."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -35,6 +36,21 @@ class RunLog:
         """Add runs as they are, such as those that another system logged."""
         runs.select(*RUN_LOG_SCHEMA.names).hint("rebalance").write.mode("append").parquet(self.path)
 
+    @contextmanager
+    def trying(self, stage: str, days: Collection[date]) -> Iterator[dict[date, bool]]:
+        """Run a block as one try of ``stage``, and log it afterwards.
+
+        The block enters each day's success or failure into the yielded dictionary; a day that it leaves
+        out is not logged. If it raises an error, all ``days`` are logged as failed.
+        """
+        started_at, succeeded = now(), {}
+        try:
+            yield succeeded
+        except Exception:
+            self.record(stage, dict.fromkeys(days, False), started_at)
+            raise
+        self.record(stage, succeeded, started_at)
+
     def record(self, stage: str, succeeded: Mapping[date, bool], started_at: datetime) -> None:
         """Log one more try of ``stage`` for each day, as having just ended in success or failure."""
         if not succeeded:

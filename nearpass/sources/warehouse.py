@@ -44,6 +44,10 @@ def _location_clause(location: Location | None) -> str:
     return f"LOCATION '{escaped}'"
 
 
+def _highest_load_number(versions: DataFrame) -> int:
+    return versions.agg(F.max("_seq")).first()[0] or 0
+
+
 class Warehouse:
     """An existing warehouse table, named ``database.table``. Use ``create`` to set one up."""
 
@@ -92,6 +96,7 @@ class Warehouse:
         return rows if days is None else approaching_on(rows, days)
 
     def current(self, days: Collection[date] | None = None) -> DataFrame:
+        """The current row of every key, or of those dated on ``days``."""
         return current_rows(self.read(days))
 
     def reserve_load_numbers(self, count: int = 1) -> range:
@@ -104,17 +109,19 @@ class Warehouse:
             raise RuntimeError(f"another job is loading {self.name}")
         return range(last + 1, last + count + 1)
 
-    def note_load_numbers(self, versions: DataFrame) -> None:
-        """Keep later loads above the ``_seq`` that these rows bring along. Call it before appending them."""
-        if self._load_numbers.exists() and (highest := versions.agg(F.max("_seq")).first()[0]) is not None:
-            (self._load_numbers / str(highest)).make_marker()
+    def note_load_number(self, number: int) -> None:
+        """Keep later loads above a ``_seq`` that was chosen elsewhere. Call it before appending its rows."""
+        # Until the first marker is made, the highest number is looked up in the rows themselves.
+        if self._load_numbers.exists():
+            (self._load_numbers / str(number)).make_marker()
 
     def import_versions(self, versions: DataFrame) -> int:
         """Append a whole history, such as that of another system, and return the number of its rows.
 
         They may span any number of months, so they are first shuffled into well-sized files.
         """
-        self.note_load_numbers(versions)
+        if self._load_numbers.exists():
+            self.note_load_number(_highest_load_number(versions))
         return self._insert(self._files.distribute(self._conform(versions)))
 
     def append(self, versions: DataFrame) -> int:
@@ -165,4 +172,4 @@ class Warehouse:
             return max(map(int, noted))
         if not self._files.root.names():
             return 0
-        return self.read().agg(F.max("_seq")).first()[0] or 0
+        return _highest_load_number(self.read())

@@ -6,9 +6,10 @@ the last batch over again under the same number, and every job's writes allow fo
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
@@ -31,9 +32,29 @@ class BatchLog:
         self._table.overwrite_partition(batch_id, rows)
         return self._table.read([batch_id]).drop("batch_id")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before a given one."""
-        return self._table.read(None if before is None else range(before)).drop("batch_id")
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._table.read().drop("batch_id")
+
+
+class DayMarks:
+    """A growing set of days, as one marker file each. Its size follows the calendar, not the number of batches."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Location(spark, path)
+
+    def add(self, batch_id: int, days: Iterable[date]) -> dict[date, int]:
+        """Mark those of ``days`` that are new as brought by this batch, and return what ``read`` would."""
+        marked = self.read()
+        for day in set(days) - marked.keys():
+            (self._folder / f"{day}_{batch_id}").make_marker()
+            marked[day] = batch_id
+        return marked
+
+    def read(self) -> dict[date, int]:
+        """Each marked day with the batch that brought it first."""
+        marks = (name.split("_") for name in self._folder.names())
+        return {date.fromisoformat(day): int(batch_id) for day, batch_id in marks}
 
 
 class StreamJob(ABC):

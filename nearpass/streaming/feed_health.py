@@ -6,10 +6,10 @@ from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 
 from nearpass.functions.dates import hour_start, utc_day
 from nearpass.functions.variants import is_one_object, parse_sealed
-from nearpass.schemas import RESPONSE_SCHEMA, schema_of
+from nearpass.schemas import schema_of
 from nearpass.scratch import cached
 from nearpass.sources.partitioned import PartitionedTable
-from nearpass.sources.responses import spread_for_parsing
+from nearpass.sources.responses import LANDING_SCHEMA, spread_for_parsing
 from nearpass.streaming.base import StreamJob
 
 _TROUBLES = ("timeouts", "rate_limited", "other_errors", "bad_json")
@@ -59,7 +59,7 @@ class FeedHealthStream(StreamJob):
         self._hours = PartitionedTable(spark, f"{folder}/hours", _HOURS_SCHEMA, "day")
 
     def source(self) -> DataFrame:
-        return self.read_files(self.landing, RESPONSE_SCHEMA)
+        return self.read_files(self.landing, LANDING_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(response_facts(spread_for_parsing(batch))) as facts:

@@ -4,19 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType
+from pyspark.sql.types import LongType, StringType
 
-from nearpass.operators.calendar import days_in
 from nearpass.operators.cleaning import clean, stamp_version
 from nearpass.operators.feed import examine_deliveries, sound_objects
 from nearpass.plans.verify import verify_days
 from nearpass.schemas import RESPONSE_SCHEMA, schema_of
 from nearpass.scratch import cached
-from nearpass.sources.responses import spread_for_parsing
+from nearpass.sources.responses import LANDING_SCHEMA, spread_for_parsing
 from nearpass.sources.warehouse import Warehouse
-from nearpass.streaming.base import BatchLog, StreamJob
+from nearpass.streaming.base import BatchLog, DayMarks, StreamJob
 
-_VERDICTS_SCHEMA = schema_of(response_id=LongType(), feed_date=DateType(), reason=StringType())
+_FAULTS_SCHEMA = schema_of(response_id=LongType(), reason=StringType())
 _QUARANTINE_SCHEMA = schema_of(RESPONSE_SCHEMA, reason=StringType())
 
 
@@ -34,22 +33,27 @@ class FeedLoadStream(StreamJob):
         self.landing = landing
         self.warehouse = warehouse
         self.min_rows = min_rows
-        self._verdicts = BatchLog(self.spark, f"{folder}/verdicts", _VERDICTS_SCHEMA)
+        self._faults = BatchLog(self.spark, f"{folder}/faults", _FAULTS_SCHEMA)
         self._quarantine = BatchLog(self.spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
+        self._days_seen = DayMarks(self.spark, f"{folder}/days")
 
     def source(self) -> DataFrame:
-        return self.read_files(self.landing, RESPONSE_SCHEMA)
+        return self.read_files(self.landing, LANDING_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(examine_deliveries(spread_for_parsing(batch), fetched_at="fetched_at")) as elements:
-            verdicts = self._verdicts.write(batch_id, _first_faults(elements))
-            faulty = verdicts.where(F.col("reason").isNotNull()).select("response_id", "reason")
-            self._quarantine.write(batch_id, batch.join(faulty, "response_id"))
+            last_id_per_day = dict(elements.groupBy("feed_date").agg(F.max("response_id")).collect())
+            if not last_id_per_day:
+                return
+            # Once the faults are stored, Spark knows their size. If they are few, no body is shuffled to meet them.
+            faults = self._faults.write(batch_id, _first_faults(elements))
+            self._quarantine.write(batch_id, batch.join(faults, "response_id"))
             # Cleaning comes before the join because it also drops the rows of repeated responses.
-            accepted = clean(sound_objects(elements), per=["response_id"]).join(faulty, "response_id", "left_anti")
-            self.warehouse.note_load_numbers(verdicts.withColumnRenamed("response_id", "_seq"))
+            accepted = clean(sound_objects(elements), per=["response_id"]).join(faults, "response_id", "left_anti")
+            self.warehouse.note_load_number(max(last_id_per_day.values()))
             self.warehouse.append(stamp_version(accepted, F.col("fetched_at")).withColumnRenamed("response_id", "_seq"))
-        verify_days(self.warehouse, days_in(verdicts, "feed_date"), self.min_rows)
+        self._days_seen.add(batch_id, last_id_per_day)
+        verify_days(self.warehouse, last_id_per_day.keys(), self.min_rows)
 
     def quarantined(self) -> DataFrame:
         """The faulty responses, each with the reason of its first fault."""
@@ -57,11 +61,11 @@ class FeedLoadStream(StreamJob):
 
     def short_days(self) -> list[date]:
         """Verify all requested days seen so far, and return those that still have too few rows."""
-        counts = verify_days(self.warehouse, days_in(self._verdicts.read(), "feed_date"), self.min_rows)
+        counts = verify_days(self.warehouse, self._days_seen.read().keys(), self.min_rows)
         return [day for day, count in counts.items() if count < self.min_rows]
 
 
 def _first_faults(elements: DataFrame) -> DataFrame:
-    """One row per response, with the reason of its first fault, if it has any."""
-    first_fault = F.min_by("reason", F.when(F.col("reason").isNotNull(), F.col("pos")))
-    return elements.groupBy("response_id", "feed_date").agg(first_fault.alias("reason"))
+    """One row per faulty response, with the reason of its first fault."""
+    faulty = elements.where(F.col("reason").isNotNull())
+    return faulty.groupBy("response_id").agg(F.min_by("reason", "pos").alias("reason"))

@@ -5,19 +5,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType
+from pyspark.sql.types import DateType
 
-from nearpass.functions.dates import month_key, on_days
-from nearpass.operators.calendar import days_in
+from nearpass.functions.dates import on_days
 from nearpass.operators.cleaning import survivor_order, warehouse_cast
 from nearpass.operators.runs import EXTRACT, SUCCESS
-from nearpass.schemas import CLEAN_SCHEMA, KEY, MONTH, RAW_SCHEMA, RUN_LOG_SCHEMA, schema_of
+from nearpass.schemas import CLEAN_SCHEMA, RAW_SCHEMA, RUN_LOG_SCHEMA, schema_of
+from nearpass.sources.keyed import BY_MONTH, KeyedTable
 from nearpass.sources.partitioned import PartitionedTable
-from nearpass.streaming.base import BatchLog, StreamJob
+from nearpass.streaming.base import DayMarks, StreamJob
 
 log = logging.getLogger(__name__)
 
-_TABLE_SCHEMA = schema_of(CLEAN_SCHEMA, feed_date=DateType(), approach_month=IntegerType())
+_TABLE_SCHEMA = schema_of(CLEAN_SCHEMA, feed_date=DateType())
 
 
 class GatedLoadStream(StreamJob):
@@ -27,13 +27,21 @@ class GatedLoadStream(StreamJob):
     Here only the rows of unreleased days are stored, and they are read back once.
     """
 
-    def __init__(self, spark: SparkSession, raw: str, run_log: str, folder: str, files_per_batch: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw: str,
+        run_log: str,
+        folder: str,
+        files_per_batch: int | None = None,
+        layout: str = BY_MONTH,
+    ):
         super().__init__(spark, folder, files_per_batch)
         self.raw = raw
         self.run_log = run_log
-        self._table = PartitionedTable(spark, f"{folder}/approaches", _TABLE_SCHEMA, MONTH, KEY)
+        self._table = KeyedTable(spark, f"{folder}/approaches", _TABLE_SCHEMA, layout)
         self._held = PartitionedTable(spark, f"{folder}/held", RAW_SCHEMA, "feed_date")
-        self._releases = BatchLog(spark, f"{folder}/releases", schema_of(feed_date=DateType()))
+        self._releases = DayMarks(spark, f"{folder}/releases")
 
     def source(self) -> DataFrame:
         runs = self.read_files(self.run_log, RUN_LOG_SCHEMA)
@@ -42,23 +50,20 @@ class GatedLoadStream(StreamJob):
         return rows.unionByName(releases.withColumn("is_release", F.lit(True)), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        announcements = self._releases.write(batch_id, batch.where("is_release").select("feed_date").distinct())
-        released_before = days_in(self._releases.read(before=batch_id), "feed_date")
-        released = released_before | days_in(announcements, "feed_date")
+        arrivals = batch.select("feed_date", "is_release").distinct().collect()
+        released = self._releases.add(batch_id, {day for day, is_release in arrivals if is_release})
         rows, is_released = batch.where("NOT is_release").drop("is_release"), on_days("feed_date", released)
-        self._held.append(rows.where(~is_released))
-        due = rows.where(is_released).unionByName(self._held.read(released - released_before))
-        self._table.upsert(warehouse_cast(due).withColumn(MONTH, month_key()), KEY, survivor_order())
-        if held := self._held_except(released):
+        if any(day not in released for day, _ in arrivals):
+            self._held.append(rows.where(~is_released))
+        set_free = self._held.read(day for day, released_by in released.items() if released_by == batch_id)
+        self._table.upsert(warehouse_cast(rows.where(is_released).unionByName(set_free)), survivor_order())
+        if held := self.held_days():
             log.warning("waiting for a successful extract of %s", ", ".join(map(str, held)))
 
     def approaches(self) -> DataFrame:
         """The stored table: one row per key, with the requested day that it came from."""
-        return self._table.snapshot().drop(MONTH)
+        return self._table.read()
 
     def held_days(self) -> list[date]:
         """The days whose rows have arrived but are still held back."""
-        return self._held_except(days_in(self._releases.read(), "feed_date"))
-
-    def _held_except(self, released: set[date]) -> list[date]:
-        return sorted(set(map(date.fromisoformat, self._held.partitions())) - released)
+        return sorted(set(map(date.fromisoformat, self._held.partitions())) - self._releases.read().keys())

@@ -13,10 +13,10 @@ from nearpass.functions.measures import is_hazardous
 from nearpass.operators.calendar import calendar, days_in
 from nearpass.operators.revisions import hazard_alerts
 from nearpass.operators.versions import current_rows, newest_first
-from nearpass.schemas import DATE, HISTORY_SCHEMA, KEY, MONTH, schema_of
+from nearpass.schemas import DATE, HISTORY_SCHEMA, MONTH, schema_of
 from nearpass.scratch import cached
+from nearpass.sources.keyed import BY_MONTH, KeyedTable
 from nearpass.sources.partitioned import PartitionedTable
-from nearpass.sources.warehouse import TABLE_SCHEMA
 from nearpass.streaming.base import BatchLog, StreamJob
 
 _KEY_SCHEMA = schema_of(neo_id=StringType(), close_approach_date=DateType())
@@ -74,16 +74,23 @@ class VersionStream(StreamJob):
 class CurrentStateStream(VersionStream):
     """Keeps a table with the current row of each key. An old version that arrives late changes nothing."""
 
-    def __init__(self, spark: SparkSession, versions: str, folder: str, files_per_batch: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        versions: str,
+        folder: str,
+        files_per_batch: int | None = None,
+        layout: str = BY_MONTH,
+    ):
         super().__init__(spark, versions, folder, files_per_batch)
-        self._table = PartitionedTable(spark, f"{folder}/current", TABLE_SCHEMA, MONTH, KEY)
+        self._table = KeyedTable(spark, f"{folder}/current", HISTORY_SCHEMA, layout)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch.withColumn(MONTH, month_key()), KEY, newest_first())
+        self._table.upsert(batch, newest_first())
 
     def current(self) -> DataFrame:
         """The stored table, one row per key."""
-        return self._table.snapshot().drop(MONTH)
+        return self._table.read()
 
 
 class DailyVerificationStream(VersionStream):

@@ -1,6 +1,7 @@
 """Asking the feed. No request leaves the process; the address and the API key are made up for the tests."""
 
 import io
+import os
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -9,9 +10,11 @@ import urllib.response
 import pytest
 
 from nearpass import DayRange, read_responses
+from nearpass.plans.extract import extract_days
 from nearpass.plans.fetch import fetch_days, fetch_missing_days
 from nearpass.sources.feed_service import HttpFeed, SavedFeed, http_get
-from tests.rows import DAY, data_files, day, frame, response, run, tuples
+from nearpass.sources.responses import land_responses, read_json_files
+from tests.rows import DAY, body_of, data_files, day, frame, listed, response, run, tuples
 
 URL, KEY = "https://feed.example/feed", "made-up key"
 
@@ -107,3 +110,22 @@ def test_extracted_days_are_not_fetched_again(spark, run_log, tmp_path):
     run_log.append(frame(spark, [run(DAY, "extract", "success"), run(day(1), "extract", "failed")]))
     fetches = fetch_missing_days(scripted_feed(tmp_path, {}), run_log, DayRange(DAY, day(2)), str(tmp_path / "landing"))
     assert [fetch.feed_date for fetch in fetches] == [day(1), day(2)]
+
+
+def test_extracting_a_day_opens_no_other_day_of_the_landing_area(spark, raw_layer, tmp_path):
+    landing = tmp_path / "landing"
+    land_responses(frame(spark, [response([listed()]), response(on=day(1))]), str(landing))
+    for path in data_files(landing / f"feed_date={day(1)}"):
+        path.write_text("spoilt for the test, so that any read fails")
+    assert extract_days(read_responses(spark, str(landing)), raw_layer, [DAY]) == [(DAY, "ok", 1, 1, 0)]
+
+
+def test_json_files_become_responses_of_the_days_that_they_are_named_after(spark, tmp_path):
+    bodies = {DAY: body_of([listed(name="Ж")]).replace(", ", ",\r\n"), day(1): "cut off for the test {"}
+    for name, body in [*bodies.items(), ("notes", "{}")]:
+        (tmp_path / f"{name}.json").write_bytes(body.encode())
+        os.utime(tmp_path / f"{name}.json", (1_000, 1_000))
+    responses = read_json_files(spark, str(tmp_path))
+    assert responses.dtypes == frame(spark, [response()]).dtypes
+    assert tuples(responses, "feed_date", "attempt", "body") == [(on, 1_000_000, body) for on, body in bodies.items()]
+    assert responses.select("response_id").distinct().count() == 2

@@ -6,15 +6,15 @@ from datetime import date, timedelta
 
 import pytest
 
-from nearpass import DayRange
+from nearpass import DayRange, RawLayer
 from nearpass.days import epoch_seconds, now
 from nearpass.operators.cleaning import account_rows, clean, stamp_version
 from nearpass.plans.load import load, load_each_day, load_to_database
 from nearpass.quality.raw import date_repairs
 from nearpass.queries.steps import rows_per_writer
-from nearpass.schemas import BUSINESS_COLUMNS, DATE, MEASURES, STAMPED_COLUMNS
-from nearpass.sources.database import Database
-from tests.rows import DAY, NOON, day, frame, raw, tuples
+from nearpass.schemas import BUSINESS_COLUMNS, DATE, FLAT_SCHEMA, MEASURES, STAMPED_COLUMNS
+from nearpass.sources.database import Database, balanced_ranges
+from tests.rows import DAY, NOON, day, frame, raw, tuples, write_file
 
 # Date texts spoilt for the tests, with the day that each can still be read as.
 BAD_DATES = {
@@ -91,6 +91,12 @@ def test_a_load_without_a_usable_row_still_counts_what_it_read(spark, raw_layer,
     assert load(raw_layer.read([day(1)]), warehouse, NOON) == (2, 0, 0)
 
 
+def test_a_single_file_is_loaded_as_the_day_that_it_is_named_after(spark, warehouse, tmp_path):
+    write_file(tmp_path / f"{day(1)}.parquet", [raw(), raw()], FLAT_SCHEMA)
+    rows = RawLayer(spark, str(tmp_path / f"{day(1)}.parquet")).read([day(1)])
+    assert load_each_day(rows, warehouse, NOON) == {day(1): (1, 2, 1)}
+
+
 def test_the_later_of_two_loads_in_one_second_wins(spark, warehouse):
     load(frame(spark, [raw(name="first"), raw("withdrawn")]), warehouse, NOON)
     load(frame(spark, [raw(name="second")]), warehouse, NOON)
@@ -119,6 +125,13 @@ def test_rows_come_back_from_a_database_unchanged(spark):
     assert read_back.dtypes == sent.dtypes
     assert str(tuples(read_back)) == str(tuples(sent.union(sent)))
     assert database.read(spark, "approaches", DayRange(DAY, day(1))).count() == 6
+    assert database.read(spark, "approaches", DayRange(day(2), day(3))).isEmpty()
+
+
+def test_a_stray_date_does_not_unbalance_the_connections():
+    stray, counts = date(1900, 1, 1), {day(offset): 100 for offset in range(4)}
+    assert balanced_ranges({stray: 1} | counts, 2) == [DayRange(stray, day(1)), DayRange(day(2), day(3))]
+    assert balanced_ranges({DAY: 5}, 4) == [DayRange(DAY, DAY)] and balanced_ranges({}, 4) == []
 
 
 def test_the_database_is_named_by_the_environment():

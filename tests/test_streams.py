@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from nearpass.queries import dataset, streams
 from nearpass.queries.dataset import HISTORY, RAW, RESPONSES, RUN_LOG, SCHEDULED_DAYS
 from nearpass.schemas import STAMPED_COLUMNS
+from nearpass.sources.responses import land_responses
 from nearpass.streaming.feed_health import FeedHealthStream
 from nearpass.streaming.feed_load import FeedLoadStream
 from nearpass.streaming.gated_load import GatedLoadStream
@@ -100,6 +101,20 @@ def test_a_faulty_response_is_quarantined_whole_and_its_day_reported(warehouse,
     assert job.short_days() == [day(1)]
 
 
+def test_a_running_stream_follows_a_landing_area_that_starts_empty(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    warehouse.reserve_load_numbers()
+    query = FeedLoadStream(str(landing), warehouse, str(tmp_path / "state")).start("100 milliseconds")
+    try:
+        land_responses(frame(spark, [response([listed()], response_id=500)]), str(landing))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(warehouse.read(), "neo_id", "_seq") == [("a", 500)]
+    assert warehouse.reserve_load_numbers() == range(501, 502)
+
+
 def test_rows_are_held_across_restarts_until_their_day_is_released(spark, raw_layer, run_log, tmp_path):
     def restarted():
         job = GatedLoadStream(spark, raw_layer.path, run_log.path, str(tmp_path / "state"))

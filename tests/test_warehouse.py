@@ -160,6 +160,15 @@ def test_a_merge_inserts_replaces_or_keeps_and_leaves_other_months_alone(spark,
     assert july < data_files(tmp_path)
 
 
+def test_a_table_laid_out_by_day_stays_so_and_rewrites_only_touched_days(spark, tmp_path):
+    CurrentTable(spark, str(tmp_path), layout="day").merge(frame(spark, [stored(), stored(on=day(1))]))
+    untouched = data_files(tmp_path / f"{DATE}={DAY}")
+    reopened = CurrentTable(spark, str(tmp_path))
+    reopened.merge(frame(spark, [stored(on=day(1), version=200)]))
+    assert tuples(reopened.read(), DATE, "_version") == [(DAY, 100), (day(1), 200)]
+    assert untouched and untouched < data_files(tmp_path)
+
+
 def test_a_stopped_merge_can_be_run_again(spark, tmp_path, monkeypatch):
     table, incoming = CurrentTable(spark, str(tmp_path)), frame(spark, [stored("b", version=200)])
     table.merge(frame(spark, [stored("a"), stored("b")]))

@@ -1,6 +1,7 @@
 """The daily workflows: gating, catching up, the whole chain and replays, also when they are stopped."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from nearpass import DayRange, RunLog
 from nearpass.plans import daily
@@ -74,6 +75,22 @@ def test_the_run_log_numbers_the_tries_of_each_day_and_stage(run_log):
     ]
 
 
+def test_a_load_that_breaks_is_logged_as_failed(spark, run_log, raw_layer, warehouse):
+    run_log.append(frame(spark, [run(DAY, "extract", "success"), run(DAY, "load", "success")]))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        daily.gated_load(run_log, raw_layer, warehouse, DayRange(DAY, day(1)))
+    assert [status.load_status for status in run_log.statuses([DAY, day(1)])] == ["failed", None]
+
+
+def test_the_chain_counts_only_the_days_that_are_not_verified_yet(spark, run_log, raw_layer, warehouse):
+    responses = frame(spark, [response([listed("a")]), response([listed("b")], day(1))])
+    for _ in range(2):
+        assert daily.extract_load_verify(responses, run_log, raw_layer, warehouse, DayRange(DAY, day(1))) == [day(1)]
+    checks = tuples(run_log.read().where("stage = 'verify'"), "feed_date", "status")
+    assert checks == [(DAY, "success"), (day(1), "failed"), (day(1), "failed")]
+    assert warehouse.read().count() == 2
+
+
 @pytest.mark.parametrize("unlogged_stage", ["extract", "load", "verify"])
 def test_the_chain_resumes_after_any_stage(spark, run_log, raw_layer, warehouse, monkeypatch, unlogged_stage):
     warehouse.import_versions(frame(spark, [stored("a"), stored("withdrawn")]))
