@@ -1,4 +1,4 @@
-"""Commands that move data: from the feed to the raw layer, on to the warehouse, and its upkeep."""
+"""Commands that move data: from the feed to the raw layer and on to the warehouse."""
 
 from argparse import Namespace
 from collections.abc import Sequence
@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from nearpass.cli.options import chosen_days, chosen_warehouse, command
+from nearpass.cli.options import chosen_days, chosen_raw_rows, chosen_warehouse, command, target_warehouse
 from nearpass.plans import compaction
 from nearpass.plans import daily as workflows
 from nearpass.plans import load as loading
@@ -14,11 +14,9 @@ from nearpass.plans.extract import extract_and_record, extract_days
 from nearpass.plans.fetch import FETCHED, fetch_days, fetch_missing_days
 from nearpass.plans.replay import replay_days
 from nearpass.plans.verify import verify_days, verify_rows
-from nearpass.schemas import HISTORY_SCHEMA
 from nearpass.sources.database import Database
 from nearpass.sources.feed_service import HttpFeed
 from nearpass.sources.raw_layer import RawLayer, quarantine_table
-from nearpass.sources.raw_tree import RawTree
 from nearpass.sources.responses import read_responses
 from nearpass.sources.run_log import RunLog
 
@@ -64,17 +62,17 @@ def extract(spark: SparkSession, args: Namespace) -> None:
     _fail_for([day.feed_date for day in extracts if not day.succeeded], "not extracted")
 
 
-@command("--raw", "--table", optional=["--warehouse", "--start", "--end", "--load-time"])
+@command("--raw", "--table", optional=["--warehouse", "--start", "--end", "--load-time", "--changes-only"])
 def load(spark: SparkSession, args: Namespace) -> None:
     """Clean the raw rows, by default of all days, and append them to the warehouse as one load."""
-    loading.load(RawLayer(spark, args.raw).read(chosen_days(args)), chosen_warehouse(spark, args), args.load_time)
+    loading.load(chosen_raw_rows(spark, args), target_warehouse(spark, args), args.load_time, args.changes_only)
 
 
-@command("--raw", "--table", optional=["--start", "--end", "--load-time", "--writers", "--min-rows"])
+@command("--raw", "--table", optional=["--start", "--end", "--load-time", "--connections", "--min-rows"])
 def load_database(spark: SparkSession, args: Namespace) -> None:
     """Clean each raw day and append it to a table of an SQL database; given days are verified there."""
-    database, days = Database.from_environment(connections=args.writers), chosen_days(args)
-    loading.load_to_database(RawLayer(spark, args.raw).read(days), database, args.table, args.load_time)
+    database, days = Database.from_environment(connections=args.connections), chosen_days(args)
+    loading.load_to_database(chosen_raw_rows(spark, args), database, args.table, args.load_time)
     if days:
         verify_rows(database.read(spark, args.table, days), args.table, days, args.min_rows, gate=True)
 
@@ -88,7 +86,7 @@ def verify(spark: SparkSession, args: Namespace) -> None:
 @command("--run-log", "--raw", "--table", "--start", optional=["--end", "--warehouse", "--load-time", "--min-rows"])
 def gated_load(spark: SparkSession, args: Namespace) -> None:
     """Load and verify each day whose extract succeeded, even if it was loaded before."""
-    stores = RunLog(spark, args.run_log), RawLayer(spark, args.raw), chosen_warehouse(spark, args)
+    stores = RunLog(spark, args.run_log), RawLayer(spark, args.raw), target_warehouse(spark, args)
     days = workflows.gated_load(*stores, chosen_days(args), args.load_time, args.min_rows)
     _fail_for([day.feed_date for day in days if day.outcome != workflows.VERIFIED], "not loaded and verified")
 
@@ -96,7 +94,7 @@ def gated_load(spark: SparkSession, args: Namespace) -> None:
 @command("--run-log", "--raw", "--table", "--start", optional=["--end", "--warehouse", "--load-time"])
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Load the days that are extracted but not yet loaded."""
-    stores = RunLog(spark, args.run_log), RawLayer(spark, args.raw), chosen_warehouse(spark, args)
+    stores = RunLog(spark, args.run_log), RawLayer(spark, args.raw), target_warehouse(spark, args)
     _fail_for(workflows.catch_up(*stores, chosen_days(args), args.load_time).still_pending, "still pending")
 
 
@@ -111,7 +109,7 @@ def catch_up(spark: SparkSession, args: Namespace) -> None:
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Extract, load and verify all days that are not done yet."""
     responses = read_responses(spark, args.landing)
-    stores = RunLog(spark, args.run_log), RawLayer(spark, args.raw), chosen_warehouse(spark, args)
+    stores = RunLog(spark, args.run_log), RawLayer(spark, args.raw), target_warehouse(spark, args)
     failed = workflows.extract_load_verify(responses, *stores, chosen_days(args), args.load_time, args.min_rows)
     _fail_for(failed, "not loaded and verified")
 
@@ -119,33 +117,5 @@ def daily(spark: SparkSession, args: Namespace) -> None:
 @command("--landing", "--raw", "--table", "--start", optional=["--end", "--warehouse", "--load-time"])
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Extract days anew after the feed corrected them, and append them as a higher version."""
-    stores = RawLayer(spark, args.raw), chosen_warehouse(spark, args)
+    stores = RawLayer(spark, args.raw), target_warehouse(spark, args)
     replay_days(read_responses(spark, args.landing), *stores, chosen_days(args), args.load_time)
-
-
-@command("--table", optional=["--warehouse", "--versions"])
-def create_table(spark: SparkSession, args: Namespace) -> None:
-    """Create the warehouse table if absent, with its view of current rows, and import any given history."""
-    warehouse = chosen_warehouse(spark, args)
-    warehouse.create_current_view()
-    if args.versions:
-        warehouse.import_versions(spark.read.schema(HISTORY_SCHEMA).parquet(args.versions))
-
-
-@command("--table", "--first-month", "--last-month", optional=["--warehouse"])
-def compact(spark: SparkSession, args: Namespace) -> None:
-    """Drop the superseded versions of a range of months."""
-    compaction.compact(chosen_warehouse(spark, args), args.first_month, args.last_month)
-
-
-@command("--tree", "--raw", "--start", optional=["--end", "--bucket", "--prefix", "--strict"])
-def import_tree(spark: SparkSession, args: Namespace) -> None:
-    """Copy days from a tree of dated folders into the raw layer."""
-    rows = RawTree(spark, args.tree, args.bucket, args.prefix).read(chosen_days(args), args.strict)
-    RawLayer(spark, args.raw).replace_days(rows)
-
-
-@command("--raw", "--tree", optional=["--start", "--end", "--bucket", "--prefix"])
-def export_tree(spark: SparkSession, args: Namespace) -> None:
-    """Add days of the raw layer to a tree of dated folders."""
-    RawTree(spark, args.tree, args.bucket, args.prefix).write(RawLayer(spark, args.raw).read(chosen_days(args)))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from nearpass.cli import jobs, reports, streams
+from nearpass.cli import checks, jobs, models, reports, streams, upkeep
 from nearpass.cli.options import Command
 from nearpass.plans.verify import VerificationError
 from nearpass.session import build_session
@@ -18,7 +18,8 @@ def build_parser() -> ArgumentParser:
     """A parser with one sub-command for each ``Command`` of the command modules."""
     parser = ArgumentParser(prog="nearpass", description="Load and analyse a daily feed of asteroid close approaches.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    members = (member for module in (jobs, streams, reports) for member in vars(module).values())
+    modules = (jobs, upkeep, streams, reports, checks, models)
+    members = (member for module in modules for member in vars(module).values())
     for command in (member for member in members if isinstance(member, Command)):
         subparser = subparsers.add_parser(command.name, help=command.run.__doc__, description=command.run.__doc__)
         subparser.set_defaults(command=command)

@@ -1,7 +1,7 @@
 """The options that commands share, and how a command declares those it takes."""
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -10,14 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from nearpass.days import DayRange, yesterday
 from nearpass.sources.database import Database
 from nearpass.sources.feed_service import HttpFeed
+from nearpass.sources.keyed import BY_MONTH, LAYOUTS
+from nearpass.sources.raw_layer import RawLayer
 from nearpass.sources.raw_tree import DEFAULT_BUCKET, DEFAULT_PREFIX
 from nearpass.sources.warehouse import Warehouse
 
 OPTIONS = {
     "--start": {"type": date.fromisoformat, "help": "first UTC day, as yyyy-MM-dd"},
-    "--end": {"type": date.fromisoformat, "help": "last UTC day; by default yesterday, and today in reports"},
+    "--end": {"type": date.fromisoformat, "help": "last UTC day; by default yesterday, but today for closest"},
     "--day": {"type": date.fromisoformat, "help": "approach date; by default today"},
     "--load-time": {"type": datetime.fromisoformat, "help": "UTC time that versions the load; by default now"},
+    "--moment": {"type": datetime.fromisoformat, "help": "an earlier UTC time"},
+    "--since": {"type": datetime.fromisoformat, "help": "UTC time of the first load"},
+    "--until": {"type": datetime.fromisoformat, "help": "UTC time of the last load"},
+    "--changes-only": {"action": "store_true", "help": "skip rows whose values are current already"},
     "--first-month": {"type": int, "help": "first month, as yyyyMM"},
     "--last-month": {"type": int, "help": "last month, as yyyyMM"},
     "--landing": {"help": "folder of saved feed responses"},
@@ -27,6 +33,12 @@ OPTIONS = {
     "--table": {"help": "name of the table; in the warehouse, database.table"},
     "--warehouse": {"help": "folder of the warehouse; needed unless Spark has a lasting catalog"},
     "--versions": {"help": "folder of Parquet files with the columns of the history"},
+    "--files": {"help": "folder of JSON files"},
+    "--source-table": {"help": "name of the table in the SQL database"},
+    "--summary": {"help": "folder of the summary per approach date"},
+    "--current": {"help": "folder of the table of current rows"},
+    "--layout": {"choices": LAYOUTS, "default": BY_MONTH, "help": "partitions of a new table; day suits a large one"},
+    "--model": {"help": "folder of the stored model"},
     "--tree": {"help": "root of the dated tree: a folder, or a scheme such as s3a://"},
     "--bucket": {"default": DEFAULT_BUCKET, "help": "first level of the dated tree"},
     "--prefix": {"default": DEFAULT_PREFIX, "help": "second level of the dated tree"},
@@ -36,7 +48,7 @@ OPTIONS = {
     "--retries": {"type": int, "default": HttpFeed.retries, "help": "further tries after a failure"},
     "--retry-delay": {"type": float, "default": HttpFeed.retry_delay_seconds, "help": "seconds between tries"},
     "--days-in-flight": {"type": int, "default": HttpFeed.days_in_flight, "help": "requests at a time"},
-    "--writers": {"type": int, "default": Database.connections, "help": "database connections"},
+    "--connections": {"type": int, "default": Database.connections, "help": "database connections"},
     "--state": {"help": "folder for the stream's checkpoint and tables"},
     "--interval": {"help": "look for files this often, such as '1 minute'; without it, stop once caught up"},
     "--files-per-batch": {"type": int, "help": "most files to take into one micro-batch"},
@@ -56,20 +68,24 @@ class Command:
     run: Action
     required: Sequence[str]
     optional: Sequence[str]
+    names: Collection[str]
 
     @property
     def name(self) -> str:
         return self.run.__name__.replace("_", "-")
 
     def add_options(self, parser: ArgumentParser) -> None:
+        """Declare the command's arguments on its own parser."""
+        if self.names:
+            parser.add_argument("name", choices=list(self.names))
         for option in (*self.required, *self.optional):
             is_required = {"required": option in self.required} if option.startswith("--") else {}
             parser.add_argument(option, **OPTIONS[option], **is_required)
 
 
-def command(*required: str, optional: Sequence[str] = ()) -> Callable[[Action], Command]:
-    """Make a function of ``(spark, args)`` a command that takes these ``OPTIONS``."""
-    return lambda run: Command(run, required, optional)
+def command(*required: str, optional: Sequence[str] = (), names: Collection[str] = ()) -> Callable[[Action], Command]:
+    """Make a function of ``(spark, args)`` a command that takes these ``OPTIONS``, and one of ``names`` if any."""
+    return lambda run: Command(run, required, optional, names)
 
 
 def chosen_days(args: Namespace) -> DayRange | None:
@@ -80,5 +96,20 @@ def chosen_days(args: Namespace) -> DayRange | None:
 
 
 def chosen_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    """The table that ``--table`` and ``--warehouse`` name, which must exist."""
+    return Warehouse.open(spark, args.table, args.warehouse)
+
+
+def target_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     """The table that ``--table`` and ``--warehouse`` name, created if it is absent."""
     return Warehouse.create(spark, args.table, args.warehouse)
+
+
+def chosen_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The versions in the chosen warehouse that are dated on the chosen days."""
+    return chosen_warehouse(spark, args).read(chosen_days(args))
+
+
+def chosen_raw_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The rows at ``--raw`` that are filed under the chosen days."""
+    return RawLayer(spark, args.raw).read(chosen_days(args))

@@ -4,9 +4,27 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearpass.cli.options import chosen_warehouse, command
+from nearpass.cli.options import chosen_history, chosen_warehouse, command
+from nearpass.operators import revisions
+from nearpass.operators.versions import state_as_of
 from nearpass.queries.listing import all_queries
-from nearpass.reports import adhoc, dashboards, hazards
+from nearpass.reports import adhoc, dashboards, hazards, objects
+
+REPORTS = {
+    "trend": hazards.rolling_trend,
+    "frontier": hazards.frontier,
+    "rollup": dashboards.body_rollup,
+    "leaders": dashboards.monthly_leaders,
+    "heat-map": dashboards.heat_map,
+    "records": dashboards.record_timeline,
+    "percentiles": dashboards.measure_percentiles,
+    "objects": objects.catalog,
+    "episodes": objects.episodes,
+    "identities": objects.identity_groups,
+    "most-reloaded": objects.most_reloaded,
+    "revisions": revisions.change_log,
+    "intervals": revisions.validity_intervals,
+}
 
 
 @command("--table", "--start", optional=["--end", "--warehouse", "--output"])
@@ -21,6 +39,24 @@ def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     return dashboards.snapshot(chosen_warehouse(spark, args).read(), args.day)
 
 
+@command("--table", optional=["--start", "--end", "--warehouse", "--output"], names=REPORTS)
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer one of the other reports, by default for all approach dates."""
+    return REPORTS[args.name](chosen_history(spark, args))
+
+
+@command("--table", "--moment", optional=["--start", "--end", "--warehouse", "--output"])
+def as_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the rows that were current at an earlier moment."""
+    return state_as_of(chosen_history(spark, args), args.moment)
+
+
+@command("--table", "--moment", optional=["--start", "--end", "--warehouse", "--output"])
+def hazard_changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the approaches that entered, left or moved in the hazard report since an earlier moment."""
+    return hazards.changes_since(chosen_history(spark, args), args.moment)
+
+
 @command("statement", "--table", optional=["--warehouse", "--output"])
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer an SQL query over the views approach_versions and current_approaches."""

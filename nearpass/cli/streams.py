@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from nearpass.cli.options import chosen_warehouse, command
+from nearpass.cli.options import command, target_warehouse
 from nearpass.streaming.feed_health import FeedHealthStream
 from nearpass.streaming.feed_load import FeedLoadStream
 from nearpass.streaming.gated_load import GatedLoadStream
@@ -16,7 +16,7 @@ _PACE = ["--interval", "--files-per-batch"]
 @command("--landing", "--table", "--state", optional=["--warehouse", "--min-rows", *_PACE])
 def stream_feed(spark: SparkSession, args: Namespace) -> None:
     """Load feed responses into the warehouse as they land."""
-    warehouse = chosen_warehouse(spark, args)
+    warehouse = target_warehouse(spark, args)
     FeedLoadStream(args.landing, warehouse, args.state, args.min_rows, args.files_per_batch).run(args.interval)
 
 
@@ -26,16 +26,16 @@ def stream_health(spark: SparkSession, args: Namespace) -> None:
     FeedHealthStream(spark, args.landing, args.state, args.files_per_batch).run(args.interval)
 
 
-@command("--raw", "--run-log", "--state", optional=_PACE)
+@command("--raw", "--run-log", "--state", optional=["--layout", *_PACE])
 def stream_gated(spark: SparkSession, args: Namespace) -> None:
     """Load raw rows as they land, holding each day back until its extract has succeeded."""
-    GatedLoadStream(spark, args.raw, args.run_log, args.state, args.files_per_batch).run(args.interval)
+    GatedLoadStream(spark, args.raw, args.run_log, args.state, args.files_per_batch, args.layout).run(args.interval)
 
 
-@command("--versions", "--state", optional=_PACE)
+@command("--versions", "--state", optional=["--layout", *_PACE])
 def stream_current(spark: SparkSession, args: Namespace) -> None:
     """Keep a table with the current row of each approach."""
-    CurrentStateStream(spark, args.versions, args.state, args.files_per_batch).run(args.interval)
+    CurrentStateStream(spark, args.versions, args.state, args.files_per_batch, args.layout).run(args.interval)
 
 
 @command("--versions", "--state", optional=_PACE)

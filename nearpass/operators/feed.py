@@ -27,6 +27,7 @@ from nearpass.schemas import BUSINESS_COLUMNS, MEASURES
 ELEMENT_KEY = ("response_id", "pos")
 FETCH_KEY = ("feed_date", "attempt")
 WHOLE_RESPONSE = -1
+DAY_INDEX = f"{SEALED_ROOT}.near_earth_objects"
 IS_HTTP_ERROR = "(http_status IS NULL OR http_status >= 400)"
 
 _PART_PATHS = {"object": "$", "approach": "$.close_approach_data[0]"}
@@ -77,14 +78,13 @@ FIELDS = {
 }
 APPROACH_FIELDS = {name: field for name, field in FIELDS.items() if field.source.startswith("approach.")}
 
-_DAY_INDEX = f"{SEALED_ROOT}.near_earth_objects"
-_OWN_DAY = f"""concat('{_DAY_INDEX}["', string(feed_date), '"]')"""
+_OWN_DAY = f"""concat('{DAY_INDEX}["', string(feed_date), '"]')"""
 
 _RESPONSE_FAULT = f"""
     CASE WHEN {IS_HTTP_ERROR} THEN 'http_error'
          WHEN NOT {is_one_object("document", "body")} THEN 'bad_json'
          WHEN objects IS NOT NULL THEN NULL
-         WHEN {is_non_object("document", _DAY_INDEX)} THEN 'bad_shape'
+         WHEN {is_non_object("document", DAY_INDEX)} THEN 'bad_shape'
          WHEN schema_of_variant(try_variant_get(document, {_OWN_DAY})) != 'VOID' THEN 'bad_shape'
     END"""
 
@@ -101,8 +101,11 @@ _REASON = f"""
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Replace each body by ``objects``, the list under its own day, and a ``fault`` if it is unreadable."""
-    kept = [name for name in responses.columns if name != "body"]
+    """Replace each body by its parsed ``document``, and by the ``objects`` listed under its own day.
+
+    A response that is unreadable has a ``fault`` instead of objects.
+    """
+    kept = [*(name for name in responses.columns if name != "body"), "document"]
     return (
         responses.selectExpr("*", f"{parse_sealed('body')} AS document")
         .selectExpr("*", f"try_variant_get(document, {_OWN_DAY}, 'array<variant>') AS objects")

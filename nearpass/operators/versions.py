@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearpass.days import DayRange, epoch_seconds, month_of
-from nearpass.functions.comparisons import newest
+from nearpass.functions.comparisons import newest, same_values
 from nearpass.functions.dates import on_days
 from nearpass.schemas import DATE, KEY, MONTH, STAMPED_COLUMNS, VALUE_COLUMNS, VERSION_ORDER
 
@@ -51,6 +51,16 @@ def current_counts(history: DataFrame) -> DataFrame:
     return history.groupBy(DATE).agg(F.count_distinct("neo_id").alias("n_current"))
 
 
+def without_unchanged(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Those of ``rows``, one per key, whose key is new to the history or has other current values there.
+
+    Both sides of the join hold a key at most once, so no key can skew it.
+    """
+    values = F.struct(*VALUE_COLUMNS)
+    stored = current_rows(history.drop(MONTH)).select(*KEY, values.alias("_stored"))
+    return rows.join(stored, list(KEY), "left").where(~same_values(F.col("_stored"), values)).select(*rows.columns)
+
+
 def state_as_of(history: DataFrame, moment: datetime) -> DataFrame:
     """The rows that were current at ``moment``, and whether a later version followed each."""
     known_then = F.col("_version") <= epoch_seconds(moment)

@@ -4,9 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearpass.functions.comparisons import same_values
-from nearpass.functions.variants import scalar_type
+from nearpass.functions.variants import SEALED_ROOT, scalar_type
 from nearpass.operators.cleaning import warehouse_cast
-from nearpass.operators.feed import FETCH_KEY, FIELDS, examine, explode_objects, parse_responses, sound_objects
+from nearpass.operators.feed import (
+    DAY_INDEX,
+    FETCH_KEY,
+    FIELDS,
+    examine,
+    explode_objects,
+    parse_responses,
+    sound_objects,
+)
 from nearpass.operators.fetches import OK, fetch_outcomes
 from nearpass.schemas import KEY, VALUE_COLUMNS
 from nearpass.scratch import materialize
@@ -14,6 +22,34 @@ from nearpass.scratch import materialize
 _LEVELS_PER_PASS = 4
 
 
+def listing_audit(responses: DataFrame) -> DataFrame:
+    """Per fetch, whether its readable responses hold what they say, and how much of that the extract ignores.
+
+    Only elements under a response's own day are extracted; ``n_other_days`` counts the rest. A response
+    is miscounted unless its ``element_count`` is the number of both, which hints at a cut-off list.
+    """
+    stated = f"try_variant_get(document, '{SEALED_ROOT}.element_count')"
+    days = f"map_values(try_variant_get(document, '{DAY_INDEX}', 'map<string, array<variant>>'))"
+    per_response = parse_responses(responses).selectExpr(
+        "response_id",
+        *FETCH_KEY,
+        "fault IS NULL AS readable",
+        f"if({scalar_type(stated)} = 'number', try_cast({stated} AS double), NULL) AS n_stated",
+        f"aggregate(coalesce({days}, array()), 0, (n, day) -> n + coalesce(array_size(day), 0)) AS n_listed",
+        "coalesce(array_size(objects), 0) AS n_own",
+    )
+    return (
+        per_response.distinct()
+        .groupBy(*FETCH_KEY)
+        .agg(
+            F.expr("count_if(readable) AS n_readable"),
+            F.expr("sum(n_own) AS n_own_day"),
+            F.expr("sum(if(readable, n_listed - n_own, 0)) AS n_other_days"),
+            F.expr("count_if(readable AND n_stated IS DISTINCT FROM n_listed) AS n_miscounted"),
+        )
+    )
+
+
 def default_usage(responses: DataFrame) -> DataFrame:
     """Per day and column with a default, how many sound objects lack its key, and how many hold null."""
     defaulted = {name: field.source for name, field in FIELDS.items() if field.default is not None}

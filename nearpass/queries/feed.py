@@ -11,7 +11,7 @@ from nearpass.operators.feed import all_approaches, examine, flatten, violations
 from nearpass.operators.fetches import OK, fetch_outcomes
 from nearpass.plans.extract import extract_days, stored_extracts
 from nearpass.plans.fetch import fetch_days, fetch_missing_days, landing_report
-from nearpass.quality.feed import default_usage, fetch_differences, schema_census
+from nearpass.quality.feed import default_usage, fetch_differences, listing_audit, schema_census
 from nearpass.queries import dataset, sql
 from nearpass.queries.dataset import FETCHED_DAYS, SCHEDULED_DAYS
 from nearpass.schemas import BUSINESS_COLUMNS, schema_of
@@ -159,6 +159,25 @@ FROM approaches
 """
 
 
+def feed_listing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each fetch holds as many elements as it says, and how many the extract ignores as another day's."""
+    return listing_audit(dataset.responses_to_parse(spark, data_dir))
+
+
+FEED_LISTING_AUDIT_SQL = f"""
+WITH responses AS (
+    SELECT feed_date, attempt, fault IS NULL AS readable, coalesce(json_array_length(listed), 0)::BIGINT AS n_own,
+           coalesce(list_sum(json_array_length(document, '$.near_earth_objects.*')), 0) AS n_listed,
+           if(json_type(document, '$.element_count') IN ('DOUBLE', 'BIGINT', 'UBIGINT'),
+              try_cast(json_extract_string(document, '$.element_count') AS DOUBLE), -1) AS n_stated
+    FROM {sql.RESPONSES})
+SELECT feed_date, attempt, count(*) FILTER (readable) AS n_readable, sum(if(readable, n_own, 0))::BIGINT AS n_own_day,
+       sum(if(readable, n_listed - n_own, 0))::BIGINT AS n_other_days,
+       count(*) FILTER (readable AND n_stated != n_listed) AS n_miscounted
+FROM responses GROUP BY feed_date, attempt
+"""
+
+
 def feed_default_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often flattening fills in a default, per day and column."""
     return default_usage(dataset.responses_to_parse(spark, data_dir))

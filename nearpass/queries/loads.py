@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
-from nearpass.days import DayRange
+from nearpass.days import DayRange, epoch_seconds
 from nearpass.functions.measures import is_hazardous
 from nearpass.plans.daily import catch_up, extract_load_verify, gated_load
 from nearpass.plans.load import load, load_numbers, load_to_database
 from nearpass.plans.replay import replay_days, replay_effects
+from nearpass.plans.revert import revert_loads
 from nearpass.plans.verify import daily_verdicts
 from nearpass.queries import dataset, sql
 from nearpass.queries.dataset import LOAD_TIME, SCHEDULED_DAYS
@@ -24,6 +25,8 @@ from nearpass.sources.run_log import RunLog
 
 FIRST_LOAD_TIME = datetime(2026, 9, 1, 5, tzinfo=timezone.utc)
 REPLAYED_DAYS = DayRange(date(2026, 8, 12), date(2026, 8, 31))
+REVERTED_SINCE = datetime(2026, 7, 1, tzinfo=timezone.utc)
+REVERTED_UNTIL = datetime(2026, 8, 1, tzinfo=timezone.utc)
 
 
 def load_raw_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +41,19 @@ SELECT {sql.BUSINESS}, {sql.stamp(LOAD_TIME)}, {sql.MONTH} AS approach_month FRO
 """
 
 
+def load_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a load of all raw rows adds to the history if it skips values that are current already."""
+    warehouse = dataset.imported_warehouse(spark, data_dir)
+    done = load(dataset.raw(spark, data_dir), warehouse, LOAD_TIME, changes_only=True)
+    return warehouse.read().where(F.col("_seq") == done.number).select(*STAMPED_COLUMNS)
+
+
+LOAD_CHANGES_ONLY_SQL = f"""
+SELECT *, {sql.stamp(LOAD_TIME)}
+FROM (SELECT {sql.BUSINESS} FROM {sql.cleaned()} EXCEPT SELECT {sql.BUSINESS} FROM {sql.CURRENT})
+"""
+
+
 def load_raw_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each raw day into a new database table, read it back and sum it up by approach date.
 
@@ -151,6 +167,22 @@ FROM a ANTI JOIN b USING ({sql.KEY}) LEFT JOIN {sql.cleaned("remaining")} r USIN
 """
 
 
+def revert_bad_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that are appended to the history to undo the loads of one month."""
+    warehouse = dataset.imported_warehouse(spark, data_dir)
+    number = revert_loads(warehouse, REVERTED_SINCE, REVERTED_UNTIL, LOAD_TIME)
+    return warehouse.read().where(F.col("_seq") == number).select(*STAMPED_COLUMNS)
+
+
+REVERT_BAD_LOADS_SQL = f"""
+WITH good AS (
+    SELECT * FROM approach_history
+    WHERE _version NOT BETWEEN {epoch_seconds(REVERTED_SINCE)} AND {epoch_seconds(REVERTED_UNTIL)})
+SELECT *, {sql.stamp(LOAD_TIME)}
+FROM (SELECT {sql.BUSINESS} FROM {sql.current("good")} EXCEPT SELECT {sql.BUSINESS} FROM {sql.CURRENT})
+"""
+
+
 def verify_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each scheduled day holds at least one current row."""
     return daily_verdicts(dataset.history(spark, data_dir), SCHEDULED_DAYS)

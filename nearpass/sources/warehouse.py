@@ -82,9 +82,17 @@ class Warehouse:
             PARTITIONED BY ({MONTH}) {_location_clause(home and home / table)}
         """)
         warehouse = cls(spark, name)
+        warehouse._files.root.make_folder()
         warehouse._register_months()
         return warehouse
 
+    @classmethod
+    def open(cls, spark: SparkSession, name: str, root: str | None = None) -> "Warehouse":
+        """Return a table that ``create`` made before. A mistyped name is an error here, not an empty table."""
+        if spark.catalog.tableExists(name) or (root and (Location(spark, root) / name.replace(".", "/")).exists()):
+            return cls.create(spark, name, root)
+        raise FileNotFoundError(f"there is no table {name} in {root or 'the catalog'}")
+
     def create_current_view(self) -> str:
         """Offer the current rows as the view ``<table>_current``, and return its name."""
         create_current_view(self.spark, self.current_view, self.name)

@@ -5,10 +5,12 @@ import shlex
 import pytest
 
 from nearpass.cli.main import build_parser, execute
+from nearpass.plans.current_table import CurrentTable
+from nearpass.plans.daily_summary import DailySummary
 from nearpass.sources.database import Database
 from nearpass.sources.feed_service import HttpFeed
 from nearpass.streaming.versions import CurrentStateStream
-from tests.rows import DAY, body_of, day, frame, listed, raw, response, tuples, write_file
+from tests.rows import DAY, body_of, day, frame, listed, raw, response, stored, tuples, write_file
 
 
 @pytest.fixture
@@ -37,6 +39,15 @@ def test_required_options_are_required(line, capsys):
     assert "required" in capsys.readouterr().err
 
 
+def test_a_report_on_a_table_that_does_not_exist_fails(spark, nearpass, table_name):
+    with pytest.raises(FileNotFoundError, match=table_name):
+        nearpass("snapshot @warehouse")
+    assert nearpass("create-table @warehouse") == 0
+    # An application without a lasting catalog finds only the folder.
+    spark.sql(f"DROP TABLE {table_name}")
+    assert nearpass("snapshot @warehouse") == 0
+
+
 def test_the_stages_one_by_one(spark, nearpass, landed, tmp_path, capsys):
     one_day, two_days = f"--start {DAY} --end {DAY}", f"--start {DAY} --end {day(1)}"
     assert nearpass("create-table @warehouse") == 0
@@ -86,6 +97,58 @@ def test_a_database_load_is_verified_in_the_database(spark, nearpass, raw_layer,
     raw_layer.replace_days(frame(spark, [raw()]))
     assert nearpass(f"load-database @raw --table approaches --start {DAY} --end {day(1)}") == 1
     assert f"approaches holds 0 current rows for {day(1)}" in caplog.text and f"for {DAY}" not in caplog.text
+    assert nearpass("import-database --source-table approaches @warehouse") == 0
+    assert nearpass(f"verify @warehouse --start {DAY} --end {DAY}") == 0
+
+
+def test_saved_json_files_are_loaded_and_each_layer_is_checked(nearpass, tmp_path, capsys):
+    (tmp_path / "files").mkdir()
+    (tmp_path / f"files/{DAY}.json").write_text(body_of([listed(km=0), listed("b", "2026-8-20")]))
+    days = f"--start {DAY} --end {DAY}"
+    assert nearpass("create-table @warehouse") == 0
+    assert nearpass("import-json @files @landing") == 0
+    assert nearpass(f"extract @landing @raw {days}") == 0
+    expected = {
+        "check-feed fetches @landing": "ok",
+        f"check-raw dates @raw {days}": "no_leading_zeros",
+        f"reconcile @raw @warehouse {days}": "not_loaded",
+        f"audit-runs @run-log @raw @warehouse {days}": "raw_rows_without_extract",
+        f"daily @landing @run-log @raw @warehouse {days}": "",
+        f"status @run-log {days}": "success",
+        "check-warehouse implausible @warehouse": "unknown_distance",
+        f"gaps @raw @warehouse --end {day(1)}": str(day(1)),
+        f"report rollup @warehouse {days}": "earth",
+    }
+    for line, shown in expected.items():
+        assert nearpass(line) == 0
+        assert shown in capsys.readouterr().out, line
+
+
+def test_a_bad_load_is_found_and_reverted(spark, nearpass, raw_layer, tmp_path, capsys):
+    for flag, load_time in [(0, "2026-09-01T05:00"), (1, "2026-09-02T05:00")]:
+        raw_layer.replace_days(frame(spark, [raw(is_potentially_hazardous=flag)]))
+        assert nearpass(f"load @raw @warehouse --changes-only --load-time {load_time}") == 0
+        assert nearpass(f"merge-current @raw @current --layout day --load-time {load_time}") == 0
+    assert tuples(CurrentTable(spark, str(tmp_path / "current")).read(), "is_potentially_hazardous") == [(1,)]
+    for report, shown in [("hazard-changes", "raised"), ("as-of", "true")]:
+        assert nearpass(f"{report} @warehouse --moment 2026-09-02") == 0
+        assert shown in capsys.readouterr().out
+    assert nearpass("revert @warehouse --since 2026-09-02 --until 2026-09-03 --load-time 2026-09-04") == 0
+    assert nearpass("refresh-summary @warehouse @summary") == 0
+    assert tuples(DailySummary(spark, str(tmp_path / "summary")).read(), "n_approaches", "n_hazardous") == [(1, 0)]
+
+
+def test_models_are_trained_once_and_applied_later(nearpass, tmp_path, capsys):
+    earlier = [stored(str(n), flag=int(n > 5), diameter_max_km=n / 40) for n in range(1, 10)]
+    write_file(tmp_path / "versions/1.parquet", [*earlier, stored("later", day(1))])
+    next_day = f"--start {day(1)} --end {day(1)}"
+    assert nearpass("create-table @warehouse @versions") == 0
+    for model in ("clusters", "hazard"):
+        assert nearpass(f"train {model} @warehouse --model {tmp_path / model} --start {DAY} --end {DAY}") == 0
+        assert nearpass(f"score {model} @warehouse --model {tmp_path / model} {next_day}") == 0
+        assert "later" in capsys.readouterr().out
+    assert nearpass(f"forecast @warehouse {next_day}") == 0
+    assert "9.0" in capsys.readouterr().out
 
 
 def test_one_stream_feeds_the_next(spark, nearpass, landed, tmp_path, table_name):

@@ -6,7 +6,7 @@ import pytest
 
 from nearpass.operators.feed import all_approaches, examine, flatten, violations
 from nearpass.operators.fetches import fetch_outcomes
-from nearpass.quality.feed import default_usage, fetch_differences, schema_census
+from nearpass.quality.feed import default_usage, fetch_differences, listing_audit, schema_census
 from nearpass.schemas import BUSINESS_COLUMNS
 from tests.compare import plan_of
 from tests.rows import DAY, approach, body_of, day, frame, listed, response, tuples
@@ -116,7 +116,7 @@ def test_faults_of_single_elements(spark):
     assert tuples(found, "pos", "reason") == expected
 
 
-@pytest.mark.parametrize("operator", [flatten, violations, all_approaches, default_usage])
+@pytest.mark.parametrize("operator", [flatten, violations, all_approaches, default_usage, listing_audit])
 def test_a_body_is_parsed_once(spark, small_tables, operator):
     plan = plan_of(operator(spark.read.parquet(f"{small_tables}/feed_responses.parquet")))
     assert plan.count("parseJson") == 1
@@ -160,6 +160,19 @@ def test_a_value_equal_to_the_default_is_not_a_defaulted_one(spark):
     assert tuples(usage.where("column_name = 'orbiting_body'")) == [(DAY, "orbiting_body", 4, 1, 1, 0.25)]
 
 
+def test_the_stated_count_must_cover_the_elements_of_all_days(spark):
+    def stating(count, attempt):
+        days = {str(DAY): [listed(), "junk"], str(day(1)): [listed()], "no list": 5}
+        return response(attempt=attempt, body=json.dumps({"element_count": count, "near_earth_objects": days}))
+
+    responses = [stating(3, 1), stating(2, 2), stating("3", 2), stating(3, 3) | {"http_status": 500}]
+    assert tuples(listing_audit(frame(spark, responses * 2)).drop("feed_date")) == [
+        (1, 1, 2, 1, 0),
+        (2, 2, 4, 2, 2),
+        (3, 0, 0, 0, 0),
+    ]
+
+
 def test_the_census_reaches_any_depth(spark):
     deep = "7"
     for _ in range(10):

@@ -10,11 +10,12 @@ from nearpass import DayRange, RawLayer
 from nearpass.days import epoch_seconds, now
 from nearpass.operators.cleaning import account_rows, clean, stamp_version
 from nearpass.plans.load import load, load_each_day, load_to_database
+from nearpass.plans.migration import import_from_database
 from nearpass.quality.raw import date_repairs
 from nearpass.queries.steps import rows_per_writer
 from nearpass.schemas import BUSINESS_COLUMNS, DATE, FLAT_SCHEMA, MEASURES, STAMPED_COLUMNS
 from nearpass.sources.database import Database, balanced_ranges
-from tests.rows import DAY, NOON, day, frame, raw, tuples, write_file
+from tests.rows import DAY, LATER, NOON, day, frame, raw, tuples, write_file
 
 # Date texts spoilt for the tests, with the day that each can still be read as.
 BAD_DATES = {
@@ -104,6 +105,16 @@ def test_the_later_of_two_loads_in_one_second_wins(spark, warehouse):
     assert warehouse.read().count() == 3
 
 
+def test_a_load_of_changes_skips_only_values_that_are_current(spark, warehouse):
+    same = raw("same", miss_distance_km=math.nan)
+    assert load(frame(spark, [same, raw("changed back")]), warehouse, NOON, changes_only=True) == (1, 2, 2)
+    load(frame(spark, [raw("changed back", name="Other")]), warehouse, NOON)
+    rows = frame(spark, [same, raw("changed back"), raw("new")])
+    assert load(rows, warehouse, LATER, changes_only=True) == (3, 3, 2)
+    assert load(rows, warehouse, LATER, changes_only=True) == (4, 3, 0)
+    assert tuples(warehouse.current(), "neo_id", "_seq") == [("changed back", 3), ("new", 3), ("same", 1)]
+
+
 def test_days_loaded_together_are_loads_of_their_own(spark, warehouse):
     rows = [raw(name="first"), raw(on="2026"), raw(filed=day(1), name="second")]
     assert load_each_day(frame(spark, rows), warehouse, NOON) == {DAY: (1, 2, 1), day(1): (2, 1, 1)}
@@ -128,6 +139,16 @@ def test_rows_come_back_from_a_database_unchanged(spark):
     assert database.read(spark, "approaches", DayRange(day(2), day(3))).isEmpty()
 
 
+def test_a_history_in_a_database_moves_into_the_warehouse(spark, warehouse):
+    database = Database.embedded(spark)
+    for name, load_time in [("old", NOON), ("new b", LATER), ("new a", LATER)]:
+        load_to_database(frame(spark, [raw(name=name)]), database, "approaches", load_time)
+    assert import_from_database(database, "approaches", warehouse) == 2
+    assert tuples(warehouse.current(), "name") == [("new a",)]
+    load(frame(spark, [raw(name="next load")]), warehouse, LATER)
+    assert tuples(warehouse.current(), "name") == [("next load",)]
+
+
 def test_a_stray_date_does_not_unbalance_the_connections():
     stray, counts = date(1900, 1, 1), {day(offset): 100 for offset in range(4)}
     assert balanced_ranges({stray: 1} | counts, 2) == [DayRange(stray, day(1)), DayRange(day(2), day(3))]

@@ -1,7 +1,5 @@
 """Streaming jobs must end with the batch result, whatever the arrival order, the batches and the restarts."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -129,7 +127,6 @@ def test_rows_are_held_across_restarts_until_their_day_is_released(spark, raw_la
 
 
 def test_a_running_stream_follows_a_warehouse_that_starts_empty(spark, warehouse, tmp_path):
-    Path(warehouse.path.removeprefix("file:")).mkdir(parents=True, exist_ok=True)
     job = HazardAlertStream(spark, warehouse.path, str(tmp_path / "state"))
     query = job.start("100 milliseconds")
     try:

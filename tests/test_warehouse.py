@@ -1,7 +1,7 @@
 """The warehouse table, its layout, and the tables that are kept up to date from it."""
 
 import shutil
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +13,7 @@ from nearpass.plans.compaction import compact
 from nearpass.plans.current_table import CurrentTable
 from nearpass.plans.daily_summary import DailySummary, summarize_days
 from nearpass.plans.load import load
+from nearpass.plans.revert import revert_loads
 from nearpass.plans.verify import VerificationError, verify_days
 from nearpass.queries import dataset
 from nearpass.reports import adhoc
@@ -145,6 +146,31 @@ def test_a_stopped_compaction_loses_no_current_row(spark, warehouse, monkeypatch
     assert spark.table(warehouse.name).count() == len(current) + (next_job == "load")
 
 
+def test_reverting_restores_only_what_the_bad_loads_still_decide(spark, warehouse):
+    loads = {
+        (100, "good"): ["spoilt", "spoilt twice", "corrected", "reloaded"],
+        (200, "bad"): ["spoilt", "spoilt twice", "corrected", "brought"],
+        (250, "good"): ["reloaded"],
+        (300, "worse"): ["spoilt twice"],
+        (301, "fixed"): ["corrected"],
+    }
+    rows = [stored(neo_id, version=at, seq=at, name=name) for (at, name), ids in loads.items() for neo_id in ids]
+    warehouse.import_versions(frame(spark, rows))
+    since, until, afterwards = (datetime.fromtimestamp(seconds, timezone.utc) for seconds in (200, 300, 400))
+    for _ in range(2):
+        revert_loads(warehouse, since, until, afterwards)
+    assert warehouse.read().count() == len(rows) + 2
+    assert tuples(warehouse.current(), "neo_id", "name", "_version") == [
+        ("brought", "bad", 200),
+        ("corrected", "fixed", 301),
+        ("reloaded", "good", 250),
+        ("spoilt", "good", 400),
+        ("spoilt twice", "good", 400),
+    ]
+    with pytest.raises(ValueError, match="cannot supersede"):
+        revert_loads(warehouse, since, until, load_time=until)
+
+
 def test_a_merge_inserts_replaces_or_keeps_and_leaves_other_months_alone(spark, tmp_path):
     table = CurrentTable(spark, str(tmp_path))
     table.merge(frame(spark, [stored("july", JULY), stored("absent"), stored("tie"), stored("newer", version=101)]))
