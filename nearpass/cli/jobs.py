@@ -1,13 +1,10 @@
 """Commands that move data: from the feed to the raw layer and on to the warehouse."""
 
 from argparse import Namespace
-from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import SparkSession
 
-from nearpass.cli.options import chosen_days, chosen_raw_rows, chosen_warehouse, command, target_warehouse
-from nearpass.plans import compaction
+from nearpass.cli.options import chosen_days, chosen_raw_rows, chosen_warehouse, command, fail_for, target_warehouse
 from nearpass.plans import daily as workflows
 from nearpass.plans import load as loading
 from nearpass.plans.extract import extract_and_record, extract_days
@@ -21,15 +18,6 @@ from nearpass.sources.responses import read_responses
 from nearpass.sources.run_log import RunLog
 
 
-class DaysFailedError(RuntimeError):
-    """A job did all that it could, but some days did not get through."""
-
-
-def _fail_for(days: Sequence[date], what: str) -> None:
-    if days:
-        raise DaysFailedError(f"{what}: {', '.join(map(str, days))}")
-
-
 @command(
     "--landing",
     "--start",
@@ -47,7 +35,7 @@ def fetch(spark: SparkSession, args: Namespace) -> None:
         fetches = fetch_missing_days(feed, RunLog(spark, args.run_log), chosen_days(args), args.landing)
     else:
         fetches = fetch_days(spark, feed, chosen_days(args), args.landing)
-    _fail_for([day.feed_date for day in fetches if day.outcome != FETCHED], "not fetched")
+    fail_for([day.feed_date for day in fetches if day.outcome != FETCHED], "not fetched")
 
 
 @command("--landing", "--raw", "--start", optional=["--end", "--quarantine", "--run-log"])
@@ -59,7 +47,7 @@ def extract(spark: SparkSession, args: Namespace) -> None:
         extracts = extract_and_record(responses, RunLog(spark, args.run_log), raw, chosen_days(args), quarantine)
     else:
         extracts = extract_days(responses, raw, chosen_days(args), quarantine)
-    _fail_for([day.feed_date for day in extracts if not day.succeeded], "not extracted")
+    fail_for([day.feed_date for day in extracts if not day.succeeded], "not extracted")
 
 
 @command("--raw", "--table", optional=["--warehouse", "--start", "--end", "--load-time", "--changes-only"])
@@ -88,14 +76,14 @@ def gated_load(spark: SparkSession, args: Namespace) -> None:
     """Load and verify each day whose extract succeeded, even if it was loaded before."""
     stores = RunLog(spark, args.run_log), RawLayer(spark, args.raw), target_warehouse(spark, args)
     days = workflows.gated_load(*stores, chosen_days(args), args.load_time, args.min_rows)
-    _fail_for([day.feed_date for day in days if day.outcome != workflows.VERIFIED], "not loaded and verified")
+    fail_for([day.feed_date for day in days if day.outcome != workflows.VERIFIED], "not loaded and verified")
 
 
 @command("--run-log", "--raw", "--table", "--start", optional=["--end", "--warehouse", "--load-time"])
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Load the days that are extracted but not yet loaded."""
     stores = RunLog(spark, args.run_log), RawLayer(spark, args.raw), target_warehouse(spark, args)
-    _fail_for(workflows.catch_up(*stores, chosen_days(args), args.load_time).still_pending, "still pending")
+    fail_for(workflows.catch_up(*stores, chosen_days(args), args.load_time).still_pending, "still pending")
 
 
 @command(
@@ -111,7 +99,7 @@ def daily(spark: SparkSession, args: Namespace) -> None:
     responses = read_responses(spark, args.landing)
     stores = RunLog(spark, args.run_log), RawLayer(spark, args.raw), target_warehouse(spark, args)
     failed = workflows.extract_load_verify(responses, *stores, chosen_days(args), args.load_time, args.min_rows)
-    _fail_for(failed, "not loaded and verified")
+    fail_for(failed, "not loaded and verified")
 
 
 @command("--landing", "--raw", "--table", "--start", optional=["--end", "--warehouse", "--load-time"])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from nearpass.cli import checks, jobs, models, reports, streams, upkeep
-from nearpass.cli.options import Command
+from nearpass.cli.options import Command, DaysFailedError
 from nearpass.plans.verify import VerificationError
 from nearpass.session import build_session
 
@@ -31,7 +31,7 @@ def execute(spark: SparkSession, args: Namespace) -> int:
     """Run a parsed command. The exit code is 1 if any day failed, so that a scheduler tries again."""
     try:
         result = args.command.run(spark, args)
-    except (jobs.DaysFailedError, VerificationError) as failure:
+    except (DaysFailedError, VerificationError) as failure:
         log.error("%s failed: %s", args.command.name, failure)
         return 1
     if result is not None and args.output:

@@ -1,4 +1,4 @@
-"""The options that commands share, and how a command declares those it takes."""
+"""The options that commands share, how a command declares those it takes, and how it fails."""
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Collection, Sequence
@@ -72,6 +72,7 @@ class Command:
 
     @property
     def name(self) -> str:
+        """The word that chooses this command."""
         return self.run.__name__.replace("_", "-")
 
     def add_options(self, parser: ArgumentParser) -> None:
@@ -88,6 +89,16 @@ def command(*required: str, optional: Sequence[str] = (), names: Collection[str]
     return lambda run: Command(run, required, optional, names)
 
 
+class DaysFailedError(RuntimeError):
+    """A job did all that it could, but some days did not get through."""
+
+
+def fail_for(days: Sequence[date], what: str) -> None:
+    """End the command as failed if there are any such days."""
+    if days:
+        raise DaysFailedError(f"{what}: {', '.join(map(str, days))}")
+
+
 def chosen_days(args: Namespace) -> DayRange | None:
     """The days from ``--start`` to ``--end``; nothing, which stands for all days, if neither is given."""
     if args.start is None and args.end is not None:

@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from nearpass.cli.options import command, target_warehouse
+from nearpass.cli.options import command, fail_for, target_warehouse
 from nearpass.streaming.feed_health import FeedHealthStream
 from nearpass.streaming.feed_load import FeedLoadStream
 from nearpass.streaming.gated_load import GatedLoadStream
@@ -15,9 +15,10 @@ _PACE = ["--interval", "--files-per-batch"]
 
 @command("--landing", "--table", "--state", optional=["--warehouse", "--min-rows", *_PACE])
 def stream_feed(spark: SparkSession, args: Namespace) -> None:
-    """Load feed responses into the warehouse as they land."""
-    warehouse = target_warehouse(spark, args)
-    FeedLoadStream(args.landing, warehouse, args.state, args.min_rows, args.files_per_batch).run(args.interval)
+    """Load feed responses into the warehouse as they land; once caught up, fail if a day has too few rows."""
+    job = FeedLoadStream(args.landing, target_warehouse(spark, args), args.state, args.min_rows, args.files_per_batch)
+    job.run(args.interval)
+    fail_for(job.short_days(), "too few rows")
 
 
 @command("--landing", "--state", optional=_PACE)

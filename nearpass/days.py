@@ -8,10 +8,12 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def now() -> datetime:
+    """The present moment in UTC."""
     return datetime.now(timezone.utc)
 
 
 def today() -> date:
+    """The present UTC day."""
     return now().date()
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 
 def is_hazardous() -> Column:
+    """Whether a row's hazard flag is set."""
     return F.col("is_potentially_hazardous") == 1
 
 
@@ -20,6 +21,7 @@ def is_known(measure: str) -> Column:
 
 
 def all_known(measures: Iterable[str]) -> Column:
+    """Whether every one of ``measures`` is known."""
     return reduce(and_, map(is_known, measures))
 
 

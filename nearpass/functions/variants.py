@@ -29,10 +29,12 @@ def is_present(value: str, path: str) -> str:
 
 
 def is_object(value: str, path: str) -> str:
+    """Whether a JSON object stands at a path."""
     return f"(try_variant_get({value}, '{path}', 'struct<>') IS NOT NULL)"
 
 
 def is_non_object(value: str, path: str) -> str:
+    """Whether something stands at a path that is no JSON object."""
     return f"(NOT {is_object(value, path)} AND {is_present(value, path)})"
 
 

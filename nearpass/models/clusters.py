@@ -34,13 +34,16 @@ class ClusterModel:
         return points.select(*KEY, self.nearest().alias("cluster_id"))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
         literal_rows(spark, [astuple(self)], _MODEL_SCHEMA).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClusterModel":
+        """Read a model that ``save`` stored."""
         return cls(*spark.read.schema(_MODEL_SCHEMA).parquet(path).first())
 
     def coordinates(self) -> list[str]:
+        """SQL for a point's scaled coordinate on each axis."""
         return list(map(standardized, AXES, self.means, self.deviations))
 
     def distances(self) -> Column:
@@ -52,6 +55,7 @@ class ClusterModel:
         return F.expr(f"array({', '.join(map(squared_distance, self.centres))})")
 
     def nearest(self) -> Column:
+        """The number of the centre nearest to a point; the lowest of equally near ones."""
         distances = self.distances()
         return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 

@@ -50,10 +50,12 @@ class HazardModel:
         return points.select(*KEY, "hazardous", (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
         literal_rows(spark, [astuple(self)], _MODEL_SCHEMA).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "HazardModel":
+        """Read a model that ``save`` stored."""
         return cls(*spark.read.schema(_MODEL_SCHEMA).parquet(path).first())
 
 
@@ -66,7 +68,8 @@ def fit_hazard_model(points: DataFrame) -> HazardModel:
     if points.isEmpty():
         return HazardModel([], [], 0.0)
     cell = (F.floor(F.col(axis) * _CELLS_PER_DECADE) for axis in AXES)
-    merged = points.groupBy("hazardous", *cell).agg(F.count("*").alias("n"), *(F.avg(axis).alias(axis) for axis in AXES))
+    centre = (F.avg(axis).alias(axis) for axis in AXES)
+    merged = points.groupBy("hazardous", *cell).agg(F.count("*").alias("n"), *centre)
     terms = [*AXES, *(f"greatest({axis} - log10({knot}), 0)" for axis, knots in _KNOTS.items() for knot in knots)]
     features = array_to_vector(F.expr(f"array({', '.join(terms)})"))
     training = merged.select(features.alias("features"), F.col("hazardous").cast("double").alias("label"), "n")

@@ -26,7 +26,10 @@ def bad_dates(raw: DataFrame) -> DataFrame:
 
 def warehouse_cast(raw: DataFrame) -> DataFrame:
     """The rows with a valid key, in warehouse types, with '' or 0 for nulls. Text is never trimmed."""
-    typed = {DATE: strict_date(F.col(DATE)), "is_potentially_hazardous": F.col("is_potentially_hazardous").cast("short")}
+    typed = {
+        DATE: strict_date(F.col(DATE)),
+        "is_potentially_hazardous": F.col("is_potentially_hazardous").cast("short"),
+    }
     return drop_null_keys(raw).withColumns(typed).where(F.col(DATE).isNotNull()).withColumns(_without_nulls())
 
 

@@ -54,6 +54,7 @@ class Field:
     default: str | None = None
 
     def value(self) -> str:
+        """SQL for the column: the parsed value, or the default if the key is absent."""
         parsed = self.parse(self.source)
         return parsed if self.default is None else nested_default(self.source, parsed, self.default)
 
@@ -122,7 +123,9 @@ def explode_objects(parsed: DataFrame) -> DataFrame:
 
 def pick_first_approach(elements: DataFrame) -> DataFrame:
     """Add the structs that ``FIELDS`` read: the ``object`` and its first ``approach`` by position."""
-    parts = (f"try_variant_get(element, '{path}', '{_PART_TYPES[part]}') AS {part}" for part, path in _PART_PATHS.items())
+    parts = (
+        f"try_variant_get(element, '{path}', '{_PART_TYPES[part]}') AS {part}" for part, path in _PART_PATHS.items()
+    )
     return elements.selectExpr("*", *parts)
 
 

@@ -76,29 +76,23 @@ class OrderedGroups:
 
     def before(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add aggregates over the group's earlier rows; null where there are none."""
-        return self._scan(rows, columns, F.asc)
+        aggregates = {name: running.aggregate(name) for name, running in columns.items()}
 
-    def after(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add aggregates over the group's later rows; null where there are none."""
-        return self._scan(rows, columns, F.desc)
-
-    def _scan(self, rows: DataFrame, columns: dict[str, Running], direction: Callable[[str], Column]) -> DataFrame:
-        def accumulated(values: DataFrame, group: Sequence[str], *order: Column) -> DataFrame:
-            passed = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-            return values.withColumns({name: running.aggregate(name).over(passed) for name, running in columns.items()})
+        def accumulated(values: DataFrame, group: Sequence[str], *order: Column | str) -> DataFrame:
+            earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+            return values.withColumns({name: aggregate.over(earlier) for name, aggregate in aggregates.items()})
 
         values = rows.withColumns({name: running.value for name, running in columns.items()})
         if self.piece is None:
-            return accumulated(values, self.key, *map(direction, self.order))
+            return accumulated(values, self.key, *self.order)
 
         group = [*self.key, self.piece]
-        summaries = values.groupBy(*group).agg(*(running.aggregate(name).alias(name) for name, running in columns.items()))
-        carries = accumulated(summaries, self.key, direction(self.piece)).withColumn("_is_carry", F.lit(True))
+        summaries = values.groupBy(*group).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        carries = accumulated(summaries, self.key, self.piece).withColumn("_is_carry", F.lit(True))
         seeded = values.withColumn("_is_carry", F.lit(False)).unionByName(carries, allowMissingColumns=True)
         if self.tasks:
             seeded = seeded.repartitionById(self.tasks, self.piece)
-        scanned = accumulated(seeded, group, F.desc("_is_carry"), *map(direction, self.order))
-        return scanned.where("NOT _is_carry").drop("_is_carry")
+        return accumulated(seeded, group, F.desc("_is_carry"), *self.order).where("NOT _is_carry").drop("_is_carry")
 
 
 def scan_groups(

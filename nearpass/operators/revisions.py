@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearpass.functions.comparisons import differing_columns, same_values, versioned
-from nearpass.operators.ordered import OrderedGroups, highest, lowest, scan_groups, total
+from nearpass.operators.ordered import OrderedGroups, highest, scan_groups, total
 from nearpass.schemas import BUSINESS_COLUMNS, KEY, VALUE_COLUMNS, VERSION_ORDER
 
 _LOAD_EFFECTS = ("repeats", "new", "stale", "changed", "unchanged")

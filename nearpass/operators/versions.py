@@ -26,6 +26,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 
 def newest_first() -> list[Column]:
+    """The order of a key's rows that puts the current one first."""
     return [F.desc(name) for name in VERSION_ORDER]
 
 

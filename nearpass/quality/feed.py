@@ -79,7 +79,8 @@ def schema_census(responses: DataFrame) -> DataFrame:
     A pass opens several levels of nesting. Further passes run only if something lies deeper still.
     """
     elements = explode_objects(parse_responses(responses.dropDuplicates(["response_id"])))
-    nodes = elements.selectExpr("feed_date", f"explode({_as_members('element')}) AS (path, value)", "string(NULL) AS json_type")
+    members = f"explode({_as_members('element')}) AS (path, value)"
+    nodes = elements.selectExpr("feed_date", members, "string(NULL) AS json_type")
     census = None
     while True:
         for _ in range(_LEVELS_PER_PASS):

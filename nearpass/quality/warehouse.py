@@ -58,12 +58,13 @@ def redated_pairs(history: DataFrame, min_ratio: float = 0.99) -> DataFrame:
     the same miss distance. An object has one current row per date, so comparing neighbours suffices.
     """
     row = F.struct("_version", F.col(DATE).alias("day"), F.col("miss_distance_km").alias("km"), "orbiting_body")
+    by_date = Window.partitionBy("neo_id").orderBy(DATE)
     this, before = F.col("this"), F.col("before")
     old, new = F.least(this, before), F.greatest(this, before)
     return (
         current_rows(history)
         .where((F.col("neo_id") != "") & is_known("miss_distance_km"))
-        .select("neo_id", row.alias("this"), F.lag(row).over(Window.partitionBy("neo_id").orderBy(DATE)).alias("before"))
+        .select("neo_id", row.alias("this"), F.lag(row).over(by_date).alias("before"))
         .where("datediff(this.day, before.day) = 1 AND this.orbiting_body = before.orbiting_body")
         .where("this._version != before._version")
         .where(F.least("this.km", "before.km") >= min_ratio * F.greatest("this.km", "before.km"))

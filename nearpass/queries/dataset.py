@@ -23,6 +23,7 @@ RESPONSES, RAW, HISTORY, RUN_LOG = TABLES = ("feed_responses", "raw_approaches",
 
 
 def path(data_dir: str, table: str) -> str:
+    """Where a table lies in a data folder."""
     return f"{data_dir}/{table}.parquet"
 
 
@@ -32,34 +33,42 @@ def sql_name(data_dir: str, table: str) -> str:
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved feed responses."""
     return read_responses(spark, path(data_dir, RESPONSES))
 
 
 def responses_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved feed responses, for queries that parse their bodies."""
     return spread_for_parsing(responses(spark, data_dir))
 
 
 def raw_layer(spark: SparkSession, data_dir: str) -> RawLayer:
+    """The raw layer, to be read only."""
     return RawLayer(spark, path(data_dir, RAW))
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw rows."""
     return raw_layer(spark, data_dir).read()
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored versions."""
     return spark.read.schema(HISTORY_SCHEMA).parquet(path(data_dir, HISTORY))
 
 
 def run_log(spark: SparkSession, data_dir: str) -> RunLog:
+    """The run log, to be read only."""
     return RunLog(spark, path(data_dir, RUN_LOG))
 
 
 def empty_raw_layer(spark: SparkSession) -> RawLayer:
+    """A new raw layer in a scratch folder."""
     return RawLayer(spark, scratch_folder(spark, "raw"))
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
+    """A new warehouse in a scratch folder, under a name of its own."""
     return Warehouse.create(spark, f"nearpass_{uuid.uuid4().hex}.approaches", scratch_folder(spark, "warehouse"))
 
 

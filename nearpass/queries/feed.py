@@ -145,7 +145,8 @@ def feed_all_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FEED_ALL_APPROACHES_SQL = f"""
 WITH entries AS (
-    SELECT response_id, pos, CAST(generate_subscripts(list, 1) - 1 AS INTEGER) AS approach_pos, neo_id, unnest(list) AS entry
+    SELECT response_id, pos, CAST(generate_subscripts(list, 1) - 1 AS INTEGER) AS approach_pos, neo_id,
+           unnest(list) AS entry
     FROM (SELECT *, json_extract(element, '$.close_approach_data[*]') AS list FROM {sql.SOUND})),
 approaches AS (
     SELECT * EXCLUDE (entry), json_extract_string(entry, '$.close_approach_date') AS close_approach_date,

@@ -139,7 +139,8 @@ def catch_up_missed_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CATCH_UP_MISSED_DAYS_SQL = f"""
 SELECT feed_date, {sql.BUSINESS} FROM {sql.cleaned(per="feed_date")} JOIN {sql.DAY_STATUSES} USING (feed_date)
-WHERE extract_status = 'success' AND load_status IS DISTINCT FROM 'success' AND {sql.between("feed_date", SCHEDULED_DAYS)}
+WHERE extract_status = 'success' AND load_status IS DISTINCT FROM 'success'
+  AND {sql.between("feed_date", SCHEDULED_DAYS)}
 """
 
 
@@ -159,7 +160,8 @@ remaining AS (SELECT * FROM raw_approaches ANTI JOIN replaced USING (feed_date))
 a AS (SELECT {sql.BUSINESS}, {sql.stamp(FIRST_LOAD_TIME)} FROM {sql.cleaned()}),
 b AS (SELECT {sql.BUSINESS}, {sql.stamp(LOAD_TIME)} FROM {sql.cleaned("replaced")})
 SELECT b.* EXCLUDE (updated_at),
-       CASE WHEN a.name IS NULL THEN 'added' WHEN {sql.differing("a", "b")} = '' THEN 'confirmed' ELSE 'revised' END AS effect
+       CASE WHEN a.name IS NULL THEN 'added' WHEN {sql.differing("a", "b")} = '' THEN 'confirmed'
+            ELSE 'revised' END AS effect
 FROM b LEFT JOIN a USING ({sql.KEY})
 UNION ALL
 SELECT a.* EXCLUDE (updated_at), if(r.name IS NULL, 'orphaned', 'untouched')

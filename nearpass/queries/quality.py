@@ -135,8 +135,8 @@ def implausible_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 IMPLAUSIBLE_CURRENT_ROWS_SQL = f"""
 WITH judged AS (
-    SELECT {sql.KEY}, _version, regexp_full_match(neo_id, ' *') AS blank_id, regexp_full_match(name, ' *') AS blank_name,
-           regexp_full_match(orbiting_body, ' *') AS blank_body,
+    SELECT {sql.KEY}, _version, regexp_full_match(neo_id, ' *') AS blank_id,
+           regexp_full_match(name, ' *') AS blank_name, regexp_full_match(orbiting_body, ' *') AS blank_body,
            NOT ({sql.known("diameter_min_km")} AND {sql.known("diameter_max_km")}) AS unknown_diameter,
            NOT unknown_diameter AND diameter_min_km > diameter_max_km AS diameter_order,
            NOT {sql.known("relative_velocity_kmh")} AS unknown_velocity,
@@ -189,7 +189,8 @@ DAILY_VOLUME_ANOMALIES_SQL = f"""
 SELECT *, CASE WHEN n_current < baseline / 2 THEN 'low' WHEN n_current > baseline * 2 THEN 'high'
                ELSE 'normal' END AS verdict
 FROM (SELECT close_approach_date, coalesce(n, 0) AS n_current,
-             median(coalesce(n, 0)) OVER (ORDER BY close_approach_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS baseline
+             median(coalesce(n, 0)) OVER (ORDER BY close_approach_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+                 AS baseline
       FROM {sql.days_from(sql.FIRST_DATE, sql.LAST_DATE, DATE)} LEFT JOIN {sql.DAY_COUNTS} USING (close_approach_date))
 WHERE close_approach_date >= {sql.FIRST_DATE} + 28
 """

@@ -13,7 +13,8 @@ _HAZARDOUS = "is_potentially_hazardous = 1"
 _KNOWN_DISTANCE = sql.known("miss_distance_km")
 _CLOSEST_PASS = f"""
     min(miss_distance_km) FILTER {_KNOWN_DISTANCE} AS closest_km,
-    first(close_approach_date ORDER BY miss_distance_km, close_approach_date) FILTER {_KNOWN_DISTANCE} AS closest_date"""
+    first(close_approach_date ORDER BY miss_distance_km, close_approach_date)
+        FILTER {_KNOWN_DISTANCE} AS closest_date"""
 
 
 def closest_hazardous(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ SELECT window_end, count(neo_id) AS n_approaches, count(*) FILTER ({_HAZARDOUS})
        count(DISTINCT neo_id) FILTER ({_HAZARDOUS}) AS n_hazardous_objects,
        min(miss_distance_km) FILTER ({_HAZARDOUS} AND {_KNOWN_DISTANCE}) AS closest_hazardous_km
 FROM {sql.days_from(sql.FIRST_DATE, sql.LAST_DATE, "window_end")}
-LEFT JOIN (SELECT *, close_approach_date + unnest(range(30))::INTEGER AS window_end FROM {sql.CURRENT}) USING (window_end)
+LEFT JOIN (SELECT *, close_approach_date + unnest(range(30))::INTEGER AS window_end FROM {sql.CURRENT})
+USING (window_end)
 GROUP BY ALL
 """
 
@@ -76,7 +78,8 @@ def threat_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 THREAT_FRONTIER_SQL = f"""
 WITH candidates AS (
-    SELECT {sql.KEY}, name, diameter_max_km, miss_distance_km, relative_velocity_kmh FROM {sql.MEASURED} WHERE {_HAZARDOUS})
+    SELECT {sql.KEY}, name, diameter_max_km, miss_distance_km, relative_velocity_kmh
+    FROM {sql.MEASURED} WHERE {_HAZARDOUS})
 SELECT * FROM candidates a WHERE NOT EXISTS (
     SELECT 1 FROM candidates b
     WHERE b.diameter_max_km >= a.diameter_max_km AND b.miss_distance_km <= a.miss_distance_km
@@ -108,7 +111,8 @@ def closest_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLOSEST_PER_MONTH_SQL = f"""
 SELECT {sql.MONTH} AS approach_month, {_HAZARDOUS} AS hazardous,
-       row_number() OVER (PARTITION BY approach_month, hazardous ORDER BY miss_distance_km, {sql.KEY})::INTEGER AS rank_no,
+       row_number() OVER (PARTITION BY approach_month, hazardous ORDER BY miss_distance_km, {sql.KEY})::INTEGER
+           AS rank_no,
        {sql.KEY}, name, diameter_max_km, miss_distance_km
 FROM {sql.CURRENT} WHERE {_KNOWN_DISTANCE} QUALIFY rank_no <= 10
 """
@@ -124,7 +128,8 @@ SELECT CASE WHEN NOT {sql.known("diameter_max_km")} THEN -1 WHEN diameter_max_km
             WHEN diameter_max_km < 0.14 THEN 1 WHEN diameter_max_km < 1 THEN 2 ELSE 3 END AS size_band,
        CASE WHEN NOT {_KNOWN_DISTANCE} THEN -1 WHEN miss_distance_km < 1e5 THEN 0 WHEN miss_distance_km < 1e6 THEN 1
             WHEN miss_distance_km < 1e7 THEN 2 WHEN miss_distance_km < 1e8 THEN 3 ELSE 4 END AS distance_band,
-       count(*) AS n_approaches, count(*) FILTER ({_HAZARDOUS}) AS n_hazardous, count(*) / sum(count(*)) OVER () AS share
+       count(*) AS n_approaches, count(*) FILTER ({_HAZARDOUS}) AS n_hazardous,
+       count(*) / sum(count(*)) OVER () AS share
 FROM {sql.CURRENT} GROUP BY size_band, distance_band
 """
 
@@ -180,11 +185,13 @@ def object_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OBJECT_CATALOG_SQL = f"""
-SELECT neo_id, arg_max(name, close_approach_date) AS name, arg_max(diameter_max_km, close_approach_date) AS diameter_max_km,
+SELECT neo_id, arg_max(name, close_approach_date) AS name,
+       arg_max(diameter_max_km, close_approach_date) AS diameter_max_km,
        arg_max(is_potentially_hazardous, close_approach_date) AS is_potentially_hazardous, count(*) AS n_approaches,
        count(*) FILTER ({_HAZARDOUS}) AS n_hazardous, min(close_approach_date) AS first_date,
        max(close_approach_date) AS last_date, {_CLOSEST_PASS}, median(gap) AS median_gap_days
-FROM (SELECT *, close_approach_date - lag(close_approach_date) OVER (PARTITION BY neo_id ORDER BY close_approach_date) AS gap
+FROM (SELECT *, close_approach_date - lag(close_approach_date)
+                    OVER (PARTITION BY neo_id ORDER BY close_approach_date) AS gap
       FROM {sql.CURRENT})
 GROUP BY neo_id
 """
@@ -202,7 +209,8 @@ WITH marked AS (
     FROM {sql.CURRENT})
 SELECT neo_id, start_date, max(close_approach_date) AS end_date, count(*) AS n_days,
        bool_or({_HAZARDOUS}) AS any_hazardous, {_CLOSEST_PASS}
-FROM (SELECT *, max(close_approach_date) FILTER (is_start) OVER (PARTITION BY neo_id ORDER BY close_approach_date) AS start_date
+FROM (SELECT *, max(close_approach_date) FILTER (is_start)
+                    OVER (PARTITION BY neo_id ORDER BY close_approach_date) AS start_date
       FROM marked)
 GROUP BY neo_id, start_date
 """
@@ -221,7 +229,8 @@ reached AS (
     SELECT neo_id, neo_id AS origin FROM names ANTI JOIN (SELECT * FROM stars WHERE hub < neo_id) USING (neo_id)
     UNION
     SELECT other, origin FROM reached JOIN links USING (neo_id) WHERE other > origin)
-SELECT neo_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size FROM reached GROUP BY neo_id
+SELECT neo_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+FROM reached GROUP BY neo_id
 """
 
 

@@ -26,44 +26,56 @@ SOURCE_PATHS = {
 
 
 def between(column: str, days: DayRange) -> str:
+    """Whether a date column lies in a range."""
     return f"{column} BETWEEN DATE '{days.start}' AND DATE '{days.end}'"
 
 
 def days_from(first: str, last: str, column: str) -> str:
+    """One row per day between two date expressions, both included."""
     return f"(SELECT CAST(unnest(generate_series({first}, {last}, INTERVAL 1 DAY)) AS DATE) AS {column})"
 
 
 def calendar(days: DayRange, column: str) -> str:
+    """One row per day of a range."""
     return days_from(f"DATE '{days.start}'", f"DATE '{days.end}'", column)
 
 
 def known(measure: str) -> str:
+    """Whether a measure is finite and above 0."""
     return f"(isfinite({measure}) AND {measure} > 0)"
 
 
 def stamp(load_time: datetime) -> str:
+    """The columns ``updated_at`` and ``_version`` of a load."""
     seconds = epoch_seconds(load_time)
     return f"to_timestamp({seconds}) AS updated_at, CAST({seconds} AS BIGINT) AS _version"
 
 
 def differing(one: str, other: str) -> str:
+    """The names of the business columns in which two relations differ, joined by commas."""
     names = (f"CASE WHEN {one}.{name} != {other}.{name} THEN '{name}' END" for name in VALUE_COLUMNS)
     return f"concat_ws(',', {', '.join(names)})"
 
 
 def folded(text: str) -> str:
+    """A text without outer spaces and with A-Z in lower case."""
     return f"translate(trim({text}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
 def current(versions: str = "approach_history") -> str:
-    return f"(SELECT * FROM {versions} QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY _version DESC, _seq DESC) = 1)"
+    """The current row of each key."""
+    return f"""(
+        SELECT * FROM {versions}
+        QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY _version DESC, _seq DESC) = 1)"""
 
 
 def current_at(moment: datetime) -> str:
+    """The rows that were current at a moment."""
     return current(f"approach_history WHERE _version <= {epoch_seconds(moment)}")
 
 
 def typed(raw: str = "raw_approaches") -> str:
+    """The raw rows with a valid key, in warehouse types and without nulls."""
     return f"""(
         SELECT * REPLACE (
             coalesce(name, '') AS name, coalesce(orbiting_body, '') AS orbiting_body,
@@ -76,6 +88,7 @@ def typed(raw: str = "raw_approaches") -> str:
 
 
 def cleaned(raw: str = "raw_approaches", per: str = "NULL") -> str:
+    """The surviving row of each key, apart for each value of ``per``."""
     return f"""(
         SELECT * FROM {typed(raw)}
         QUALIFY row_number() OVER (PARTITION BY {per}, {KEY} ORDER BY feed_date DESC, {VALUES}) = 1)"""

@@ -26,7 +26,8 @@ def parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARSED_RESPONSES_SQL = f"""
-SELECT response_id, feed_date, attempt, fault, if(fault IS NULL, coalesce(json_array_length(listed), 0), 0)::INTEGER AS n_objects
+SELECT response_id, feed_date, attempt, fault,
+       if(fault IS NULL, coalesce(json_array_length(listed), 0), 0)::INTEGER AS n_objects
 FROM {sql.RESPONSES}
 """
 

@@ -65,7 +65,8 @@ def stream_daily_verification(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DAILY_VERIFICATION_SQL = f"""
 SELECT close_approach_date, count(neo_id) AS n_current, count(*) FILTER (is_potentially_hazardous = 1) AS n_hazardous,
        n_current >= 1 AS ok
-FROM {sql.CURRENT} FULL JOIN {sql.calendar(SCHEDULED_DAYS, DATE)} USING (close_approach_date) GROUP BY close_approach_date
+FROM {sql.CURRENT} FULL JOIN {sql.calendar(SCHEDULED_DAYS, DATE)} USING (close_approach_date)
+GROUP BY close_approach_date
 """
 
 

@@ -82,7 +82,8 @@ def identity_groups(history: DataFrame) -> DataFrame:
         .agg(F.min("neo_id").alias("first_id"), F.max("neo_id").alias("last_id"))
         .where("first_id != last_id")
     )
-    members = smallest_connected(names.join(shared_names, "name").select("neo_id", "first_id")).toDF("neo_id", "group_id")
+    links = names.join(shared_names, "name").select("neo_id", "first_id")
+    members = smallest_connected(links).toDF("neo_id", "group_id")
     sizes = materialize(members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size")))
     linked = members.join(sizes, "group_id").unionByName(sizes.withColumn("neo_id", F.col("group_id")))
     return (

@@ -10,6 +10,7 @@ from nearpass.sources.files import Location
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether this is a local session, whose tasks see this machine's folders and memory."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 

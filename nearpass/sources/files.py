@@ -22,12 +22,15 @@ class Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
     def absolute(self) -> str:
+        """The full URI, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether there is a file here, and not a folder."""
         return self._files.isFile(self._path)
 
     def names(self) -> list[str]:
@@ -36,6 +39,7 @@ class Location:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def make_folder(self) -> None:
+        """Create this folder and its parents, if absent."""
         self._files.mkdirs(self._path)
 
     def make_marker(self) -> bool:

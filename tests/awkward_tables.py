@@ -20,7 +20,8 @@ _NAMES = ["", "  ", "Eros", " eros ", "EROS\t", "É", "é", "two\nlines", "x" *
 _BODIES = ["Earth", "Earth", "EARTH", " earth", "", " ", "Mars", "İo"]
 _ODD_NUMBERS = [0.0, -0.0, -1.0, 0.14, 1.0, 0.995, 1e6, math.nan, math.inf, -math.inf]
 _BAD_DATES = ["", "2026", "2026-8-15", "2026-02-30", " 2026-08-15", "2026-08-15\n", "15.08.2026", "20260230", None]
-_JSON_VALUES = [None, True, 0, -3, 2.5e-3, "", "abc", " +1.5e3 ", "1d", "NaN", ".5", "5.", "1_0", [], [1], {}, {"A": {}}]
+_JSON_TEXTS = ["", "abc", " +1.5e3 ", "1d", "NaN", ".5", "5.", "1_0"]
+_JSON_VALUES = [None, True, 0, -3, 2.5e-3, *_JSON_TEXTS, [], [1], {}, {"A": {}}]
 _BROKEN_BODIES = [None, "", "<html>", "[]", "null", "{} {}", '{"near_earth_objects": {', '{"near_earth_objects": []}']
 
 

@@ -42,12 +42,11 @@ def test_running_aggregates_equal_brute_force(spark, monkeypatch, min_rows_to_sp
     def scan(part, groups):
         pieces_seen.append(groups.piece)
         looked_back = groups.before(part, so_far=total("value"), best=highest("value"))
-        return groups.after(looked_back, to_come=lowest("value")).select("step", "so_far", "best", "to_come")
+        return groups.before(looked_back, worst=lowest("value")).select("step", "so_far", "best", "worst")
 
     def brute_force(key, step, _):
         earlier = [value for k, s, value in rows if k == key and s < step and value is not None]
-        later = [value for k, s, value in rows if k == key and s > step and value is not None]
-        return step, sum(earlier) if earlier else None, max(earlier, default=None), min(later, default=None)
+        return step, sum(earlier) if earlier else None, max(earlier, default=None), min(earlier, default=None)
 
     result = scan_groups(table(spark, rows, "key", "step", "value"), ["key"], ["step"], scan)
     assert tuples(result) == sorted(brute_force(*row) for row in rows)
@@ -56,10 +55,11 @@ def test_running_aggregates_equal_brute_force(spark, monkeypatch, min_rows_to_sp
 
 @pytest.mark.parametrize("step", ["id", "0"], ids=["versions", "copies"])
 def test_a_key_with_half_of_all_rows_is_scanned_by_many_tasks(spark, step):
-    rows = spark.range(200_000, numPartitions=8).selectExpr("if(id % 2 = 0, -1, id) AS key", f"{step} AS step", "1 AS n")
+    rows = spark.range(200_000, numPartitions=8).selectExpr("if(id % 2 = 0, -1, id) AS key", f"{step} AS step")
 
     def scan(part, groups):
-        return groups.before(part, n_before=total("n")).select("key", "n_before", F.spark_partition_id().alias("task"))
+        counted = groups.before(part, n_before=total(F.lit(1)))
+        return counted.select("key", "n_before", F.spark_partition_id().alias("task"))
 
     hot = scan_groups(rows, ["key"], ["step"], scan).where("key = -1").toArrow().to_pydict()
     assert sorted(n_before or 0 for n_before in hot["n_before"]) == list(range(100_000))

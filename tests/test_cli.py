@@ -153,9 +153,11 @@ def test_models_are_trained_once_and_applied_later(nearpass, tmp_path, capsys):
 
 def test_one_stream_feeds_the_next(spark, nearpass, landed, tmp_path, table_name):
     versions, state = tmp_path / "warehouse" / table_name.replace(".", "/"), tmp_path / "current"
+    assert nearpass("stream-feed @landing @warehouse @state --files-per-batch 1") == 1
+    write_file(tmp_path / "landing/2.parquet", [response([listed("c", day(1))], day(1), attempt=2)])
     assert nearpass("stream-feed @landing @warehouse @state --files-per-batch 1") == 0
     assert nearpass(f"stream-current --versions {versions} --state {state}") == 0
-    assert tuples(CurrentStateStream(spark, str(versions), str(state)).current(), "neo_id") == [("a",), ("b",)]
+    assert tuples(CurrentStateStream(spark, str(versions), str(state)).current(), "neo_id") == [("a",), ("b",), ("c",)]
 
 
 def test_a_ready_made_query_runs_by_name(nearpass, small_tables, capsys):
