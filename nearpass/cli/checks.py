@@ -4,7 +4,14 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearpass.cli.options import chosen_days, chosen_history, chosen_raw_rows, chosen_warehouse, command
+from nearpass.cli.options import (
+    chosen_approaches,
+    chosen_days,
+    chosen_history,
+    chosen_raw_rows,
+    chosen_warehouse,
+    command,
+)
 from nearpass.days import yesterday
 from nearpass.functions.dates import on_days
 from nearpass.operators import cleaning, feed, revisions
@@ -34,10 +41,12 @@ RAW_CHECKS = {
     "profile": raw_quality.column_profile,
     "dates": raw_quality.date_repairs,
 }
-WAREHOUSE_CHECKS = {
-    "inventory": month_inventory,
+APPROACH_CHECKS = {
     "implausible": warehouse_quality.implausible_rows,
     "redated": warehouse_quality.redated_pairs,
+}
+HISTORY_CHECKS = {
+    "inventory": month_inventory,
     "volume": warehouse_quality.volume_anomalies,
     "lag": warehouse_quality.load_lag,
     "loads": revisions.load_effects,
@@ -64,31 +73,34 @@ def check_raw(spark: SparkSession, args: Namespace) -> DataFrame:
     return RAW_CHECKS[args.name](chosen_raw_rows(spark, args))
 
 
-@command("--table", optional=["--start", "--end", "--warehouse", "--output"], names=WAREHOUSE_CHECKS)
+@command("--table", optional=["--start", "--end", "--warehouse", "--output"], names=APPROACH_CHECKS | HISTORY_CHECKS)
 def check_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the warehouse, by default for all approach dates."""
-    return WAREHOUSE_CHECKS[args.name](chosen_history(spark, args))
+    if args.name in APPROACH_CHECKS:
+        return APPROACH_CHECKS[args.name](chosen_approaches(spark, args))
+    return HISTORY_CHECKS[args.name](chosen_history(spark, args))
 
 
 @command("--raw", "--table", "--start", optional=["--end", "--warehouse", "--output"])
 def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the approaches of a period on which the raw layer and the warehouse disagree."""
-    return warehouse_quality.reconcile(*_both_layers(spark, args), chosen_days(args))
+    return warehouse_quality.reconcile(_all_raw_rows(spark, args), chosen_approaches(spark, args), chosen_days(args))
 
 
 @command("--raw", "--table", optional=["--end", "--warehouse", "--output"])
 def gaps(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the stretches of days missing from the warehouse, and what the raw layer holds for them."""
-    raw_rows, history = _both_layers(spark, args)
-    return warehouse_quality.missing_stretches(history, raw_rows, args.end or yesterday())
+    history = chosen_warehouse(spark, args).read()
+    return warehouse_quality.missing_stretches(history, _all_raw_rows(spark, args), args.end or yesterday())
 
 
 @command("--run-log", "--raw", "--table", "--start", optional=["--end", "--warehouse", "--output"])
 def audit_runs(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the days on which the raw layer or the warehouse contradicts the run log."""
-    return run_quality.audit_runs(RunLog(spark, args.run_log).read(), *_both_layers(spark, args), chosen_days(args))
+    runs, history = RunLog(spark, args.run_log).read(), chosen_warehouse(spark, args).read()
+    return run_quality.audit_runs(runs, _all_raw_rows(spark, args), history, chosen_days(args))
 
 
-def _both_layers(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    """All raw rows and all versions, since an approach may be filed under any requested day."""
-    return RawLayer(spark, args.raw).read(), chosen_warehouse(spark, args).read()
+def _all_raw_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    """An approach of the chosen period may be filed under any requested day."""
+    return RawLayer(spark, args.raw).read()

@@ -4,12 +4,11 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearpass.cli.options import chosen_days, chosen_history, chosen_warehouse, command
+from nearpass.cli.options import chosen_approaches, chosen_days, chosen_warehouse, command
 from nearpass.models.clusters import ClusterModel, fit_clusters
 from nearpass.models.forecast import forecast_counts
 from nearpass.models.hazard import HazardModel, fit_hazard_model
 from nearpass.models.points import to_points
-from nearpass.operators.versions import current_rows
 from nearpass.scratch import materialize
 
 _FITTERS = {"clusters": fit_clusters, "hazard": fit_hazard_model}
@@ -18,13 +17,13 @@ _FITTERS = {"clusters": fit_clusters, "hazard": fit_hazard_model}
 @command("--table", "--model", optional=["--start", "--end", "--warehouse"], names=_FITTERS)
 def train(spark: SparkSession, args: Namespace) -> None:
     """Learn kinds of approach or the hazard flag from the current rows, and store the model."""
-    _FITTERS[args.name](materialize(_chosen_points(spark, args))).save(spark, args.model)
+    _FITTERS[args.name](materialize(to_points(chosen_approaches(spark, args)))).save(spark, args.model)
 
 
 @command("--table", "--model", optional=["--start", "--end", "--warehouse", "--output"], names=_FITTERS)
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply a stored model to the current rows."""
-    points = _chosen_points(spark, args)
+    points = to_points(chosen_approaches(spark, args))
     if args.name == "clusters":
         return ClusterModel.load(spark, args.model).assign(points)
     return HazardModel.load(spark, args.model).score(points)
@@ -34,7 +33,3 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
 def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare each day's count of approaches with the one expected from the days before the period."""
     return forecast_counts(chosen_warehouse(spark, args).read(), chosen_days(args))
-
-
-def _chosen_points(spark: SparkSession, args: Namespace) -> DataFrame:
-    return to_points(current_rows(chosen_history(spark, args)))

@@ -26,6 +26,7 @@ OPTIONS = {
     "--changes-only": {"action": "store_true", "help": "skip rows whose values are current already"},
     "--first-month": {"type": int, "help": "first month, as yyyyMM"},
     "--last-month": {"type": int, "help": "last month, as yyyyMM"},
+    "--min-share": {"type": float, "default": 0.0, "help": "share of superseded rows that a month may keep"},
     "--landing": {"help": "folder of saved feed responses"},
     "--raw": {"help": "folder of the raw layer"},
     "--run-log": {"help": "folder of the run log"},
@@ -121,6 +122,11 @@ def chosen_history(spark: SparkSession, args: Namespace) -> DataFrame:
     return chosen_warehouse(spark, args).read(chosen_days(args))
 
 
+def chosen_approaches(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The current rows in the chosen warehouse that are dated on the chosen days."""
+    return chosen_warehouse(spark, args).current(chosen_days(args))
+
+
 def chosen_raw_rows(spark: SparkSession, args: Namespace) -> DataFrame:
     """The rows at ``--raw`` that are filed under the chosen days."""
     return RawLayer(spark, args.raw).read(chosen_days(args))

@@ -4,13 +4,14 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearpass.cli.options import chosen_history, chosen_warehouse, command
+from nearpass.cli.options import chosen_approaches, chosen_history, chosen_warehouse, command
+from nearpass.days import DayRange, today
 from nearpass.operators import revisions
 from nearpass.operators.versions import state_as_of
 from nearpass.queries.listing import all_queries
 from nearpass.reports import adhoc, dashboards, hazards, objects
 
-REPORTS = {
+APPROACH_REPORTS = {
     "trend": hazards.rolling_trend,
     "frontier": hazards.frontier,
     "rollup": dashboards.body_rollup,
@@ -20,6 +21,8 @@ REPORTS = {
     "percentiles": dashboards.measure_percentiles,
     "objects": objects.catalog,
     "episodes": objects.episodes,
+}
+HISTORY_REPORTS = {
     "identities": objects.identity_groups,
     "most-reloaded": objects.most_reloaded,
     "revisions": revisions.change_log,
@@ -30,19 +33,22 @@ REPORTS = {
 @command("--table", "--start", optional=["--end", "--warehouse", "--output"])
 def closest(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the hazardous approaches of a period, closest first."""
-    return hazards.closest_first(chosen_warehouse(spark, args).read(), args.start, args.end)
+    return hazards.closest_first(chosen_warehouse(spark, args).current(DayRange(args.start, args.end or today())))
 
 
 @command("--table", optional=["--day", "--warehouse", "--output"])
 def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the current approaches of one day."""
-    return dashboards.snapshot(chosen_warehouse(spark, args).read(), args.day)
+    day = args.day or today()
+    return dashboards.snapshot(chosen_warehouse(spark, args).current([day]), day)
 
 
-@command("--table", optional=["--start", "--end", "--warehouse", "--output"], names=REPORTS)
+@command("--table", optional=["--start", "--end", "--warehouse", "--output"], names=APPROACH_REPORTS | HISTORY_REPORTS)
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer one of the other reports, by default for all approach dates."""
-    return REPORTS[args.name](chosen_history(spark, args))
+    if args.name in APPROACH_REPORTS:
+        return APPROACH_REPORTS[args.name](chosen_approaches(spark, args))
+    return HISTORY_REPORTS[args.name](chosen_history(spark, args))
 
 
 @command("--table", "--moment", optional=["--start", "--end", "--warehouse", "--output"])

@@ -27,10 +27,10 @@ def create_table(spark: SparkSession, args: Namespace) -> None:
         warehouse.import_versions(spark.read.schema(HISTORY_SCHEMA).parquet(args.versions))
 
 
-@command("--table", "--first-month", "--last-month", optional=["--warehouse"])
+@command("--table", "--first-month", "--last-month", optional=["--warehouse", "--min-share"])
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Drop the superseded versions of a range of months."""
-    compaction.compact(chosen_warehouse(spark, args), args.first_month, args.last_month)
+    compaction.compact(chosen_warehouse(spark, args), args.first_month, args.last_month, args.min_share)
 
 
 @command("--table", "--since", "--until", optional=["--warehouse", "--load-time"])

@@ -25,17 +25,23 @@ def month_inventory(stored: DataFrame) -> DataFrame:
     )
 
 
-def compact(warehouse: Warehouse, first_month: int, last_month: int) -> dict[int, int]:
+def compact(warehouse: Warehouse, first_month: int, last_month: int, min_share: float = 0.0) -> dict[int, int]:
     """Keep only the current rows in a range of months, and return the rows removed per month.
 
-    Other months, and those with nothing to drop, keep their files. The current state is the same
+    A month is rewritten if more than ``min_share`` of its rows would go; all others keep their files.
+    One that got no rows since its last compaction is not even read. The current state is the same
     before, after and in between; if the job is stopped, starting it again finishes the work.
     """
-    warehouse.finish_rewrites()
-    chosen = warehouse.read().where(F.col(MONTH).between(first_month, last_month))
-    removed = dict(sorted(month_inventory(chosen).select(MONTH, "n_reclaimable").collect()))
-    if bloated := [month for month, n_rows in removed.items() if n_rows]:
-        warehouse.rewrite_months(current_rows(chosen.where(F.col(MONTH).isin(bloated))))
+    warehouse.refresh()
+    done = {month for month in warehouse.compacted_months() if first_month <= month <= last_month}
+    chosen = warehouse.read().where(F.col(MONTH).between(first_month, last_month) & ~F.col(MONTH).isin(done))
+    inventory = month_inventory(chosen).select(MONTH, "n_rows", "n_reclaimable").collect()
+    bloated = {month: n_spare for month, n_rows, n_spare in inventory if n_spare > min_share * n_rows}
+    if bloated:
+        warehouse.rewrite_months(current_rows(chosen.where(F.col(MONTH).isin(*bloated))))
+    warehouse.note_compacted(month for month, _, n_spare in inventory if month in bloated or not n_spare)
+
+    removed = {month: bloated.get(month, 0) for month in sorted(done.union(month for month, _, _ in inventory))}
     for month, n_rows in removed.items():
         log.info("compaction of %s, month %d: removed %d rows", warehouse.name, month, n_rows)
     return removed

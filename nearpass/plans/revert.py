@@ -37,6 +37,7 @@ def revert_loads(warehouse: Warehouse, since: datetime, until: datetime, load_ti
     load_time = load_time or now()
     if epoch_seconds(load_time) <= epoch_seconds(until):
         raise ValueError(f"a load at {load_time} cannot supersede those made until {until}")
+    warehouse.refresh()
     is_bad = F.col("_version").between(epoch_seconds(since), epoch_seconds(until))
     touched = warehouse.read(days_in(warehouse.read().where(is_bad)))
     (number,) = warehouse.reserve_load_numbers()

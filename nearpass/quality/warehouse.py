@@ -1,4 +1,4 @@
-"""What is wrong with, or missing from, the warehouse."""
+"""What is wrong with, or missing from, the warehouse: its current ``approaches`` or its whole ``history``."""
 
 from collections.abc import Collection
 from datetime import date
@@ -12,18 +12,18 @@ from nearpass.functions.measures import all_known, is_known
 from nearpass.operators.calendar import calendar_of
 from nearpass.operators.cleaning import clean
 from nearpass.operators.ordered import OrderedGroups, total
-from nearpass.operators.versions import approaching_on, current_counts, current_rows
+from nearpass.operators.versions import approaching_on, current_counts
 from nearpass.schemas import DATE, KEY, MONTH, VALUE_COLUMNS
 from nearpass.scratch import materialize
 
 _DAY_SECONDS = 86_400
 
 
-def reconcile(raw: DataFrame, history: DataFrame, days: Collection[date]) -> DataFrame:
+def reconcile(raw: DataFrame, approaches: DataFrame, days: Collection[date]) -> DataFrame:
     """The keys dated on ``days`` on which the cleaned raw layer and the current rows disagree."""
     values = F.struct(*VALUE_COLUMNS)
     expected = approaching_on(clean(raw), days).select(*KEY, "feed_date", values.alias("in_raw"))
-    stored = current_rows(approaching_on(history, days)).select(*KEY, "_version", values.alias("in_warehouse"))
+    stored = approaching_on(approaches, days).select(*KEY, "_version", values.alias("in_warehouse"))
     in_raw, in_warehouse = F.col("in_raw"), F.col("in_warehouse")
     finding = F.when(in_warehouse.isNull(), "not_loaded").when(in_raw.isNull(), "not_in_raw").otherwise("differs")
     return (
@@ -35,7 +35,7 @@ def reconcile(raw: DataFrame, history: DataFrame, days: Collection[date]) -> Dat
     )
 
 
-def implausible_rows(history: DataFrame) -> DataFrame:
+def implausible_rows(approaches: DataFrame) -> DataFrame:
     """One row per current row and plausibility rule that it breaks."""
     both_diameters = all_known(["diameter_min_km", "diameter_max_km"])
     rules = {
@@ -47,11 +47,11 @@ def implausible_rows(history: DataFrame) -> DataFrame:
         "unknown_velocity": ~is_known("relative_velocity_kmh"),
         "unknown_distance": ~is_known("miss_distance_km"),
     }
-    judged = current_rows(history).select(*KEY, explode_names_where(rules).alias("rule_name"), "_version")
+    judged = approaches.select(*KEY, explode_names_where(rules).alias("rule_name"), "_version")
     return judged.where(F.col("rule_name").isNotNull())
 
 
-def redated_pairs(history: DataFrame, min_ratio: float = 0.99) -> DataFrame:
+def redated_pairs(approaches: DataFrame, min_ratio: float = 0.99) -> DataFrame:
     """Current rows that look like one approach stored twice, before and after its date was corrected.
 
     Such rows share object and body, lie one day apart, come from different versions and have nearly
@@ -62,8 +62,7 @@ def redated_pairs(history: DataFrame, min_ratio: float = 0.99) -> DataFrame:
     this, before = F.col("this"), F.col("before")
     old, new = F.least(this, before), F.greatest(this, before)
     return (
-        current_rows(history)
-        .where((F.col("neo_id") != "") & is_known("miss_distance_km"))
+        approaches.where((F.col("neo_id") != "") & is_known("miss_distance_km"))
         .select("neo_id", row.alias("this"), F.lag(row).over(by_date).alias("before"))
         .where("datediff(this.day, before.day) = 1 AND this.orbiting_body = before.orbiting_body")
         .where("this._version != before._version")
@@ -80,7 +79,7 @@ def redated_pairs(history: DataFrame, min_ratio: float = 0.99) -> DataFrame:
 
 def missing_stretches(history: DataFrame, raw: DataFrame, end: date) -> DataFrame:
     """The runs of days up to ``end`` that have no approach, and how much the raw layer holds for each."""
-    stored_days = history.select(DATE).distinct()
+    stored_days = materialize(history.select(DATE).distinct())
     raw_days = raw.groupBy(F.col("feed_date").alias(DATE)).agg(F.count("*").alias("n_raw"))
     # Along an unbroken run, the date rises in step with the row number. The window sees a row per day at most.
     run = F.date_sub(DATE, F.row_number().over(Window.partitionBy("is_stored").orderBy(DATE)))
@@ -104,7 +103,8 @@ def missing_stretches(history: DataFrame, raw: DataFrame, end: date) -> DataFram
 
 def volume_anomalies(history: DataFrame, baseline_days: int = 28, factor: float = 2.0) -> DataFrame:
     """Each day's count against the median of the days before it: ``low``, ``high`` or ``normal``."""
-    counts = calendar_of(history).join(current_counts(history), DATE, "left").fillna({"n_current": 0})
+    stored_days = materialize(current_counts(history))
+    counts = calendar_of(stored_days).join(stored_days, DATE, "left").fillna({"n_current": 0})
     count, baseline = F.col("n_current"), F.col("baseline")
     verdict = F.when(count * factor < baseline, "low").when(count > baseline * factor, "high").otherwise("normal")
     return (

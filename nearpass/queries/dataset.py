@@ -6,6 +6,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from nearpass.days import DayRange
+from nearpass.operators.versions import current_rows
 from nearpass.schemas import HISTORY_SCHEMA
 from nearpass.scratch import scratch_folder
 from nearpass.sources.raw_layer import RawLayer
@@ -57,6 +58,11 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(path(data_dir, HISTORY))
 
 
+def approaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current row of every key."""
+    return current_rows(history(spark, data_dir))
+
+
 def run_log(spark: SparkSession, data_dir: str) -> RunLog:
     """The run log, to be read only."""
     return RunLog(spark, path(data_dir, RUN_LOG))

@@ -12,7 +12,6 @@ from nearpass.models.forecast import forecast_counts
 from nearpass.models.hazard import fit_hazard_model, report_quality
 from nearpass.models.outliers import UNUSUAL_SCORE, score_points
 from nearpass.models.points import to_points
-from nearpass.operators.versions import current_rows
 from nearpass.queries import dataset, sql
 from nearpass.schemas import DATE
 from nearpass.scratch import materialize, scratch_folder
@@ -23,7 +22,7 @@ FORECAST_DAYS = DayRange(date(2026, 8, 1), date(2026, 8, 25))
 
 def _current_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models read their points several times, so versions are resolved once beforehand."""
-    return materialize(to_points(current_rows(dataset.history(spark, data_dir))))
+    return materialize(to_points(dataset.approaches(spark, data_dir)))
 
 
 def cluster_approaches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ SELECT feed_date, finding, * EXCLUDE (feed_date, finding) FROM judged WHERE find
 
 def reconcile_raw_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys on which the raw layer and the warehouse disagree."""
-    return warehouse.reconcile(dataset.raw(spark, data_dir), dataset.history(spark, data_dir), SCHEDULED_DAYS)
+    return warehouse.reconcile(dataset.raw(spark, data_dir), dataset.approaches(spark, data_dir), SCHEDULED_DAYS)
 
 
 RECONCILE_RAW_WITH_WAREHOUSE_SQL = f"""
@@ -130,7 +130,7 @@ WHERE {sql.between(DATE, SCHEDULED_DAYS)} AND (finding != 'differs' OR differing
 
 def implausible_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rows whose defaulted or impossible values would distort the reports."""
-    return warehouse.implausible_rows(dataset.history(spark, data_dir))
+    return warehouse.implausible_rows(dataset.approaches(spark, data_dir))
 
 
 IMPLAUSIBLE_CURRENT_ROWS_SQL = f"""
@@ -149,7 +149,7 @@ FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE ({sql.KEY}, _version)) INTO NAME rule_
 
 def redated_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approaches that are probably counted twice because their date was corrected."""
-    return warehouse.redated_pairs(dataset.history(spark, data_dir))
+    return warehouse.redated_pairs(dataset.approaches(spark, data_dir))
 
 
 REDATED_APPROACHES_SQL = f"""

@@ -19,7 +19,8 @@ _CLOSEST_PASS = f"""
 
 def closest_hazardous(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main report: all hazardous approaches of a period, closest first."""
-    return hazards.closest_first(dataset.history(spark, data_dir), REPORT_DAYS.start, REPORT_DAYS.end)
+    history = dataset.history(spark, data_dir)
+    return hazards.closest_first(hazards.hazardous_approaches(history, REPORT_DAYS, hazards.HAZARD_COLUMNS))
 
 
 CLOSEST_HAZARDOUS_SQL = f"""
@@ -31,7 +32,7 @@ FROM {sql.CURRENT} WHERE {_HAZARDOUS} AND {sql.between(DATE, REPORT_DAYS)} ORDER
 
 def day_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """All current rows of the report day."""
-    return dashboards.snapshot(dataset.history(spark, data_dir), REPORT_DAYS.end)
+    return dashboards.snapshot(dataset.approaches(spark, data_dir), REPORT_DAYS.end)
 
 
 DAY_SNAPSHOT_SQL = f"SELECT {sql.STAMPED} FROM {sql.CURRENT} WHERE close_approach_date = DATE '{REPORT_DAYS.end}'"
@@ -57,7 +58,7 @@ WHERE change_type IS NOT NULL
 
 def rolling_hazard_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hazard figures of the trailing 30 days, for every day."""
-    return hazards.rolling_trend(dataset.history(spark, data_dir))
+    return hazards.rolling_trend(dataset.approaches(spark, data_dir))
 
 
 ROLLING_HAZARD_TREND_SQL = f"""
@@ -73,7 +74,8 @@ GROUP BY ALL
 
 def threat_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hazardous approaches that no other beats in size, closeness and speed together."""
-    return hazards.frontier(dataset.history(spark, data_dir))
+    history = dataset.history(spark, data_dir)
+    return hazards.frontier(hazards.hazardous_approaches(history, columns=hazards.HAZARD_COLUMNS))
 
 
 THREAT_FRONTIER_SQL = f"""
@@ -91,7 +93,7 @@ SELECT * FROM candidates a WHERE NOT EXISTS (
 
 def monthly_body_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by month and orbiting body, with subtotals and a grand total."""
-    return dashboards.body_rollup(dataset.history(spark, data_dir))
+    return dashboards.body_rollup(dataset.approaches(spark, data_dir))
 
 
 MONTHLY_BODY_ROLLUP_SQL = f"""
@@ -106,7 +108,7 @@ GROUP BY CUBE (approach_month, body) HAVING n_approaches > 0
 
 def closest_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten closest hazardous approaches and ten closest others."""
-    return dashboards.monthly_leaders(dataset.history(spark, data_dir))
+    return dashboards.monthly_leaders(dataset.approaches(spark, data_dir))
 
 
 CLOSEST_PER_MONTH_SQL = f"""
@@ -120,7 +122,7 @@ FROM {sql.CURRENT} WHERE {_KNOWN_DISTANCE} QUALIFY rank_no <= 10
 
 def size_distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A heat map of approaches by size class and miss distance."""
-    return dashboards.heat_map(dataset.history(spark, data_dir))
+    return dashboards.heat_map(dataset.approaches(spark, data_dir))
 
 
 SIZE_DISTANCE_HISTOGRAM_SQL = f"""
@@ -136,7 +138,7 @@ FROM {sql.CURRENT} GROUP BY size_band, distance_band
 
 def record_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each approach that was the closest, largest or fastest seen until then."""
-    return dashboards.record_timeline(dataset.history(spark, data_dir))
+    return dashboards.record_timeline(dataset.approaches(spark, data_dir))
 
 
 RECORD_APPROACHES_SQL = f"""
@@ -181,7 +183,7 @@ WITH approach_versions AS (SELECT * FROM approach_history), current_approaches A
 
 def object_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each object's latest description, closest pass and return rhythm."""
-    return objects.catalog(dataset.history(spark, data_dir))
+    return objects.catalog(dataset.approaches(spark, data_dir))
 
 
 OBJECT_CATALOG_SQL = f"""
@@ -199,7 +201,7 @@ GROUP BY neo_id
 
 def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each object's approaches on consecutive days, merged into encounters."""
-    return objects.episodes(dataset.history(spark, data_dir))
+    return objects.episodes(dataset.approaches(spark, data_dir))
 
 
 ENCOUNTER_EPISODES_SQL = f"""
@@ -254,4 +256,4 @@ def approx_distinct_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate monthly percentiles of size, speed and miss distance."""
-    return dashboards.measure_percentiles(dataset.history(spark, data_dir))
+    return dashboards.measure_percentiles(dataset.approaches(spark, data_dir))

@@ -1 +1,5 @@
-"""Reports and dashboard figures over the warehouse."""
+"""Reports and dashboard figures.
+
+A report that takes ``approaches`` wants one row per key: from ``Warehouse.current``, from a stored table
+of current rows, or from ``current_rows`` over any history. One that takes ``history`` wants all versions.
+"""

@@ -10,7 +10,7 @@ from nearpass.days import today
 from nearpass.functions.dates import month_key
 from nearpass.functions.measures import band, is_hazardous, is_known, known
 from nearpass.functions.text import fold_ascii
-from nearpass.operators.versions import approaching_on, current_rows
+from nearpass.operators.versions import approaching_on
 from nearpass.schemas import DATE, KEY, MONTH, SIZE_SPEED_DISTANCE, STAMPED_COLUMNS
 
 SIZE_BOUNDS_KM = (0.025, 0.14, 1.0)
@@ -24,16 +24,15 @@ _RECORD_KINDS = (
 )
 
 
-def snapshot(history: DataFrame, day: date | None = None) -> DataFrame:
+def snapshot(approaches: DataFrame, day: date | None = None) -> DataFrame:
     """The current rows of one approach date, by default today."""
-    return current_rows(approaching_on(history, [day or today()])).select(*STAMPED_COLUMNS)
+    return approaching_on(approaches, [day or today()]).select(*STAMPED_COLUMNS)
 
 
-def body_rollup(history: DataFrame) -> DataFrame:
+def body_rollup(approaches: DataFrame) -> DataFrame:
     """Totals per month and orbiting body, per month, per body and overall; null stands for all."""
     return (
-        current_rows(history)
-        .withColumns({MONTH: month_key(), "body": fold_ascii("orbiting_body")})
+        approaches.withColumns({MONTH: month_key(), "body": fold_ascii("orbiting_body")})
         .cube(MONTH, "body")
         .agg(
             F.count("*").alias("n_approaches"),
@@ -46,23 +45,21 @@ def body_rollup(history: DataFrame) -> DataFrame:
     )
 
 
-def monthly_leaders(history: DataFrame, top: int = 10) -> DataFrame:
+def monthly_leaders(approaches: DataFrame, top: int = 10) -> DataFrame:
     """Each month's closest hazardous approaches and closest others, among those with a known distance."""
     rank = F.row_number().over(Window.partitionBy(MONTH, "hazardous").orderBy("miss_distance_km", *KEY))
     return (
-        current_rows(history)
-        .where(is_known("miss_distance_km"))
+        approaches.where(is_known("miss_distance_km"))
         .withColumns({MONTH: month_key(), "hazardous": is_hazardous()})
         .select(MONTH, "hazardous", rank.alias("rank_no"), *KEY, "name", "diameter_max_km", "miss_distance_km")
         .where(F.col("rank_no") <= top)
     )
 
 
-def heat_map(history: DataFrame) -> DataFrame:
+def heat_map(approaches: DataFrame) -> DataFrame:
     """The approaches in each pair of size band and distance band, and their share of all."""
     cells = (
-        current_rows(history)
-        .groupBy(
+        approaches.groupBy(
             band("diameter_max_km", SIZE_BOUNDS_KM).alias("size_band"),
             band("miss_distance_km", DISTANCE_BOUNDS_KM).alias("distance_band"),
         )
@@ -73,7 +70,7 @@ def heat_map(history: DataFrame) -> DataFrame:
     return with_total.select(F.inline("cells"), "n").selectExpr(*cells.columns, "n_approaches / n AS share")
 
 
-def record_timeline(history: DataFrame) -> DataFrame:
+def record_timeline(approaches: DataFrame) -> DataFrame:
     """Each approach that was the closest, largest or fastest up to its date, and how long that held."""
 
     def best_of_day(kind: str, measure: str, sign: int) -> Column:
@@ -82,8 +79,7 @@ def record_timeline(history: DataFrame) -> DataFrame:
 
     timeline = Window.partitionBy("kind").orderBy(DATE)
     return (
-        current_rows(history)
-        .groupBy(DATE)
+        approaches.groupBy(DATE)
         .agg(F.array(*(best_of_day(*kind) for kind in _RECORD_KINDS)).alias("candidates"))
         .select(DATE, F.inline("candidates"))
         .withColumn("to_beat", F.min("cost").over(timeline.rowsBetween(Window.unboundedPreceding, -1)))
@@ -100,7 +96,7 @@ def record_timeline(history: DataFrame) -> DataFrame:
 
 
 def measure_percentiles(
-    history: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95), accuracy: int = 2_000
+    approaches: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95), accuracy: int = 2_000
 ) -> DataFrame:
     """Monthly percentiles of the known sizes, speeds and distances, off by ``1 / accuracy`` in rank at most."""
 
@@ -113,8 +109,7 @@ def measure_percentiles(
         )
 
     return (
-        current_rows(history)
-        .groupBy(month_key().alias(MONTH))
+        approaches.groupBy(month_key().alias(MONTH))
         .agg(F.array(*map(summary, SIZE_SPEED_DISTANCE)).alias("measures"))
         .select(MONTH, F.inline("measures"))
         .select("*", F.explode("estimates").alias("pct", "estimate"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from nearpass.functions.measures import is_hazardous, is_known
 from nearpass.functions.text import fold_ascii
 from nearpass.operators.components import smallest_connected
-from nearpass.operators.versions import current_rows
 from nearpass.schemas import DATE
 from nearpass.scratch import materialize
 
@@ -21,13 +20,12 @@ def _closest_pass() -> list[Column]:
     return [closest["miss_distance_km"].alias("closest_km"), closest[DATE].alias("closest_date")]
 
 
-def catalog(history: DataFrame) -> DataFrame:
+def catalog(approaches: DataFrame) -> DataFrame:
     """One row per object: its latest description, its closest pass and the usual days between passes."""
     description = ("name", "diameter_max_km", "is_potentially_hazardous")
     gap = F.datediff(DATE, F.lag(DATE).over(Window.partitionBy("neo_id").orderBy(DATE)))
     return (
-        current_rows(history)
-        .withColumn("gap", gap)
+        approaches.withColumn("gap", gap)
         .groupBy("neo_id")
         .agg(
             *(F.max_by(name, DATE).alias(name) for name in description),
@@ -41,13 +39,12 @@ def catalog(history: DataFrame) -> DataFrame:
     )
 
 
-def episodes(history: DataFrame) -> DataFrame:
+def episodes(approaches: DataFrame) -> DataFrame:
     """One row per unbroken run of days on which an object approached."""
     # Along an unbroken run, the date rises in step with the row number.
     run = F.date_sub(DATE, F.row_number().over(Window.partitionBy("neo_id").orderBy(DATE)))
     return (
-        current_rows(history)
-        .withColumn("run", run)
+        approaches.withColumn("run", run)
         .groupBy("neo_id", "run")
         .agg(
             F.min(DATE).alias("start_date"),

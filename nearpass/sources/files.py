@@ -38,6 +38,10 @@ class Location:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def count_files(self) -> int:
+        """The number of files in and below this folder."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, if absent."""
         self._files.mkdirs(self._path)

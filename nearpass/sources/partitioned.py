@@ -17,7 +17,7 @@ from nearpass.sources.literal import literal_rows
 
 log = logging.getLogger(__name__)
 
-_REWRITE, _PENDING, _APPLIED = "_rewrite", "_PENDING", "_APPLIED"
+_REWRITE, _PENDING, _APPLIED, _SEALED = "_rewrite", "_PENDING", "_APPLIED", "_SEALED"
 
 # Up to this many partitions are looked up one by one, which costs the same however many the table has.
 _MAX_LOOKUPS = 8
@@ -54,7 +54,7 @@ class PartitionedTable:
         if partitions is None:
             paths = [self.root.uri] if self.partitions() else []
         else:
-            paths = list(map(self._folder, self._stored_among(partitions)))
+            paths = [self._folder(value).uri for value in self._stored_among(partitions)]
         if not paths:
             return literal_rows(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.root.uri)
@@ -90,7 +90,7 @@ class PartitionedTable:
         self._write(self.distribute(rows.select(*self.schema.names)), "overwrite")
         for value in self._stored_among(emptied):
             no_rows = literal_rows(self.spark, [], self.schema).drop(self.partition)
-            no_rows.write.mode("overwrite").parquet(self._folder(value))
+            no_rows.write.mode("overwrite").parquet(self._folder(value).uri)
 
     def overwrite_partition(self, value: object, rows: DataFrame) -> None:
         """Store ``rows``, which lack the partition column, as the partition ``value``."""
@@ -154,14 +154,25 @@ class PartitionedTable:
 
         self.merge(rows.select(*self.schema.names), winners, touched)
 
+    def seal(self, value: object) -> None:
+        """Mark a stored partition as it is now. Any later write to it, from wherever, breaks the seal."""
+        # The marker counts the folder's files, itself included. An append adds to them; an overwrite drops it.
+        folder = self._folder(value)
+        (folder / f"{_SEALED}_{folder.count_files() + 1}").make_marker()
+
+    def is_sealed(self, value: object) -> bool:
+        """Whether a partition is still as it was when ``seal`` was last called."""
+        folder = self._folder(value)
+        return folder.exists() and (folder / f"{_SEALED}_{folder.count_files()}").exists()
+
     def _stored_among(self, partitions: Iterable) -> list[str]:
         wanted = set(map(str, partitions))
         if len(wanted) > _MAX_LOOKUPS:
             return sorted(wanted & self.partitions())
-        return sorted(value for value in wanted if Location(self.spark, self._folder(value)).exists())
+        return sorted(value for value in wanted if self._folder(value).exists())
 
-    def _folder(self, value: object) -> str:
-        return f"{self.root.uri}/{self.partition}={value}"
+    def _folder(self, value: object) -> Location:
+        return self.root / f"{self.partition}={value}"
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         (

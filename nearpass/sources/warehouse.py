@@ -2,13 +2,14 @@
 
 import json
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
+from nearpass.days import month_of
 from nearpass.functions.dates import month_key
 from nearpass.operators.counting import RowCounter
 from nearpass.operators.versions import approaching_on, current_rows
@@ -104,8 +105,27 @@ class Warehouse:
         return rows if days is None else approaching_on(rows, days)
 
     def current(self, days: Collection[date] | None = None) -> DataFrame:
-        """The current row of every key, or of those dated on ``days``."""
-        return current_rows(self.read(days))
+        """The current row of every key, or of those dated on ``days``.
+
+        Compacted months hold nothing else, so they need no shuffle, and any filter reaches their scan.
+        """
+        months = self.compacted_months(None if days is None else set(map(month_of, days)))
+        compacted = self._files.read(months)
+        # Their files are listed by now. Looking again rules out that a load slipped in before that.
+        if not months or self.compacted_months(months) != months:
+            return current_rows(self.read(days))
+        others = current_rows(self.read(days).where(~F.col(MONTH).isin(months)))
+        return others.unionByName(compacted if days is None else approaching_on(compacted, days))
+
+    def compacted_months(self, among: Iterable[int] | None = None) -> set[int]:
+        """The months known to hold one row per key, because nothing was added since they were compacted."""
+        months = map(int, self._files.partitions()) if among is None else among
+        return set(filter(self._files.is_sealed, months))
+
+    def note_compacted(self, months: Iterable[int]) -> None:
+        """Record that these months hold one row per key at present."""
+        for month in months:
+            self._files.seal(month)
 
     def reserve_load_numbers(self, count: int = 1) -> range:
         """Claim ``count`` load numbers above all that were used before.
@@ -140,16 +160,20 @@ class Warehouse:
         return self._insert(self._conform(versions))
 
     def rewrite_months(self, versions: DataFrame) -> None:
-        """Replace the months that occur in ``versions``, which may be read from this table."""
+        """Replace the months that occur in ``versions``, which may be read from this table after a ``refresh``."""
         try:
             self._files.rewrite(versions)
         finally:
             self.spark.catalog.refreshTable(self.name)
 
-    def finish_rewrites(self) -> None:
-        """Complete a rewrite that was stopped midway, if there is one."""
-        if self._files.finish_rewrites():
-            self._register_months()
+    def refresh(self) -> None:
+        """Finish any stopped rewrite, and take in what other applications wrote since this one last looked.
+
+        Spark keeps the list of a table's files, so a job that writes what it reads must call this first.
+        """
+        self._files.finish_rewrites()
+        self._register_months()
+        self.spark.catalog.refreshTable(self.name)
 
     def _conform(self, versions: DataFrame) -> DataFrame:
         if "updated_at" not in versions.columns:
@@ -163,7 +187,8 @@ class Warehouse:
         return versions.selectExpr(*checked).withColumn(MONTH, month_key())
 
     def _insert(self, rows: DataFrame) -> int:
-        self.finish_rewrites()
+        if self._files.finish_rewrites():
+            self._register_months()
         written = RowCounter()
         # Writing by path keeps the order by key, which insertInto would replace with one by month alone.
         self._files.append_as_distributed(written.watch(rows))

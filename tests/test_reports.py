@@ -3,8 +3,9 @@
 import math
 from datetime import date, datetime, timezone
 
+from nearpass import DayRange
 from nearpass.operators.revisions import validity_intervals
-from nearpass.operators.versions import state_as_of
+from nearpass.operators.versions import approaching_on, current_rows, state_as_of
 from nearpass.quality.warehouse import missing_stretches, redated_pairs, volume_anomalies
 from nearpass.queries import dataset
 from nearpass.reports import dashboards, hazards, objects
@@ -26,8 +27,10 @@ def test_the_main_report_ranks_current_hazards_closest_first(spark):
         hazard("too early", 1.0, day(-1)),
         hazard("too late", 1.0, day(2)),
     ]
-    report = hazards.closest_first(frame(spark, history * 2), DAY, day(1)).collect()
-    assert [(row.rank_no, row.name) for row in report] == [(1, "defaulted"), (2, "tie a"), (3, "tie b"), (4, "nan")]
+    versions, period = frame(spark, history * 2), DayRange(DAY, day(1))
+    for approaches in (current_rows(approaching_on(versions, period)), hazards.hazardous_approaches(versions, period)):
+        report = hazards.closest_first(approaches).collect()
+        assert [(row.rank_no, row.name) for row in report] == [(1, "defaulted"), (2, "tie a"), (3, "tie b"), (4, "nan")]
 
 
 def test_the_date_filter_reaches_the_scan_but_the_hazard_filter_does_not(spark, small_tables):
@@ -38,6 +41,12 @@ def test_the_date_filter_reaches_the_scan_but_the_hazard_filter_does_not(spark,
     assert "orbiting_body" not in plan
 
 
+def test_a_snapshot_resolves_the_versions_of_its_own_day_only(spark, small_tables):
+    plan = plan_of(dashboards.snapshot(dataset.approaches(spark, small_tables), DAY))
+    (pushed,) = (line for line in plan.splitlines() if line.startswith("PushedFilters"))
+    assert f"EqualTo(close_approach_date,{DAY})" in pushed
+
+
 def test_the_snapshot_is_of_today_by_default(spark, monkeypatch):
     monkeypatch.setattr(dashboards, "today", lambda: DAY)
     assert tuples(dashboards.snapshot(frame(spark, [stored("a"), stored("b", day(1))])), "neo_id") == [("a",)]

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,7 +21,7 @@ from nearpass.reports import adhoc
 from nearpass.schemas import DATE, KEY, MONTH
 from nearpass.sources.partitioned import PartitionedTable
 from tests.compare import plan_of
-from tests.rows import DAY, data_files, day, frame, stored, tuples
+from tests.rows import DAY, data_files, day, frame, stored, tuples, write_file
 
 JULY, SEPTEMBER = date(2026, 7, 31), date(2026, 9, 1)
 TWO_VERSIONS_A_MONTH = [stored(on=on, version=seq, seq=seq) for on in (JULY, DAY, SEPTEMBER) for seq in (1, 2)]
@@ -131,6 +132,39 @@ def test_compaction_rewrites_only_the_chosen_months_and_only_once(spark, warehou
     assert september < files == data_files(warehouse.path)
 
 
+def test_a_month_with_little_to_reclaim_may_keep_its_files(spark, warehouse):
+    warehouse.import_versions(frame(spark, [*TWO_VERSIONS_A_MONTH, stored("b"), stored("c")]))
+    assert compact(warehouse, 202607, 202608, min_share=0.25) == {202607: 1, 202608: 0}
+    assert warehouse.compacted_months() == {202607}
+    assert warehouse.current().count() == 5
+
+
+def test_a_compacted_month_is_read_without_a_shuffle(spark, warehouse):
+    warehouse.import_versions(frame(spark, [stored(flag=1), stored(seq=2), stored("b", flag=1), stored(on=day(1))]))
+    compact(warehouse, 202608, 202608)
+    hazards = warehouse.current([DAY]).where("is_potentially_hazardous = 1")
+    assert "Exchange" not in plan_of(hazards) and "EqualTo(is_potentially_hazardous,1)" in plan_of(hazards)
+    assert tuples(hazards, "neo_id") == [("b",)]
+
+
+def test_a_compacted_month_is_resolved_again_after_any_write(spark, warehouse):
+    warehouse.import_versions(frame(spark, TWO_VERSIONS_A_MONTH))
+    compact(warehouse, 202607, 202609)
+    warehouse.append(frame(spark, [stored(on=JULY, seq=3)]))
+    rows = frame(spark, [stored(seq=4)])
+    spark.sql(f"INSERT INTO {warehouse.name} SELECT *, 202608 FROM {{rows}}", rows=rows)
+    assert warehouse.compacted_months() == {202609}
+    assert tuples(warehouse.current(), DATE, "_seq") == [(JULY, 3), (DAY, 4), (SEPTEMBER, 2)]
+
+
+def test_compaction_keeps_rows_that_another_application_appended(spark, warehouse):
+    warehouse.import_versions(frame(spark, TWO_VERSIONS_A_MONTH))
+    assert warehouse.read().count() == 6
+    write_file(Path(warehouse.path.removeprefix("file:")) / f"{MONTH}=202608/other.parquet", [stored("other")])
+    compact(warehouse, 202608, 202608)
+    assert tuples(warehouse.read([DAY]), "neo_id") == [("a",), ("other",)]
+
+
 @pytest.mark.parametrize("next_job", ["compaction", "load"])
 def test_a_stopped_compaction_loses_no_current_row(spark, warehouse, monkeypatch, next_job):
     warehouse.import_versions(frame(spark, TWO_VERSIONS_A_MONTH))
