@@ -106,4 +106,5 @@ def daily(spark: SparkSession, args: Namespace) -> None:
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Extract days anew after the feed corrected them, and append them as a higher version."""
     stores = RawLayer(spark, args.raw), target_warehouse(spark, args)
-    replay_days(read_responses(spark, args.landing), *stores, chosen_days(args), args.load_time)
+    done = replay_days(read_responses(spark, args.landing), *stores, chosen_days(args), args.load_time)
+    fail_for(done.failed_days, "not replayed")

@@ -7,6 +7,7 @@ value, and ``"true"`` is not ``true``. The feed's defaults and faults depend on
 SEALED_ROOT = "$[0]"
 
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+_BEYOND_ASCII = r"\P{ASCII}|\\u(?!00[0-7])"
 
 
 def parse_sealed(text: str) -> str:
@@ -23,6 +24,16 @@ def is_one_object(sealed: str, text: str) -> str:
     return f"(try_variant_get({sealed}, '$[1]', 'bigint') <=> xxhash64({text}) AND {is_object(sealed, SEALED_ROOT)})"
 
 
+def would_be_garbled(text: str) -> str:
+    """Whether this executor would spoil strings of a JSON text on reading them from a variant.
+
+    Spark decodes them in the JVM's default charset, which Java 17 takes from the locale. The probe
+    names ``text`` so that it runs where the row is, instead of being worked out during planning.
+    """
+    probe = f"CAST(CAST(concat('é', left({text}, 0)) AS variant) AS string)"
+    return f"({probe} != 'é' AND {text} RLIKE r'{_BEYOND_ASCII}')"
+
+
 def is_present(value: str, path: str) -> str:
     """Whether anything stands at a path, be it JSON null."""
     return f"(try_variant_get({value}, '{path}') IS NOT NULL)"

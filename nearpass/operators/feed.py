@@ -21,6 +21,7 @@ from nearpass.functions.variants import (
     parse_measure,
     parse_sealed,
     parse_text,
+    would_be_garbled,
 )
 from nearpass.schemas import BUSINESS_COLUMNS, MEASURES
 
@@ -84,6 +85,7 @@ _OWN_DAY = f"""concat('{DAY_INDEX}["', string(feed_date), '"]')"""
 _RESPONSE_FAULT = f"""
     CASE WHEN {IS_HTTP_ERROR} THEN 'http_error'
          WHEN NOT {is_one_object("document", "body")} THEN 'bad_json'
+         WHEN {would_be_garbled("body")} THEN raise_error('start Spark in a UTF-8 locale, such as LC_ALL=C.UTF-8')
          WHEN objects IS NOT NULL THEN NULL
          WHEN {is_non_object("document", DAY_INDEX)} THEN 'bad_shape'
          WHEN schema_of_variant(try_variant_get(document, {_OWN_DAY})) != 'VOID' THEN 'bad_shape'

@@ -57,7 +57,8 @@ class DailySummary:
     def refresh(self, history: DataFrame) -> int | None:
         """Recompute the dates that have rows not applied yet. Returns the refresh's number, if there are any.
 
-        Progress is noted last, so a refresh that was stopped is simply done again.
+        Progress is noted last, so a refresh that was stopped is simply done again. Run it between
+        loads: one that is half stored would count as applied.
         """
         done = max(map(int, self._progress.partitions()), default=0)
         applied = self._progress.read([done]).select("last_version", "last_load").collect() if done else []

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +17,20 @@ from nearpass.sources.raw_layer import RawLayer
 from nearpass.sources.warehouse import Warehouse
 
 
+class Replay(NamedTuple):
+    """The load that a replay appended, and the days whose extract failed, which keep their older rows."""
+
+    load: Load
+    failed_days: list[date]
+
+
 def replay_days(
     responses: DataFrame, raw: RawLayer, warehouse: Warehouse, days: Collection[date], load_time: datetime | None = None
-) -> Load:
+) -> Replay:
     """Extract ``days`` anew and append those that were replaced as one load. Earlier versions stay."""
-    replaced = [day.feed_date for day in extract_days(responses, raw, days) if day.outcome == OK]
-    return load(raw.read(replaced), warehouse, load_time)
+    extracts = extract_days(responses, raw, days)
+    replaced = raw.read([day.feed_date for day in extracts if day.outcome == OK])
+    return Replay(load(replaced, warehouse, load_time), [day.feed_date for day in extracts if not day.succeeded])
 
 
 def replay_effects(history: DataFrame, raw_rows: DataFrame, load_number: int) -> DataFrame:

@@ -151,7 +151,7 @@ def replay_corrected_days(spark: SparkSession, data_dir: str) -> DataFrame:
     raw.replace_days(first_rows)
     load(first_rows, warehouse, FIRST_LOAD_TIME)
     replay = replay_days(dataset.responses_to_parse(spark, data_dir), raw, warehouse, REPLAYED_DAYS, LOAD_TIME)
-    return replay_effects(warehouse.read(), raw.read(), replay.number)
+    return replay_effects(warehouse.read(), raw.read(), replay.load.number)
 
 
 REPLAY_CORRECTED_DAYS_SQL = f"""

@@ -28,14 +28,13 @@ class ObjectSketches:
 
     def estimate(self, first_month: int, last_month: int) -> int:
         """The distinct objects of a range of months, both included."""
-        chosen = self._table.read(range(first_month // 100, last_month // 100 + 1))
-        chosen = chosen.where(F.col(MONTH).between(first_month, last_month))
+        chosen = self._table.snapshot().where(F.col(MONTH).between(first_month, last_month))
         return chosen.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).first()[0]
 
     def monthly_estimates(self) -> DataFrame:
         """Per month, its own distinct objects and those of all months up to it."""
-        months = self._table.read()
-        years = F.lit(sorted(map(int, self._table.partitions()))).cast("array<int>")
+        months = self._table.snapshot()
+        years = F.lit(self._table.partitions_of(months)).cast("array<int>")
         # Each year starts from the unions of the years before it, filed under a null month.
         earlier_years = (
             months.groupBy(_YEAR)

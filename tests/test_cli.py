@@ -1,7 +1,12 @@
 """The command line, from landed responses to a report."""
 
+import os
 import shlex
+import subprocess
+import sys
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from nearpass.cli.main import build_parser, execute
@@ -48,6 +53,20 @@ def test_a_report_on_a_table_that_does_not_exist_fails(spark, nearpass, table_na
     assert nearpass("snapshot @warehouse") == 0
 
 
+def test_an_extract_in_an_ascii_locale_fails_instead_of_garbling_names(tmp_path):
+    write_file(tmp_path / "landing/1.parquet", [response([listed(name="Ž")])])
+    line = f"-m nearpass extract --landing landing --raw raw --start {DAY} --end {DAY}"
+    environment = os.environ | {"LC_ALL": "C", "PYTHONPATH": str(Path(__file__).parents[1])}
+    done = subprocess.run(
+        [sys.executable, *line.split()], cwd=tmp_path, env=environment, capture_output=True, timeout=300, check=False
+    )
+    if done.returncode == 0:
+        # From Java 18 on, the default charset no longer follows the locale.
+        assert pq.read_table(tmp_path / "raw")["name"].to_pylist() == ["Ž"]
+    else:
+        assert b"in a UTF-8 locale" in done.stderr and not (tmp_path / "raw").exists()
+
+
 def test_the_stages_one_by_one(spark, nearpass, landed, tmp_path, capsys):
     one_day, two_days = f"--start {DAY} --end {DAY}", f"--start {DAY} --end {day(1)}"
     assert nearpass("create-table @warehouse") == 0

@@ -117,9 +117,10 @@ def test_a_replay_adds_versions_and_removes_no_key(spark, raw_layer, warehouse):
     load(raw_layer.read(), warehouse, NOON)
     corrected = [response([listed("confirmed"), listed("revised", km=5), listed("added")]), response(["junk"], day(1))]
     replay = replay_days(frame(spark, corrected), raw_layer, warehouse, DayRange(DAY, day(1)), LATER)
-    effects = tuples(replay_effects(warehouse.read(), raw_layer.read(), replay.number), "neo_id", "effect")
+    effects = tuples(replay_effects(warehouse.read(), raw_layer.read(), replay.load.number), "neo_id", "effect")
     assert effects == [(effect, effect) for effect in ("added", "confirmed", "orphaned", "revised", "untouched")]
     assert warehouse.read().count() == 7
+    assert replay.failed_days == [day(1)]
 
 
 def test_the_audit_finds_where_the_data_contradicts_the_log(spark):
