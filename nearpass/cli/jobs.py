@@ -86,6 +86,15 @@ def catch_up(spark: SparkSession, args: Namespace) -> None:
     fail_for(workflows.catch_up(*stores, chosen_days(args), args.load_time).still_pending, "still pending")
 
 
+@command("--run-log", "--raw", "--table", "--start", optional=["--end", "--load-time", "--connections", "--min-rows"])
+def catch_up_database(spark: SparkSession, args: Namespace) -> None:
+    """Load the days that are extracted but not yet loaded into an SQL database, and verify them there."""
+    database = Database.from_environment(connections=args.connections)
+    stores = RunLog(spark, args.run_log), RawLayer(spark, args.raw), database, args.table
+    failed = workflows.catch_up_database(*stores, chosen_days(args), args.load_time, args.min_rows)
+    fail_for(failed, "not loaded and verified")
+
+
 @command(
     "--landing",
     "--run-log",

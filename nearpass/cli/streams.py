@@ -1,10 +1,13 @@
-"""Commands that run a streaming job, either until it has caught up or for good."""
+"""Commands that run a streaming job, either until it has caught up or for good.
+
+One that stops answers with the table that it keeps.
+"""
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from nearpass.cli.options import command, fail_for, target_warehouse
+from nearpass.cli.options import chosen_days, command, fail_for, target_warehouse
 from nearpass.streaming.feed_health import FeedHealthStream
 from nearpass.streaming.feed_load import FeedLoadStream
 from nearpass.streaming.gated_load import GatedLoadStream
@@ -21,31 +24,41 @@ def stream_feed(spark: SparkSession, args: Namespace) -> None:
     fail_for(job.short_days(), "too few rows")
 
 
-@command("--landing", "--state", optional=_PACE)
-def stream_health(spark: SparkSession, args: Namespace) -> None:
+@command("--landing", "--state", optional=[*_PACE, "--output"])
+def stream_health(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep hourly figures on the feed's responses, errors and volume."""
-    FeedHealthStream(spark, args.landing, args.state, args.files_per_batch).run(args.interval)
+    job = FeedHealthStream(spark, args.landing, args.state, args.files_per_batch)
+    job.run(args.interval)
+    return job.hours()
 
 
-@command("--raw", "--run-log", "--state", optional=["--layout", *_PACE])
-def stream_gated(spark: SparkSession, args: Namespace) -> None:
+@command("--raw", "--run-log", "--state", optional=["--layout", *_PACE, "--output"])
+def stream_gated(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load raw rows as they land, holding each day back until its extract has succeeded."""
-    GatedLoadStream(spark, args.raw, args.run_log, args.state, args.files_per_batch, args.layout).run(args.interval)
+    job = GatedLoadStream(spark, args.raw, args.run_log, args.state, args.files_per_batch, args.layout)
+    job.run(args.interval)
+    return job.approaches()
 
 
-@command("--versions", "--state", optional=["--layout", *_PACE])
-def stream_current(spark: SparkSession, args: Namespace) -> None:
+@command("--versions", "--state", optional=["--layout", *_PACE, "--output"])
+def stream_current(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table with the current row of each approach."""
-    CurrentStateStream(spark, args.versions, args.state, args.files_per_batch, args.layout).run(args.interval)
+    job = CurrentStateStream(spark, args.versions, args.state, args.files_per_batch, args.layout)
+    job.run(args.interval)
+    return job.current()
 
 
-@command("--versions", "--state", optional=_PACE)
-def stream_counts(spark: SparkSession, args: Namespace) -> None:
-    """Keep each day's counts of current and of hazardous rows."""
-    DailyVerificationStream(spark, args.versions, args.state, args.files_per_batch).run(args.interval)
+@command("--versions", "--state", optional=["--start", "--end", "--min-rows", *_PACE, "--output"])
+def stream_counts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep each day's counts of current and of hazardous rows; given days are listed even without any."""
+    job = DailyVerificationStream(spark, args.versions, args.state, args.files_per_batch)
+    job.run(args.interval)
+    return job.verdicts(chosen_days(args) or (), args.min_rows)
 
 
-@command("--versions", "--state", optional=_PACE)
-def stream_alerts(spark: SparkSession, args: Namespace) -> None:
+@command("--versions", "--state", optional=[*_PACE, "--output"])
+def stream_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Log an alert whenever an approach becomes hazardous or stops being so."""
-    HazardAlertStream(spark, args.versions, args.state, args.files_per_batch).run(args.interval)
+    job = HazardAlertStream(spark, args.versions, args.state, args.files_per_batch)
+    job.run(args.interval)
+    return job.alerts()

@@ -8,10 +8,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
+from nearpass.days import DayRange
+from nearpass.operators.calendar import days_in
 from nearpass.operators.runs import FAILURE, LOAD, SUCCESS, VERIFY
 from nearpass.plans.extract import extract_and_record
-from nearpass.plans.load import Load, load, load_each_day
-from nearpass.plans.verify import verify_days
+from nearpass.plans.load import Load, load, load_each_day, load_to_database
+from nearpass.plans.verify import verify_days, verify_rows
+from nearpass.sources.database import Database
 from nearpass.sources.raw_layer import RawLayer
 from nearpass.sources.run_log import RunLog
 from nearpass.sources.warehouse import Warehouse
@@ -99,6 +102,38 @@ def catch_up(
     return CatchUp(loaded, still_pending)
 
 
+def catch_up_database(
+    run_log: RunLog,
+    raw: RawLayer,
+    database: Database,
+    table: str,
+    days: Collection[date],
+    load_time: datetime | None = None,
+    min_rows: int = 1,
+) -> list[date]:
+    """Load the days that are extracted but not yet loaded into an SQL database, and verify them there.
+
+    Returns the days that are still not loaded or have too few rows. A run log knows one load per day,
+    so it can serve either the database or the warehouse, but not both.
+    """
+    unfinished = [day for day in run_log.statuses(days) if day.is_pending or not day.is_verified]
+    if not unfinished:
+        return []
+    ready = [day.feed_date for day in unfinished if day.is_pending and day.is_ready]
+    with run_log.trying(LOAD, ready) as loaded:
+        raw_rows = raw.read(ready)
+        load_to_database(raw_rows, database, table, load_time)
+        loaded.update(dict.fromkeys(days_in(raw_rows, "feed_date"), True))
+
+    to_verify = [day.feed_date for day in unfinished]
+    with run_log.trying(VERIFY, to_verify) as verified:
+        stored = database.read(raw.spark, table, DayRange(min(to_verify), max(to_verify)))
+        counts = verify_rows(stored, table, to_verify, min_rows)
+        verified.update((day, count >= min_rows) for day, count in counts.items())
+    not_loaded = {day.feed_date for day in unfinished if day.is_pending} - loaded.keys()
+    return [day for day in to_verify if day in not_loaded or not verified[day]]
+
+
 def extract_load_verify(
     responses: DataFrame,
     run_log: RunLog,

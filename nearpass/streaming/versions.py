@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, ShortType, StringType
 
-from nearpass.days import DayRange, month_of
+from nearpass.days import month_of
 from nearpass.functions.dates import month_key, on_days
 from nearpass.functions.measures import is_hazardous
 from nearpass.operators.calendar import calendar, days_in
@@ -112,7 +112,7 @@ class DailyVerificationStream(VersionStream):
         )
         self._counts.upsert(counts, [DATE], touched={day.year for day in days})
 
-    def verdicts(self, expected_days: DayRange, min_rows: int = 1) -> DataFrame:
+    def verdicts(self, expected_days: Collection[date], min_rows: int = 1) -> DataFrame:
         """The counts of every date seen or expected, and whether each has enough rows."""
         counts = self._counts.snapshot().drop("approach_year")
         every_day = counts.join(calendar(self.spark, expected_days), DATE, "full").fillna(0)

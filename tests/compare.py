@@ -1,5 +1,6 @@
 """Compare a DataFrame with a DuckDB statement over the same tables, and look at its plan."""
 
+import inspect
 import io
 import math
 from contextlib import redirect_stdout
@@ -10,6 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nearpass.queries import dataset
+from nearpass.queries.listing import all_queries
+
+QUERIES = all_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.removesuffix('_sql').upper()}_SQL", None))
+}
 
 # These columns are sums or quotients, whose last digits depend on the order of evaluation.
 _COMPUTED = {"avg_velocity_kmh", "score", "est_diameter_max_km"}

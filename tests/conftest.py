@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "2g",
+        # Some tests lose shuffle output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "20",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.executorEnv.PYTHONPATH": str(Path(nearpass.__file__).parents[1]),

@@ -116,6 +116,7 @@ def test_a_database_load_is_verified_in_the_database(spark, nearpass, raw_layer,
     raw_layer.replace_days(frame(spark, [raw()]))
     assert nearpass(f"load-database @raw --table approaches --start {DAY} --end {day(1)}") == 1
     assert f"approaches holds 0 current rows for {day(1)}" in caplog.text and f"for {DAY}" not in caplog.text
+    assert nearpass(f"catch-up-database @run-log @raw --table approaches --start {DAY} --end {DAY}") == 1
     assert nearpass("import-database --source-table approaches @warehouse") == 0
     assert nearpass(f"verify @warehouse --start {DAY} --end {DAY}") == 0
 
@@ -170,13 +171,16 @@ def test_models_are_trained_once_and_applied_later(nearpass, tmp_path, capsys):
     assert "9.0" in capsys.readouterr().out
 
 
-def test_one_stream_feeds_the_next(spark, nearpass, landed, tmp_path, table_name):
+def test_one_stream_feeds_the_next(spark, nearpass, landed, tmp_path, table_name, capsys):
     versions, state = tmp_path / "warehouse" / table_name.replace(".", "/"), tmp_path / "current"
     assert nearpass("stream-feed @landing @warehouse @state --files-per-batch 1") == 1
     write_file(tmp_path / "landing/2.parquet", [response([listed("c", day(1))], day(1), attempt=2)])
     assert nearpass("stream-feed @landing @warehouse @state --files-per-batch 1") == 0
     assert nearpass(f"stream-current --versions {versions} --state {state}") == 0
     assert tuples(CurrentStateStream(spark, str(versions), str(state)).current(), "neo_id") == [("a",), ("b",), ("c",)]
+    expected_day = f"--start {day(5)} --end {day(5)}"
+    assert nearpass(f"stream-counts --versions {versions} --state {tmp_path / 'counts'} {expected_day}") == 0
+    assert f"|{day(5)}|0|0|false|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_a_ready_made_query_runs_by_name(nearpass, small_tables, capsys):

@@ -1,22 +1,13 @@
 """Every ready-made query with a fixed result must equal the DuckDB statement that stands beside it."""
 
-import inspect
 import re
 
 import pytest
 
 from nearpass.operators import ordered
 from nearpass.quality import raw as raw_quality
-from nearpass.queries.listing import all_queries
 from nearpass.sources import database, feed_service
-from tests.compare import assert_matches_sql, plan_of
-
-QUERIES = all_queries()
-STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
-    if (statement := getattr(inspect.getmodule(query), f"{name.removesuffix('_sql').upper()}_SQL", None))
-}
+from tests.compare import QUERIES, STATEMENTS, assert_matches_sql, plan_of
 
 
 @pytest.fixture(autouse=True)

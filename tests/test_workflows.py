@@ -9,6 +9,7 @@ from nearpass.plans.load import load, load_each_day
 from nearpass.plans.replay import replay_days, replay_effects
 from nearpass.quality.runs import audit_runs
 from nearpass.schemas import DATE
+from nearpass.sources.database import Database
 from tests.rows import DAY, LATER, NOON, data_files, day, frame, listed, raw, response, run, stored, tuples
 
 
@@ -57,6 +58,17 @@ def test_a_stopped_catch_up_resumes_with_the_unfinished_days(spark, run_log, raw
     assert tuples(warehouse.read(), DATE) == [(day(1),), (day(2),)]
 
 
+def test_a_database_gets_each_day_once_and_only_after_its_extract(spark, run_log, raw_layer):
+    raw_layer.replace_days(frame(spark, [raw(), raw(on=day(1)), raw("b", filed=day(2))]))
+    database = Database.embedded(spark)
+    arguments = (run_log, raw_layer, database, "approaches", DayRange(DAY, day(2)))
+    run_log.record("extract", {DAY: True, day(1): False, day(2): True}, NOON)
+    assert daily.catch_up_database(*arguments) == [day(1), day(2)]
+    run_log.record("extract", {day(1): True}, NOON)
+    assert daily.catch_up_database(*arguments) == [day(2)]
+    assert tuples(database.read(spark, "approaches"), "neo_id", DATE) == [("a", DAY), ("a", day(1)), ("b", DAY)]
+
+
 def test_a_start_after_the_end_loads_nothing(spark, run_log, raw_layer, warehouse):
     run_log.append(frame(spark, [run(DAY, "extract", "success")]))
     raw_layer.replace_days(frame(spark, [raw()]))
