@@ -32,16 +32,19 @@ def compact(warehouse: Warehouse, first_month: int, last_month: int, min_share:
     One that got no rows since its last compaction is not even read. The current state is the same
     before, after and in between; if the job is stopped, starting it again finishes the work.
     """
+    warehouse.finish_rewrites()
+    months = {month for month in warehouse.months() if first_month <= month <= last_month}
+    # Files are counted before they are listed for reading, so that no load can slip in between unnoticed.
+    read_at = warehouse.file_counts(months - warehouse.compacted_months(months))
     warehouse.refresh()
-    done = {month for month in warehouse.compacted_months() if first_month <= month <= last_month}
-    chosen = warehouse.read().where(F.col(MONTH).between(first_month, last_month) & ~F.col(MONTH).isin(done))
+    chosen = warehouse.read().where(F.col(MONTH).isin(list(read_at)))
     inventory = month_inventory(chosen).select(MONTH, "n_rows", "n_reclaimable").collect()
-    bloated = {month: n_spare for month, n_rows, n_spare in inventory if n_spare > min_share * n_rows}
-    if bloated:
-        warehouse.rewrite_months(current_rows(chosen.where(F.col(MONTH).isin(*bloated))))
-    warehouse.note_compacted(month for month, _, n_spare in inventory if month in bloated or not n_spare)
+    warehouse.note_compacted({month: read_at[month] for month, _, n_spare in inventory if not n_spare})
+    if bloated := {month: n_spare for month, n_rows, n_spare in inventory if n_spare > min_share * n_rows}:
+        warehouse.rewrite_months(current_rows(chosen.where(F.col(MONTH).isin(list(bloated)))), read_at)
+        warehouse.note_compacted(warehouse.file_counts(bloated))
 
-    removed = {month: bloated.get(month, 0) for month in sorted(done.union(month for month, _, _ in inventory))}
+    removed = {month: bloated.get(month, 0) for month in sorted(months)}
     for month, n_rows in removed.items():
         log.info("compaction of %s, month %d: removed %d rows", warehouse.name, month, n_rows)
     return removed

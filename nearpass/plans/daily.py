@@ -122,7 +122,8 @@ def catch_up_database(
     ready = [day.feed_date for day in unfinished if day.is_pending and day.is_ready]
     with run_log.trying(LOAD, ready) as loaded:
         raw_rows = raw.read(ready)
-        load_to_database(raw_rows, database, table, load_time)
+        # The table has no load number to tell two rows of one key and version apart, so the days form one load.
+        load_to_database(raw_rows, database, table, load_time, each_day=False)
         loaded.update(dict.fromkeys(days_in(raw_rows, "feed_date"), True))
 
     to_verify = [day.feed_date for day in unfinished]

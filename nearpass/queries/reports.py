@@ -19,8 +19,7 @@ _CLOSEST_PASS = f"""
 
 def closest_hazardous(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main report: all hazardous approaches of a period, closest first."""
-    history = dataset.history(spark, data_dir)
-    return hazards.closest_first(hazards.hazardous_approaches(history, REPORT_DAYS, hazards.HAZARD_COLUMNS))
+    return hazards.hazard_report(dataset.history(spark, data_dir), REPORT_DAYS.start, REPORT_DAYS.end)
 
 
 CLOSEST_HAZARDOUS_SQL = f"""

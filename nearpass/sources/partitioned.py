@@ -4,7 +4,7 @@ Plain Parquet has no transactions, so a table must have only one writer at a tim
 """
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,10 @@ _REWRITE, _PENDING, _APPLIED, _SEALED = "_rewrite", "_PENDING", "_APPLIED", "_SE
 _MAX_LOOKUPS = 8
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Two jobs tried to write one table at the same time."""
+
+
 class PartitionedTable:
     """Snappy Parquet under ``path``, one folder per value of ``partition``, files sorted by ``sort_by``.
 
@@ -97,16 +101,22 @@ class PartitionedTable:
         others = [name for name in self.schema.names if name != self.partition]
         self._write(rows.select(*others).hint("rebalance").withColumn(self.partition, F.lit(value)), "overwrite")
 
-    def rewrite(self, rows: DataFrame) -> None:
+    def rewrite(self, rows: DataFrame, read_at: Mapping[str, int] | None = None) -> None:
         """Replace partitions by rows that were derived from them, without risk of losing any.
 
         Spark swaps a partition by dropping the old folder before it moves the new one in. The new
         rows are therefore stored aside first, where ``finish_rewrites`` finds them after a stop.
+        Given the ``file_counts`` that the rows were ``read_at``, nothing is swapped if one has changed.
         """
         with self.root.staging_folder(_REWRITE) as staging:
-            self._staged(staging).append(rows)
-            (staging / _PENDING).make_marker()
-            self._apply(staging)
+            staged = self._staged(staging)
+            staged.append(rows)
+            is_outdated = read_at is not None and not self.file_counts(staged.partitions()).items() <= read_at.items()
+            if not is_outdated:
+                (staging / _PENDING).make_marker()
+                self._apply(staging)
+        if is_outdated:
+            raise ConcurrentWriteError(f"another job wrote to {self.root.uri} meanwhile; nothing was replaced")
 
     def finish_rewrites(self) -> bool:
         """Complete a rewrite that was stopped midway, and tell if there was one. Writers call this first."""
@@ -154,14 +164,17 @@ class PartitionedTable:
 
         self.merge(rows.select(*self.schema.names), winners, touched)
 
-    def seal(self, value: object) -> None:
-        """Mark a stored partition as it is now. Any later write to it, from wherever, breaks the seal."""
+    def file_counts(self, partitions: Iterable) -> dict[str, int]:
+        """The number of files in each of these partitions that is stored. Every append raises it."""
+        return {value: self._folder(value).count_files() for value in self._stored_among(partitions)}
+
+    def seal(self, value: object, n_files: int) -> None:
+        """Mark a partition as it was with ``n_files``. Any write since then, from wherever, breaks the seal."""
         # The marker counts the folder's files, itself included. An append adds to them; an overwrite drops it.
-        folder = self._folder(value)
-        (folder / f"{_SEALED}_{folder.count_files() + 1}").make_marker()
+        (self._folder(value) / f"{_SEALED}_{n_files + 1}").make_marker()
 
     def is_sealed(self, value: object) -> bool:
-        """Whether a partition is still as it was when ``seal`` was last called."""
+        """Whether a partition is still as it was sealed."""
         folder = self._folder(value)
         return folder.exists() and (folder / f"{_SEALED}_{folder.count_files()}").exists()
 

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from nearpass.operators.counting import RowCounter
 from nearpass.operators.versions import approaching_on, current_rows
 from nearpass.schemas import HISTORY_SCHEMA, KEY, MONTH, RAW_SCHEMA, VERSION_ORDER, schema_of
 from nearpass.sources.files import Location
-from nearpass.sources.partitioned import PartitionedTable
+from nearpass.sources.partitioned import ConcurrentWriteError, PartitionedTable
 
 TABLE_SCHEMA = schema_of(HISTORY_SCHEMA, approach_month=IntegerType())
 REJECTED_SCHEMA = schema_of(RAW_SCHEMA, load_number=LongType())
@@ -117,15 +117,22 @@ class Warehouse:
         others = current_rows(self.read(days).where(~F.col(MONTH).isin(months)))
         return others.unionByName(compacted if days is None else approaching_on(compacted, days))
 
+    def months(self) -> set[int]:
+        """The approach months that are stored."""
+        return set(map(int, self._files.partitions()))
+
+    def file_counts(self, months: Iterable[int]) -> dict[int, int]:
+        """The number of files in each of these months, by which a later load can be noticed."""
+        return {int(month): n_files for month, n_files in self._files.file_counts(months).items()}
+
     def compacted_months(self, among: Iterable[int] | None = None) -> set[int]:
         """The months known to hold one row per key, because nothing was added since they were compacted."""
-        months = map(int, self._files.partitions()) if among is None else among
-        return set(filter(self._files.is_sealed, months))
+        return set(filter(self._files.is_sealed, self.months() if among is None else among))
 
-    def note_compacted(self, months: Iterable[int]) -> None:
-        """Record that these months hold one row per key at present."""
-        for month in months:
-            self._files.seal(month)
+    def note_compacted(self, file_counts: Mapping[int, int]) -> None:
+        """Record that these months held one row per key when they had these ``file_counts``."""
+        for month, n_files in file_counts.items():
+            self._files.seal(month, n_files)
 
     def reserve_load_numbers(self, count: int = 1) -> range:
         """Claim ``count`` load numbers above all that were used before.
@@ -134,7 +141,7 @@ class Warehouse:
         """
         last = self._last_load_number()
         if not (self._load_numbers / str(last + count)).make_marker():
-            raise RuntimeError(f"another job is loading {self.name}")
+            raise ConcurrentWriteError(f"another job is loading {self.name}")
         return range(last + 1, last + count + 1)
 
     def note_load_number(self, number: int) -> None:
@@ -159,19 +166,23 @@ class Warehouse:
         """
         return self._insert(self._conform(versions))
 
-    def rewrite_months(self, versions: DataFrame) -> None:
-        """Replace the months that occur in ``versions``, which may be read from this table after a ``refresh``."""
+    def rewrite_months(self, versions: DataFrame, read_at: Mapping[int, int]) -> None:
+        """Replace months by ``versions`` read from them, unless they have grown beyond those ``file_counts``."""
         try:
-            self._files.rewrite(versions)
+            self._files.rewrite(versions, {str(month): n_files for month, n_files in read_at.items()})
         finally:
             self.spark.catalog.refreshTable(self.name)
 
+    def finish_rewrites(self) -> None:
+        """Complete a rewrite that was stopped midway, if there is one."""
+        if self._files.finish_rewrites():
+            self._register_months()
+
     def refresh(self) -> None:
-        """Finish any stopped rewrite, and take in what other applications wrote since this one last looked.
+        """Take in what other applications wrote since this one last looked.
 
         Spark keeps the list of a table's files, so a job that writes what it reads must call this first.
         """
-        self._files.finish_rewrites()
         self._register_months()
         self.spark.catalog.refreshTable(self.name)
 
@@ -187,8 +198,7 @@ class Warehouse:
         return versions.selectExpr(*checked).withColumn(MONTH, month_key())
 
     def _insert(self, rows: DataFrame) -> int:
-        if self._files.finish_rewrites():
-            self._register_months()
+        self.finish_rewrites()
         written = RowCounter()
         # Writing by path keeps the order by key, which insertInto would replace with one by month alone.
         self._files.append_as_distributed(written.watch(rows))
@@ -197,7 +207,7 @@ class Warehouse:
 
     def _register_months(self) -> None:
         """Tell the catalog of all stored months, including any that a stopped job left unregistered."""
-        if months := " ".join(f"PARTITION ({MONTH} = {int(month)})" for month in sorted(self._files.partitions())):
+        if months := " ".join(f"PARTITION ({MONTH} = {month})" for month in sorted(self.months())):
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {months}")
 
     def _last_load_number(self) -> int:

@@ -13,7 +13,7 @@ from tests.compare import plan_of
 from tests.rows import DAY, day, frame, raw, stored, tuples
 
 
-def test_the_main_report_ranks_current_hazards_closest_first(spark):
+def test_the_main_report_ranks_current_hazards_closest_first(spark, monkeypatch):
     def hazard(name, km, on=DAY, **changes):
         return stored(name, on, **{"flag": 1, "name": name, "miss_distance_km": km} | changes)
 
@@ -27,9 +27,10 @@ def test_the_main_report_ranks_current_hazards_closest_first(spark):
         hazard("too early", 1.0, day(-1)),
         hazard("too late", 1.0, day(2)),
     ]
-    versions, period = frame(spark, history * 2), DayRange(DAY, day(1))
-    for approaches in (current_rows(approaching_on(versions, period)), hazards.hazardous_approaches(versions, period)):
-        report = hazards.closest_first(approaches).collect()
+    monkeypatch.setattr(hazards, "today", lambda: day(1))
+    versions = frame(spark, history * 2)
+    approaches = current_rows(approaching_on(versions, DayRange(DAY, day(1))))
+    for report in (hazards.hazard_report(versions, DAY).collect(), hazards.closest_first(approaches).collect()):
         assert [(row.rank_no, row.name) for row in report] == [(1, "defaulted"), (2, "tie a"), (3, "tie b"), (4, "nan")]
 
 

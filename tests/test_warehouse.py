@@ -19,7 +19,7 @@ from nearpass.plans.verify import VerificationError, verify_days
 from nearpass.queries import dataset
 from nearpass.reports import adhoc
 from nearpass.schemas import DATE, KEY, MONTH
-from nearpass.sources.partitioned import PartitionedTable
+from nearpass.sources.partitioned import ConcurrentWriteError, PartitionedTable
 from tests.compare import plan_of
 from tests.rows import DAY, data_files, day, frame, stored, tuples, write_file
 
@@ -165,6 +165,21 @@ def test_compaction_keeps_rows_that_another_application_appended(spark, warehous
     assert tuples(warehouse.read([DAY]), "neo_id") == [("a",), ("other",)]
 
 
+def test_compaction_gives_way_to_a_load_that_lands_while_it_runs(spark, warehouse, monkeypatch):
+    warehouse.import_versions(frame(spark, [stored(on=JULY), stored(), stored(seq=2)]))
+    store_aside = PartitionedTable.append
+
+    def store_aside_and_load(staged, rows):
+        store_aside(staged, rows)
+        warehouse.append(frame(spark, [stored(on=JULY, seq=3), stored(seq=3)]))
+
+    with monkeypatch.context() as patch, pytest.raises(ConcurrentWriteError):
+        patch.setattr(PartitionedTable, "append", store_aside_and_load)
+        compact(warehouse, 202607, 202608)
+    assert tuples(warehouse.current(), DATE, "_seq") == [(JULY, 3), (DAY, 3)]
+    assert compact(warehouse, 202607, 202608) == {202607: 1, 202608: 2}
+
+
 @pytest.mark.parametrize("next_job", ["compaction", "load"])
 def test_a_stopped_compaction_loses_no_current_row(spark, warehouse, monkeypatch, next_job):
     warehouse.import_versions(frame(spark, TWO_VERSIONS_A_MONTH))

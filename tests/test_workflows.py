@@ -59,7 +59,7 @@ def test_a_stopped_catch_up_resumes_with_the_unfinished_days(spark, run_log, raw
 
 
 def test_a_database_gets_each_day_once_and_only_after_its_extract(spark, run_log, raw_layer):
-    raw_layer.replace_days(frame(spark, [raw(), raw(on=day(1)), raw("b", filed=day(2))]))
+    raw_layer.replace_days(frame(spark, [raw(), raw("b"), raw(on=day(1)), raw("b", filed=day(2))]))
     database = Database.embedded(spark)
     arguments = (run_log, raw_layer, database, "approaches", DayRange(DAY, day(2)))
     run_log.record("extract", {DAY: True, day(1): False, day(2): True}, NOON)
