@@ -77,6 +77,7 @@ def schema_census(responses: DataFrame) -> DataFrame:
     """Every JSON path and type inside the listed objects, how often it occurs, and from when to when.
 
     A pass opens several levels of nesting. Further passes run only if something lies deeper still.
+    A body makes far more rows here than in flattening, so repeated responses are dropped before parsing.
     """
     elements = explode_objects(parse_responses(responses.dropDuplicates(["response_id"])))
     members = f"explode({_as_members('element')}) AS (path, value)"
