@@ -55,7 +55,7 @@ class FeedHealthStream(StreamJob):
     def __init__(self, spark: SparkSession, landing: str, folder: str, files_per_batch: int | None = None):
         super().__init__(spark, folder, files_per_batch)
         self.landing = landing
-        self._facts = PartitionedTable(spark, f"{folder}/facts", _FACTS_SCHEMA, "day")
+        self._facts = PartitionedTable(spark, f"{folder}/facts", _FACTS_SCHEMA, "day", ["response_id"])
         self._hours = PartitionedTable(spark, f"{folder}/hours", _HOURS_SCHEMA, "day")
 
     def source(self) -> DataFrame:

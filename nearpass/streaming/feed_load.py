@@ -15,6 +15,8 @@ from nearpass.sources.responses import LANDING_SCHEMA, spread_for_parsing
 from nearpass.sources.warehouse import Warehouse
 from nearpass.streaming.base import BatchLog, DayMarks, StreamJob
 
+MAX_BROADCAST_FAULTS = 1_000_000
+
 _FAULTS_SCHEMA = schema_of(response_id=LongType(), reason=StringType())
 _QUARANTINE_SCHEMA = schema_of(RESPONSE_SCHEMA, reason=StringType())
 
@@ -45,9 +47,8 @@ class FeedLoadStream(StreamJob):
             last_id_per_day = dict(elements.groupBy("feed_date").agg(F.max("response_id")).collect())
             if not last_id_per_day:
                 return
-            # Once the faults are stored, Spark knows their size. If they are few, no body is shuffled to meet them.
             faults = self._faults.write(batch_id, _first_faults(elements))
-            self._quarantine.write(batch_id, batch.join(faults, "response_id"))
+            self._quarantine.write(batch_id, _faulty_responses(batch, faults))
             # Cleaning comes before the join because it also drops the rows of repeated responses.
             accepted = clean(sound_objects(elements), per=["response_id"]).join(faults, "response_id", "left_anti")
             self.warehouse.note_load_number(max(last_id_per_day.values()))
@@ -69,3 +70,14 @@ def _first_faults(elements: DataFrame) -> DataFrame:
     """One row per faulty response, with the reason of its first fault."""
     faulty = elements.where(F.col("reason").isNotNull())
     return faulty.groupBy("response_id").agg(F.min_by("reason", "pos").alias("reason"))
+
+
+def _faulty_responses(responses: DataFrame, faults: DataFrame) -> DataFrame:
+    """Each faulty response once, with its reason.
+
+    While the faults are few enough to broadcast, no sound body is shuffled. Beyond that, copies are
+    dropped before the join, which would otherwise send all those of one response to a single task.
+    """
+    if faults.count() <= MAX_BROADCAST_FAULTS:
+        return responses.join(F.broadcast(faults), "response_id").dropDuplicates(["response_id"])
+    return responses.dropDuplicates(["response_id"]).join(faults, "response_id")

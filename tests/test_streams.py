@@ -8,6 +8,7 @@ from nearpass.queries import dataset, streams
 from nearpass.queries.dataset import HISTORY, RAW, RESPONSES, RUN_LOG, SCHEDULED_DAYS
 from nearpass.schemas import STAMPED_COLUMNS
 from nearpass.sources.responses import land_responses
+from nearpass.streaming import feed_load
 from nearpass.streaming.feed_health import FeedHealthStream
 from nearpass.streaming.feed_load import FeedLoadStream
 from nearpass.streaming.gated_load import GatedLoadStream
@@ -85,7 +86,9 @@ def test_hazard_alerts(spark, run_roughly, awkward_tables):
     assert assert_matches_sql(job.alerts(), streams.STREAM_HAZARD_ALERTS_SQL, awkward_tables)
 
 
-def test_a_faulty_response_is_quarantined_whole_and_its_day_reported(warehouse, tmp_path, caplog):
+@pytest.mark.parametrize("limit", [feed_load.MAX_BROADCAST_FAULTS, 0], ids=["broadcast", "shuffled"])
+def test_a_faulty_response_is_quarantined_whole_and_its_day_reported(warehouse, tmp_path, caplog, monkeypatch, limit):
+    monkeypatch.setattr(feed_load, "MAX_BROADCAST_FAULTS", limit)
     faulty = response([listed("b", day(1)), {"id": "c"}, "junk"], day(1))
     write_file(tmp_path / "landing/1.parquet", [response([listed()]), faulty, faulty])
     job = FeedLoadStream(str(tmp_path / "landing"), warehouse, str(tmp_path / "state"))
