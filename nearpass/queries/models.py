@@ -78,8 +78,9 @@ WITH points AS (
 centred AS (SELECT {sql.KEY}, x - avg(x) OVER () AS x, y - avg(y) OVER () AS y, z - avg(z) OVER () AS z FROM points),
 without_x AS (
     SELECT {sql.KEY}, x, y - x * regr_slope(y, x) OVER () AS y, z - x * regr_slope(z, x) OVER () AS z FROM centred),
-without_y AS (SELECT {sql.KEY}, x, y, z - y * regr_slope(z, y) OVER () AS z FROM without_x)
-SELECT {sql.KEY}, x * x / avg(x * x) OVER () + y * y / avg(y * y) OVER () + z * z / avg(z * z) OVER () AS score,
-       score > {UNUSUAL_SCORE} AS is_unusual
-FROM without_y
+without_y AS (SELECT {sql.KEY}, x, y, z - y * regr_slope(z, y) OVER () AS z FROM without_x),
+summed AS (
+    SELECT {sql.KEY}, x * x / avg(x * x) OVER () + y * y / avg(y * y) OVER () + z * z / avg(z * z) OVER () AS total
+    FROM without_y)
+SELECT {sql.KEY}, if(isfinite(total), total, NULL) AS score, score > {UNUSUAL_SCORE} AS is_unusual FROM summed
 """

@@ -19,8 +19,8 @@ from nearpass.models.points import to_points
 from nearpass.queries import dataset, models, reports, sql
 from nearpass.reports.sketches import ObjectSketches
 from nearpass.schemas import DATE, KEY, MONTH, SIZE_SPEED_DISTANCE
-from tests.compare import duckdb_result
-from tests.rows import DAY, day, frame, listed, response, stored, tuples, write_file
+from tests.compare import assert_matches_sql, duckdb_result
+from tests.rows import DAY, day, frame, listed, raw, response, run, stored, tuples, write_file
 
 ANY_TABLES = pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
 
@@ -182,6 +182,14 @@ def test_points_in_a_plane_get_no_score(spark, distance):
     assert set(tuples(score_points(points_at(spark, measures)), "score", "is_unusual")) == {(None, None)}
 
 
+def test_a_single_point_gets_no_score(spark, tmp_path):
+    for table, row in zip(dataset.TABLES, (response(), raw(), stored(), run(DAY, "load", None)), strict=True):
+        write_file(tmp_path / f"{table}.parquet", [row])
+    scored = models.score_unusual_approaches(spark, str(tmp_path))
+    assert tuples(scored, "score", "is_unusual") == [(None, None)]
+    assert_matches_sql(scored, models.SCORE_UNUSUAL_APPROACHES_SQL, str(tmp_path))
+
+
 @pytest.mark.parametrize(("magnitudes", "estimate"), [([15, 20], pytest.approx(0.01)), ([20.1] * 23, None)])
 def test_diameters_follow_the_fitted_line_if_there_is_one(spark, magnitudes, estimate):
     def sized(magnitude, km):
