@@ -50,6 +50,14 @@ class Location:
         """Create an empty file here. Returns False if there already is one."""
         return self._files.createNewFile(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file here, where there is none yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: Location) -> None:
         """Move to a place that is still free."""
         if target.exists():
