@@ -20,15 +20,16 @@ from nearpass.llm.min_cut import source_side
 from nearpass.llm.tasks import text_function
 from nearpass.llm.words import as_bytes
 
-# Log-odds that the markup adds to those of a block's shape, which count up to _MAX_SHAPE_ODDS either way.
+# Log-odds that the markup adds to those of a block's shape.
 _REGION_ODDS = {
     Region.UNMARKED: 0.0,
     Region.MAIN: 2.0,
     Region.ARTICLE: 4.5,
-    Region.DOUBTFUL: -4.5,
+    Region.DOUBTFUL: -6.5,
     Region.BOILERPLATE: -20.0,
 }
-_MAX_SHAPE_ODDS, _LINK_LIST_ODDS, _OUTSIDE_BODY_ODDS = 3.0, -4.0, -5.0
+_INSIDE_BODY_ODDS, _OUTSIDE_BODY_ODDS, _ONLY_LINKS_ODDS = 1.25, -7.0, -7.0
+_MAX_SHAPE_ODDS = 3.0
 # What it costs to part neighbouring blocks, by the levels up to their common ancestor; and other siblings.
 _NEIGHBOUR_TIES, _SIBLING_TIE = (2.0, 2.0, 1.0, 0.5), 1.0
 _CAPACITY_UNITS = 100
@@ -52,13 +53,16 @@ class BlockClassifier:
 
     def log_odds(self, blocks: list[Block]) -> list[float]:
         """How much likelier each block of a page is content than boilerplate."""
-        inside = _in_body_of_text(blocks)
         odds = []
-        for block, is_inside in zip(blocks, inside):
-            shape = sum(map(mul, self.weights, block_shape(block)))
-            evidence = max(-_MAX_SHAPE_ODDS, min(shape, _MAX_SHAPE_ODDS)) + _REGION_ODDS[block.region]
-            is_astray = not is_inside and block.region != Region.ARTICLE and block.element.tag != "h1"
-            odds.append(evidence + _LINK_LIST_ODDS * (block.link_share > 0.8) + _OUTSIDE_BODY_ODDS * is_astray)
+        for block, is_inside in zip(blocks, _in_body_of_text(blocks)):
+            shape = max(-_MAX_SHAPE_ODDS, min(sum(map(mul, self.weights, block_shape(block))), _MAX_SHAPE_ODDS))
+            # A few words say little either way, which leaves the decision to their neighbours.
+            evidence = shape * min(math.sqrt(len(block.text) / 100), 2) + _REGION_ODDS[block.region]
+            if is_inside:
+                evidence += _INSIDE_BODY_ODDS
+            elif is_inside is not None and block.region != Region.ARTICLE and block.element.tag != "h1":
+                evidence += _OUTSIDE_BODY_ODDS
+            odds.append(evidence + _ONLY_LINKS_ODDS * (block.link_share > 0.8))
         return odds
 
     def main_text(self, html: str) -> str:
@@ -85,8 +89,11 @@ def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
         last_child[block.element.parent], earlier = number, line
 
 
-def _in_body_of_text(blocks: list[Block]) -> list[bool]:
-    """Whether each block lies in the innermost element that has several blocks and most of the plausible text."""
+def _in_body_of_text(blocks: list[Block]) -> list[bool | None]:
+    """Whether each block lies in the innermost container with several blocks and most of the plausible text.
+
+    If there is no such container, the answer is None throughout.
+    """
     sizes: dict[Element, float] = {}
     for block in blocks:
         element, unseen = block.element, []
@@ -104,13 +111,13 @@ def _in_body_of_text(blocks: list[Block]) -> list[bool]:
         if element.parent:
             sizes[element.parent] += sizes[element]
             counts[element.parent] += counts[element]
-    inside = {element for element in sizes if not element.parent}
+    inside: set[Element] = set()
     for element, size in sizes.items():
         if size > _BODY_SHARE * total and counts[element] > 1 and element.tag in ("article", "div", "main", "td"):
             inside = {element}
         elif element.parent in inside:
             inside.add(element)
-    return [block.element in inside for block in blocks]
+    return [block.element in inside if inside else None for block in blocks]
 
 
 def fit_block_classifier(pages: DataFrame, max_pages: int = 1_000) -> BlockClassifier:
