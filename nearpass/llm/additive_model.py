@@ -47,7 +47,7 @@ class AdditiveModel:
         model._boost([(feature,) for feature in varying], bins, labels, boosting)
 
         residuals = _residuals(model._log_odds(bins), labels)
-        gains = {pair: _quadrant_gain(model._histogram(pair, bins, residuals)) for pair in combinations(varying, 2)}
+        gains = {pair: _cross_gains(model._histogram(pair, bins, residuals)).max() for pair in combinations(varying, 2)}
         model._boost(sorted(gains, key=gains.get, reverse=True)[: boosting.n_pairs], bins, labels, boosting)
         return model
 
@@ -72,7 +72,7 @@ class AdditiveModel:
         log_odds = self._log_odds(bins)
         for term in terms * boosting.cycles:
             histogram = self._histogram(term, bins, _residuals(log_odds, labels))
-            step = boosting.learning_rate * _grow_tree(histogram, boosting.depth)
+            step = boosting.learning_rate * (_grow_pair_tree if term[1:] else _grow_tree)(histogram, boosting.depth)
             self.tables[term] = self.tables.get(term, 0) + step
             log_odds += step[tuple(bins[list(term)])]
 
@@ -117,9 +117,14 @@ def _grow_tree(histogram: np.ndarray, depth: int) -> np.ndarray:
     return np.concatenate([_grow_tree(side, depth - 1) for side in np.split(histogram, [position], axis)], axis - 1)
 
 
-def _quadrant_gain(histogram: np.ndarray) -> float:
-    """What the best cross through a pair's histogram explains: a quick measure of the pair's interaction."""
+def _grow_pair_tree(histogram: np.ndarray, depth: int) -> np.ndarray:
+    """A tree whose root is a line of the best cross. No single cut gains anything from a pure interaction."""
+    position = min(_cross_gains(histogram).max(axis=1).argmax() + 1, histogram.shape[1] - 1)
+    return np.concatenate([_grow_tree(side, depth - 1) for side in np.split(histogram, [position], 1)])
+
+
+def _cross_gains(histogram: np.ndarray) -> np.ndarray:
+    """What the four quadrants of each cross through a pair's histogram explain."""
     corner = histogram.cumsum(axis=1).cumsum(axis=2)
     above, beside, whole = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
-    quadrants = (corner, above - corner, beside - corner, whole - above - beside + corner)
-    return float(sum(map(_leaf_gain, quadrants)).max())
+    return sum(map(_leaf_gain, (corner, above - corner, beside - corner, whole - above - beside + corner)))
