@@ -76,5 +76,6 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, medium_tables,
 
     flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    queries.table(spark, medium_tables, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    texts = queries.table(spark, medium_tables, "documents").select("doc_id", "text")
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(queries.quality_scores(spark, str(tmp_path)).collect()) == sorted(result.collect())

@@ -64,7 +64,8 @@ def test_an_empty_table_still_gets_a_map(spark, store, tmp_path):
 
 def test_the_query_balances_bytes(spark, medium_tables):
     rows = queries.shard_assignment(spark, medium_tables).collect()
-    sizes = {row.doc_id: len(row.text.encode()) + 1 for row in queries.table(spark, medium_tables, "documents").collect()}
+    docs = queries.table(spark, medium_tables, "documents").collect()
+    sizes = {row.doc_id: len(row.text.encode()) + 1 for row in docs}
     assert sorted((row.doc_id, row.size) for row in rows) == sorted(sizes.items())
     loads = np.bincount([row.shard for row in rows], [row.size for row in rows])
     assert len(loads) == 16 and np.ptp(loads) < 0.01 * loads.mean()

@@ -18,6 +18,8 @@ from nearpass.llm.substrings import remove_repeats
 from nearpass.llm.words import Words
 from tests.llm.corpus import frame, in_any_order, odd_documents, prose, with_clashing_columns, words_of
 
+_PASSAGE_AND_COPIES = st.tuples(st.lists(st.integers(1, 3), min_size=1, max_size=20), st.integers(1, 2))
+
 
 def kept_words(texts: list[str | None], window: int) -> list[list[str]]:
     documents = list(map(words_of, texts))
@@ -40,10 +42,7 @@ def assert_like_counting(spark, rows: list[tuple], window: int, **settings: int)
 
 
 @settings(deadline=None, database=None)
-@given(
-    st.lists(st.tuples(st.lists(st.integers(1, 3), min_size=1, max_size=20), st.integers(1, 2)), min_size=1, max_size=6),
-    st.integers(1, 3),
-)
+@given(st.lists(_PASSAGE_AND_COPIES, min_size=1, max_size=6), st.integers(1, 3))
 def test_matching_statistics(passages, min_count):
     counts = Counter()
     for own, copies in passages:
