@@ -3,12 +3,13 @@
 import inspect
 import io
 import math
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nearpass.queries import dataset
 from nearpass.queries.listing import all_queries
@@ -51,6 +52,21 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, after the block, the plans of all that it ran: writes and collects included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def next_id() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() + 1 if store.executionsCount() else 0
+
+    first, plans = next_id(), []
+    yield plans
+    executions = map(store.execution, range(first, next_id()))
+    plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns)
     return sorted(zip(*(column.to_pylist() for column in columns)), key=lambda row: list(map(_sort_key, row)))

@@ -7,7 +7,7 @@ import pytest
 from nearpass.operators import ordered
 from nearpass.quality import raw as raw_quality
 from nearpass.sources import database, feed_service
-from tests.compare import QUERIES, STATEMENTS, assert_matches_sql, plan_of
+from tests.compare import QUERIES, STATEMENTS, assert_matches_sql, executed_plans, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -27,13 +27,14 @@ def test_only_estimates_and_models_lack_a_statement():
     }
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, STATEMENTS[name], data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+def test_query_matches_its_statement(spark, small_tables, awkward_tables, name):
+    n_rows = 0
+    with executed_plans(spark) as plans:
+        for data_dir in (small_tables, awkward_tables):
+            n_rows += assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+    assert n_rows, "two empty results prove nothing"
+    assert plans and not re.search("CartesianProduct|NestedLoopJoin|EvalPython", "".join(plans))
 
 
 @pytest.mark.parametrize(
