@@ -1,19 +1,22 @@
 """Kinds of approach, learnt by k-means on standardised size, speed and distance."""
 
+import logging
 from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType
 
 from nearpass.functions.numbers import sql_double
 from nearpass.models.points import AXES, standardized
 from nearpass.schemas import KEY, schema_of
 from nearpass.sources.literal import literal_rows
 
+log = logging.getLogger(__name__)
+
 _VECTOR = ArrayType(DoubleType())
-_MODEL_SCHEMA = schema_of(means=_VECTOR, deviations=_VECTOR, centres=ArrayType(_VECTOR))
+_MODEL_SCHEMA = schema_of(means=_VECTOR, deviations=_VECTOR, centres=ArrayType(_VECTOR), settled=BooleanType())
 
 # The grid that the first centres are learnt from has at most 41^3 cells, whatever the data.
 _CELLS_PER_DEVIATION = 5
@@ -23,11 +26,12 @@ _GRID_PASSES = 200
 
 @dataclass(frozen=True)
 class ClusterModel:
-    """The scaling of each axis, and the centres in scaled coordinates."""
+    """The scaling of each axis, the centres in scaled coordinates, and whether their fit came to rest."""
 
     means: list[float]
     deviations: list[float]
     centres: list[list[float]]
+    settled: bool = True
 
     def assign(self, points: DataFrame) -> DataFrame:
         """The key of each point with the number of its nearest centre."""
@@ -64,7 +68,8 @@ def fit_clusters(points: DataFrame, k: int = 5, tolerance: float = 0.005, max_pa
     """Run Lloyd's algorithm over all points until no more than ``tolerance`` of them would move.
 
     Every pass reads all points, so it pays to start near the end: the first centres come from a
-    coarse histogram, which usually leaves two passes instead of dozens.
+    coarse histogram, which usually leaves two passes instead of dozens. If ``max_passes`` are not
+    enough, the model is not ``settled``.
     """
     means, deviations = points.agg(F.array(*map(F.avg, AXES)), F.array(*map(F.stddev_pop, AXES))).first()
     origin = [0.0] * len(AXES)
@@ -87,7 +92,8 @@ def fit_clusters(points: DataFrame, k: int = 5, tolerance: float = 0.005, max_pa
             return previous
         else:
             previous, model = model, replace(model, centres=centres)
-    return model
+    log.warning("the clusters have not settled after %d passes", max_passes)
+    return replace(model, settled=False)
 
 
 def _mean_point(model: ClusterModel) -> Column:

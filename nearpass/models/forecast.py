@@ -1,11 +1,10 @@
 """Forecast how many approaches a day should hold, as a sharper load check than a fixed minimum.
 
-Spark reduces the history to one count per day. The curve is fitted to the last year or so of
-these counts, a few hundred numbers however large the warehouse is.
+Spark reduces the history to one count per day. The curve is fitted to all of these counts,
+a few hundred numbers a year however large the warehouse is.
 """
 
-from collections.abc import Callable
-from functools import partial
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,26 +18,25 @@ from nearpass.sources.literal import literal_rows
 
 # Objects are found on dark nights, so counts rise and fall with the Moon.
 _LUNAR_MONTH_DAYS = 29.530588
-_LEVEL_WINDOWS = (7, 28)
-_TREND_WINDOWS = (60, 120, 365)
-_MIN_DAYS_FOR_TREND = 45
+_MEMORIES_DAYS = (np.inf, 365, 120, 40)
+_PENALTIES = (1_000, 10, 0.1)
 _BACKTESTS = 3
+_REWEIGHTINGS = 30
 _SCHEMA = schema_of(close_approach_date=DateType(), expected=DoubleType())
 
-Method = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-
 
 def forecast_counts(history: DataFrame, days: DayRange) -> DataFrame:
     """For each of ``days``, its actual count and the one ``expected`` from the days before the range.
 
-    Days without rows are outages, not zeros, and are not learnt from. Of several methods, the one
-    that would have forecast the latest periods best is used.
+    Days without rows are outages, not zeros, and are not learnt from. All other days are. How fast their
+    weight fades, and how firmly the curve is held flat, is chosen by forecasting the latest periods.
     """
     past = sorted(current_counts(history.where(F.col(DATE) < days.start)).collect())
     known_days = np.array([(day - days.start).days for day, _ in past], dtype=float)
     counts = np.array([count for _, count in past], dtype=float)
     coming = np.arange(len(days), dtype=float)
-    expected = _best_method(known_days, counts, len(days))(known_days, counts, coming) if past else 0 * coming
+    settings = min(product(_MEMORIES_DAYS, _PENALTIES), key=lambda own: _backtest(known_days, counts, len(days), *own))
+    expected = _extrapolate(known_days, counts, coming, *settings) if past else 0 * coming
     one_per_day = current_counts(approaching_on(history, days))
     return (
         literal_rows(history.sparkSession, zip(days, expected.tolist()), _SCHEMA)
@@ -47,41 +45,32 @@ def forecast_counts(history: DataFrame, days: DayRange) -> DataFrame:
     )
 
 
-def _best_method(days: np.ndarray, counts: np.ndarray, horizon: int) -> Method:
-    def backtest_error(method: Method) -> float:
-        error = 0.0
-        for cut in -horizon * np.arange(1, _BACKTESTS + 1):
-            seen, held_out = days < cut, (days >= cut) & (days < cut + horizon)
-            if seen.any():
-                error += np.abs(method(days[seen], counts[seen], days[held_out]) - counts[held_out]).sum()
-        return error
-
-    methods = [_overall_mean]
-    methods += [partial(_recent_level, window) for window in _LEVEL_WINDOWS]
-    methods += [partial(_trend_and_moon, window) for window in _TREND_WINDOWS]
-    return min(methods, key=backtest_error)
-
-
-def _overall_mean(days: np.ndarray, counts: np.ndarray, coming: np.ndarray) -> np.ndarray:
-    return np.full(len(coming), counts.mean())
+def _backtest(days: np.ndarray, counts: np.ndarray, horizon: int, memory: float, penalty: float) -> float:
+    """The absolute error with which the latest periods would have been forecast."""
+    error = 0.0
+    for cut in -horizon * np.arange(1, _BACKTESTS + 1):
+        seen, held_out = days < cut, (days >= cut) & (days < cut + horizon)
+        if seen.any():
+            expected = _extrapolate(days[seen], counts[seen], days[held_out], memory, penalty)
+            error += np.abs(expected - counts[held_out]).sum()
+    return error
 
 
-def _recent_level(window: int, days: np.ndarray, counts: np.ndarray, coming: np.ndarray) -> np.ndarray:
-    return np.full(len(coming), np.median(counts[-window:]))
+def _extrapolate(days: np.ndarray, counts: np.ndarray, coming: np.ndarray, memory: float, penalty: float) -> np.ndarray:
+    """Steady growth times a lunar wave, fitted by least absolute deviations so that freak days don't pull.
 
-
-def _trend_and_moon(window: int, days: np.ndarray, counts: np.ndarray, coming: np.ndarray) -> np.ndarray:
-    """Steady growth times a lunar wave, fitted by least absolute deviations so that freak days don't pull."""
-    if len(days) < _MIN_DAYS_FOR_TREND:
-        return _recent_level(window, days, counts, coming)
+    A day that is ``memory`` days old has a quarter of the latest one's weight, and none ever has no weight.
+    The ``penalty`` shrinks growth and wave, so that a short history yields just its level.
+    """
 
     def terms(at: np.ndarray) -> np.ndarray:
         phase = 2 * np.pi * at / _LUNAR_MONTH_DAYS
-        return np.column_stack([np.ones_like(at), at, np.sin(phase), np.cos(phase)])
-
-    design, target = terms(days[-window:]), np.log(counts[-window:])
-    weights = np.ones_like(target)
-    for _ in range(20):
-        coefficients = np.linalg.lstsq(design * weights[:, None], target * weights)[0]
-        weights = np.maximum(np.abs(target - design @ coefficients), 0.05) ** -0.5
+        return np.column_stack([np.ones_like(at), (at - days[-1]) / 365, np.sin(phase), np.cos(phase)])
+
+    design, target = terms(days), np.log(counts)
+    weights = recency = (1 + (days[-1] - days) / memory) ** -2
+    for _ in range(_REWEIGHTINGS):
+        weighted = design.T * weights
+        coefficients = np.linalg.solve(weighted @ design + penalty * np.diag([0, 1, 1, 1]), weighted @ target)
+        weights = recency / np.hypot(target - design @ coefficients, 0.05)
     return np.exp(np.minimum(terms(coming) @ coefficients, target.max() + 1))

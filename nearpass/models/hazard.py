@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType
 
 from nearpass.functions.numbers import sql_double
 from nearpass.models.points import AXES
@@ -22,9 +22,10 @@ _KNOTS = {
     "log_size": (0.1, 0.14, 0.2, 0.3, 0.5),
     "log_distance": (1e6, 7.5e6, 2e7),
 }
-_CELLS_PER_DECADE = 20
 _SCORE_BINS = 10_000
-_MODEL_SCHEMA = schema_of(terms=ArrayType(StringType()), weights=ArrayType(DoubleType()), intercept=DoubleType())
+_MODEL_SCHEMA = schema_of(
+    terms=ArrayType(StringType()), weights=ArrayType(DoubleType()), intercept=DoubleType(), settled=BooleanType()
+)
 
 
 class Quality(NamedTuple):
@@ -42,6 +43,7 @@ class HazardModel:
     terms: list[str]
     weights: list[float]
     intercept: float
+    settled: bool = True
 
     def score(self, points: DataFrame) -> DataFrame:
         """Each point's key, actual flag and predicted probability of being hazardous."""
@@ -59,22 +61,28 @@ class HazardModel:
         return cls(*spark.read.schema(_MODEL_SCHEMA).parquet(path).first())
 
 
-def fit_hazard_model(points: DataFrame) -> HazardModel:
+def fit_hazard_model(points: DataFrame, cells_per_decade: int | None = 20, max_iterations: int = 100) -> HazardModel:
     """A logistic regression of ``hazardous``, piecewise linear in the axes; even odds if there are no points.
 
     Neighbouring points of one class are first merged into a weighted one. That takes a single pass,
-    and the many passes of the fit then read a table that hardly grows with the data.
+    and the many passes of the fit then read a table that hardly grows with the data. Neighbours share
+    a cell of a grid with ``cells_per_decade``; without one, only equal points are merged. If
+    ``max_iterations`` are not enough, the model is not ``settled``.
     """
     if points.isEmpty():
         return HazardModel([], [], 0.0)
-    cell = (F.floor(F.col(axis) * _CELLS_PER_DECADE) for axis in AXES)
+    cell = (F.floor(F.col(axis) * cells_per_decade) if cells_per_decade else F.col(axis) + 0 for axis in AXES)
     centre = (F.avg(axis).alias(axis) for axis in AXES)
     merged = points.groupBy("hazardous", *cell).agg(F.count("*").alias("n"), *centre)
     terms = [*AXES, *(f"greatest({axis} - log10({knot}), 0)" for axis, knots in _KNOTS.items() for knot in knots)]
     features = array_to_vector(F.expr(f"array({', '.join(terms)})"))
     training = merged.select(features.alias("features"), F.col("hazardous").cast("double").alias("label"), "n")
-    fitted = LogisticRegression(family="binomial", weightCol="n", regParam=1e-4, maxIter=25, tol=1e-4).fit(training)
-    return HazardModel(terms, fitted.coefficients.toArray().tolist(), fitted.intercept)
+    regression = LogisticRegression(family="binomial", weightCol="n", regParam=1e-4, maxIter=max_iterations, tol=1e-4)
+    fitted = regression.fit(training)
+    settled = fitted.summary.totalIterations < max_iterations
+    if not settled:
+        log.warning("the hazard model has not settled after %d iterations", max_iterations)
+    return HazardModel(terms, fitted.coefficients.toArray().tolist(), fitted.intercept, settled)
 
 
 def report_quality(scored: DataFrame) -> Quality:

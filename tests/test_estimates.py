@@ -198,3 +198,20 @@ def test_diameters_follow_the_fitted_line_if_there_is_one(spark, magnitudes, est
     objects = [sized(25, 0), sized("25", 0), *(sized(h, 10 ** (3 - h / 5)) for h in magnitudes)]
     estimates = impute_diameters(frame(spark, [response(objects)]))
     assert tuples(estimates, "pos", "est_diameter_max_km") == [(0, estimate)]
+
+
+def test_even_the_oldest_day_has_a_say_in_the_forecast(spark):
+    history = [stored(str(n), day(-offset)) for offset in range(1, 500) for n in range(6 - offset // 100 + offset % 3)]
+    forecasts = [
+        tuples(forecast_counts(frame(spark, history + oldest), DayRange(DAY, day(9))), "expected")
+        for oldest in ([stored(on=day(-500))], [stored(str(n), day(-500)) for n in range(9)])
+    ]
+    assert forecasts[0] != forecasts[1]
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, small_tables, caplog):
+    points = to_points(dataset.approaches(spark, small_tables))
+    assert fit_clusters(points).settled and fit_hazard_model(points, cells_per_decade=None).settled
+    assert "not settled" not in caplog.text
+    assert not fit_clusters(points, max_passes=1).settled and not fit_hazard_model(points, max_iterations=1).settled
+    assert caplog.text.count("not settled") == 2
