@@ -94,7 +94,7 @@ def gaps(spark: SparkSession, args: Namespace) -> DataFrame:
     return warehouse_quality.missing_stretches(history, _all_raw_rows(spark, args), args.end or yesterday())
 
 
-@command("--run-log", "--raw", "--table", "--start", optional=["--end", "--warehouse", "--output"])
+@command("--run-log", "--raw", "--table", optional=["--start", "--end", "--warehouse", "--output"])
 def audit_runs(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the days on which the raw layer or the warehouse contradicts the run log."""
     runs, history = RunLog(spark, args.run_log).read(), chosen_warehouse(spark, args).read()

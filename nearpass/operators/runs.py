@@ -13,9 +13,11 @@ EXTRACT, LOAD, VERIFY = "extract", "load", "verify"
 SUCCESS, FAILURE = "success", "failed"
 
 
-def day_statuses(runs: DataFrame, days: Collection[date]) -> DataFrame:
+def day_statuses(runs: DataFrame, days: Collection[date] | DataFrame | None = None) -> DataFrame:
     """One row per day with the status of its latest extract, load and check; null if there was none.
 
+    ``days`` may also be a table with one row per ``feed_date``. By default they are all that the log holds.
+
     A day ``is_ready`` once its latest extract succeeded, ``is_pending`` until its latest load has, and
     ``is_verified`` once its latest check has.
     """
@@ -23,15 +25,21 @@ def day_statuses(runs: DataFrame, days: Collection[date]) -> DataFrame:
     def latest(stage: str) -> Column:
         return F.max(F.when(F.col("stage") == stage, F.struct("attempt", "run_id", "status")))["status"]
 
-    logged = (
-        runs.where(on_days("feed_date", days))
-        .groupBy("feed_date")
-        .agg(*(latest(stage).alias(f"{stage}_status") for stage in (EXTRACT, LOAD, VERIFY)))
-    )
+    stages = (EXTRACT, LOAD, VERIFY)
+    statuses = runs.groupBy("feed_date").agg(*(latest(stage).alias(f"{stage}_status") for stage in stages))
+    if isinstance(days, DataFrame):
+        statuses = days.join(statuses, "feed_date", "left")
+    elif days is not None:
+        logged = statuses.where(on_days("feed_date", days))
+        statuses = calendar(runs.sparkSession, days, "feed_date").join(logged, "feed_date", "left")
     return (
-        calendar(runs.sparkSession, days, "feed_date")
-        .join(logged, "feed_date", "left")
-        .withColumn("is_ready", F.col("extract_status").eqNullSafe(SUCCESS))
+        statuses.withColumn("is_ready", F.col("extract_status").eqNullSafe(SUCCESS))
         .withColumn("is_pending", ~F.col("load_status").eqNullSafe(SUCCESS))
         .withColumn("is_verified", F.col("verify_status").eqNullSafe(SUCCESS))
     )
+
+
+def of_ready_days(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """The raw rows of every day whose latest extract succeeded."""
+    one_per_day = day_statuses(runs).where("is_ready").select("feed_date")
+    return raw.join(F.broadcast(one_per_day), "feed_date", "left_semi").select(*raw.columns)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearpass.functions.comparisons import explode_names_where
+from nearpass.functions.dates import on_days
 from nearpass.operators.cleaning import warehouse_cast
 from nearpass.operators.runs import day_statuses
 from nearpass.schemas import KEY
@@ -14,11 +15,12 @@ from nearpass.schemas import KEY
 _COUNTS = ["n_raw_rows", "n_own_keys", "n_stored_keys"]
 
 
-def audit_runs(runs: DataFrame, raw: DataFrame, history: DataFrame, days: Collection[date]) -> DataFrame:
+def audit_runs(runs: DataFrame, raw: DataFrame, history: DataFrame, days: Collection[date] | None = None) -> DataFrame:
     """One row per day and ``finding`` in which the data contradicts the latest logged runs.
 
     The gate and the catch-up trust the log, so they would never notice these. A load is judged by its
-    day's own keys, those that no other raw day lists: only that load can have stored them.
+    day's own keys, those that no other raw day lists: only that load can have stored them. Unless
+    ``days`` are given, every day that the log or the raw layer holds is audited.
     """
     has_raw_rows, is_extracted, is_loaded = F.col("n_raw_rows") > 0, F.col("is_ready"), ~F.col("is_pending")
     findings = {
@@ -27,9 +29,10 @@ def audit_runs(runs: DataFrame, raw: DataFrame, history: DataFrame, days: Collec
         "stored_keys_without_load": (F.col("n_stored_keys") > 0) & ~is_loaded,
         "load_with_missing_keys": is_loaded & (F.col("n_stored_keys") < F.col("n_own_keys")),
     }
+    mentions = raw.selectExpr("feed_date", "true AS is_raw").union(runs.selectExpr("feed_date", "false"))
+    audited = mentions if days is None else mentions.where(on_days("feed_date", days))
     return (
-        day_statuses(runs, days)
-        .join(raw.groupBy("feed_date").agg(F.count("*").alias("n_raw_rows")), "feed_date", "left")
+        day_statuses(runs, audited.groupBy("feed_date").agg(F.count_if("is_raw").alias("n_raw_rows")))
         .join(_own_keys(raw, history), "feed_date", "left")
         .fillna(0, _COUNTS)
         .select("feed_date", explode_names_where(findings).alias("finding"), "extract_status", "load_status", *_COUNTS)

@@ -91,7 +91,7 @@ FROM days
 def run_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the raw layer or the warehouse contradicts the run log."""
     logged = dataset.run_log(spark, data_dir).read()
-    return runs.audit_runs(logged, dataset.raw(spark, data_dir), dataset.history(spark, data_dir), SCHEDULED_DAYS)
+    return runs.audit_runs(logged, dataset.raw(spark, data_dir), dataset.history(spark, data_dir))
 
 
 RUN_LOG_AUDIT_SQL = f"""
@@ -103,7 +103,8 @@ days AS (
            (SELECT count(*) FROM own_keys k WHERE k.feed_date = d.feed_date) AS n_own_keys,
            (SELECT count(*) FROM own_keys k SEMI JOIN approach_history USING ({sql.KEY})
             WHERE k.feed_date = d.feed_date) AS n_stored_keys
-    FROM {sql.calendar(SCHEDULED_DAYS, "feed_date")} d LEFT JOIN {sql.DAY_STATUSES} USING (feed_date)),
+    FROM (SELECT feed_date FROM run_log UNION SELECT feed_date FROM raw_approaches) d
+    LEFT JOIN {sql.DAY_STATUSES} USING (feed_date)),
 judged AS (
     SELECT *, CASE WHEN extract_status = 'success' THEN if(n_raw_rows = 0, 'extract_without_raw_rows', NULL)
                    WHEN n_raw_rows > 0 THEN 'raw_rows_without_extract' END AS finding FROM days

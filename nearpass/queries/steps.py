@@ -7,7 +7,7 @@ from nearpass.functions.dates import month_key
 from nearpass.operators import cleaning, feed
 from nearpass.operators.feed import APPROACH_FIELDS, ELEMENT_KEY, FETCH_KEY, WHOLE_RESPONSE
 from nearpass.operators.fetches import EMPTY, fetch_outcomes
-from nearpass.operators.runs import day_statuses
+from nearpass.operators.runs import day_statuses, of_ready_days
 from nearpass.operators.versions import current_counts
 from nearpass.queries import dataset, sql
 from nearpass.queries.dataset import LOAD_TIME, REPORT_DAYS, SCHEDULED_DAYS
@@ -132,14 +132,13 @@ WHERE load_status IS DISTINCT FROM 'success'
 
 
 def ready_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows of the scheduled days whose latest extract succeeded."""
-    ready = [day.feed_date for day in dataset.run_log(spark, data_dir).statuses(SCHEDULED_DAYS) if day.is_ready]
-    return dataset.raw_layer(spark, data_dir).read(ready)
+    """The raw rows of all days whose latest extract succeeded."""
+    return of_ready_days(dataset.raw(spark, data_dir), dataset.run_log(spark, data_dir).read())
 
 
 READY_ROWS_SQL = f"""
 SELECT {sql.BUSINESS}, feed_date FROM raw_approaches JOIN {sql.DAY_STATUSES} USING (feed_date)
-WHERE extract_status = 'success' AND {sql.between("feed_date", SCHEDULED_DAYS)}
+WHERE extract_status = 'success'
 """
 
 
