@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,29 +39,37 @@ def fetch_days(spark: SparkSession, service: FeedService, days: Collection[date]
     """Ask for each day on its own until a try succeeds, the retries are spent or no answer comes.
 
     A try succeeds if none of its responses timed out or has an error status; bodies are not looked
-    at here. Successes are landed before any failed day is asked for again, so they never wait for it.
+    at here. Successes are landed before each pause between tries, and in a single write if there is none.
     """
     results = {day: DayFetch(day) for day in sorted(days)}
-    to_ask = list(results)
+    to_ask, unlanded = list(results), []
     for try_number in range(1, service.retries + 2):
         if not to_ask:
             break
-        if try_number > 1:
+        if try_number > 1 and service.retry_delay_seconds:
+            _land(unlanded, landing)
+            unlanded = []
             time.sleep(service.retry_delay_seconds)
         answers = service.answer(spark, to_ask, try_number)
         verdicts = answers.groupBy("feed_date").agg(F.max("attempt"), F.bool_or(F.expr(IS_HTTP_ERROR))).collect()
         fetched = {day: attempt for day, attempt, failed in verdicts if not failed}
         to_ask = [day for day, _, failed in verdicts if failed]
         if fetched:
-            land_responses(answers.where(on_days("feed_date", fetched)), landing)
+            unlanded.append(answers.where(on_days("feed_date", fetched)))
         results |= {day: DayFetch(day, try_number, FETCHED, attempt) for day, attempt in fetched.items()}
         results |= {day: DayFetch(day, try_number, FAILED) for day in to_ask}
+    _land(unlanded, landing)
     for result in results.values():
         level = logging.INFO if result.outcome == FETCHED else logging.ERROR
         log.log(level, "fetch of %s: %s after %d tries", result.feed_date, result.outcome, result.n_tries)
     return list(results.values())
 
 
+def _land(answers: Collection[DataFrame], landing: str) -> None:
+    if answers:
+        land_responses(reduce(DataFrame.unionByName, answers), landing)
+
+
 def fetch_missing_days(service: FeedService, run_log: RunLog, days: Collection[date], landing: str) -> list[DayFetch]:
     """Fetch those of ``days`` whose latest extract did not succeed, or never ran."""
     missing = [status.feed_date for status in run_log.statuses(days) if not status.is_ready]

@@ -4,6 +4,7 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from nearpass.days import DayRange
@@ -58,21 +59,23 @@ FETCH_WITH_RETRIES_SQL = _fetch_report_sql(sql.calendar(FETCHED_DAYS, "feed_date
 def fetch_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every day that the run log does not show as extracted, and report what landed.
 
-    The feed at ``NEARPASS_FEED_URL`` is asked. Where none is set, the saved responses answer instead.
+    The feed at ``NEARPASS_FEED_URL`` is asked, and ``source`` is ``live_feed``. Where no address is set, nothing is
+    asked: the saved responses answer instead, and ``source`` is ``saved_responses``.
     """
     if os.environ.get(URL_VARIABLE):
-        service = HttpFeed.from_environment()
+        source, service = "live_feed", HttpFeed.from_environment()
     else:
         log.warning("%s is not set; saved responses answer in place of the feed", URL_VARIABLE)
-        service = SavedFeed(dataset.responses(spark, data_dir))
+        source, service = "saved_responses", SavedFeed(dataset.responses(spark, data_dir))
     landing = scratch_folder(spark, "landing")
     fetches = fetch_missing_days(service, dataset.run_log(spark, data_dir), ALL_DAYS, landing)
-    return landing_report(fetches, read_responses(spark, landing))
+    return landing_report(fetches, read_responses(spark, landing)).withColumn("source", F.lit(source))
 
 
-FETCH_LIVE_FEED_SQL = _fetch_report_sql(f"""(
+_NOT_EXTRACTED = f"""(
     SELECT feed_date FROM {sql.calendar(ALL_DAYS, "feed_date")} LEFT JOIN {sql.DAY_STATUSES} USING (feed_date)
-    WHERE extract_status IS DISTINCT FROM 'success')""")
+    WHERE extract_status IS DISTINCT FROM 'success')"""
+FETCH_LIVE_FEED_SQL = f"SELECT *, 'saved_responses' AS source FROM ({_fetch_report_sql(_NOT_EXTRACTED)})"
 
 
 def extract_feed_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,13 +42,17 @@ class FeedService(Protocol):
 
 
 def http_get(address: str, timeout_seconds: float) -> Reply:
-    """The status and the body of one request; neither after a timeout or a broken connection."""
+    """The status and the body of one request; neither after a timeout or a broken connection.
+
+    The body is decoded by the charset that it declares, or else as UTF-8. One that is no such text is never
+    patched up, and counts as a broken transfer.
+    """
     try:
         with urllib.request.urlopen(address, timeout=timeout_seconds) as response:
-            return response.status, response.read().decode("utf-8", errors="replace")
+            return response.status, response.read().decode(response.headers.get_content_charset("utf-8"))
     except urllib.error.HTTPError as error:
         return error.code, None
-    except (OSError, http.client.HTTPException):
+    except (OSError, http.client.HTTPException, UnicodeError, LookupError):
         return None, None
 
 

@@ -6,15 +6,17 @@ import urllib.error
 import urllib.parse
 import urllib.request
 import urllib.response
+from http.client import HTTPMessage
 
 import pytest
 
 from nearpass import DayRange, read_responses
 from nearpass.plans.extract import extract_days
 from nearpass.plans.fetch import fetch_days, fetch_missing_days
-from nearpass.sources.feed_service import HttpFeed, SavedFeed, http_get
+from nearpass.queries.feed import ALL_DAYS, fetch_live_feed
+from nearpass.sources.feed_service import URL_VARIABLE, HttpFeed, SavedFeed, http_get
 from nearpass.sources.responses import land_responses, read_json_files
-from tests.rows import DAY, body_of, data_files, day, frame, listed, response, run, tuples
+from tests.rows import DAY, body_of, data_files, day, frame, listed, response, run, tuples, write_file
 
 URL, KEY = "https://feed.example/feed", "made-up key"
 
@@ -58,12 +60,37 @@ def test_failures_of_a_request_become_statuses(monkeypatch, failure, reply):
     def urlopen(address, timeout):
         if failure:
             raise failure
-        return urllib.response.addinfourl(io.BytesIO("Ж".encode()), {}, address, 200)
+        return urllib.response.addinfourl(io.BytesIO("Ж".encode()), HTTPMessage(), address, 200)
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     assert http_get(URL, 30) == reply
 
 
+@pytest.mark.parametrize(
+    ("content_type", "reply"),
+    [
+        ("application/json; charset=ISO-8859-1", (200, "é")),
+        ("application/json", (None, None)),
+        ("application/json; charset=unheard-of", (None, None)),
+    ],
+)
+def test_a_body_is_decoded_as_declared_or_not_at_all(monkeypatch, content_type, reply):
+    headers = HTTPMessage()
+    headers["Content-Type"] = content_type
+    answer = urllib.response.addinfourl(io.BytesIO(b"\xe9"), headers, URL, 200)
+    monkeypatch.setattr(urllib.request, "urlopen", lambda address, timeout: answer)
+    assert http_get(URL, 30) == reply
+
+
+def test_with_an_address_the_query_asks_the_feed_and_says_so(spark, tmp_path, monkeypatch):
+    runs = [run(on, "extract", "failed" if on == DAY else "success") for on in ALL_DAYS]
+    write_file(tmp_path / "run_log.parquet", runs)
+    monkeypatch.setenv(URL_VARIABLE, URL)
+    monkeypatch.setattr(HttpFeed, "from_environment", lambda: scripted_feed(tmp_path, {str(DAY): [500]}))
+    report = fetch_live_feed(spark, str(tmp_path))
+    assert tuples(report, "feed_date", "n_tries", "outcome", "source") == [(DAY, 2, "fetched", "live_feed")]
+
+
 def test_failed_days_are_retried_three_times_and_only_successes_land(spark, tmp_path):
     feed = scripted_feed(tmp_path, {str(day(1)): [None, 429, 500], str(day(2)): [503] * 4})
     landing = str(tmp_path / "landing")
