@@ -9,14 +9,39 @@ SEALED_ROOT = "$[0]"
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _BEYOND_ASCII = r"\P{ASCII}|\\u(?!00[0-7])"
 
+# Deeper variants would overflow the stack, and the parser's limit on keys cannot be raised.
+_MAX_DEPTH, _MAX_KEY_LENGTH = 1_000, 50_000
+_NO_LIMIT = 2**31 - 1
+PARSER_LIMITS = f"{_MAX_DEPTH - 1} levels of nesting or {_MAX_KEY_LENGTH} characters per key"
+
 
 def parse_sealed(text: str) -> str:
     """Parse a text into a variant that holds its value at ``SEALED_ROOT``; null if it is no JSON.
 
     Spark's parser stops after the first value and ignores whatever follows. Parsing
     ``[text, hash of text]`` instead lets ``is_one_object`` see that the whole text was consumed.
+    A text that the fast parser refuses is parsed again, without its limits on numbers and strings.
     """
-    return f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
+    sealed = f"concat('[', {text}, ',', string(xxhash64({text})), ']')"
+    return f"coalesce(try_parse_json({sealed}), CAST({_from_json(sealed, 'array<variant>', _MAX_DEPTH)} AS variant))"
+
+
+def is_beyond_limits(text: str) -> str:
+    """Whether a text is one valid JSON object, but exceeds ``PARSER_LIMITS``. Skipping a value needs no recursion."""
+
+    def can_be_skipped(value: str, depth: int) -> str:
+        wrapped = f"""concat('{{"value":', {value}, ',"seal":', string(xxhash64({text})), '}}')"""
+        return f"({_from_json(wrapped, 'seal bigint', depth)}.seal <=> xxhash64({text}))"
+
+    with_short_keys = rf"""regexp_replace({text}, r'"[^"\\\x00-\x1F]{{{_MAX_KEY_LENGTH},}}+"(?=\s*:)', '""')"""
+    is_valid = rf"{text} RLIKE r'\A\s*\{{' AND {can_be_skipped(with_short_keys, _NO_LIMIT)}"
+    return f"({is_valid} AND NOT {can_be_skipped(text, _MAX_DEPTH)})"
+
+
+def _from_json(text: str, data_type: str, depth: int) -> str:
+    return f"""from_json({text}, '{data_type}', map(
+        'maxNestingDepth', '{depth}', 'maxNumLen', '{_NO_LIMIT}', 'maxStringLen', '{_NO_LIMIT}',
+        'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
 
 
 def is_one_object(sealed: str, text: str) -> str:

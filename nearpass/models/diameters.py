@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearpass.functions.variants import scalar_type
-from nearpass.operators.feed import ELEMENT_KEY, examine, sound_objects
+from nearpass.operators.feed import ELEMENT_KEY, MAGNITUDE, examine, sound_objects
 from nearpass.scratch import materialize
 
 
@@ -14,10 +13,8 @@ def impute_diameters(responses: DataFrame) -> DataFrame:
     Magnitude is logarithmic in brightness, so the logarithm of the diameter is fitted to it by least
     squares. Without two distinct magnitudes to learn from, the estimates are null.
     """
-    stated = "try_variant_get(element, '$.absolute_magnitude_h')"
-    magnitude = f"if({scalar_type(stated)} = 'number', try_cast({stated} AS double), NULL)"
     objects = materialize(
-        sound_objects(examine(responses, magnitude=magnitude))
+        sound_objects(examine(responses, magnitude=MAGNITUDE))
         .where(F.col("magnitude").isNotNull())
         .select(*ELEMENT_KEY, "neo_id", "magnitude", "diameter_max_km")
     )

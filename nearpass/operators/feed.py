@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearpass.functions.variants import (
+    PARSER_LIMITS,
     SEALED_ROOT,
     flag_to_int,
+    is_beyond_limits,
     is_non_object,
     is_one_object,
     is_present,
@@ -21,8 +23,10 @@ from nearpass.functions.variants import (
     parse_measure,
     parse_sealed,
     parse_text,
+    scalar_type,
     would_be_garbled,
 )
+from nearpass.operators.versions import first_per_key
 from nearpass.schemas import BUSINESS_COLUMNS, MEASURES
 
 ELEMENT_KEY = ("response_id", "pos")
@@ -80,11 +84,16 @@ FIELDS = {
 }
 APPROACH_FIELDS = {name: field for name, field in FIELDS.items() if field.source.startswith("approach.")}
 
+# The load ignores an element's brightness, and only a JSON number counts as one.
+_STATED_MAGNITUDE = "try_variant_get(element, '$.absolute_magnitude_h')"
+MAGNITUDE = f"if({scalar_type(_STATED_MAGNITUDE)} = 'number', try_cast({_STATED_MAGNITUDE} AS double), NULL)"
+
 _OWN_DAY = f"""concat('{DAY_INDEX}["', string(feed_date), '"]')"""
 
+_LIMIT_ERROR = f"raise_error(concat('response ', response_id, ' is valid JSON, but has more than {PARSER_LIMITS}'))"
 _RESPONSE_FAULT = f"""
     CASE WHEN {IS_HTTP_ERROR} THEN 'http_error'
-         WHEN NOT {is_one_object("document", "body")} THEN 'bad_json'
+         WHEN NOT {is_one_object("document", "body")} THEN if({is_beyond_limits("body")}, {_LIMIT_ERROR}, 'bad_json')
          WHEN {would_be_garbled("body")} THEN raise_error('start Spark in a UTF-8 locale, such as LC_ALL=C.UTF-8')
          WHEN objects IS NOT NULL THEN NULL
          WHEN {is_non_object("document", DAY_INDEX)} THEN 'bad_shape'
@@ -161,6 +170,16 @@ def flatten(responses: DataFrame) -> DataFrame:
     return sound_objects(examine(responses))
 
 
+def latest_magnitudes(responses: DataFrame) -> DataFrame:
+    """For each id but the empty one, the ``magnitude`` of the last sound object that was fetched with one."""
+    objects = examine_deliveries(responses, fetched_at="fetched_at", magnitude=MAGNITUDE)
+    # A filter would be pushed down and decode each element again for every check.
+    if_stated = "explode(if(reason IS NULL AND neo_id != '' AND magnitude IS NOT NULL, array(magnitude), NULL))"
+    stated = objects.selectExpr("neo_id", "fetched_at", *ELEMENT_KEY, f"{if_stated} AS magnitude")
+    latest_first = [F.desc(name) for name in ("fetched_at", *ELEMENT_KEY)]
+    return first_per_key(stated, ["neo_id"], latest_first).select("neo_id", "magnitude")
+
+
 def violations(responses: DataFrame) -> DataFrame:
     """Every response and element that would fail its day's extract, with the first reason that applies."""
     # A filter on the reason would be pushed down and decode each element again for every check.

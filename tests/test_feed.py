@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from nearpass.operators.feed import all_approaches, examine, flatten, violations
 from nearpass.operators.fetches import fetch_outcomes
@@ -197,3 +198,20 @@ def test_a_refetch_is_compared_with_the_last_usable_fetch(spark):
         (3, "moved", "changed", 1.0, 3.0),
         (3, "new", "added", None, 4.0),
     ]
+
+
+def with_ignored_field(value: str) -> dict:
+    return response(body=body_of([listed()])[:-1] + f', "ignored": {value}}}')
+
+
+def test_valid_json_beyond_the_fast_parser_is_read_all_the_same(spark):
+    valid, broken = ["9" * 3_000, f"[0.{'3' * 3_000}]"], ["9" * 3_000 + "x", "[" * 9_000 + "]" * 8_999]
+    responses = frame(spark, [with_ignored_field(value) for value in valid + broken])
+    assert tuples(flatten(responses), "neo_id") == [("a",)] * len(valid)
+    assert tuples(violations(responses), "reason") == [("bad_json",)] * len(broken)
+
+
+@pytest.mark.parametrize("value", ["[" * 9_000 + "]" * 9_000, json.dumps({"k" * 60_000: 1})], ids=["depth", "key"])
+def test_valid_json_that_cannot_be_read_names_the_limits(spark, value):
+    with pytest.raises(SparkRuntimeException, match="is valid JSON, but has more than 999 levels"):
+        violations(frame(spark, [with_ignored_field(value)])).collect()
