@@ -32,18 +32,18 @@ def stream_health(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.hours()
 
 
-@command("--raw", "--run-log", "--state", optional=["--layout", *_PACE, "--output"])
+@command("--raw", "--run-log", "--state", optional=[*_PACE, "--output"])
 def stream_gated(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load raw rows as they land, holding each day back until its extract has succeeded."""
-    job = GatedLoadStream(spark, args.raw, args.run_log, args.state, args.files_per_batch, args.layout)
+    job = GatedLoadStream(spark, args.raw, args.run_log, args.state, args.files_per_batch)
     job.run(args.interval)
     return job.approaches()
 
 
-@command("--versions", "--state", optional=["--layout", *_PACE, "--output"])
+@command("--versions", "--state", optional=[*_PACE, "--output"])
 def stream_current(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table with the current row of each approach."""
-    job = CurrentStateStream(spark, args.versions, args.state, args.files_per_batch, args.layout)
+    job = CurrentStateStream(spark, args.versions, args.state, args.files_per_batch)
     job.run(args.interval)
     return job.current()
 

@@ -3,11 +3,14 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nearpass.sources.files import Location
 
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether this is a local session, whose tasks see this machine's folders and memory."""
@@ -26,10 +29,23 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty shared folder that lasts until the application ends."""
+    """Make an empty shared folder that lasts until the enclosing ``scratch_scope`` ends, or else the application."""
+    if scope := _scope.get():
+        return scope.new_folder(label).uri
     return Location(spark, shared_root(spark)).temporary_folder(f"nearpass-{label}").uri
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that a block makes as soon as it ends, so that an endless job piles none up."""
+    with Location(spark, shared_root(spark)).staging_folder("nearpass-scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that instead.
 

@@ -15,6 +15,7 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = uri.rstrip("/")
+        self.name = self.uri.rpartition("/")[2]
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -42,6 +43,10 @@ class Location:
         """The number of files in and below this folder."""
         return self._files.getContentSummary(self._path).getFileCount()
 
+    def size(self) -> int:
+        """The bytes in and below this folder; none if it does not exist."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def make_folder(self) -> None:
         """Create this folder and its parents, if absent."""
         self._files.mkdirs(self._path)
@@ -68,18 +73,19 @@ class Location:
 
     def temporary_folder(self, prefix: str) -> Location:
         """Make a new folder in this one, which is removed when the application ends."""
-        folder = self._new_folder(prefix)
+        folder = self.new_folder(prefix)
         folder._files.deleteOnExit(folder._path)
         return folder
 
     @contextmanager
     def staging_folder(self, prefix: str) -> Iterator[Location]:
         """Make a new folder in this one for a block. It is removed afterwards, unless the block fails."""
-        folder = self._new_folder(prefix)
+        folder = self.new_folder(prefix)
         yield folder
         folder._files.delete(folder._path, True)
 
-    def _new_folder(self, prefix: str) -> Location:
+    def new_folder(self, prefix: str) -> Location:
+        """Make a folder in this one, under a name that no other has."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         folder.make_folder()
         return folder

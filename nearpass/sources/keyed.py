@@ -1,8 +1,8 @@
 """A stored table with one row per approach, which changes by merging rows into it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructType
 
 from nearpass.functions.dates import month_key
@@ -17,13 +17,14 @@ class KeyedTable:
 
     A merge rewrites every partition that it has rows for, and no other. Months make fewer files. Days
     suit a large table, where a daily load should not rewrite the rest of its month. A table that
-    already has rows keeps the ``layout`` that it was written with.
+    already has rows keeps the ``layout`` that it was written with. Replaced files move to ``<path>_retired``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: str = BY_MONTH):
+        with_month, retired = schema_of(schema, approach_month=IntegerType()), f"{path.rstrip('/')}_retired"
         tables = {
-            BY_MONTH: PartitionedTable(spark, path, schema_of(schema, approach_month=IntegerType()), MONTH, KEY),
-            BY_DAY: PartitionedTable(spark, path, schema, DATE, ["neo_id"]),
+            BY_MONTH: PartitionedTable(spark, path, with_month, MONTH, KEY, retired),
+            BY_DAY: PartitionedTable(spark, path, schema, DATE, ["neo_id"], retired),
         }
         self._columns = schema.names
         self._table = next((table for table in tables.values() if table.exists()), tables[layout])
@@ -32,10 +33,6 @@ class KeyedTable:
         """All rows, one per key."""
         return self._table.snapshot().select(*self._columns)
 
-    def upsert(self, rows: DataFrame, order: Sequence[Column | str]) -> None:
-        """Per key, keep the first in ``order`` of the stored and the given rows."""
-        self._table.upsert(self._conform(rows), KEY, order)
-
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``rows`` belong to by ``combine(their stored rows, rows)``."""
         self._table.merge(self._conform(rows), lambda stored, given: self._conform(combine(stored, given)))

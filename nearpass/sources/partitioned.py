@@ -6,7 +6,7 @@ Plain Parquet has no transactions, so a table must have only one writer at a tim
 import logging
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,19 +30,30 @@ class ConcurrentWriteError(RuntimeError):
 class PartitionedTable:
     """Snappy Parquet under ``path``, one folder per value of ``partition``, files sorted by ``sort_by``.
 
-    The partition column is a day, month, year or batch number and is never null.
+    The partition column is a day, month, year or batch number and is never null. A large table names a folder
+    for ``retired`` partitions. Its rewrites then move folders instead of copying rows, and the old ones are kept
+    there for its owner to expire.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str, sort_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition: str,
+        sort_by: Sequence[str] = (),
+        retired: str | None = None,
+    ):
         self.spark = spark
         self.root = Location(spark, path)
         self.schema = schema
         self.partition = partition
         self.sort_by = sort_by
+        self.retired = retired and Location(spark, retired)
 
     def exists(self) -> bool:
         """Whether any partition is stored, or waits in a stopped rewrite."""
-        return any(table.partitions() for table in (self, *map(self._staged, self._pending_rewrites())))
+        return bool(self.snapshot_partitions())
 
     def partitions(self) -> set[str]:
         """The stored values of the partition column, as text."""
@@ -64,9 +75,14 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.root.uri)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def snapshot(self) -> DataFrame:
-        """All rows, as they will be once any stopped rewrite is finished."""
-        return self.with_pending_rewrites(self.read())
+    def snapshot(self, partitions: Collection | None = None) -> DataFrame:
+        """The rows of ``read``, as they will be once any stopped rewrite is finished."""
+        return self.with_pending_rewrites(self.read(partitions), partitions)
+
+    def snapshot_partitions(self, among: Collection | None = None) -> set[str]:
+        """The partitions that ``snapshot`` would find, as text."""
+        tables = (self, *map(self._staged, self._pending_rewrites()))
+        return set().union(*(table.partitions() if among is None else table._stored_among(among) for table in tables))
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that they make few, well-sized files. A large partition is split over many tasks.
@@ -92,7 +108,11 @@ class PartitionedTable:
         After a stop, the same call repairs the table. For rows read from it, use ``rewrite``.
         """
         self._write(self.distribute(rows.select(*self.schema.names)), "overwrite")
-        for value in self._stored_among(emptied):
+        self.empty(emptied)
+
+    def empty(self, partitions: Collection) -> None:
+        """Leave these partitions without rows."""
+        for value in self._stored_among(partitions):
             no_rows = literal_rows(self.spark, [], self.schema).drop(self.partition)
             no_rows.write.mode("overwrite").parquet(self._folder(value).uri)
 
@@ -101,16 +121,19 @@ class PartitionedTable:
         others = [name for name in self.schema.names if name != self.partition]
         self._write(rows.select(*others).hint("rebalance").withColumn(self.partition, F.lit(value)), "overwrite")
 
-    def rewrite(self, rows: DataFrame, read_at: Mapping[str, int] | None = None) -> None:
+    def rewrite(self, rows: DataFrame, read_at: Mapping[str, int] | None = None, seal: bool = False) -> None:
         """Replace partitions by rows that were derived from them, without risk of losing any.
 
-        Spark swaps a partition by dropping the old folder before it moves the new one in. The new
-        rows are therefore stored aside first, where ``finish_rewrites`` finds them after a stop.
-        Given the ``file_counts`` that the rows were ``read_at``, nothing is swapped if one has changed.
+        An old folder has to give way before the new one can take its place. The new rows are therefore
+        stored aside first, where ``finish_rewrites`` finds them after a stop. Given the ``file_counts``
+        that the rows were ``read_at``, nothing is swapped if one has changed. A ``seal`` is set while
+        the files are still aside, so it covers none of another writer.
         """
         with self.root.staging_folder(_REWRITE) as staging:
             staged = self._staged(staging)
             staged.append(rows)
+            for value, n_files in staged.file_counts(staged.partitions() if seal else ()).items():
+                staged.seal(value, n_files)
             is_outdated = read_at is not None and not self.file_counts(staged.partitions()).items() <= read_at.items()
             if not is_outdated:
                 (staging / _PENDING).make_marker()
@@ -126,11 +149,11 @@ class PartitionedTable:
             log.warning("finished a stopped rewrite of %s; %s is no longer needed", self.root.uri, staging.uri)
         return bool(pending)
 
-    def with_pending_rewrites(self, stored: DataFrame) -> DataFrame:
+    def with_pending_rewrites(self, stored: DataFrame, partitions: Collection | None = None) -> DataFrame:
         """The ``stored`` rows of this table, with the partitions of a stopped rewrite put in their place."""
         for staged in map(self._staged, self._pending_rewrites()):
             replaced = F.col(self.partition).cast("string").isin(staged.partitions())
-            stored = stored.where(~replaced).unionByName(staged.read())
+            stored = stored.where(~replaced).unionByName(staged.read(partitions))
         return stored
 
     def merge(
@@ -150,17 +173,15 @@ class PartitionedTable:
         else:
             self.overwrite(combine(literal_rows(self.spark, [], self.schema), rows))
 
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = (), touched: Collection | None = None
-    ) -> None:
-        """Per key, keep the first in ``order`` of the stored and the given rows; a given one on a tie.
+    def upsert(self, rows: DataFrame, key: Sequence[str], touched: Collection | None = None) -> None:
+        """Insert rows, one per key, in place of any stored ones with the same keys.
 
         The partition must follow from the key. Repeating the call, as after a stop, is harmless.
         """
 
         def winners(stored: DataFrame, given: DataFrame) -> DataFrame:
             both = given.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
-            return first_per_key(both, key, [*order, "_stored"])
+            return first_per_key(both, key, ["_stored"])
 
         self.merge(rows.select(*self.schema.names), winners, touched)
 
@@ -168,6 +189,11 @@ class PartitionedTable:
         """The number of files in each of these partitions that is stored. Every append raises it."""
         return {value: self._folder(value).count_files() for value in self._stored_among(partitions)}
 
+    def volume(self, value: object) -> tuple[int, int]:
+        """The number of data files in a partition, and its bytes."""
+        folder = self._folder(value)
+        return sum(name.endswith(".parquet") for name in folder.names()), folder.size()
+
     def seal(self, value: object, n_files: int) -> None:
         """Mark a partition as it was with ``n_files``. Any write since then, from wherever, breaks the seal."""
         # The marker counts the folder's files, itself included. An append adds to them; an overwrite drops it.
@@ -202,5 +228,17 @@ class PartitionedTable:
         return [staging for staging in stagings if (staging / _PENDING).exists()]
 
     def _apply(self, staging: Location) -> None:
-        self._write(self._staged(staging).read(), "overwrite")
+        staged = self._staged(staging)
+        if self.retired:
+            self._switch_to(staged, self.retired / staging.name.removeprefix("_"))
+        else:
+            self._write(staged.read(), "overwrite")
         (staging / _PENDING).move_to(staging / _APPLIED)
+
+    def _switch_to(self, staged: "PartitionedTable", retired: Location) -> None:
+        for value in sorted(staged.partitions()):
+            live = self._folder(value)
+            if live.exists():
+                live.move_to(retired / live.name)
+            staged._folder(value).move_to(live)
+        log.info("the files that %s no longer needs are kept in %s", self.root.uri, retired.uri)

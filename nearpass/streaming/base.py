@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
 from nearpass.schemas import schema_of
+from nearpass.scratch import scratch_scope
 from nearpass.sources.files import Location
 from nearpass.sources.partitioned import PartitionedTable
 
@@ -37,6 +38,24 @@ class BatchLog:
         return self._table.read().drop("batch_id")
 
 
+class LastBatch:
+    """The latest batch that got past some step, as the name of a single marker file."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Location(spark, path)
+
+    def is_at(self, batch_id: int) -> bool:
+        """Whether this batch got past the step in an earlier try."""
+        return (self._folder / str(batch_id)).exists()
+
+    def advance_to(self, batch_id: int) -> None:
+        """Note that a new batch got past the step."""
+        if earlier := self._folder.names():
+            (self._folder / earlier[0]).move_to(self._folder / str(batch_id))
+        else:
+            (self._folder / str(batch_id)).make_marker()
+
+
 class DayMarks:
     """A growing set of days, as one marker file each. Its size follows the calendar, not the number of batches."""
 
@@ -76,7 +95,7 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at an ``interval`` such as ``"1 minute"``; without one, stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.source().writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = self.source().writeStream.foreachBatch(self._process_in_scope).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def run(self, interval: str | None = None) -> None:
@@ -93,3 +112,7 @@ class StreamJob(ABC):
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
         return reader.parquet(path)
+
+    def _process_in_scope(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.process(batch, batch_id)

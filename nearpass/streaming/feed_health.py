@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 
 from nearpass.functions.dates import hour_start, utc_day
-from nearpass.functions.variants import is_one_object, parse_sealed
+from nearpass.functions.variants import is_beyond_limits, is_one_object, parse_sealed
 from nearpass.schemas import schema_of
 from nearpass.scratch import cached
 from nearpass.sources.partitioned import PartitionedTable
 from nearpass.sources.responses import LANDING_SCHEMA, spread_for_parsing
 from nearpass.streaming.base import StreamJob
+from nearpass.streaming.state import WinnerTable
 
 _TROUBLES = ("timeouts", "rate_limited", "other_errors", "bad_json")
 _FACTS_SCHEMA = schema_of(
-    response_id=LongType(), hour_start=TimestampType(), trouble=StringType(), body_bytes=LongType(), day=DateType()
+    response_id=LongType(), hour=LongType(), trouble=StringType(), body_bytes=LongType(), day=DateType()
 )
 _HOURS_SCHEMA = schema_of(
     hour_start=TimestampType(),
@@ -31,11 +32,11 @@ def response_facts(responses: DataFrame) -> DataFrame:
         CASE WHEN http_status IS NULL THEN 'timeouts'
              WHEN http_status = 429 THEN 'rate_limited'
              WHEN http_status >= 400 THEN 'other_errors'
-             WHEN NOT {is_one_object("document", "body")} THEN 'bad_json'
+             WHEN NOT {is_one_object("document", "body")} AND {is_beyond_limits("body")} IS NOT TRUE THEN 'bad_json'
         END""")
     return responses.withColumn("document", F.expr(parse_sealed("body"))).select(
         "response_id",
-        hour_start("fetched_at").alias("hour_start"),
+        F.unix_seconds(hour_start("fetched_at")).alias("hour"),
         trouble.alias("trouble"),
         F.coalesce(F.octet_length("body"), F.lit(0)).cast("long").alias("body_bytes"),
         utc_day("fetched_at").alias("day"),
@@ -43,19 +44,19 @@ def response_facts(responses: DataFrame) -> DataFrame:
 
 
 def hourly_health(facts: DataFrame) -> DataFrame:
-    """Responses, troubles and bytes per hour. A repeated response counts once."""
+    """Responses, troubles and bytes per hour, from one row of facts per response."""
     troubles = (F.count_if(F.col("trouble") == trouble).alias(f"n_{trouble}") for trouble in _TROUBLES)
-    per_hour = facts.distinct().groupBy("day", "hour_start")
+    per_hour = facts.groupBy("day", F.timestamp_seconds("hour").alias("hour_start"))
     return per_hour.agg(F.count("*").alias("n_responses"), *troubles, F.sum("body_bytes").alias("body_bytes"))
 
 
 class FeedHealthStream(StreamJob):
-    """Stores a few facts per response and recounts the days that a batch touches, however late it is."""
+    """Stores a few facts per response and recounts the hours that a batch touches, however late it is."""
 
     def __init__(self, spark: SparkSession, landing: str, folder: str, files_per_batch: int | None = None):
         super().__init__(spark, folder, files_per_batch)
         self.landing = landing
-        self._facts = PartitionedTable(spark, f"{folder}/facts", _FACTS_SCHEMA, "day", ["response_id"])
+        self._facts = WinnerTable(spark, f"{folder}/facts", _FACTS_SCHEMA, "day", ["hour", "response_id"], ["trouble"])
         self._hours = PartitionedTable(spark, f"{folder}/hours", _HOURS_SCHEMA, "day")
 
     def source(self) -> DataFrame:
@@ -63,10 +64,12 @@ class FeedHealthStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(response_facts(spread_for_parsing(batch))) as facts:
-            self._facts.append(facts)
-            touched = self._facts.partitions_of(facts)
-        self._hours.overwrite(hourly_health(self._facts.read(touched)))
+            self._facts.add(facts)
+            day_of_hour = dict(facts.select("hour", "day").distinct().collect())
+        days = set(day_of_hour.values())
+        touched = self._facts.read(days).where(F.expr(f"hour IN ({', '.join(map(str, day_of_hour)) or 'NULL'})"))
+        self._hours.upsert(hourly_health(touched), ["hour_start"], touched=days)
 
     def hours(self) -> DataFrame:
         """The stored figures, one row per clock hour with responses."""
-        return self._hours.read().drop("day")
+        return self._hours.snapshot().drop("day")

@@ -1,5 +1,6 @@
 """Load feed responses into the warehouse as they land."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -38,6 +39,7 @@ class FeedLoadStream(StreamJob):
         self._faults = BatchLog(self.spark, f"{folder}/faults", _FAULTS_SCHEMA)
         self._quarantine = BatchLog(self.spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
         self._days_seen = DayMarks(self.spark, f"{folder}/days")
+        self._days_passed = DayMarks(self.spark, f"{folder}/days_with_{min_rows}_rows")
 
     def source(self) -> DataFrame:
         return self.read_files(self.landing, LANDING_SCHEMA)
@@ -54,7 +56,7 @@ class FeedLoadStream(StreamJob):
             self.warehouse.note_load_number(max(last_id_per_day.values()))
             self.warehouse.append(stamp_version(accepted, F.col("fetched_at")).withColumnRenamed("response_id", "_seq"))
         self._days_seen.add(batch_id, last_id_per_day)
-        verify_days(self.warehouse, last_id_per_day.keys(), self.min_rows)
+        self._days_passed.add(batch_id, last_id_per_day.keys() - self._short_among(last_id_per_day))
 
     def quarantined(self) -> DataFrame:
         """The faulty responses, each with the reason of its first fault."""
@@ -62,7 +64,12 @@ class FeedLoadStream(StreamJob):
 
     def short_days(self) -> list[date]:
         """Verify all requested days seen so far, and return those that still have too few rows."""
-        counts = verify_days(self.warehouse, self._days_seen.read().keys(), self.min_rows)
+        return self._short_among(self._days_seen.read())
+
+    def _short_among(self, days: Iterable[date]) -> list[date]:
+        """No key is ever removed, so a day that once had enough rows is not counted again."""
+        doubtful = set(days) - self._days_passed.read().keys()
+        counts = verify_days(self.warehouse, doubtful, self.min_rows) if doubtful else {}
         return [day for day, count in counts.items() if count < self.min_rows]
 
 

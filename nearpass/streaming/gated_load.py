@@ -5,41 +5,33 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, IntegerType
 
-from nearpass.functions.dates import on_days
+from nearpass.functions.dates import month_key, on_days
 from nearpass.operators.cleaning import survivor_order, warehouse_cast
 from nearpass.operators.runs import EXTRACT, SUCCESS
-from nearpass.schemas import CLEAN_SCHEMA, RAW_SCHEMA, RUN_LOG_SCHEMA, schema_of
-from nearpass.sources.keyed import BY_MONTH, KeyedTable
+from nearpass.schemas import CLEAN_SCHEMA, KEY, MONTH, RAW_SCHEMA, RUN_LOG_SCHEMA, schema_of
 from nearpass.sources.partitioned import PartitionedTable
 from nearpass.streaming.base import DayMarks, StreamJob
+from nearpass.streaming.state import WinnerTable
 
 log = logging.getLogger(__name__)
 
-_TABLE_SCHEMA = schema_of(CLEAN_SCHEMA, feed_date=DateType())
+_TABLE_SCHEMA = schema_of(CLEAN_SCHEMA, feed_date=DateType(), approach_month=IntegerType())
 
 
 class GatedLoadStream(StreamJob):
     """Keeps one cleaned row per key from the released days, whichever of the two streams comes first.
 
     A stream-to-stream join would keep every raw row in state for good, each day in a single task.
-    Here only the rows of unreleased days are stored, and they are read back once.
+    Here only the rows of unreleased days are stored, and only until they are released.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        raw: str,
-        run_log: str,
-        folder: str,
-        files_per_batch: int | None = None,
-        layout: str = BY_MONTH,
-    ):
+    def __init__(self, spark: SparkSession, raw: str, run_log: str, folder: str, files_per_batch: int | None = None):
         super().__init__(spark, folder, files_per_batch)
         self.raw = raw
         self.run_log = run_log
-        self._table = KeyedTable(spark, f"{folder}/approaches", _TABLE_SCHEMA, layout)
+        self._table = WinnerTable(spark, f"{folder}/approaches", _TABLE_SCHEMA, MONTH, KEY, survivor_order())
         self._held = PartitionedTable(spark, f"{folder}/held", RAW_SCHEMA, "feed_date")
         self._releases = DayMarks(spark, f"{folder}/releases")
 
@@ -55,14 +47,16 @@ class GatedLoadStream(StreamJob):
         rows, is_released = batch.where("NOT is_release").drop("is_release"), on_days("feed_date", released)
         if any(day not in released for day, _ in arrivals):
             self._held.append(rows.where(~is_released))
-        set_free = self._held.read(day for day, released_by in released.items() if released_by == batch_id)
-        self._table.upsert(warehouse_cast(rows.where(is_released).unionByName(set_free)), survivor_order())
+        set_free = [day for day, released_by in released.items() if released_by == batch_id]
+        passing = rows.where(is_released).unionByName(self._held.read(set_free))
+        self._table.add(warehouse_cast(passing).withColumn(MONTH, month_key()))
+        self._held.empty(set_free)
         if held := self.held_days():
             log.warning("waiting for a successful extract of %s", ", ".join(map(str, held)))
 
     def approaches(self) -> DataFrame:
         """The stored table: one row per key, with the requested day that it came from."""
-        return self._table.read()
+        return self._table.read().drop(MONTH)
 
     def held_days(self) -> list[date]:
         """The days whose rows have arrived but are still held back."""

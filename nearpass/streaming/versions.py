@@ -5,19 +5,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, ShortType, StringType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, ShortType, StringType, StructType
 
 from nearpass.days import month_of
 from nearpass.functions.dates import month_key, on_days
 from nearpass.functions.measures import is_hazardous
 from nearpass.operators.calendar import calendar, days_in
 from nearpass.operators.revisions import hazard_alerts
-from nearpass.operators.versions import current_rows, newest_first
+from nearpass.operators.versions import newest_first
 from nearpass.schemas import DATE, HISTORY_SCHEMA, MONTH, schema_of
-from nearpass.scratch import cached
-from nearpass.sources.keyed import BY_MONTH, KeyedTable
 from nearpass.sources.partitioned import PartitionedTable
-from nearpass.streaming.base import BatchLog, StreamJob
+from nearpass.streaming.base import BatchLog, LastBatch, StreamJob
+from nearpass.streaming.state import WinnerTable
 
 _KEY_SCHEMA = schema_of(neo_id=StringType(), close_approach_date=DateType())
 _FLAGS_SCHEMA = schema_of(_KEY_SCHEMA, _version=LongType(), _seq=LongType(), is_potentially_hazardous=ShortType())
@@ -34,27 +33,25 @@ _COUNTS_SCHEMA = schema_of(
 )
 
 
-class FlagMemory:
-    """The newest hazard flag that each batch brought for each key.
+class NewestVersions:
+    """The newest row that the batches so far brought for each key, in the columns of ``schema``.
 
-    A batch only appends, and one that runs again adds harmless copies. The table is partitioned by
-    month and sorted by date, so a later batch reads little besides the dates that it touches.
+    It is partitioned by month and sorted by date, so reading some dates touches little else.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = schema_of(_FLAGS_SCHEMA, batch_id=LongType(), approach_month=IntegerType())
-        self._table = PartitionedTable(spark, path, schema, MONTH, [DATE, "neo_id"])
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        with_month = schema_of(schema, approach_month=IntegerType())
+        self._table = WinnerTable(spark, path, with_month, MONTH, [DATE, "neo_id"], newest_first())
 
-    def add(self, batch: DataFrame, batch_id: int) -> set[date]:
-        """Store a batch's flags and return the dates that it touches."""
-        with cached(current_rows(batch.select(*_FLAGS_SCHEMA.names))) as flags:
-            self._table.append(flags.withColumns({"batch_id": F.lit(batch_id).cast("long"), MONTH: month_key()}))
-            return days_in(flags)
+    def add(self, batch: DataFrame) -> None:
+        """Take in a batch of versions."""
+        self._table.add(batch.withColumn(MONTH, month_key()))
 
-    def as_of(self, batch_id: int, days: Collection[date]) -> DataFrame:
-        """The flag of each key dated on ``days``, as it stood after a batch."""
-        flags = self._table.read({month_of(day) for day in days})
-        return current_rows(flags.where(on_days(DATE, days) & (F.col("batch_id") <= batch_id)).drop(MONTH))
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """One row for every key, or for those dated on ``days``."""
+        if days is None:
+            return self._table.read().drop(MONTH)
+        return self._table.read(set(map(month_of, days))).where(on_days(DATE, days)).drop(MONTH)
 
 
 class VersionStream(StreamJob):
@@ -74,19 +71,12 @@ class VersionStream(StreamJob):
 class CurrentStateStream(VersionStream):
     """Keeps a table with the current row of each key. An old version that arrives late changes nothing."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        versions: str,
-        folder: str,
-        files_per_batch: int | None = None,
-        layout: str = BY_MONTH,
-    ):
+    def __init__(self, spark: SparkSession, versions: str, folder: str, files_per_batch: int | None = None):
         super().__init__(spark, versions, folder, files_per_batch)
-        self._table = KeyedTable(spark, f"{folder}/current", HISTORY_SCHEMA, layout)
+        self._table = NewestVersions(spark, f"{folder}/current", HISTORY_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch, newest_first())
+        self._table.add(batch)
 
     def current(self) -> DataFrame:
         """The stored table, one row per key."""
@@ -100,13 +90,14 @@ class DailyVerificationStream(VersionStream):
 
     def __init__(self, spark: SparkSession, versions: str, folder: str, files_per_batch: int | None = None):
         super().__init__(spark, versions, folder, files_per_batch)
-        self._flags = FlagMemory(spark, f"{folder}/flags")
+        self._flags = NewestVersions(spark, f"{folder}/flags", _FLAGS_SCHEMA)
         self._counts = PartitionedTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, "approach_year")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._flags.add(batch, batch_id)
+        days = days_in(batch)
+        self._flags.add(batch)
         counts = (
-            self._flags.as_of(batch_id, days)
+            self._flags.read(days)
             .groupBy(DATE, F.year(DATE).alias("approach_year"))
             .agg(F.count("*").alias("n_current"), F.count_if(is_hazardous()).alias("n_hazardous"))
         )
@@ -126,12 +117,16 @@ class HazardAlertStream(VersionStream):
 
     def __init__(self, spark: SparkSession, versions: str, folder: str, files_per_batch: int | None = None):
         super().__init__(spark, versions, folder, files_per_batch)
-        self._flags = FlagMemory(spark, f"{folder}/flags")
+        self._flags = NewestVersions(spark, f"{folder}/flags", _FLAGS_SCHEMA)
         self._alerts = BatchLog(spark, f"{folder}/alerts", _ALERTS_SCHEMA)
+        self._alerted = LastBatch(spark, f"{folder}/alerted")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._flags.add(batch, batch_id)
-        self._alerts.write(batch_id, hazard_alerts(batch, standing=self._flags.as_of(batch_id - 1, days)))
+        # A batch that runs again may find its own flags stored, and must not work its alerts out from those.
+        if not self._alerted.is_at(batch_id):
+            self._alerts.write(batch_id, hazard_alerts(batch, standing=self._flags.read(days_in(batch))))
+            self._alerted.advance_to(batch_id)
+        self._flags.add(batch)
 
     def alerts(self) -> DataFrame:
         """The stored log of all alerts so far."""

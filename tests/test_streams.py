@@ -6,19 +6,25 @@ from pyspark.errors import StreamingQueryException
 
 from nearpass.queries import dataset, streams
 from nearpass.queries.dataset import HISTORY, RAW, RESPONSES, RUN_LOG, SCHEDULED_DAYS
-from nearpass.schemas import STAMPED_COLUMNS
+from nearpass.schemas import HISTORY_SCHEMA, STAMPED_COLUMNS
+from nearpass.scratch import materialize, shared_root
+from nearpass.sources.partitioned import PartitionedTable
 from nearpass.sources.responses import land_responses
-from nearpass.streaming import feed_load
+from nearpass.streaming import feed_load, state
 from nearpass.streaming.feed_health import FeedHealthStream
 from nearpass.streaming.feed_load import FeedLoadStream
 from nearpass.streaming.gated_load import GatedLoadStream
-from nearpass.streaming.versions import CurrentStateStream, DailyVerificationStream, HazardAlertStream
-from tests.compare import assert_matches_sql
+from nearpass.streaming.versions import CurrentStateStream, DailyVerificationStream, HazardAlertStream, NewestVersions
+from tests.compare import assert_matches_sql, executed_plans
 from tests.rows import DAY, NOON, data_files, day, frame, listed, raw, response, stored, tuples, write_file
 
 PARTS = 3
 
 
+def stored_rows(folder):
+    return sum(pq.read_metadata(path).num_rows for path in data_files(folder))
+
+
 @pytest.fixture
 def run_roughly(awkward_tables, tmp_path):
     """Land tables part by part. The job crashes after writing the second part, before that is noted as done."""
@@ -127,6 +133,7 @@ def test_rows_are_held_across_restarts_until_their_day_is_released(spark, raw_la
     assert restarted() == ([("a",)], [day(1)])
     run_log.record("extract", {DAY: False, day(1): True}, NOON)
     assert restarted() == ([("a",), ("b",)], [])
+    assert stored_rows(tmp_path / "state/held") == 0
 
 
 def test_a_running_stream_follows_a_warehouse_that_starts_empty(spark, warehouse, tmp_path):
@@ -140,3 +147,55 @@ def test_a_running_stream_follows_a_warehouse_that_starts_empty(spark, warehouse
         query.stop()
     job.run()
     assert tuples(job.alerts(), "_seq", "alert") == [(1, "raised"), (3, "cleared")]
+
+
+def test_small_batches_leave_the_rest_of_their_month_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "MAX_SMALL_FILES", 2)
+    job = CurrentStateStream(spark, "unused", str(tmp_path))
+    job.process(frame(spark, [stored(str(n), miss_distance_km=n / 7) for n in range(20_000)]), 0)
+    month = data_files(tmp_path)
+    for seq in range(2, 7):
+        job.process(frame(spark, [stored("0", seq=seq)]), seq)
+        assert month < data_files(tmp_path) and stored_rows(tmp_path) <= 20_002
+    assert tuples(job.current().groupBy("_seq").count()) == [(1, 19_999), (6, 1)]
+
+
+def test_state_stays_bounded_over_many_batches_on_the_same_keys(spark, tmp_path):
+    versions = NewestVersions(spark, str(tmp_path / "state"), HISTORY_SCHEMA)
+    for seq in range(20):
+        versions.add(frame(spark, [stored(str(n), seq=seq) for n in range(10)]))
+        assert len(data_files(tmp_path)) <= 1 + state.MAX_SMALL_FILES
+    assert tuples(versions.read(), "_seq") == [(19,)] * 10
+
+
+def test_state_survives_a_stop_while_it_is_tidied(spark, tmp_path, monkeypatch):
+    def stop_with_the_month_gone(table, staging):
+        table.empty([202608])
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(state, "MAX_SMALL_FILES", 0)
+    versions, batch = NewestVersions(spark, str(tmp_path / "state"), HISTORY_SCHEMA), frame(spark, [stored(seq=2)])
+    versions.add(frame(spark, [stored(), stored("b")]))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(PartitionedTable, "_apply", stop_with_the_month_gone)
+        versions.add(batch)
+    for _ in range(2):
+        assert tuples(versions.read([DAY]), "neo_id", "_seq") == [("a", 2), ("b", 1)]
+        versions.add(batch)
+
+
+def test_a_day_that_passed_is_not_counted_again(spark, warehouse, tmp_path):
+    job = FeedLoadStream("unused", warehouse, str(tmp_path / "state"), min_rows=2)
+    for batch_id, is_counted in enumerate([True, True, False]):
+        with executed_plans(spark) as plans:
+            job.process(frame(spark, [response([listed(str(batch_id))])]), batch_id)
+        assert any("n_current" in plan for plan in plans) == is_counted
+
+
+def test_a_batch_leaves_no_scratch_files(spark, tmp_path):
+    write_file(tmp_path / "versions/1.parquet", [stored()])
+    job, counts = CurrentStateStream(spark, str(tmp_path / "versions"), str(tmp_path / "state")), []
+    job.process = lambda batch, batch_id: counts.append(materialize(batch).count())
+    before = data_files(shared_root(spark))
+    job.run()
+    assert counts == [1] and data_files(shared_root(spark)) == before
