@@ -2,9 +2,9 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
 
 from nearpass.functions.measures import is_hazardous, known
 from nearpass.operators.versions import approaching_on, current_rows
@@ -22,9 +22,9 @@ _FIGURES_SCHEMA = schema_of(
     max_diameter_km=DoubleType(),
     avg_velocity_kmh=DoubleType(),
     refresh_number=IntegerType(),
+    applied=StringType(),
     approach_year=IntegerType(),
 )
-_PROGRESS_SCHEMA = schema_of(last_version=LongType(), last_load=LongType(), refresh_number=IntegerType())
 
 
 def summarize_days(history: DataFrame) -> DataFrame:
@@ -43,39 +43,38 @@ def summarize_days(history: DataFrame) -> DataFrame:
 
 
 class DailySummary:
-    """The summary under ``path``, beside a note of how far the history has been applied to it."""
+    """The summary under ``path``. Beside its figures, each date notes which loads were applied to them."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._figures = PartitionedTable(spark, f"{path}/figures", _FIGURES_SCHEMA, "approach_year")
-        self._progress = PartitionedTable(spark, f"{path}/progress", _PROGRESS_SCHEMA, "refresh_number")
 
     def read(self) -> DataFrame:
         """The figures per date, with the number of the refresh that last computed them."""
-        return self._figures.snapshot().drop("approach_year")
+        return self._figures.snapshot().drop("applied", "approach_year")
 
     def refresh(self, history: DataFrame) -> int | None:
-        """Recompute the dates that have rows not applied yet. Returns the refresh's number, if there are any.
+        """Recompute the dates whose loads are not those applied. Returns the refresh's number, if there are any.
 
-        Progress is noted last, so a refresh that was stopped is simply done again. Run it between
-        loads: one that is half stored would count as applied.
+        A row counts however late it comes, and whatever its version and load number. A date's note is stored with
+        its figures, so what a stopped refresh or a half-stored load left undone is done by the next refresh.
         """
-        done = max(map(int, self._progress.partitions()), default=0)
-        applied = self._progress.read([done]).select("last_version", "last_load").collect() if done else []
-        unapplied = history.where(_is_beyond(*applied[0])) if applied else history
-        touched = unapplied.groupBy(DATE).agg(F.max("_version"), F.max("_seq")).collect()
+        stored = self._figures.snapshot().select(DATE, "applied", "refresh_number").collect()
+        loads = _loads_per_day(history)
+        touched = dict(set(loads.collect()) - {row[:2] for row in stored})
         if not touched:
             return None
-        number, days = done + 1, [day for day, _, _ in touched]
-        figures = summarize_days(approaching_on(history, days) if applied else history)
+        number = max((row.refresh_number for row in stored), default=0) + 1
+        one_per_day = literal_rows(self._spark, touched.items(), loads.schema)
+        figures = summarize_days(approaching_on(history, touched) if stored else history)
+        figures = figures.join(F.broadcast(one_per_day), DATE)
         figures = figures.withColumns({"refresh_number": F.lit(number), "approach_year": F.year(DATE)})
-        self._figures.upsert(figures, [DATE], touched={day.year for day in days})
-        marks = [*applied, *(row[1:] for row in touched)]
-        self._progress.overwrite(literal_rows(self._spark, [(*map(max, zip(*marks)), number)], _PROGRESS_SCHEMA))
-        log.info("refresh %d of the daily summary recomputed %d dates", number, len(days))
+        self._figures.upsert(figures, [DATE], touched={day.year for day in touched})
+        log.info("refresh %d of the daily summary recomputed %d dates", number, len(touched))
         return number
 
 
-def _is_beyond(last_version: int, last_load: int) -> Column:
-    """A row is new if either number is: an old version can arrive late, in a new load."""
-    return (F.col("_version") > last_version) | (F.col("_seq") > last_load)
+def _loads_per_day(history: DataFrame) -> DataFrame:
+    """Each date's number of rows and a checksum of their loads. It reads three columns and shuffles only sums."""
+    checksum = F.sum(F.xxhash64("_version", "_seq").cast("decimal(28)"))
+    return history.groupBy(DATE).agg(F.concat_ws(":", F.count("*"), checksum).alias("applied"))
