@@ -19,9 +19,14 @@ def drop_null_keys(raw: DataFrame) -> DataFrame:
     return raw.dropna(subset=list(KEY))
 
 
+def has_bad_date() -> Column:
+    """Whether a raw row has a key whose date text names no real day as ``yyyy-MM-dd``."""
+    return F.col("neo_id").isNotNull() & F.col(DATE).isNotNull() & strict_date(F.col(DATE)).isNull()
+
+
 def bad_dates(raw: DataFrame) -> DataFrame:
-    """The rows that have a key, but whose date text names no real day as ``yyyy-MM-dd``."""
-    return drop_null_keys(raw).where(strict_date(F.col(DATE)).isNull())
+    """The rows that a load rejects for their date text."""
+    return raw.where(has_bad_date())
 
 
 def warehouse_cast(raw: DataFrame) -> DataFrame:

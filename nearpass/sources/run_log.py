@@ -3,24 +3,33 @@
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from nearpass.days import now
-from nearpass.functions.dates import on_days
 from nearpass.operators.runs import FAILURE, SUCCESS, day_statuses
 from nearpass.schemas import RUN_LOG_SCHEMA
 from nearpass.sources.files import Location
 from nearpass.sources.literal import literal_rows
 
 
+class _Tally(NamedTuple):
+    """The highest attempt of each day and stage and the highest id, as they were when the log had these files."""
+
+    files: list[str]
+    attempts: dict[tuple[date, str], int]
+    last_id: int
+
+
 class RunLog:
     """An append-only Parquet table with one row per try of a stage. It starts out empty."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._tally: _Tally | None = None
 
     def read(self) -> DataFrame:
         """All logged tries."""
@@ -55,13 +64,25 @@ class RunLog:
         """Log one more try of ``stage`` for each day, as having just ended in success or failure."""
         if not succeeded:
             return
-        day_in_question = F.when((F.col("stage") == stage) & on_days("feed_date", succeeded), F.col("feed_date"))
-        earlier = self.read().groupBy(day_in_question).agg(F.max("attempt"), F.max("run_id")).collect()
-        tries = {day: attempt for day, attempt, _ in earlier}
-        first_id = max((run_id for _, _, run_id in earlier), default=0) + 1
+        files, attempts, last_id = self._current_tally()
+        attempts = attempts | {(day, stage): attempts.get((day, stage), 0) + 1 for day in succeeded}
         ended_at = now()
         runs = [
-            (run_id, day, stage, tries.get(day, 0) + 1, SUCCESS if succeeded[day] else FAILURE, started_at, ended_at)
-            for run_id, day in enumerate(sorted(succeeded), first_id)
+            (run_id, day, stage, attempts[day, stage], SUCCESS if succeeded[day] else FAILURE, started_at, ended_at)
+            for run_id, day in enumerate(sorted(succeeded), last_id + 1)
         ]
-        self.append(literal_rows(self.spark, runs, RUN_LOG_SCHEMA))
+        literal_rows(self.spark, runs, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        if len(written := self._files()) == len(files) + 1:
+            self._tally = _Tally(written, attempts, last_id + len(runs))
+
+    def _current_tally(self) -> _Tally:
+        """The log is read again only if it has files that were not written here."""
+        files = self._files()
+        if self._tally and self._tally.files == files:
+            return self._tally
+        tries = self.read().groupBy("feed_date", "stage").agg(F.max("attempt"), F.max("run_id")).collect()
+        attempts = {(day, stage): attempt for day, stage, attempt, _ in tries}
+        return _Tally(files, attempts, max((run_id for *_, run_id in tries), default=0))
+
+    def _files(self) -> list[str]:
+        return [name for name in Location(self.spark, self.path).names() if not name.startswith("_")]
