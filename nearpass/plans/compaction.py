@@ -1,4 +1,4 @@
-"""Reclaim the space that superseded versions take up in the warehouse."""
+"""Take superseded versions out of the warehouse table."""
 
 import logging
 
@@ -36,13 +36,11 @@ def compact(warehouse: Warehouse, first_month: int, last_month: int, min_share:
     months = {month for month in warehouse.months() if first_month <= month <= last_month}
     # Files are counted before they are listed for reading, so that no load can slip in between unnoticed.
     read_at = warehouse.file_counts(months - warehouse.compacted_months(months))
-    warehouse.refresh()
     chosen = warehouse.read().where(F.col(MONTH).isin(list(read_at)))
     inventory = month_inventory(chosen).select(MONTH, "n_rows", "n_reclaimable").collect()
     warehouse.note_compacted({month: read_at[month] for month, _, n_spare in inventory if not n_spare})
     if bloated := {month: n_spare for month, n_rows, n_spare in inventory if n_spare > min_share * n_rows}:
-        warehouse.rewrite_months(current_rows(chosen.where(F.col(MONTH).isin(list(bloated)))), read_at)
-        warehouse.note_compacted(warehouse.file_counts(bloated))
+        warehouse.rewrite_months(current_rows(chosen.where(F.col(MONTH).isin(list(bloated)))), read_at, compacted=True)
 
     removed = {month: bloated.get(month, 0) for month in sorted(months)}
     for month, n_rows in removed.items():

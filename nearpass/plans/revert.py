@@ -1,7 +1,9 @@
 """Take back bad loads without deleting anything, by loading the values that they replaced once more."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,37 +13,67 @@ from nearpass.functions.comparisons import newest, same_values
 from nearpass.operators.calendar import days_in
 from nearpass.operators.cleaning import stamp_version
 from nearpass.schemas import BUSINESS_COLUMNS, KEY
+from nearpass.scratch import materialize
 from nearpass.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def replaced_values(history: DataFrame, is_bad: Column) -> DataFrame:
-    """For each key whose current row ``is_bad``, the values of its newest good row, if those differ."""
-    current, good = F.col("current"), F.col("good")
-    return (
-        history.groupBy(*KEY)
-        .agg(newest().alias("current"), newest(where=~is_bad).alias("good"))
-        .where(good.isNotNull() & ~same_values(current, good))
-        .select(*KEY, "good.*")
-        .select(*BUSINESS_COLUMNS)
-    )
+class Revert(NamedTuple):
+    """The load that undid a period, and the keys of that period that have no good values to go back to."""
+
+    number: int
+    n_restored: int
+    stranded: DataFrame
+
+
+class _Period(NamedTuple):
+    """Versions from ``since`` to ``until``, which the load ``number`` took back."""
+
+    number: int
+    since: int
+    until: int
+
+    def holds_row(self) -> Column:
+        return F.col("_version").between(self.since, self.until)
 
 
-def revert_loads(warehouse: Warehouse, since: datetime, until: datetime, load_time: datetime | None = None) -> int:
-    """Undo the loads made from ``since`` to ``until``, both included, by a new load. Returns its number.
+def revert_loads(warehouse: Warehouse, since: datetime, until: datetime, load_time: datetime | None = None) -> Revert:
+    """Undo the loads made from ``since`` to ``until``, both included, by a new load.
 
-    A key that was corrected after them keeps the correction. One that only they brought stays too,
-    since there is nothing to go back to. Running it again appends nothing.
+    Each of their keys goes back to its newest row outside all periods that were ever reverted, so periods may be
+    undone in any order. A key that was corrected after them keeps the correction. One that has no good row stays
+    as it is, and is reported. Running it again appends nothing.
     """
     load_time = load_time or now()
     if epoch_seconds(load_time) <= epoch_seconds(until):
         raise ValueError(f"a load at {load_time} cannot supersede those made until {until}")
-    warehouse.refresh()
-    is_bad = F.col("_version").between(epoch_seconds(since), epoch_seconds(until))
-    touched = warehouse.read(days_in(warehouse.read().where(is_bad)))
     (number,) = warehouse.reserve_load_numbers()
-    restored = stamp_version(replaced_values(touched, is_bad), load_time)
-    n_restored = warehouse.append(restored.withColumn("_seq", F.lit(number)))
+    period = _Period(number, epoch_seconds(since), epoch_seconds(until))
+    (warehouse.reverts / "_".join(map(str, period))).make_marker()
+    is_bad = _is_taken_back(sorted(_Period(*map(int, name.split("_"))) for name in warehouse.reverts.names()))
+
+    versions = warehouse.read(days_in(warehouse.read().where(period.holds_row())))
+    current, good = F.col("current"), F.col("good")
+    keys = versions.groupBy(*KEY).agg(
+        newest().alias("current"), newest(where=~is_bad).alias("good"), F.bool_or(period.holds_row()).alias("touched")
+    )
+    spoilt = materialize(keys.where(F.col("touched") & ~same_values(current, good)).select(*KEY, good))
+    restored = spoilt.where(good.isNotNull()).select(*KEY, "good.*").select(*BUSINESS_COLUMNS)
+    n_restored = warehouse.append(stamp_version(restored, load_time).withColumn("_seq", F.lit(number)))
     log.info("load %d into %s restored the earlier values of %d keys", number, warehouse.name, n_restored)
-    return number
+
+    stranded = spoilt.where(good.isNull()).select(*KEY)
+    if n_stranded := stranded.count():
+        log.warning("%d keys of %s have no good values to go back to, and stay as they are", n_stranded, warehouse.name)
+    return Revert(number, n_restored, stranded)
+
+
+def _is_taken_back(periods: Sequence[_Period]) -> Column:
+    """Whether a row lies in a reverted period, or was restored from a time that may have been reverted since."""
+    is_bad = F.lit(False)
+    for place, period in enumerate(periods):
+        is_bad |= period.holds_row()
+        if later := periods[place + 1 :]:
+            is_bad |= (F.col("_seq") == period.number) & (F.col("_version") >= min(other.since for other in later))
+    return is_bad

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import AtomicType, IntegerType, LongType
 
 from nearpass.days import month_of
 from nearpass.functions.dates import month_key
@@ -58,8 +58,11 @@ class Warehouse:
         self.current_view = f"{name}_current"
         self.path = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])["location"]
         self.rejected = PartitionedTable(spark, f"{self.path}_rejected", REJECTED_SCHEMA, "load_number")
-        self._files = PartitionedTable(spark, self.path, TABLE_SCHEMA, MONTH, KEY)
+        self._files = PartitionedTable(spark, self.path, TABLE_SCHEMA, MONTH, KEY, retired=f"{self.path}_retired")
         self._load_numbers = self._files.root / "_loads"
+        self._added_columns = self._files.root / "_columns"
+        self.reverts = self._files.root / "_reverts"
+        self._declare_added_columns()
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, root: str | None = None) -> "Warehouse":
@@ -99,8 +102,19 @@ class Warehouse:
         create_current_view(self.spark, self.current_view, self.name)
         return self.current_view
 
+    def add_column(self, name: str, data_type: AtomicType) -> None:
+        """Widen the table by a nullable column, unless it has it. Stored rows and loads that lack it hold null."""
+        if not re.fullmatch(r"[a-z]\w*", name, re.ASCII):
+            raise ValueError(f"expected a plain column name, got {name!r}")
+        if name not in self._files.schema.names:
+            # The marker lets an application without a lasting catalog find the column again.
+            number = len(self._added_columns.names())
+            (self._added_columns / f"{number:03d}-{name}-{data_type.simpleString()}").make_marker()
+            self._declare_added_columns()
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All stored versions, or those dated on ``days``, reading only the months that hold them."""
+        self.refresh()
         rows = self._files.with_pending_rewrites(self.spark.table(self.name))
         return rows if days is None else approaching_on(rows, days)
 
@@ -109,12 +123,13 @@ class Warehouse:
 
         Compacted months hold nothing else, so they need no shuffle, and any filter reaches their scan.
         """
+        versions = self.read(days)
         months = self.compacted_months(None if days is None else set(map(month_of, days)))
         compacted = self._files.read(months)
         # Their files are listed by now. Looking again rules out that a load slipped in before that.
         if not months or self.compacted_months(months) != months:
-            return current_rows(self.read(days))
-        others = current_rows(self.read(days).where(~F.col(MONTH).isin(months)))
+            return current_rows(versions)
+        others = current_rows(versions.where(~F.col(MONTH).isin(months)))
         return others.unionByName(compacted if days is None else approaching_on(compacted, days))
 
     def months(self) -> set[int]:
@@ -151,25 +166,30 @@ class Warehouse:
             (self._load_numbers / str(number)).make_marker()
 
     def import_versions(self, versions: DataFrame) -> int:
-        """Append a whole history, such as that of another system, and return the number of its rows.
-
-        They may span any number of months, so they are first shuffled into well-sized files.
-        """
+        """Append a whole history, such as that of another system, and return the number of its rows."""
         if self._load_numbers.exists():
             self.note_load_number(_highest_load_number(versions))
-        return self._insert(self._files.distribute(self._conform(versions)))
+        return self.append(versions)
 
     def append(self, versions: DataFrame) -> int:
         """Append a cleaned load, and return the number of its rows. Any null fails the whole write.
 
-        Cleaning has spread the rows evenly and a load spans few months, so this needs no shuffle.
+        The rows are ranged by month and key, so they make about one file per task and month, with separate keys.
         """
-        return self._insert(self._conform(versions))
+        self.finish_rewrites()
+        written = RowCounter()
+        # Writing by path keeps the order by key, which insertInto would replace with one by month alone.
+        self._files.append_as_distributed(written.watch(self._files.distribute(self._conform(versions))))
+        self._register_months()
+        return written.count
+
+    def rewrite_months(self, versions: DataFrame, read_at: Mapping[int, int], compacted: bool = False) -> None:
+        """Replace months by ``versions`` read from them, unless they have grown beyond those ``file_counts``.
 
-    def rewrite_months(self, versions: DataFrame, read_at: Mapping[int, int]) -> None:
-        """Replace months by ``versions`` read from them, unless they have grown beyond those ``file_counts``."""
+        Each row is written once. The months' old files move to the folder ``<table>_retired``.
+        """
         try:
-            self._files.rewrite(versions, {str(month): n_files for month, n_files in read_at.items()})
+            self._files.rewrite(versions, {str(month): n_files for month, n_files in read_at.items()}, seal=compacted)
         finally:
             self.spark.catalog.refreshTable(self.name)
 
@@ -181,8 +201,9 @@ class Warehouse:
     def refresh(self) -> None:
         """Take in what other applications wrote since this one last looked.
 
-        Spark keeps the list of a table's files, so a job that writes what it reads must call this first.
+        Spark keeps the list of a table's files. ``read`` and ``current`` call this, but plain SQL does not.
         """
+        self._declare_added_columns()
         self._register_months()
         self.spark.catalog.refreshTable(self.name)
 
@@ -195,15 +216,24 @@ class Warehouse:
             f"raise_error('{self.name} takes no null in {field.name}')) AS {field.name}"
             for field in HISTORY_SCHEMA
         )
-        return versions.selectExpr(*checked).withColumn(MONTH, month_key())
-
-    def _insert(self, rows: DataFrame) -> int:
-        self.finish_rewrites()
-        written = RowCounter()
-        # Writing by path keeps the order by key, which insertInto would replace with one by month alone.
-        self._files.append_as_distributed(written.watch(rows))
-        self._register_months()
-        return written.count
+        added = (
+            f"CAST({field.name if field.name in versions.columns else 'NULL'} AS {field.dataType.simpleString()}) "
+            f"AS {field.name}"
+            for field in self._files.schema
+            if field.name not in TABLE_SCHEMA.names
+        )
+        return versions.selectExpr(*checked, *added).withColumn(MONTH, month_key())
+
+    def _declare_added_columns(self) -> None:
+        noted = dict(marker.split("-")[1:] for marker in self._added_columns.names())
+        if noted.keys() <= set(self._files.schema.names):
+            return
+        declared = self.spark.table(self.name).columns
+        if missing := [f"{name} {data_type}" for name, data_type in noted.items() if name not in declared]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(missing)})")
+            if self.spark.catalog.tableExists(self.current_view):
+                self.create_current_view()
+        self._files.schema = schema_of(self.spark.table(self.name).schema)
 
     def _register_months(self) -> None:
         """Tell the catalog of all stored months, including any that a stopped job left unregistered."""

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date, datetime, timezone
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,8 @@ from pyspark.errors import ParseException, SparkRuntimeException
 
 from nearpass import DayRange, Warehouse
 from nearpass.days import epoch_seconds, now
+from nearpass.operators.feed import latest_magnitudes
+from nearpass.plans.backfill import backfill_column
 from nearpass.plans.compaction import compact
 from nearpass.plans.current_table import CurrentTable
 from nearpass.plans.daily_summary import DailySummary, summarize_days
@@ -20,8 +23,8 @@ from nearpass.queries import dataset
 from nearpass.reports import adhoc
 from nearpass.schemas import DATE, KEY, MONTH
 from nearpass.sources.partitioned import ConcurrentWriteError, PartitionedTable
-from tests.compare import plan_of
-from tests.rows import DAY, data_files, day, frame, stored, tuples, write_file
+from tests.compare import executed_plans, plan_of
+from tests.rows import DAY, LATER, data_files, day, frame, listed, response, stored, tuples, write_file
 
 JULY, SEPTEMBER = date(2026, 7, 31), date(2026, 9, 1)
 TWO_VERSIONS_A_MONTH = [stored(on=on, version=seq, seq=seq) for on in (JULY, DAY, SEPTEMBER) for seq in (1, 2)]
@@ -106,7 +109,7 @@ def test_ad_hoc_sql_answers_queries_but_no_commands(spark, warehouse):
     warehouse.append(frame(spark, TWO_VERSIONS_A_MONTH))
     question = f"WITH days AS (SELECT * FROM current_approaches WHERE {DATE} >= :first) SELECT count(*) FROM days;"
     assert tuples(adhoc.answer(spark, question, {"first": DAY})) == [(2,)]
-    assert tuples(adhoc.answer(spark, "SELECT today() = current_date() -- a comment")) == [(True,)]
+    assert tuples(adhoc.answer(spark, "SELECT today() -- a comment")) == [(now().date(),)]
     for command in (f"DROP TABLE {warehouse.name}", f"INSERT INTO {warehouse.name} TABLE approach_versions"):
         with pytest.raises(ParseException):
             adhoc.answer(spark, command)
@@ -262,3 +265,107 @@ def test_a_refresh_recomputes_only_touched_dates_and_equals_a_rebuild(spark, tmp
     assert [summary.refresh(history), summary.refresh(history)] == [2, None]
     assert tuples(summary.read(), DATE, "refresh_number") == [(DAY, 2), (day(1), 2), (day(2), 1), (day(400), 2)]
     assert tuples(summary.read().drop("refresh_number")) == tuples(summarize_days(history))
+
+
+def test_a_late_row_reaches_the_summary_whatever_its_numbers(spark, tmp_path):
+    summary, rows = DailySummary(spark, str(tmp_path)), [stored(version=200, seq=9), stored(on=day(1))]
+    summary.refresh(frame(spark, rows))
+    for count, late in enumerate([stored("lower in both"), stored("rest of a load", version=200, seq=9)], start=2):
+        rows.append(late)
+        summary.refresh(frame(spark, rows))
+        assert tuples(summary.read(), DATE, "n_approaches", "refresh_number") == [(DAY, count, count), (day(1), 1, 1)]
+
+
+@pytest.mark.parametrize("zone", ["Etc/GMT-14", "Etc/GMT+12"])
+def test_today_is_the_utc_day_in_any_session(spark, warehouse, zone):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", zone)
+    adhoc.register_views(session, warehouse.name)
+    assert tuples(adhoc.answer(session, "SELECT today()")) == [(now().date(),)]
+
+
+def test_readers_see_what_another_application_appended(spark, warehouse):
+    warehouse.append(frame(spark, [stored()]))
+    adhoc.register_views(spark, warehouse.name)
+    readers = [warehouse.read, warehouse.current, lambda: adhoc.answer(spark, "TABLE current_approaches")]
+    for count, read in enumerate(readers, start=1):
+        assert read().count() == count
+        write_file(Path(warehouse.path.removeprefix("file:")) / f"{MONTH}=202608/{count}.parquet", [stored(str(count))])
+        assert read().count() == count + 1
+
+
+def test_a_load_right_after_the_swap_is_not_taken_for_compacted(spark, warehouse, monkeypatch):
+    warehouse.import_versions(frame(spark, [stored(), stored(seq=2)]))
+    swap = PartitionedTable._apply
+
+    def swap_and_load(table, staging):
+        swap(table, staging)
+        warehouse.append(frame(spark, [stored(seq=3)]))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedTable, "_apply", swap_and_load)
+        compact(warehouse, 202608, 202608)
+    assert tuples(warehouse.current(), "_seq") == [(3,)]
+    assert compact(warehouse, 202608, 202608) == {202608: 1}
+
+
+def test_compaction_and_merge_write_their_rows_once(spark, warehouse, tmp_path):
+    warehouse.import_versions(frame(spark, TWO_VERSIONS_A_MONTH))
+    old_names, table = {path.name for path in data_files(warehouse.path)}, CurrentTable(spark, f"{tmp_path}/current")
+    table.merge(frame(spark, [stored()]))
+    for job in (lambda: compact(warehouse, 202607, 202609), lambda: table.merge(frame(spark, [stored("b")]))):
+        with executed_plans(spark) as plans:
+            job()
+        assert sum("InsertIntoHadoopFsRelationCommand" in plan for plan in plans) == 1
+    assert {path.name for path in data_files(f"{warehouse.path}_retired")} == old_names
+
+
+def test_a_wide_load_makes_few_files_with_separate_keys(spark, warehouse, medium_tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    load(dataset.raw(session, medium_tables), Warehouse(session, warehouse.name))
+    spans = []
+    for path in data_files(warehouse.path):
+        keys = [(path.parent.name, *key) for key in zip(*pq.ParquetFile(path).read(KEY).to_pydict().values())]
+        spans.append((keys[0], keys[-1]))
+    assert 64 <= len(spans) < 64 + len(warehouse.months())
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(sorted(spans)))
+
+
+@pytest.mark.parametrize("order", [(200, 300), (300, 200)])
+def test_periods_can_be_reverted_in_any_order(spark, warehouse, order):
+    def revert(version, at):
+        moment, load_time = (datetime.fromtimestamp(seconds, timezone.utc) for seconds in (version, at))
+        return tuples(revert_loads(warehouse, moment, moment, load_time).stranded, "neo_id")
+
+    rows = [stored(version=at, seq=at, name=name) for at, name in [(100, "good"), (200, "bad"), (300, "worse")]]
+    warehouse.import_versions(frame(spark, [*rows, stored("brought", version=200, seq=200)]))
+    assert {version: revert(version, at) for at, version in enumerate(order, 400)} == {200: [("brought",)], 300: []}
+    assert tuples(warehouse.current().where("neo_id = 'a'"), "name") == [("good",)]
+
+    # After a compaction, the restored row is all there is to go back to.
+    compact(warehouse, 202608, 202608)
+    warehouse.import_versions(frame(spark, [stored(version=500, seq=500, name="bad again")]))
+    assert revert(500, 600) == []
+    assert tuples(warehouse.current().where("neo_id = 'a'"), "name") == [("good",)]
+
+
+def test_a_new_column_is_filled_in_without_losing_a_version(spark, warehouse, tmp_path):
+    def bright(neo_id, magnitude, **fields):
+        return listed(neo_id, absolute_magnitude_h=magnitude, **fields)
+
+    warehouse.import_versions(frame(spark, [stored(), stored(seq=2), stored("a "), stored(""), stored("b", JULY)]))
+    view, july = warehouse.create_current_view(), data_files(f"{warehouse.path}/{MONTH}=202607")
+    latest = [bright("a", 1), bright("a", 2.5), bright("a", "3"), bright("a", 4, km="junk"), bright("", 5)]
+    responses = frame(spark, [response(latest, fetched_at=LATER), response([bright("a", 6), bright("unstored", 7)])])
+    assert [backfill_column(warehouse, latest_magnitudes(responses), "magnitude") for _ in range(2)] == [[202608], []]
+    assert tuples(warehouse.read(), "neo_id", "magnitude") == [("", None), *[("a", 2.5)] * 2, ("a ", None), ("b", None)]
+    assert july < data_files(warehouse.path) and "magnitude" in spark.table(view).columns
+
+    # An application without a lasting catalog finds the column again, and keeps it through a load and a compaction.
+    spark.sql(f"DROP TABLE {warehouse.name}")
+    found_again = Warehouse.create(spark, warehouse.name, str(tmp_path / "warehouse"))
+    found_again.append(frame(spark, [stored("c", seq=3)]))
+    compact(found_again, 202608, 202608)
+    assert tuples(found_again.current().where("neo_id IN ('a', 'c')"), "_seq", "magnitude") == [(2, 2.5), (3, None)]
