@@ -7,13 +7,15 @@ from pyspark.sql import SparkSession
 from nearpass.cli.options import chosen_days, chosen_raw_rows, chosen_warehouse, command, fail_for, target_warehouse
 from nearpass.plans import daily as workflows
 from nearpass.plans import load as loading
+from nearpass.plans.database_chain import extract_to_database
 from nearpass.plans.extract import extract_and_record, extract_days
 from nearpass.plans.fetch import FETCHED, fetch_days, fetch_missing_days
 from nearpass.plans.replay import replay_days
-from nearpass.plans.verify import verify_days, verify_rows
+from nearpass.plans.verify import verify_days, verify_in_database
 from nearpass.sources.database import Database
 from nearpass.sources.feed_service import HttpFeed
 from nearpass.sources.raw_layer import RawLayer, quarantine_table
+from nearpass.sources.raw_tree import RawTree
 from nearpass.sources.responses import read_responses
 from nearpass.sources.run_log import RunLog
 
@@ -62,7 +64,7 @@ def load_database(spark: SparkSession, args: Namespace) -> None:
     database, days = Database.from_environment(connections=args.connections), chosen_days(args)
     loading.load_to_database(chosen_raw_rows(spark, args), database, args.table, args.load_time)
     if days:
-        verify_rows(database.read(spark, args.table, days), args.table, days, args.min_rows, gate=True)
+        verify_in_database(spark, database, args.table, days, args.min_rows, gate=True)
 
 
 @command("--table", "--start", optional=["--end", "--warehouse", "--min-rows"])
@@ -111,6 +113,21 @@ def daily(spark: SparkSession, args: Namespace) -> None:
     fail_for(failed, "not loaded and verified")
 
 
+@command(
+    "--landing",
+    "--tree",
+    "--table",
+    "--start",
+    optional=["--end", "--bucket", "--prefix", "--load-time", "--connections", "--min-rows"],
+)
+def daily_database(spark: SparkSession, args: Namespace) -> None:
+    """Extract days into the dated tree, append them to a table of an SQL database and verify them there."""
+    responses, tree = read_responses(spark, args.landing), RawTree(spark, args.tree, args.bucket, args.prefix)
+    database = Database.from_environment(connections=args.connections)
+    days = extract_to_database(responses, tree, database, args.table, chosen_days(args), args.load_time, args.min_rows)
+    fail_for([day.feed_date for day in days if not (day.extracted and day.ok)], "not loaded and verified")
+
+
 @command("--landing", "--raw", "--table", "--start", optional=["--end", "--warehouse", "--load-time"])
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Extract days anew after the feed corrected them, and append them as a higher version."""

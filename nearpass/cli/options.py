@@ -33,6 +33,7 @@ OPTIONS = {
     "--quarantine": {"help": "folder for faulty objects; without it, one of them fails its whole fetch"},
     "--table": {"help": "name of the table; in the warehouse, database.table"},
     "--warehouse": {"help": "folder of the warehouse; needed unless Spark has a lasting catalog"},
+    "--in-database": {"action": "store_true", "help": "the table is in the SQL database, not in the warehouse"},
     "--versions": {"help": "folder of Parquet files with the columns of the history"},
     "--files": {"help": "folder of JSON files"},
     "--source-table": {"help": "name of the table in the SQL database"},

@@ -10,6 +10,8 @@ from nearpass.operators import revisions
 from nearpass.operators.versions import state_as_of
 from nearpass.queries.listing import all_queries
 from nearpass.reports import adhoc, dashboards, hazards, objects
+from nearpass.reports.database import closest_report, day_report
+from nearpass.sources.database import Database
 
 APPROACH_REPORTS = {
     "trend": hazards.rolling_trend,
@@ -30,16 +32,20 @@ HISTORY_REPORTS = {
 }
 
 
-@command("--table", "--start", optional=["--end", "--warehouse", "--output"])
+@command("--table", "--start", optional=["--end", "--warehouse", "--in-database", "--output"])
 def closest(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the hazardous approaches of a period, closest first."""
+    if args.in_database:
+        return closest_report(spark, Database.from_environment(), args.table, args.start, args.end)
     return hazards.closest_first(chosen_warehouse(spark, args).current(DayRange(args.start, args.end or today())))
 
 
-@command("--table", optional=["--day", "--warehouse", "--output"])
+@command("--table", optional=["--day", "--warehouse", "--in-database", "--output"])
 def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the current approaches of one day."""
     day = args.day or today()
+    if args.in_database:
+        return day_report(spark, Database.from_environment(), args.table, day)
     return dashboards.snapshot(chosen_warehouse(spark, args).current([day]), day)
 
 
@@ -65,7 +71,7 @@ def hazard_changes(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command("statement", "--table", optional=["--warehouse", "--output"])
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Answer an SQL query over the views approach_versions and current_approaches."""
+    """Answer an SQL query over approach_versions, or over current_approaches: FINAL resolves no versions here."""
     adhoc.register_views(spark, chosen_warehouse(spark, args).name)
     return adhoc.answer(spark, args.statement)
 

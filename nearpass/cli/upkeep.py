@@ -2,11 +2,13 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from nearpass.cli.options import chosen_days, chosen_raw_rows, chosen_warehouse, command, target_warehouse
 from nearpass.operators.cleaning import clean, stamp_version
+from nearpass.operators.feed import latest_magnitudes
 from nearpass.plans import compaction
+from nearpass.plans.backfill import backfill_column
 from nearpass.plans.current_table import CurrentTable
 from nearpass.plans.daily_summary import DailySummary
 from nearpass.plans.migration import import_from_database
@@ -33,10 +35,16 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     compaction.compact(chosen_warehouse(spark, args), args.first_month, args.last_month, args.min_share)
 
 
-@command("--table", "--since", "--until", optional=["--warehouse", "--load-time"])
-def revert(spark: SparkSession, args: Namespace) -> None:
-    """Undo the loads of a period by loading the values that they replaced once more."""
-    revert_loads(chosen_warehouse(spark, args), args.since, args.until, args.load_time)
+@command("--table", "--since", "--until", optional=["--warehouse", "--load-time", "--output"])
+def revert(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Undo the loads of a period by loading the values that they replaced, and list the keys that have none."""
+    return revert_loads(chosen_warehouse(spark, args), args.since, args.until, args.load_time).stranded
+
+
+@command("--landing", "--table", optional=["--warehouse"])
+def backfill_magnitude(spark: SparkSession, args: Namespace) -> None:
+    """Add each object's brightness to the warehouse, and fill it in from the landed responses."""
+    backfill_column(chosen_warehouse(spark, args), latest_magnitudes(read_responses(spark, args.landing)), "magnitude")
 
 
 @command("--table", "--summary", optional=["--warehouse"])
@@ -74,5 +82,5 @@ def import_tree(spark: SparkSession, args: Namespace) -> None:
 
 @command("--raw", "--tree", optional=["--start", "--end", "--bucket", "--prefix"])
 def export_tree(spark: SparkSession, args: Namespace) -> None:
-    """Add days of the raw layer to a tree of dated folders."""
-    RawTree(spark, args.tree, args.bucket, args.prefix).write(chosen_raw_rows(spark, args))
+    """Write days of the raw layer to a tree of dated folders, in place of any that it has."""
+    RawTree(spark, args.tree, args.bucket, args.prefix).replace_days(chosen_raw_rows(spark, args))

@@ -37,6 +37,17 @@ def current_rows(history: DataFrame) -> DataFrame:
     return first_per_key(history, key, newest_first())
 
 
+def with_load_numbers(stamped: DataFrame) -> DataFrame:
+    """Add ``_seq`` to the rows of a table that lacks it, taking each version as one load.
+
+    Such a table does not tell in which order rows of one key and version came, so the smallest stays.
+    """
+    if "_seq" in stamped.columns:
+        return stamped
+    distinct = first_per_key(stamped, (*KEY, "_version"), (*VALUE_COLUMNS, "updated_at"))
+    return distinct.withColumn("_seq", F.col("_version"))
+
+
 def approaching_on(history: DataFrame, days: Collection[date]) -> DataFrame:
     """The rows dated on one of ``days``. Of a table partitioned by month, only their months are read."""
     rows = history.where(on_days(DATE, days))

@@ -8,12 +8,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-from nearpass.days import DayRange
 from nearpass.operators.calendar import days_in
 from nearpass.operators.runs import FAILURE, LOAD, SUCCESS, VERIFY
 from nearpass.plans.extract import extract_and_record
 from nearpass.plans.load import Load, load, load_each_day, load_to_database
-from nearpass.plans.verify import verify_days, verify_rows
+from nearpass.plans.verify import verify_days, verify_in_database
 from nearpass.sources.database import Database
 from nearpass.sources.raw_layer import RawLayer
 from nearpass.sources.run_log import RunLog
@@ -128,8 +127,7 @@ def catch_up_database(
 
     to_verify = [day.feed_date for day in unfinished]
     with run_log.trying(VERIFY, to_verify) as verified:
-        stored = database.read(raw.spark, table, DayRange(min(to_verify), max(to_verify)))
-        counts = verify_rows(stored, table, to_verify, min_rows)
+        counts = verify_in_database(raw.spark, database, table, to_verify, min_rows)
         verified.update((day, count >= min_rows) for day, count in counts.items())
     not_loaded = {day.feed_date for day in unfinished if day.is_pending} - loaded.keys()
     return [day for day in to_verify if day in not_loaded or not verified[day]]

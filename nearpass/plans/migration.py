@@ -2,12 +2,8 @@
 
 import logging
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from nearpass.days import DayRange
-from nearpass.operators.versions import first_per_key
-from nearpass.schemas import KEY, VALUE_COLUMNS
+from nearpass.operators.versions import with_load_numbers
 from nearpass.scratch import materialize
 from nearpass.sources.database import Database
 from nearpass.sources.warehouse import Warehouse
@@ -15,15 +11,6 @@ from nearpass.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def with_load_numbers(stamped: DataFrame) -> DataFrame:
-    """Add the ``_seq`` that a database table lacks, taking each version as one load.
-
-    The table does not tell in which order rows of one key and version came, so the smallest stays.
-    """
-    distinct = first_per_key(stamped, (*KEY, "_version"), (*VALUE_COLUMNS, "updated_at"))
-    return distinct.withColumn("_seq", F.col("_version"))
-
-
 def import_from_database(database: Database, table: str, warehouse: Warehouse, days: DayRange | None = None) -> int:
     """Append all versions in a database table, or those dated on ``days``, and return their number."""
     # Reading the table only once spares the database, and keeps out rows that it gets meanwhile.

@@ -1,5 +1,6 @@
 """The tables of a data folder, and the days and times that the ready-made queries ask about."""
 
+import os
 import uuid
 from datetime import date, datetime, timezone
 
@@ -9,6 +10,7 @@ from nearpass.days import DayRange
 from nearpass.operators.versions import current_rows
 from nearpass.schemas import HISTORY_SCHEMA
 from nearpass.scratch import scratch_folder
+from nearpass.sources.database import URL_VARIABLE, Database
 from nearpass.sources.raw_layer import RawLayer
 from nearpass.sources.responses import read_responses, spread_for_parsing
 from nearpass.sources.run_log import RunLog
@@ -17,6 +19,7 @@ from nearpass.sources.warehouse import Warehouse
 SCHEDULED_DAYS = DayRange(date(2026, 5, 19), date(2026, 8, 31))
 FETCHED_DAYS = DayRange(date(2026, 8, 12), date(2026, 9, 10))
 REPORT_DAYS = DayRange(date(2025, 5, 19), date(2026, 8, 15))
+FIRST_LOAD_TIME = datetime(2026, 9, 1, 5, tzinfo=timezone.utc)
 LOAD_TIME = datetime(2026, 9, 15, 5, tzinfo=timezone.utc)
 EARLIER_MOMENT = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
@@ -83,3 +86,9 @@ def imported_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = empty_warehouse(spark)
     warehouse.import_versions(history(spark, data_dir))
     return warehouse
+
+
+def new_database_table(spark: SparkSession) -> tuple[Database, str]:
+    """The database at ``NEARPASS_JDBC_URL``, or else an embedded one, and a table name that it does not have yet."""
+    database = Database.from_environment() if os.environ.get(URL_VARIABLE) else Database.embedded(spark)
+    return database, f"approaches_{uuid.uuid4().hex[:16]}"

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearpass.queries import feed, history, loads, models, quality, reports, steps, storage, streams
+from nearpass.queries import database, feed, history, loads, models, quality, reports, steps, storage, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def all_queries() -> dict[str, Query]:
     """Every public function of the query modules, under its own name."""
     return {
         name: function
-        for module in (feed, loads, storage, history, quality, reports, streams, models, steps)
+        for module in (feed, loads, database, storage, history, quality, reports, streams, models, steps)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,7 +1,5 @@
 """Queries that run the load and the workflows around it."""
 
-import os
-import uuid
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,21 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from nearpass.days import DayRange, epoch_seconds
-from nearpass.functions.measures import is_hazardous
 from nearpass.plans.daily import catch_up, extract_load_verify, gated_load
-from nearpass.plans.load import load, load_numbers, load_to_database
+from nearpass.plans.load import load, load_numbers
 from nearpass.plans.replay import replay_days, replay_effects
 from nearpass.plans.revert import revert_loads
 from nearpass.plans.verify import daily_verdicts
 from nearpass.queries import dataset, sql
-from nearpass.queries.dataset import LOAD_TIME, SCHEDULED_DAYS
+from nearpass.queries.dataset import FIRST_LOAD_TIME, LOAD_TIME, SCHEDULED_DAYS
 from nearpass.schemas import BUSINESS_COLUMNS, DATE, MONTH, STAMPED_COLUMNS, schema_of
 from nearpass.scratch import scratch_folder
-from nearpass.sources.database import URL_VARIABLE, Database
 from nearpass.sources.literal import literal_rows
 from nearpass.sources.run_log import RunLog
 
-FIRST_LOAD_TIME = datetime(2026, 9, 1, 5, tzinfo=timezone.utc)
 REPLAYED_DAYS = DayRange(date(2026, 8, 12), date(2026, 8, 31))
 REVERTED_SINCE = datetime(2026, 7, 1, tzinfo=timezone.utc)
 REVERTED_UNTIL = datetime(2026, 8, 1, tzinfo=timezone.utc)
@@ -54,32 +49,6 @@ FROM (SELECT {sql.BUSINESS} FROM {sql.cleaned()} EXCEPT SELECT {sql.BUSINESS} FR
 """
 
 
-def load_raw_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each raw day into a new database table, read it back and sum it up by approach date.
-
-    The database is the one at ``NEARPASS_JDBC_URL``. Where none is set, an embedded one is used.
-    """
-    database = Database.from_environment() if os.environ.get(URL_VARIABLE) else Database.embedded(spark)
-    table = f"approaches_{uuid.uuid4().hex[:16]}"
-    load_to_database(dataset.raw(spark, data_dir), database, table, LOAD_TIME)
-    stored = database.read(spark, table)
-    return stored.groupBy(DATE).agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("neo_id").alias("n_objects"),
-        F.count_if(is_hazardous()).alias("n_hazardous"),
-        F.max("miss_distance_km").alias("max_miss_km"),
-        F.sum(F.length("name")).alias("name_chars"),
-    )
-
-
-LOAD_RAW_TO_DATABASE_SQL = f"""
-SELECT close_approach_date, count(*) AS n_rows, count(DISTINCT neo_id) AS n_objects,
-       count(*) FILTER (is_potentially_hazardous = 1) AS n_hazardous, max(miss_distance_km) AS max_miss_km,
-       sum(length(name))::BIGINT AS name_chars
-FROM {sql.cleaned(per="feed_date")} GROUP BY ALL
-"""
-
-
 def gated_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the days whose extract succeeded on top of the history, and tell what became of each day."""
     warehouse = dataset.imported_warehouse(spark, data_dir)
@@ -172,7 +141,7 @@ FROM a ANTI JOIN b USING ({sql.KEY}) LEFT JOIN {sql.cleaned("remaining")} r USIN
 def revert_bad_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that are appended to the history to undo the loads of one month."""
     warehouse = dataset.imported_warehouse(spark, data_dir)
-    number = revert_loads(warehouse, REVERTED_SINCE, REVERTED_UNTIL, LOAD_TIME)
+    number = revert_loads(warehouse, REVERTED_SINCE, REVERTED_UNTIL, LOAD_TIME).number
     return warehouse.read().where(F.col("_seq") == number).select(*STAMPED_COLUMNS)
 
 

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from nearpass.days import DayRange, epoch_seconds
 from nearpass.operators.cleaning import clean, stamp_version
+from nearpass.operators.feed import latest_magnitudes
 from nearpass.operators.versions import current_rows
+from nearpass.plans.backfill import backfill_column
 from nearpass.plans.compaction import compact, month_inventory
 from nearpass.plans.current_table import CurrentTable
 from nearpass.plans.daily_summary import DailySummary
 from nearpass.queries import dataset, sql
 from nearpass.queries.dataset import LOAD_TIME
-from nearpass.schemas import DATE
+from nearpass.schemas import DATE, STAMPED_COLUMNS
 from nearpass.scratch import scratch_folder
 from nearpass.sources.raw_tree import RawTree
 from nearpass.sources.warehouse import Warehouse
@@ -41,7 +43,7 @@ FROM approach_history GROUP BY approach_month
 def raw_tree_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all raw rows into the dated folder tree and read a range of days back."""
     tree = RawTree(spark, scratch_folder(spark, "tree"))
-    tree.write(dataset.raw(spark, data_dir))
+    tree.replace_days(dataset.raw(spark, data_dir))
     return tree.read(TREE_DAYS)
 
 
@@ -75,6 +77,23 @@ QUALIFY approach_month NOT BETWEEN {FIRST_COMPACTED_MONTH} AND {LAST_COMPACTED_M
 """
 
 
+def backfill_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rows after the warehouse was widened by each object's brightness from the saved responses."""
+    warehouse = dataset.imported_warehouse(spark, data_dir)
+    backfill_column(warehouse, latest_magnitudes(dataset.responses_to_parse(spark, data_dir)), "magnitude")
+    return warehouse.current().select(*STAMPED_COLUMNS, "magnitude")
+
+
+BACKFILL_NEW_COLUMN_SQL = f"""
+WITH stated AS (
+    SELECT neo_id, try_cast(json_extract_string(element, '$.absolute_magnitude_h') AS DOUBLE) AS magnitude
+    FROM {sql.SOUND}
+    WHERE neo_id != '' AND json_type(element, '$.absolute_magnitude_h') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    QUALIFY row_number() OVER (PARTITION BY neo_id ORDER BY fetched_at DESC, response_id DESC, pos DESC) = 1)
+SELECT {sql.STAMPED}, magnitude FROM {sql.CURRENT} LEFT JOIN stated USING (neo_id)
+"""
+
+
 def upsert_current_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the cleaned raw rows into a stored table of current rows, and show what happened to each."""
     table = CurrentTable(spark, scratch_folder(spark, "current"))

@@ -65,7 +65,8 @@ def test_a_missing_raw_path_is_an_error_but_a_missing_day_is_not(spark, raw_laye
 
 def test_the_dated_tree_tells_the_requested_day_by_location(spark, tmp_path):
     tree = RawTree(spark, str(tmp_path), "bucket", "rocks")
-    assert tree.write(frame(spark, [raw("a", day(30), filed=DAY)] * 2 + [raw("b", day(2))])) == [DAY, day(2)]
+    rows = frame(spark, [raw("a", day(30), filed=DAY)] * 2 + [raw("b", day(2))])
+    assert tree.replace_days(rows) == [DAY, day(2)]
     write_file(tmp_path / "bucket/rocks/2026/08/21/2026-08-21.parquet", [raw("single file")], FLAT_SCHEMA)
     assert tuples(tree.read(DayRange(DAY, day(1)), strict=True), "feed_date", "day_path", "neo_id") == [
         (DAY, "bucket/rocks/2026/08/20/2026-08-20.parquet", "a"),
@@ -75,11 +76,16 @@ def test_the_dated_tree_tells_the_requested_day_by_location(spark, tmp_path):
     assert all(tuple(pq.read_schema(path).names) == BUSINESS_COLUMNS for path in data_files(tmp_path))
 
 
-def test_the_dated_tree_keeps_the_days_that_it_has(spark, tmp_path):
+def test_a_second_write_replaces_its_days_in_the_tree_and_no_other(spark, tmp_path):
     tree = RawTree(spark, str(tmp_path))
-    tree.write(frame(spark, [raw("first")]))
-    assert tree.write(frame(spark, [raw("second"), raw("second", day(1))])) == [day(1)]
-    assert tuples(tree.read([DAY]), "neo_id") == [("first",)]
+    tree.replace_days(frame(spark, [raw("old"), raw("old", day(1))]))
+    write_file(tmp_path / "raw-data/asteroids/2026/08/22/2026-08-22.parquet", [raw("single file")], FLAT_SCHEMA)
+    untouched = data_files(tree.location(day(1)).uri)
+    assert tree.replace_days(frame(spark, [raw("corrected"), raw("corrected", day(2))])) == [DAY, day(2)]
+    stored = tree.read(DayRange(DAY, day(2)))
+    assert tuples(stored, "feed_date", "neo_id") == [(DAY, "corrected"), (day(1), "old"), (day(2), "corrected")]
+    assert data_files(tree.location(day(1)).uri) == untouched
+    assert len(data_files(tmp_path / "raw-data/asteroids/_retired")) == 2
 
 
 def test_days_missing_from_the_tree_are_reported_or_fail(spark, tmp_path, caplog):
