@@ -60,7 +60,7 @@ def connect_fingerprints(points: DataFrame, max_distance: int, group_rows: int)
     copies = _replicate(points, offsets).withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(n_buckets)))
     groups = _cut_into_tiles(copies, group_rows).groupBy("bucket", "tile")
     links = materialize(groups.applyInArrow(lambda group: _compare(group, max_distance), _LINKS))
-    # Merging what each task can see first leaves the rounds of shuffles much shorter chains.
+    # Merging what each task can see first leaves much shorter chains to the passes that shuffle.
     n_tasks = links.count() // _LINKS_PER_TASK + 1
     return smallest_connected(links.coalesce(n_tasks).mapInArrow(_merge_links, _LINKS))
 

@@ -78,6 +78,21 @@ class Block(NamedTuple):
     element: Element
     region: Region
 
+    @property
+    def is_link(self) -> bool:
+        """Whether there is hardly any text besides links."""
+        return self.link_share > 0.7
+
+    @property
+    def is_heading(self) -> bool:
+        """Whether the element is one of h1 to h6."""
+        return self.element.tag[:1] == "h" and self.element.tag[1:].isdigit()
+
+    @property
+    def ends_sentence(self) -> bool:
+        """Whether the text ends as a sentence would."""
+        return self.text[-1] in ".!?\"”。"
+
 
 def split_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space reduced. Any markup is accepted."""

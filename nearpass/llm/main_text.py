@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from nearpass.llm.html_blocks import Block, Element, Region, split_blocks
 from nearpass.llm.min_cut import source_side
+from nearpass.llm.page_layout import Place, place_blocks
 from nearpass.llm.tasks import text_function
 from nearpass.llm.words import as_bytes
 
-# Log-odds that the markup adds to those of a block's shape.
+# Log-odds that the markup and the layout add to those of a block's shape.
 _REGION_ODDS = {
     Region.UNMARKED: 0.0,
     Region.MAIN: 2.0,
@@ -28,7 +29,8 @@ _REGION_ODDS = {
     Region.DOUBTFUL: -6.5,
     Region.BOILERPLATE: -20.0,
 }
-_INSIDE_BODY_ODDS, _OUTSIDE_BODY_ODDS, _ONLY_LINKS_ODDS = 1.25, -7.0, -7.0
+_PLACE_ODDS = {Place.UNKNOWN: 0.0, Place.TITLE: 2.5, Place.BODY: 1.25, Place.OUTSIDE: -7.0, Place.LISTING: -14.0}
+_LINK_ODDS = -7.0
 _MAX_SHAPE_ODDS = 3.0
 # What it costs to part neighbouring blocks, by the levels up to their common ancestor; and other siblings.
 _NEIGHBOUR_TIES, _SIBLING_TIE = (2.0, 2.0, 1.0, 0.5), 1.0
@@ -40,9 +42,8 @@ _PRIOR_STRENGTH = 0.05
 
 def block_shape(block: Block) -> tuple[float, ...]:
     """A constant, the length, the share in links, and whether the block ends a sentence, is a paragraph or heading."""
-    tag, ends_sentence = block.element.tag, block.text[-1] in ".!?:\"”。"
-    is_heading = len(tag) == 2 and tag[0] == "h"
-    return 1.0, math.log(len(block.text) / 60), block.link_share, ends_sentence, tag == "p", is_heading
+    length = math.log(len(block.text) / 60)
+    return 1.0, length, block.link_share, block.ends_sentence, block.element.tag == "p", block.is_heading
 
 
 @dataclass(frozen=True)
@@ -54,15 +55,11 @@ class BlockClassifier:
     def log_odds(self, blocks: list[Block]) -> list[float]:
         """How much likelier each block of a page is content than boilerplate."""
         odds = []
-        for block, is_inside in zip(blocks, _in_body_of_text(blocks)):
+        for block, place in zip(blocks, place_blocks(blocks)):
             shape = max(-_MAX_SHAPE_ODDS, min(sum(map(mul, self.weights, block_shape(block))), _MAX_SHAPE_ODDS))
             # A few words say little either way, which leaves the decision to their neighbours.
-            evidence = shape * min(math.sqrt(len(block.text) / 100), 2) + _REGION_ODDS[block.region]
-            if is_inside:
-                evidence += _INSIDE_BODY_ODDS
-            elif is_inside is not None and block.region != Region.ARTICLE and block.element.tag != "h1":
-                evidence += _OUTSIDE_BODY_ODDS
-            odds.append(evidence + _ONLY_LINKS_ODDS * (block.link_share > 0.8))
+            evidence = shape * min(math.sqrt(len(block.text) / 100), 2)
+            odds.append(evidence + _REGION_ODDS[block.region] + _PLACE_ODDS[place] + _LINK_ODDS * block.is_link)
         return odds
 
     def main_text(self, html: str) -> str:
@@ -89,37 +86,6 @@ def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
         last_child[block.element.parent], earlier = number, line
 
 
-def _in_body_of_text(blocks: list[Block]) -> list[bool | None]:
-    """Whether each block lies in the innermost container with several blocks and most of the plausible text.
-
-    If there is no such container, the answer is None throughout.
-    """
-    sizes: dict[Element, float] = {}
-    for block in blocks:
-        element, unseen = block.element, []
-        while element and element not in sizes:
-            unseen.append(element)
-            element = element.parent
-        sizes.update(dict.fromkeys(reversed(unseen), 0.0))
-    counts = dict.fromkeys(sizes, 0)
-    for block in blocks:
-        if block.region < Region.DOUBTFUL:
-            sizes[block.element] += len(block.text) * (1 - block.link_share) * (1 + 2 * block.region)
-            counts[block.element] += 1
-    total = sum(sizes.values())
-    for element in reversed(sizes):
-        if element.parent:
-            sizes[element.parent] += sizes[element]
-            counts[element.parent] += counts[element]
-    inside: set[Element] = set()
-    for element, size in sizes.items():
-        if size > _BODY_SHARE * total and counts[element] > 1 and element.tag in ("article", "div", "main", "td"):
-            inside = {element}
-        elif element.parent in inside:
-            inside.add(element)
-    return [block.element in inside if inside else None for block in blocks]
-
-
 def fit_block_classifier(pages: DataFrame, max_pages: int = 1_000) -> BlockClassifier:
     """Learn the shape of content from at most ``max_pages`` pages, chosen by a hash of ``page_id``.
 
