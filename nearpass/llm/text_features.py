@@ -36,6 +36,8 @@ FEATURES = (
     "long_words",
     "capitalised_words",
     "letterless_starts",
+    "echoed_words",
+    "ordinary_words",
     "distinct_words",
     "commonest_word",
     "distinct_triples",
@@ -69,6 +71,9 @@ def text_features(texts: pa.Array) -> np.ndarray:
     within_text = owners[2:] == owners[:-2]
     triples = scramble(hashes[2:] + 3 * hashes[1:-1] + 5 * hashes[:-2])[within_text]
     initials = classes[words.starts]
+    starts_with_letter = is_in(initials, "lower", "upper", "non_ascii")
+    ends_plainly = is_in(classes[words.ends - 1], "lower", "non_ascii", "full_stop", "pause")
+    is_echo = (hashes == np.roll(hashes, 1)) & (np.diff(owners, prepend=-1) == 0)
     columns = [
         *_byte_shares(classes, words.text_bounds).T,
         words.counts,
@@ -76,7 +81,9 @@ def text_features(texts: pa.Array) -> np.ndarray:
         per_word(sizes <= 3),
         per_word(sizes >= 20),
         per_word(is_in(initials, "upper")),
-        per_word(~is_in(initials, "lower", "upper", "non_ascii")),
+        per_word(~starts_with_letter),
+        per_word(is_echo),
+        per_word(starts_with_letter & ends_plainly & ~is_echo),
         *_repetition(hashes, owners, n_texts),
         _repetition(triples, owners[2:][within_text], n_texts)[0],
         _share(words.counts, n_lines),

@@ -25,6 +25,7 @@ def test_features_by_hand():
         "n_words": 6,
         "word_length": 2,
         "letterless_starts": 1 / 3,
+        "ordinary_words": 4 / 6,
         "distinct_words": 4 / 6,
         "commonest_word": 1 / 6,
         "distinct_triples": 1,
@@ -33,6 +34,7 @@ def test_features_by_hand():
         "distinct_lines": 2 / 3,
     }
     assert {name: measured[FEATURES.index(name)] for name in expected} == pytest.approx(expected)
+    assert text_features(pa.array(["so so so on", "on"]))[:, FEATURES.index("echoed_words")].tolist() == [0.5, 0]
     assert not text_features(pa.array([None], pa.string())).any()
 
 
