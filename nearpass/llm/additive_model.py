@@ -11,6 +11,9 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import SparkSession
+
+from nearpass.llm.model_files import load_arrays, save_arrays
 
 Term = tuple[int, ...]
 
@@ -55,6 +58,20 @@ class AdditiveModel:
         """The probability of label 1 for each row."""
         return _logistic(self._log_odds(self._bins(features)))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new file."""
+        edges = {f"edges {feature}": own for feature, own in enumerate(self.edges)}
+        tables = {" ".join(["table", *map(str, term)]): table for term, table in self.tables.items()}
+        save_arrays(spark, path, {"intercept": self.intercept} | edges | tables)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> AdditiveModel:
+        """Read a model that ``save`` stored."""
+        arrays = load_arrays(spark, path)
+        edges = [own for name, own in arrays.items() if name.startswith("edges")]
+        tables = {tuple(map(int, name.split()[1:])): own for name, own in arrays.items() if name.startswith("table")}
+        return cls(float(arrays["intercept"]), edges, tables)
+
     def _bins(self, features: np.ndarray) -> np.ndarray:
         return np.stack([np.searchsorted(edges, values) for edges, values in zip(self.edges, features.T)])
 

@@ -1,15 +1,18 @@
 """Identify the language of documents with a byte-level convolutional network."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearpass.llm.arrays import owners_of, ranges
 from nearpass.llm.byte_network import PADDING, ByteNetwork, NetworkShape
+from nearpass.llm.model_files import load_arrays, save_arrays
 from nearpass.llm.rows import uniform
 from nearpass.llm.tasks import text_function
 from nearpass.llm.words import as_bytes, flat_bytes
@@ -44,6 +47,20 @@ class LanguageModel:
         scores = votes.max(axis=1) / np.maximum(votes.sum(axis=1), np.finfo(float).tiny)
         return pa.StructArray.from_arrays([names, scores.round(4)], ["lang_pred", "score"])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new file."""
+        weights = dict(vars(self.network)) if self.network else {}
+        shape = asdict(weights.pop("shape", NetworkShape()))
+        save_arrays(spark, path, {"languages": np.array(self.languages, str)} | shape | weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Read a model that ``save`` stored."""
+        arrays = load_arrays(spark, path)
+        languages = arrays.pop("languages").tolist()
+        widths, *sizes = (arrays.pop(name).tolist() for name in asdict(NetworkShape()))
+        return cls(languages, ByteNetwork(NetworkShape(tuple(widths), *sizes), **arrays) if arrays else None)
+
 
 def cut_windows(texts: pa.Array, shape: NetworkShape) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows in which every byte of every text is a position once; and each window's text and number of such bytes.

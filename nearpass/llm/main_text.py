@@ -35,7 +35,6 @@ _MAX_SHAPE_ODDS = 3.0
 # What it costs to part neighbouring blocks, by the levels up to their common ancestor; and other siblings.
 _NEIGHBOUR_TIES, _SIBLING_TIE = (2.0, 2.0, 1.0, 0.5), 1.0
 _CAPACITY_UNITS = 100
-_BODY_SHARE = 0.7
 _EXAMPLES_PER_PAGE = 64
 _PRIOR_STRENGTH = 0.05
 

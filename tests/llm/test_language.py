@@ -6,7 +6,7 @@ import pytest
 
 from nearpass.llm import queries
 from nearpass.llm.byte_network import PADDING, ByteNetwork, NetworkShape
-from nearpass.llm.language import cut_windows, fit_language_model, identify_languages
+from nearpass.llm.language import LanguageModel, cut_windows, fit_language_model, identify_languages
 from tests.compare import plan_of
 from tests.llm.corpus import frame, odd_documents, prose, with_clashing_columns
 
@@ -37,11 +37,13 @@ def test_gradients_match_differences():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
-def test_odd_rows_and_the_whole_text_count(spark):
+def test_odd_rows_and_the_whole_text_count(spark, tmp_path):
     taught = [(n, (greek if n % 9 == 0 else prose)(n, 30), "el" if n % 9 == 0 else "la") for n in range(90)]
     taught += [(None, None, "xx"), (91, "123", "yy"), (92, prose(92, 9), None), taught[0]]
-    model = fit_language_model(with_clashing_columns(frame(spark, taught, DOCS)), 16, NetworkShape(steps=60))
-    assert model.languages == ["el", "la"]
+    fitted = fit_language_model(with_clashing_columns(frame(spark, taught, DOCS)), 16, NetworkShape(steps=60))
+    fitted.save(spark, f"{tmp_path}/model")
+    model = LanguageModel.load(spark, f"{tmp_path}/model")
+    assert model.languages == ["el", "la"] and model.network.shape == fitted.network.shape
 
     rows = [(1, f"{prose(1, 300)} {greek(2, 900)}"), (2, "12 + 3 ²"), *odd_documents()]
     answers = identify_languages(with_clashing_columns(frame(spark, rows)), model).collect()

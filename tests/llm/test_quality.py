@@ -50,6 +50,14 @@ def test_only_a_pair_term_can_learn_an_interaction():
     assert accuracy(plain) < 0.6 and accuracy(paired) > 0.95
 
 
+def test_a_stored_model_scores_the_same(spark, tmp_path):
+    features = np.random.default_rng(0).normal(size=(300, 12))
+    model = AdditiveModel.fit(features, features[:, 11] > features[:, 2])
+    model.save(spark, f"{tmp_path}/model")
+    stored = AdditiveModel.load(spark, f"{tmp_path}/model")
+    assert np.array_equal(stored.probabilities(features), model.probabilities(features))
+
+
 def test_odd_rows_are_scored_and_odd_labels_do_no_harm(spark):
     rows = [(n, prose(n, 50) if n % 2 else prose(n, 50).replace(" ", "$$$ ")) for n in range(200)] + odd_documents()
     labels = [(n, n % 2) for n in range(100)] + [(1, 1), (None, 1), (150, None), (901, 0), (907, 1), (7_777, 1)]
