@@ -5,6 +5,8 @@ Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder with
 passes through as an empty table, ids may be null or repeated, and texts may have any length.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nearpass.llm.decontamination import drop_contaminated
@@ -13,6 +15,7 @@ from nearpass.llm.quality import drop_low_quality
 from nearpass.llm.queries import SOURCE_WEIGHTS, quality_model, stored_token_digests, table
 from nearpass.llm.simhash import drop_near_duplicates
 from nearpass.scratch import materialize, scratch_folder
+from nearpass.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str, token_path: str | None = None) -> Data
     for _, stage in selecting:
         docs = materialize(stage(spark, docs, sf_dir))
     return materialize(last(spark, docs, sf_dir, token_path))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, keeping the token files and the list of their documents."""
+    parser = ArgumentParser(description="Turn a folder of documents into token files.")
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder, which gets the subfolders tokens and index")
+    args = parser.parse_args()
+    with build_session() as spark:
+        run(spark, args.data, f"{args.output}/tokens").write.parquet(f"{args.output}/index")
+
+
+if __name__ == "__main__":
+    main()
