@@ -17,7 +17,7 @@ from nearpass.schemas import HISTORY_SCHEMA
 from nearpass.sources.database import Database
 from nearpass.sources.raw_layer import RawLayer
 from nearpass.sources.raw_tree import RawTree
-from nearpass.sources.responses import land_responses, read_json_files
+from nearpass.sources.responses import land_responses, read_json_files, read_responses
 
 
 @command("--table", optional=["--warehouse", "--versions"])

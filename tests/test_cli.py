@@ -188,3 +188,21 @@ def test_a_ready_made_query_runs_by_name(nearpass, small_tables, capsys):
     assert "n_current" in capsys.readouterr().out
     with pytest.raises(ValueError, match="closest_hazardous"):
         nearpass(f"query nonsense --data {small_tables}")
+
+
+def test_the_chain_through_the_tree_and_its_reports_in_a_database(spark, nearpass, landed, monkeypatch, tmp_path):
+    monkeypatch.setenv("NEARPASS_JDBC_URL", Database.embedded(spark).url)
+    chain = f"daily-database @landing @tree --table approaches --start {DAY}"
+    assert [nearpass(f"{chain} --end {end}") for end in (day(1), DAY)] == [1, 0]
+    assert nearpass(f"closest --in-database --table approaches --start {DAY} --end {DAY} @output") == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/output"), "rank_no", "name") == [(1, "Near")]
+    assert nearpass(f"snapshot --in-database --table approaches --day {DAY} --output {tmp_path}/day") == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/day"), "neo_id") == [("a",), ("b",)]
+
+
+def test_a_backfilled_column_can_be_queried(spark, nearpass, tmp_path):
+    write_file(tmp_path / "versions/1.parquet", [stored()])
+    write_file(tmp_path / "landing/1.parquet", [response([listed(absolute_magnitude_h=21.5)])])
+    assert nearpass("create-table @warehouse @versions") == nearpass("backfill-magnitude @landing @warehouse") == 0
+    assert nearpass("sql 'SELECT magnitude FROM current_approaches' @warehouse @output") == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/output")) == [(21.5,)]
