@@ -43,6 +43,10 @@ _ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
 _MAIN_WORDS = frozenset("content main".split())
 _MODIFIER_WORDS = frozenset("category has is no tag with without".split())
 
+# Some sites wrap the whole page in a form. A real one has little to read.
+_MAX_FORM_CHARS = 500
+
+_LINK_SEPARATORS = " \t\r\n\xa0|/>»·•-,"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
@@ -124,7 +128,10 @@ class _PageReader:
     def add_text(self, text: str) -> None:
         if not self._current.is_unseen:
             self._pieces.append(text := _decode(text) if "&" in text else text)
-            self._linked += len(text.strip()) if self._current.in_link else 0
+            if self._current.in_link:
+                self._linked += len(text.strip())
+            elif self._linked and not text.strip(_LINK_SEPARATORS):
+                self._linked += min(len(text), len(" | "))
             self._after_break = self._after_break and text.isspace()
 
     def open(self, tag: str, attributes: str) -> None:
@@ -197,6 +204,8 @@ def _decode(text: str) -> str:
 def _region(element: Element, page_size: int) -> Region:
     """What an element is taken for, given its own claim and what its parent is taken for."""
     claim, around = element.claim, element.parent.region
+    if element.tag == "form" and element.size > max(0.9 * page_size, _MAX_FORM_CHARS):
+        return around
     if claim >= Region.DOUBTFUL and element.holds_landmark:
         # This is a frame around the whole page, or the part of an article that holds its title.
         if 2 * element.size > page_size:

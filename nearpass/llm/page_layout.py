@@ -1,4 +1,4 @@
-"""Tell from the tree of a page alone, without trusting any name, where its body of text lies."""
+"""Tell from the tree of a page where its body of text lies, even if no element is named for it."""
 
 import re
 from collections import defaultdict
@@ -11,9 +11,9 @@ from nearpass.llm.html_blocks import Block, Element, Region
 _CONTAINER_TAGS = ("article", "div", "main", "td")
 _ENTRY_TAGS = ("article", "div", "li", "section")
 _COMMENTS_HEADING = re.compile(r"(\d+ |reader |user )?(comments|responses|replies)( ?\(\d+\))?:?", re.IGNORECASE)
-_BODY_SHARE = 0.7
+_BODY_SHARE, _TITLED_BODY_SHARE = 0.7, 0.25
 _MAX_ENTRY_BLOCKS = 6
-_MAX_LABEL_CHARS = 60
+_MAX_LABEL_CHARS, _MIN_PROSE_CHARS = 60, 120
 
 
 class Place(Enum):
@@ -35,11 +35,17 @@ class _Span:
 
 
 def place_blocks(blocks: list[Block]) -> list[Place]:
-    """The place of each block of a page. It is unknown unless one container holds most of the plausible text."""
+    """The place of each block of a page. It is unknown unless some container stands out as the body."""
     spans = _spans(blocks)
     listed = _in_listings(blocks, spans)
     weights = [0 if is_listed else _weight(block) for block, is_listed in zip(blocks, listed)]
-    body = _body(spans, list(accumulate(weights, initial=0)))
+    weight_before = list(accumulate(weights, initial=0))
+    shares = {
+        element: (weight_before[span.stop] - weight_before[span.first]) / max(weight_before[-1], 1)
+        for element, span in spans.items()
+        if element.tag in _CONTAINER_TAGS and span.stop - span.first > 1
+    }
+    body = _titled_body(blocks, spans, shares) or _dominant_body(spans, shares)
     places = [Place.OUTSIDE if body else Place.UNKNOWN] * len(blocks)
     if body:
         places[body.first : body.stop] = [Place.BODY] * (body.stop - body.first)
@@ -70,13 +76,42 @@ def _spans(blocks: list[Block]) -> dict[Element, _Span]:
     return spans
 
 
-def _body(spans: dict[Element, _Span], weight_before: list[float]) -> _Span | None:
-    """The innermost container with several blocks and most of the weight; but all of an article that has it."""
-    body = None
+def _titled_body(blocks: list[Block], spans: dict[Element, _Span], shares: dict[Element, float]) -> _Span | None:
+    """The innermost container that opens with a title and has a fair share of the text, or is called the article.
+
+    Siblings that follow it and look like further sections belong to it.
+    """
+    found = None
+    for element, share in shares.items():
+        opening = blocks[spans[element].first : spans[element].first + 2]
+        has_title = any(block.element.tag == "h1" and _weight(block) for block in opening)
+        if has_title and (share > _TITLED_BODY_SHARE or element.tag in ("article", "main")):
+            found = element
+    if found is None:
+        return None
+    while found.tag != "article" and found.parent.region == Region.ARTICLE:
+        found = found.parent
+    body = _Span(spans[found].first, spans[found].stop)
     for element, span in spans.items():
-        weight = weight_before[span.stop] - weight_before[span.first]
-        if element.tag in _CONTAINER_TAGS and span.stop - span.first > 1 and weight > _BODY_SHARE * weight_before[-1]:
-            body = span
+        follows = span.first == body.stop and element.parent is found.parent
+        if follows and _is_section(element, blocks[span.first : span.stop]):
+            body.stop = span.stop
+    return body
+
+
+def _is_section(element: Element, blocks: list[Block]) -> bool:
+    """Whether an element holds prose and no links, and opens with a subheading or two paragraphs of its own."""
+    opening = [block.element.tag for block in blocks[:2] if block.element.parent is element]
+    has_prose = any(len(block.text) > _MIN_PROSE_CHARS for block in blocks)
+    return (opening[:1] == ["h2"] or opening == ["p", "p"]) and has_prose and not any(block.is_link for block in blocks)
+
+
+def _dominant_body(spans: dict[Element, _Span], shares: dict[Element, float]) -> _Span | None:
+    """The innermost container with most of the text; but all of an article that has it."""
+    body = None
+    for element, share in shares.items():
+        if share > _BODY_SHARE:
+            body = spans[element]
             if element.region == Region.ARTICLE:
                 break
     return body
@@ -88,7 +123,7 @@ def _in_listings(blocks: list[Block], spans: dict[Element, _Span]) -> list[bool]
     A listing is announced by a heading such as "3 comments", or consists of similar siblings that each have a
     label like a name or a date, or a link, beside their text.
     """
-    first_prose = next((at for at, block in enumerate(blocks) if _weight(block) > 2 * _MAX_LABEL_CHARS), len(blocks))
+    first_prose = next((at for at, block in enumerate(blocks) if _weight(block) > _MIN_PROSE_CHARS), len(blocks))
     siblings = defaultdict(list)
     for element, span in spans.items():
         if element.tag in _ENTRY_TAGS and not element.holds_landmark and span.first > first_prose:
