@@ -32,7 +32,8 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in package.rglob("*.py"):
             archive.write(source, source.relative_to(package.parent))
-    target = Location(spark, scratch_folder(spark, "code")) / f"{package.name}-tasks.zip"
+    folder = Location(spark, scratch_folder(spark, "code"))
+    target = folder / f"{folder.name}.zip"
     target.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(target.absolute())
     _contexts_with_package.add(spark.sparkContext)
