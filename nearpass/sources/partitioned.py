@@ -189,10 +189,13 @@ class PartitionedTable:
         """The number of files in each of these partitions that is stored. Every append raises it."""
         return {value: self._folder(value).count_files() for value in self._stored_among(partitions)}
 
-    def volume(self, value: object) -> tuple[int, int]:
-        """The number of data files in a partition, and its bytes."""
-        folder = self._folder(value)
-        return sum(name.endswith(".parquet") for name in folder.names()), folder.size()
+    def count_data_files(self, value: object) -> int:
+        """The number of Parquet files in a partition."""
+        return sum(name.endswith(".parquet") for name in self._folder(value).names())
+
+    def size(self, value: object) -> int:
+        """The bytes of a partition."""
+        return self._folder(value).size()
 
     def seal(self, value: object, n_files: int) -> None:
         """Mark a partition as it was with ``n_files``. Any write since then, from wherever, breaks the seal."""

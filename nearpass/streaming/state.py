@@ -1,6 +1,7 @@
 """The state of a streaming job: one row per key, updated at a cost that follows the batch and not the table."""
 
 from collections.abc import Collection, Sequence
+from itertools import filterfalse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,7 +39,7 @@ class WinnerTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The winners in the given partitions, by default in all. Only those with recent rows are shuffled."""
-        updated = self._recent.snapshot_partitions(partitions)
+        updated = set(filterfalse(self._recent.is_sealed, self._recent.snapshot_partitions(partitions)))
         unchanged = self._settled.snapshot(self._settled.snapshot_partitions(partitions) - updated)
         return unchanged.unionByName(self._resolved(updated)) if updated else unchanged
 
@@ -58,9 +59,9 @@ class WinnerTable:
     def _tidy(self, partitions: Collection) -> None:
         to_settle, to_merge = [], []
         for value in partitions:
-            n_files, size = self._recent.volume(value)
-            is_fragmented = n_files > MAX_SMALL_FILES + size // _FULL_FILE_BYTES
-            is_large = size >= _SHARE_WORTH_A_REWRITE * self._settled.volume(value)[1]
+            size = self._recent.size(value)
+            is_fragmented = self._recent.count_data_files(value) > MAX_SMALL_FILES + size // _FULL_FILE_BYTES
+            is_large = size >= _SHARE_WORTH_A_REWRITE * self._settled.size(value)
             if is_large and (is_fragmented or size >= _FULL_FILE_BYTES):
                 to_settle.append(value)
             elif is_fragmented:
@@ -68,6 +69,8 @@ class WinnerTable:
         if to_settle:
             self._settled.rewrite(self._resolved(to_settle))
             self._recent.empty(to_settle)
+            for value, n_files in self._recent.file_counts(to_settle).items():
+                self._recent.seal(value, n_files)
         if to_merge:
             self._recent.rewrite(self._winners(self._recent.read(to_merge)))
 

@@ -15,7 +15,7 @@ from nearpass.streaming.feed_health import FeedHealthStream
 from nearpass.streaming.feed_load import FeedLoadStream
 from nearpass.streaming.gated_load import GatedLoadStream
 from nearpass.streaming.versions import CurrentStateStream, DailyVerificationStream, HazardAlertStream, NewestVersions
-from tests.compare import assert_matches_sql, executed_plans
+from tests.compare import assert_matches_sql, executed_plans, plan_of
 from tests.rows import DAY, NOON, data_files, day, frame, listed, raw, response, stored, tuples, write_file
 
 PARTS = 3
@@ -182,6 +182,7 @@ def test_state_survives_a_stop_while_it_is_tidied(spark, tmp_path, monkeypatch):
     for _ in range(2):
         assert tuples(versions.read([DAY]), "neo_id", "_seq") == [("a", 2), ("b", 1)]
         versions.add(batch)
+    assert "Exchange" not in plan_of(versions.read())
 
 
 def test_a_day_that_passed_is_not_counted_again(spark, warehouse, tmp_path):
