@@ -51,7 +51,8 @@ def remove_repeats(
     crowded = docs.sparkSession.sparkContext.broadcast(_crowded_anchors(texts, cut, crowd))
     everything = materialize(texts.mapInArrow(partial(_list_passages, cut, crowded), _OCCURRENCES))
     shared_anchors = everything.groupBy("anchor").agg(F.sum("sightings").alias("total")).where("total > 1")
-    occurrences = materialize(everything.join(shared_anchors, "anchor", "left_semi").drop("sightings"))
+    # Spark splits the partition of a hot anchor only in a join of two stored tables.
+    occurrences = materialize(everything.join(materialize(shared_anchors), "anchor", "left_semi").drop("sightings"))
 
     # Equal passages are indexed and searched once, however many there are.
     place = F.min(F.struct(*ROW_KEY, "first_word", "n_words")).alias("place")
