@@ -1,19 +1,26 @@
 """Encode texts with a ``tokenizers`` vocabulary, asking the library about each distinct word only once."""
 
 import json
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from nearpass.llm.arrays import bounds_of, slices_of
 from nearpass.llm.words import as_bytes, cut_bytes, flat_bytes
 
-_MAX_REMEMBERED_BYTES = 160 << 20
+_MAX_REMEMBERED_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 120
-_BYTES_PER_CALL = 1 << 12
+_BYTES_PER_CALL = 1 << 10
+
+# Latin or Cyrillic letters after at most one blank: surely a single match of the split pattern.
+_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+# How a byte-level vocabulary spells the zero byte.
+_ZERO_BYTE = "Ā"
 
 
 class TextEncoder:
@@ -29,14 +36,8 @@ class TextEncoder:
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
         settings = json.loads(definition)
-        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        self._added_tokens = [token["content"].encode() for token in added]
-        self._can_cut = (
-            settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-        )
+        self._added_tokens = [token["content"].encode() for token in settings["added_tokens"]]
+        self._can_cut = _is_plain_byte_bpe(settings)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -45,6 +46,12 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _unsplit_tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer(self._tokenizer.model)
+        tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        return tokenizer
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it. Null is the empty text."""
         data, text_bounds = flat_bytes(texts)
@@ -70,20 +77,53 @@ class TextEncoder:
             self._known, self._known_bytes = {}, 0
         pieces = distinct.to_numpy(zero_copy_only=False)
         coded = pa.array(list(map(self._known.get, pieces)), pa.large_binary())
-        is_new = coded.is_null()
-        new, answers = pieces[is_new.to_numpy(zero_copy_only=False)], []
-        for part in slices_of(np.fromiter(map(len, new), np.int64), _BYTES_PER_CALL):
-            answers += self._ask_library(new[part])
-        self._known.update(zip(new, answers))
-        self._known_bytes += sum(map(len, new)) + sum(map(len, answers)) + _BYTES_PER_ENTRY * len(new)
-        return pc.replace_with_mask(coded, is_new, pa.array(answers, pa.large_binary()))
-
-    def _ask_library(self, pieces: np.ndarray) -> list[bytes]:
-        words = [piece.decode(errors="replace") for piece in pieces]
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
-        coded = cut_bytes(np.array(encoding.ids, "<u4"), 4 * bounds_of(sizes))
-        return coded.to_numpy(zero_copy_only=False).tolist()
+        is_plain = pc.and_(pc.match_substring_regex(_unknown(distinct, coded), _PLAIN_WORD), self._can_cut)
+        coded = self._fill_in(coded, pieces, is_plain.fill_null(False), self._encode_plain_words)
+        return self._fill_in(coded, pieces, coded.is_null(), self._encode_pieces)
+
+    def _fill_in(self, coded: pa.Array, pieces: np.ndarray, chosen: pa.Array, encode: Callable) -> pa.Array:
+        """Let the library encode the ``chosen`` pieces, and remember its answers."""
+        new = pieces[np.asarray(chosen)]
+        if not len(new):
+            return coded
+        lengths = np.fromiter(map(len, new), np.int64)
+        ids, sizes = map(np.concatenate, zip(*(encode(new[part]) for part in slices_of(lengths, _BYTES_PER_CALL))))
+        answers = cut_bytes(ids, 4 * bounds_of(sizes))
+        self._known.update(zip(new, answers.to_numpy(zero_copy_only=False)))
+        self._known_bytes += lengths.sum() + ids.nbytes + _BYTES_PER_ENTRY * len(new)
+        return pc.replace_with_mask(coded, chosen, answers)
+
+    def _encode_plain_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """No merge takes in a zero byte. That keeps words apart at a third of the cost of the split pattern."""
+        text = b"\0".join(words).decode() + "\0"
+        ids = np.array(self._unsplit_tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        is_end = ids == ids[-1]
+        return ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+
+    def _encode_pieces(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts = [piece.decode(errors="replace") for piece in pieces]
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, "<u4"), np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
+
+
+def _is_plain_byte_bpe(settings: dict) -> bool:
+    """Whether a word's ids depend on nothing but its bytes and the merges, none of which has a zero byte."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    return (
+        settings["normalizer"] is None
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(token["content"].startswith(("<", "[")) for token in settings["added_tokens"])
+        and [token for token in model["vocab"] if _ZERO_BYTE in token] == [_ZERO_BYTE]
+    )
+
+
+def _unknown(pieces: pa.Array, coded: pa.Array) -> pa.Array:
+    """The pieces as strings, but null where their ids are known."""
+    return pc.if_else(coded.is_null(), pieces, None).view(pa.large_string())
 
 
 def _ends_a_match(second_last: np.ndarray, last: np.ndarray, following: np.ndarray) -> np.ndarray:
