@@ -31,6 +31,15 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_first)
 
 
+def merge_spans(first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join spans that overlap. Returns the index of the span that opens each union, and its end, in order."""
+    order = np.argsort(first)
+    reach = np.maximum.accumulate(stop[order])
+    opens = np.ones(len(order), bool)
+    opens[1:] = first[order[1:]] >= reach[:-1]
+    return order[opens], reach[np.roll(opens, -1)]
+
+
 def slices_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cover all items by slices whose sizes add up to at most ``limit``. A larger item stands alone."""
     bounds, start = bounds_of(sizes), 0

@@ -18,13 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearpass.llm.arrays import owners_of, ranges
+from nearpass.llm.arrays import merge_spans, owners_of, ranges, slices_of
 from nearpass.llm.tasks import text_function
 from nearpass.llm.words import PhraseHashes, Words, as_bytes
 from nearpass.scratch import materialize
 
 BLOCK_BYTES = 16 << 20
 
+_HITS_AT_ONCE = 1 << 19
 _MATCHES = "array<struct<distance int, item_id long>>"
 _MATCHES_TYPE = pa.list_(pa.struct([("distance", pa.int32()), ("item_id", pa.int64())]))
 _ASCII_FOLDING = bytes.maketrans(
@@ -112,23 +113,20 @@ class ItemMatcher:
                 found[text][item] = min(distance, found[text].get(item, distance))
         return pa.array([[(edits, self._ids[item]) for item, edits in own.items()] for own in found], _MATCHES_TYPE)
 
-    def _regions(self, words: Words, hashes: np.ndarray) -> list[list[int]]:
+    def _regions(self, words: Words, hashes: np.ndarray) -> Iterator[list[int]]:
         """Text, item and the range of words in which a piece's hit places the item. Overlapping ranges are joined."""
-        phrases, hits = PhraseHashes(hashes), set()
+        phrases = PhraseHashes(hashes)
         for length, table in self._tables.items():
-            position, item, offset = table.hits(phrases.of_length(length))
-            text = np.searchsorted(words.bounds, position, "right") - 1
-            size, slack = self._bounds[item + 1] - self._bounds[item], self._budgets[item]
-            first = np.maximum(position - offset - slack, words.bounds[text])
-            stop = np.minimum(position - offset + size + slack, words.bounds[text + 1])
-            hits.update(zip(text.tolist(), item.tolist(), first.tolist(), stop.tolist()))
-        regions = []
-        for text, item, first, stop in sorted(hits):
-            if regions and regions[-1][:2] == [text, item] and first <= regions[-1][3]:
-                regions[-1][3] = max(stop, regions[-1][3])
-            else:
-                regions.append([text, item, first, stop])
-        return regions
+            for position, item, offset in table.hits(phrases.of_length(length)):
+                text = np.searchsorted(words.bounds, position, "right") - 1
+                size, slack = self._bounds[item + 1] - self._bounds[item], self._budgets[item]
+                first = np.maximum(position - offset - slack, words.bounds[text])
+                stop = np.minimum(position - offset + size + slack, words.bounds[text + 1])
+                # Each item gets a stretch of its own on the line, so that only its own ranges can overlap.
+                apart = item * len(hashes)
+                leaders, ends = merge_spans(apart + first, apart + stop)
+                regions = text[leaders], item[leaders], first[leaders], ends - apart[leaders]
+                yield from np.column_stack(regions).tolist()
 
 
 class _PieceTable:
@@ -141,13 +139,14 @@ class _PieceTable:
         self._is_taken = np.zeros(1 << (64 - self._shift), bool)
         self._is_taken[hashes >> self._shift] = True
 
-    def hits(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def hits(self, phrases: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The position, the item and the piece's offset in the item, for every phrase that is a piece."""
         positions = np.flatnonzero(self._is_taken.take((phrases >> self._shift).view(np.int64)))
         first = np.searchsorted(self._hashes, phrases[positions])
         counts = np.searchsorted(self._hashes, phrases[positions], "right") - first
-        pieces = ranges(first, counts)
-        return np.repeat(positions, counts), self._items[pieces], self._offsets[pieces]
+        for part in slices_of(counts, _HITS_AT_ONCE):
+            pieces = ranges(first[part], counts[part])
+            yield np.repeat(positions[part], counts[part]), self._items[pieces], self._offsets[pieces]
 
 
 def mark_contamination(

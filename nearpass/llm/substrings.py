@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearpass.llm.arrays import bounds_of, owners_of, run_starts
+from nearpass.llm.arrays import bounds_of, merge_spans, owners_of
 from nearpass.llm.fm_index import FMIndex
 from nearpass.llm.passages import cut_passages
 from nearpass.llm.rows import ROW_KEY, row_key, shuffle_tasks
@@ -135,13 +135,10 @@ def _search(shard: pa.Table, window: int) -> pa.Table:
 def _merge_spans(
     texts: np.ndarray, first: np.ndarray, stop: np.ndarray, bounds: np.ndarray
 ) -> tuple[np.ndarray, pa.StructArray]:
-    """Join the spans of a text that touch. They come as positions in the batch and leave as positions in the text."""
-    order = np.argsort(first)
-    texts, first, reach = texts[order], first[order], np.maximum.accumulate(stop[order])
-    begins = np.union1d(run_starts(texts), np.flatnonzero(first[1:] > reach[:-1]) + 1)
-    ends = begins + np.diff(begins, append=len(first)) - 1
-    edges = [(edge - bounds[texts[begins]]).astype(np.int32) for edge in (first[begins], reach[ends])]
-    return texts[begins], pa.StructArray.from_arrays(edges, fields=list(_SPAN))
+    """Join the spans that overlap. They come as positions in the batch and leave as positions in their text."""
+    leaders, ends = merge_spans(first, stop)
+    edges = [(edge - bounds[texts[leaders]]).astype(np.int32) for edge in (first[leaders], ends)]
+    return texts[leaders], pa.StructArray.from_arrays(edges, fields=list(_SPAN))
 
 
 def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,6 +51,12 @@ def test_pieces_lose_no_match_within_the_budget():
         assert {match["item_id"]: match["distance"] for match in found} == expected
 
 
+def test_a_periodic_item_in_a_long_periodic_text():
+    matcher = ItemMatcher(pa.table({"item_id": [1, 2], "text": ["x y " * 30, "x y " * 29 + "z z"]}), Tolerance())
+    (found,) = matcher.find(pa.array(["x y " * 50_000])).to_pylist()
+    assert found == [{"distance": 0, "item_id": 1}, {"distance": 2, "item_id": 2}]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 250])
 def test_disguised_items_are_found_among_odd_rows(spark, block_bytes):
     item, other, chinese = prose(1, 20).split(), prose(2, 30), "今天天气很好我们去公园散步吧"
