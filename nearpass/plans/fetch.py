@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from nearpass.functions.dates import on_days
-from nearpass.operators.feed import FETCH_KEY, IS_HTTP_ERROR
+from nearpass.operators.feed import FETCH_KEY
 from nearpass.schemas import schema_of
 from nearpass.sources.feed_service import FeedService
 from nearpass.sources.literal import literal_rows
@@ -42,7 +42,7 @@ def fetch_days(spark: SparkSession, service: FeedService, days: Collection[date]
     at here. Successes are landed before each pause between tries, and in a single write if there is none.
     """
     results = {day: DayFetch(day) for day in sorted(days)}
-    to_ask, unlanded = list(results), []
+    to_ask, unlanded = set(results), []
     for try_number in range(1, service.retries + 2):
         if not to_ask:
             break
@@ -50,12 +50,9 @@ def fetch_days(spark: SparkSession, service: FeedService, days: Collection[date]
             _land(unlanded, landing)
             unlanded = []
             time.sleep(service.retry_delay_seconds)
-        answers = service.answer(spark, to_ask, try_number)
-        verdicts = answers.groupBy("feed_date").agg(F.max("attempt"), F.bool_or(F.expr(IS_HTTP_ERROR))).collect()
-        fetched = {day: attempt for day, attempt, failed in verdicts if not failed}
-        to_ask = [day for day, _, failed in verdicts if failed]
-        if fetched:
-            unlanded.append(answers.where(on_days("feed_date", fetched)))
+        responses, attempts, to_ask = service.answer(spark, to_ask, try_number)
+        if fetched := {day: attempt for day, attempt in attempts.items() if day not in to_ask}:
+            unlanded.append(responses.where(on_days("feed_date", fetched)))
         results |= {day: DayFetch(day, try_number, FETCHED, attempt) for day, attempt in fetched.items()}
         results |= {day: DayFetch(day, try_number, FAILED) for day in to_ask}
     _land(unlanded, landing)

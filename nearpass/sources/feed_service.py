@@ -10,7 +10,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from nearpass.days import now
 from nearpass.functions.dates import on_days, value_of_day
-from nearpass.operators.calendar import calendar
-from nearpass.operators.feed import FETCH_KEY
+from nearpass.operators.calendar import calendar, days_in
+from nearpass.operators.feed import FETCH_KEY, IS_HTTP_ERROR
 from nearpass.schemas import RESPONSE_SCHEMA
 from nearpass.scratch import materialize
 
@@ -31,14 +31,25 @@ API_KEY_VARIABLE = "NEARPASS_FEED_API_KEY"
 Reply = tuple[int | None, str | None]
 
 
+class Answers(NamedTuple):
+    """The responses to one request per day, the attempt that each day's have, and the days on which any failed.
+
+    A response fails by a timeout or an error status. Reading the responses twice gives the same rows.
+    """
+
+    responses: DataFrame
+    attempts: dict[date, int]
+    failed: set[date]
+
+
 class FeedService(Protocol):
     """Where days are fetched from, and how often and how soon a failed one is asked for again."""
 
     retries: int
     retry_delay_seconds: float
 
-    def answer(self, spark: SparkSession, days: Collection[date], try_number: int) -> DataFrame:
-        """The responses to one request per day. Reading them twice must give the same rows."""
+    def answer(self, spark: SparkSession, days: Collection[date], try_number: int) -> Answers:
+        """Make one request per day."""
 
 
 def http_get(address: str, timeout_seconds: float) -> Reply:
@@ -80,7 +91,7 @@ class HttpFeed:
         query = urllib.parse.urlencode({"start_date": day, "end_date": day, "api_key": self.api_key})
         return f"{self.url}{'&' if '?' in self.url else '?'}{query}"
 
-    def answer(self, spark: SparkSession, days: Collection[date], try_number: int) -> DataFrame:
+    def answer(self, spark: SparkSession, days: Collection[date], try_number: int) -> Answers:
         """Ask the feed. The attempt is the time in milliseconds, so a later fetch outranks all earlier."""
         attempt = time.time_ns() // 1_000_000
         arrow_schema = to_arrow_schema(RESPONSE_SCHEMA)
@@ -94,7 +105,8 @@ class HttpFeed:
 
         requests = calendar(spark, days, "feed_date").coalesce(self.days_in_flight)
         # Storing the answers keeps later actions and lost executors from asking again.
-        return materialize(requests.mapInArrow(ask, RESPONSE_SCHEMA))
+        responses = materialize(requests.mapInArrow(ask, RESPONSE_SCHEMA))
+        return Answers(responses, dict.fromkeys(days, attempt), days_in(responses.where(IS_HTTP_ERROR), "feed_date"))
 
 
 def _new_response_id() -> int:
@@ -110,14 +122,16 @@ class SavedFeed:
     retries: int = 3
     retry_delay_seconds: float = 0
 
-    def answer(self, spark: SparkSession, days: Collection[date], try_number: int) -> DataFrame:
+    def answer(self, spark: SparkSession, days: Collection[date], try_number: int) -> Answers:
         """The responses of each day's next saved attempt; none for a day whose attempts have run out."""
-        due = {fetch.feed_date: fetch.attempt for fetch in self._first_fetches if fetch.try_number == try_number}
-        return self.responses.where(on_days("feed_date", days) & (F.col("attempt") == value_of_day("feed_date", due)))
+        due = [fetch for fetch in self._first_fetches if fetch.try_number == try_number and fetch.feed_date in days]
+        attempts = {fetch.feed_date: fetch.attempt for fetch in due}
+        is_due = on_days("feed_date", attempts) & (F.col("attempt") == value_of_day("feed_date", attempts))
+        return Answers(self.responses.where(is_due), attempts, {fetch.feed_date for fetch in due if fetch.failed})
 
     @cached_property
     def _first_fetches(self) -> list[Row]:
-        """Which attempt answers which try: at most ``retries + 1`` rows per calendar day."""
+        """How every try ends, from one pass that reads no body: at most ``retries + 1`` rows per calendar day."""
         try_number = F.row_number().over(Window.partitionBy("feed_date").orderBy("attempt"))
-        fetches = self.responses.select(*FETCH_KEY).distinct().withColumn("try_number", try_number)
-        return fetches.where(F.col("try_number") <= self.retries + 1).collect()
+        fetches = self.responses.groupBy(*FETCH_KEY).agg(F.bool_or(F.expr(IS_HTTP_ERROR)).alias("failed"))
+        return fetches.withColumn("try_number", try_number).where(F.col("try_number") <= self.retries + 1).collect()

@@ -114,7 +114,7 @@ def test_a_later_fetch_lands_beside_the_earlier_one_and_outranks_it(spark, tmp_p
 
 
 def test_only_three_tasks_send_requests(spark, tmp_path):
-    answers = scripted_feed(tmp_path, {}).answer(spark, DayRange(DAY, day(11)), try_number=1)
+    answers = scripted_feed(tmp_path, {}).answer(spark, DayRange(DAY, day(11)), try_number=1).responses
     assert answers.select("response_id").distinct().count() == 12
     assert len(answers.inputFiles()) <= 3
 
