@@ -155,7 +155,7 @@ def _rerank(
 ) -> pa.RecordBatch:
     """Each query's ``count`` largest products with its allowed points.
 
-    How a matrix product rounds depends on its shape. It only draws up a shortlist here, and the listed products are
+    The last digits of a matrix product depend on its shape. It only draws up a shortlist here, whose products are
     summed again one by one, so that a pair has the same score wherever it meets.
     """
     rough = np.where(allowed, queries @ points.T, -np.inf)

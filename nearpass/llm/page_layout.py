@@ -11,6 +11,7 @@ from nearpass.llm.html_blocks import Block, Element, Region
 _CONTAINER_TAGS = ("article", "div", "main", "td")
 _ENTRY_TAGS = ("article", "div", "li", "section")
 _COMMENTS_HEADING = re.compile(r"(\d+ |reader |user )?(comments|responses|replies)( ?\(\d+\))?:?", re.IGNORECASE)
+_COPYRIGHT = re.compile(r"(©|copyright\W+\d{4}).{0,150}", re.IGNORECASE)
 _BODY_SHARE, _TITLED_BODY_SHARE = 0.7, 0.25
 _MAX_ENTRY_BLOCKS = 6
 _MAX_LABEL_CHARS, _MIN_PROSE_CHARS = 60, 120
@@ -46,7 +47,7 @@ def place_blocks(blocks: list[Block]) -> list[Place]:
         if element.tag in _CONTAINER_TAGS and span.stop - span.first > 1
     }
     body = _titled_body(blocks, spans, shares) or _dominant_body(spans, shares)
-    places = [Place.OUTSIDE if body else Place.UNKNOWN] * len(blocks)
+    places = [Place.OUTSIDE if body or _COPYRIGHT.fullmatch(block.text) else Place.UNKNOWN for block in blocks]
     if body:
         places[body.first : body.stop] = [Place.BODY] * (body.stop - body.first)
     main_headings = [at for at in range(body.stop if body else 0) if blocks[at].element.tag == "h1"]
