@@ -134,10 +134,12 @@ class PartitionedTable:
             staged.append(rows)
             for value, n_files in staged.file_counts(staged.partitions() if seal else ()).items():
                 staged.seal(value, n_files)
+            listed = {value: self._folder(value).names() for value in staged.partitions()} if self.retired else {}
             is_outdated = read_at is not None and not self.file_counts(staged.partitions()).items() <= read_at.items()
             if not is_outdated:
                 (staging / _PENDING).make_marker()
                 self._apply(staging)
+                self._bring_back_latecomers(staging, listed)
         if is_outdated:
             raise ConcurrentWriteError(f"another job wrote to {self.root.uri} meanwhile; nothing was replaced")
 
@@ -233,11 +235,22 @@ class PartitionedTable:
     def _apply(self, staging: Location) -> None:
         staged = self._staged(staging)
         if self.retired:
-            self._switch_to(staged, self.retired / staging.name.removeprefix("_"))
+            self._switch_to(staged, self._retired_by(staging))
         else:
             self._write(staged.read(), "overwrite")
         (staging / _PENDING).move_to(staging / _APPLIED)
 
+    def _retired_by(self, staging: Location) -> Location:
+        return self.retired / staging.name.removeprefix("_")
+
+    def _bring_back_latecomers(self, staging: Location, listed: Mapping[str, Collection[str]]) -> None:
+        """A file that landed after the last look was retired with its folder, although the rewrite never read it."""
+        for value, known in listed.items():
+            live = self._folder(value)
+            old = self._retired_by(staging) / live.name
+            for name in set(old.names()).difference(known):
+                (old / name).move_to(live / name)
+
     def _switch_to(self, staged: "PartitionedTable", retired: Location) -> None:
         for value in sorted(staged.partitions()):
             live = self._folder(value)

@@ -294,13 +294,15 @@ def test_readers_see_what_another_application_appended(spark, warehouse):
         assert read().count() == count + 1
 
 
-def test_a_load_right_after_the_swap_is_not_taken_for_compacted(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("order", [1, -1], ids=["after", "before"])
+def test_a_load_right_at_the_swap_is_neither_lost_nor_taken_for_compacted(spark, warehouse, monkeypatch, order):
     warehouse.import_versions(frame(spark, [stored(), stored(seq=2)]))
     swap = PartitionedTable._apply
+    late_file = Path(warehouse.path.removeprefix("file:")) / f"{MONTH}=202608/other.parquet"
 
     def swap_and_load(table, staging):
-        swap(table, staging)
-        warehouse.append(frame(spark, [stored(seq=3)]))
+        for step in [lambda: swap(table, staging), lambda: write_file(late_file, [stored(seq=3)])][::order]:
+            step()
 
     with monkeypatch.context() as patch:
         patch.setattr(PartitionedTable, "_apply", swap_and_load)
