@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -74,13 +75,20 @@ class TextEncoder:
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         """Each piece's ids as little-endian bytes."""
         if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+            self._forget_rare_words()
         pieces = distinct.to_numpy(zero_copy_only=False)
         coded = pa.array(list(map(self._known.get, pieces)), pa.large_binary())
         is_plain = pc.and_(pc.match_substring_regex(_unknown(distinct, coded), _PLAIN_WORD), self._can_cut)
         coded = self._fill_in(coded, pieces, is_plain.fill_null(False), self._encode_plain_words)
         return self._fill_in(coded, pieces, coded.is_null(), self._encode_pieces)
 
+    def _forget_rare_words(self) -> None:
+        """Common words are met first, so the oldest entries stay, up to half of the limit."""
+        sizes = np.fromiter(map(len, self._known), np.int64) + np.fromiter(map(len, self._known.values()), np.int64)
+        bytes_before = bounds_of(sizes + _BYTES_PER_ENTRY)
+        n_kept = int(np.searchsorted(bytes_before, _MAX_REMEMBERED_BYTES // 2, "right")) - 1
+        self._known, self._known_bytes = dict(islice(self._known.items(), n_kept)), bytes_before[n_kept]
+
     def _fill_in(self, coded: pa.Array, pieces: np.ndarray, chosen: pa.Array, encode: Callable) -> pa.Array:
         """Let the library encode the ``chosen`` pieces, and remember its answers."""
         new = pieces[np.asarray(chosen)]
