@@ -2,21 +2,10 @@
 
 import re
 from dataclasses import dataclass
-from enum import IntEnum
-from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-
-class Region(IntEnum):
-    """What an element claims to be, by its tag, role, id or class."""
-
-    UNMARKED = 0
-    MAIN = 1
-    ARTICLE = 2
-    DOUBTFUL = 3
-    BOILERPLATE = 4
-
+from nearpass.llm.html_names import BOILERPLATE_TAGS, HEADING_TAGS, UNSEEN_TAGS, Region, describe, name_parts
 
 # Element names of HTML, by their part in cutting blocks.
 _BLOCK_TAGS = frozenset(
@@ -25,26 +14,12 @@ _BLOCK_TAGS = frozenset(
     tbody td tfoot th thead tr ul""".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _RAW_TAGS = "script|style|title|textarea|noscript|iframe|noembed|noframes"
-_BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _CLOSED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr", "a": "a"}
 
-# Words by which roles, ids and classes commonly name the parts of a page.
-_BOILERPLATE_WORDS = frozenset(
-    """ad ads adsense advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus
-    foot footer gdpr login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply respond responses search share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
-)
-_DOUBTFUL_WORDS = frozenset("aside bottom byline head header legal links meta rail side tags teaser top".split())
-_ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
-_MAIN_WORDS = frozenset("content main".split())
-_MODIFIER_WORDS = frozenset("category has is no tag with without".split())
-
 # Some sites wrap the whole page in a form. A real one has little to read.
 _MAX_FORM_CHARS = 500
+MIN_PROSE_CHARS = 120
 
 _LINK_SEPARATORS = " \t\r\n\xa0|/>»·•-,"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -55,9 +30,6 @@ _MARKUP = re.compile(
     rf"|[!?/][^>]*+>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True, eq=False)
@@ -68,9 +40,12 @@ class Element:
     parent: "Element | None"
     claim: Region = Region.UNMARKED
     is_unseen: bool = False
+    topic: tuple[str, ...] = ()
+    is_vague: bool = False
     in_link: bool = False
     size: int = 0
     holds_landmark: bool = False
+    has_control: bool = False
     region: Region = Region.UNMARKED
 
 
@@ -84,13 +59,18 @@ class Block(NamedTuple):
 
     @property
     def is_link(self) -> bool:
-        """Whether there is hardly any text besides links."""
-        return self.link_share > 0.7
+        """Whether there is hardly any text besides links, unless it is a whole paragraph of prose."""
+        return self.link_share > 0.7 and not self.is_paragraph
+
+    @property
+    def is_paragraph(self) -> bool:
+        """Whether this is a ``p`` element with at least a long sentence in it."""
+        return self.element.tag == "p" and len(self.text) > MIN_PROSE_CHARS and self.ends_sentence
 
     @property
     def is_heading(self) -> bool:
         """Whether the element is one of h1 to h6."""
-        return self.element.tag[:1] == "h" and self.element.tag[1:].isdigit()
+        return self.element.tag in HEADING_TAGS
 
     @property
     def ends_sentence(self) -> bool:
@@ -138,7 +118,9 @@ class _PageReader:
         if tag == "br":
             self._break_line()
             return
-        if tag in _BLOCK_TAGS:
+        # A custom element is a block if its name gives it a part in the page.
+        is_block = tag in _BLOCK_TAGS or ("-" in tag and describe(tag, attributes).claim != Region.UNMARKED)
+        if is_block:
             if self._holders[-1].tag == "p":
                 self.close("p")
             while self._holders[-1].tag in _CLOSED_BY.get(tag, "").split():
@@ -146,16 +128,18 @@ class _PageReader:
             self._end_block()
         elif tag in _CLOSED_BY:
             self.close(tag)
-        if tag in _VOID_TAGS or (tag in _UNSEEN_TAGS and attributes.endswith("/")):
+        elif tag in ("button", "input", "select") and not self._current.is_unseen:
+            self._holders[-1].has_control = True
+        if tag in _VOID_TAGS or (tag in UNSEEN_TAGS and attributes.endswith("/")):
             return
 
         parent = self._current
-        claim, is_unseen = _describe(tag, attributes)
-        is_link = tag == "a" and "href" in attributes.lower()
-        self._current = Element(tag, parent, claim, is_unseen or parent.is_unseen, is_link or parent.in_link)
+        claim, is_unseen, topic, is_vague = describe(tag, attributes)
+        in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
+        self._current = Element(tag, parent, claim, is_unseen or parent.is_unseen, topic, is_vague, in_link)
         self._elements.append(self._current)
         self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
-        if tag in _BLOCK_TAGS:
+        if is_block:
             self._holders.append(self._current)
 
     def close(self, tag: str) -> None:
@@ -176,9 +160,30 @@ class _PageReader:
         for element in reversed(elements):
             element.parent.size += element.size
             element.parent.holds_landmark |= element.holds_landmark or element.tag in ("main", "h1")
+        for text, _, holder in self._blocks:
+            if holder.tag in HEADING_TAGS and holder.parent.topic and holder.parent.topic == name_parts(text):
+                holder.parent.claim = Region.UNMARKED
+        self._settle_regions()
+        if all(holder.region >= Region.DOUBTFUL for _, share, holder in self._blocks if share < 1):
+            self._take_first_article_for_landmark()
+            self._settle_regions()
+        return [Block(text, share, holder, holder.region) for text, share, holder in self._blocks]
+
+    def _settle_regions(self) -> None:
+        root, *elements = self._elements
         for element in elements:
             element.region = _region(element, root.size)
-        return [Block(text, share, holder, holder.region) for text, share, holder in self._blocks]
+
+    def _take_first_article_for_landmark(self) -> None:
+        """If names rule out the whole page, a frame around the article is named for something else that it holds."""
+        articles = (node for node in self._elements if node.tag == "article" and node.claim == Region.ARTICLE)
+        element, line = next(articles, None), []
+        while element:
+            line.append(element)
+            element = element.parent
+        if BOILERPLATE_TAGS.isdisjoint(element.tag for element in line):
+            for element in line:
+                element.holds_landmark = True
 
     def _break_line(self) -> None:
         """One line break is white space, and two in a row end the block."""
@@ -206,36 +211,18 @@ def _region(element: Element, page_size: int) -> Region:
     claim, around = element.claim, element.parent.region
     if element.tag == "form" and element.size > max(0.9 * page_size, _MAX_FORM_CHARS):
         return around
+    if element.is_vague and around in (Region.MAIN, Region.ARTICLE) and 2 * element.size > page_size:
+        return around
     if claim >= Region.DOUBTFUL and element.holds_landmark:
         # This is a frame around the whole page, or the part of an article that holds its title.
         if 2 * element.size > page_size:
             return around
         if around in (Region.MAIN, Region.ARTICLE):
             return Region.DOUBTFUL
-    if around == Region.DOUBTFUL and element.tag == "h1":
+    if element.tag == "header" and around == Region.ARTICLE:
+        return Region.DOUBTFUL
+    is_title = element.tag == "h1" or (element.tag in HEADING_TAGS and element.parent.tag == "header")
+    if around == Region.DOUBTFUL and is_title:
         outer = element.parent.parent.region
         return outer if outer in (Region.MAIN, Region.ARTICLE) else around
     return max(claim, around)
-
-
-@lru_cache(maxsize=4096)
-def _describe(tag: str, attribute_text: str) -> tuple[Region, bool]:
-    """What a start tag claims to be, and whether its content goes unseen."""
-    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
-    names = " ".join(attributes.get(name, "") for name in ("role", "id", "class", "itemprop")).split()
-    spelled = [[part.lower() for part in _NAME_PART.findall(name)] for name in names]
-    words = {word for parts in spelled if _MODIFIER_WORDS.isdisjoint(parts) for word in parts}
-    if tag in ("html", "body"):
-        return Region.UNMARKED, False
-    if tag in _BOILERPLATE_TAGS or words & _BOILERPLATE_WORDS:
-        claim = Region.BOILERPLATE
-    elif words & _DOUBTFUL_WORDS and tag not in ("article", "main", "h1"):
-        claim = Region.DOUBTFUL
-    elif tag == "article" or words & _ARTICLE_WORDS:
-        claim = Region.ARTICLE
-    else:
-        claim = Region.MAIN if tag == "main" or words & _MAIN_WORDS else Region.UNMARKED
-    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    is_inline_clutter = claim == Region.BOILERPLATE and tag in ("span", "ins") and "comment" not in words
-    is_styled_away = bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    return claim, tag in _UNSEEN_TAGS or is_hidden or is_inline_clutter or is_styled_away

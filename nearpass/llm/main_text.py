@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearpass.llm.html_blocks import Block, Element, Region, split_blocks
+from nearpass.llm.html_blocks import Block, Element, split_blocks
+from nearpass.llm.html_names import Region
 from nearpass.llm.min_cut import source_side
 from nearpass.llm.page_layout import Place, place_blocks
 from nearpass.llm.tasks import text_function
@@ -29,7 +30,14 @@ _REGION_ODDS = {
     Region.DOUBTFUL: -6.5,
     Region.BOILERPLATE: -20.0,
 }
-_PLACE_ODDS = {Place.UNKNOWN: 0.0, Place.TITLE: 2.5, Place.BODY: 1.25, Place.OUTSIDE: -7.0, Place.LISTING: -14.0}
+_PLACE_ODDS = {
+    Place.UNKNOWN: 0.0,
+    Place.TITLE: 2.5,
+    Place.BODY: 1.25,
+    Place.OUTSIDE: -7.0,
+    Place.LISTING: -14.0,
+    Place.PROMPT: -14.0,
+}
 _LINK_ODDS = -7.0
 _MAX_SHAPE_ODDS = 3.0
 # What it costs to part neighbouring blocks, by the levels up to their common ancestor; and other siblings.

@@ -6,25 +6,35 @@ from dataclasses import dataclass
 from enum import Enum, auto
 from itertools import accumulate
 
-from nearpass.llm.html_blocks import Block, Element, Region
+from nearpass.llm.html_blocks import MIN_PROSE_CHARS, Block, Element
+from nearpass.llm.html_names import Region
 
 _CONTAINER_TAGS = ("article", "div", "main", "td")
 _ENTRY_TAGS = ("article", "div", "li", "section")
-_COMMENTS_HEADING = re.compile(r"(\d+ |reader |user )?(comments|responses|replies)( ?\(\d+\))?:?", re.IGNORECASE)
+# Headings that announce reader comments, in English, German, Spanish and French, or other articles.
+_LISTING_HEADING = re.compile(
+    r"((\d+ |reader |user )?(comments|responses|replies|kommentare|comentarios|commentaires)( ?\(\d+\))?"
+    r"|(1|one) (comment|response|reply|kommentar|comentario|commentaire)"
+    r"|(\d+|one) (thoughts? on|comments? on|responses? to) [\"“].*"
+    r"|(leave|add|post) a (comment|reply)"
+    r"|related (articles|posts|stories)|you (may|might) also like) ?:?",
+    re.IGNORECASE,
+)
 _COPYRIGHT = re.compile(r"(©|copyright\W+\d{4}).{0,150}", re.IGNORECASE)
 _BODY_SHARE, _TITLED_BODY_SHARE = 0.7, 0.25
 _MAX_ENTRY_BLOCKS = 6
-_MAX_LABEL_CHARS, _MIN_PROSE_CHARS = 60, 120
+_MAX_LABEL_CHARS, _MAX_PROMPT_CHARS = 60, 250
 
 
 class Place(Enum):
-    """Where a block lies. A listing is a run of comments or teasers."""
+    """Where a block lies. A listing is a run of comments or teasers, and a prompt asks for a click or an entry."""
 
     UNKNOWN = auto()
     TITLE = auto()
     BODY = auto()
     OUTSIDE = auto()
     LISTING = auto()
+    PROMPT = auto()
 
 
 @dataclass(slots=True)
@@ -53,6 +63,10 @@ def place_blocks(blocks: list[Block]) -> list[Place]:
     main_headings = [at for at in range(body.stop if body else 0) if blocks[at].element.tag == "h1"]
     if main_headings:
         places[main_headings[-1]] = Place.TITLE
+    for element, span in spans.items():
+        is_minor = 2 * (weight_before[span.stop] - weight_before[span.first]) < weight_before[-1]
+        if element.has_control and is_minor and _is_prompt(element, blocks, span):
+            places[span.first : span.stop] = [Place.PROMPT] * (span.stop - span.first)
     return [Place.LISTING if is_listed else place for place, is_listed in zip(places, listed)]
 
 
@@ -103,7 +117,7 @@ def _titled_body(blocks: list[Block], spans: dict[Element, _Span], shares: dict[
 def _is_section(element: Element, blocks: list[Block]) -> bool:
     """Whether an element holds prose and no links, and opens with a subheading or two paragraphs of its own."""
     opening = [block.element.tag for block in blocks[:2] if block.element.parent is element]
-    has_prose = any(len(block.text) > _MIN_PROSE_CHARS for block in blocks)
+    has_prose = any(len(block.text) > MIN_PROSE_CHARS for block in blocks)
     return (opening[:1] == ["h2"] or opening == ["p", "p"]) and has_prose and not any(block.is_link for block in blocks)
 
 
@@ -122,17 +136,28 @@ def _in_listings(blocks: list[Block], spans: dict[Element, _Span]) -> list[bool]
     """Whether each block is part of a listing that follows some prose.
 
     A listing is announced by a heading such as "3 comments", or consists of similar siblings that each have a
-    label like a name or a date, or a link, beside their text.
+    label like a name or a date, or a link, beside their text. An article within an article is a comment on it.
     """
-    first_prose = next((at for at, block in enumerate(blocks) if _weight(block) > _MIN_PROSE_CHARS), len(blocks))
-    siblings = defaultdict(list)
+    first_prose = next((at for at, block in enumerate(blocks) if _weight(block) > MIN_PROSE_CHARS), len(blocks))
+    first_title = next((at for at, block in enumerate(blocks) if block.element.tag == "h1" and _weight(block)), None)
+    last_prose = _last_sibling_paragraph(blocks, first_prose)
+    siblings, listings, in_article = defaultdict(list), [], set()
     for element, span in spans.items():
-        if element.tag in _ENTRY_TAGS and not element.holds_landmark and span.first > first_prose:
-            if 1 < span.stop - span.first <= _MAX_ENTRY_BLOCKS and _is_entry(blocks[span.first : span.stop]):
+        if element.parent in in_article or (element.tag == "article" and span.first <= first_prose < span.stop):
+            in_article.add(element)
+        if element.tag not in _ENTRY_TAGS or element.holds_landmark or span.first <= first_prose:
+            continue
+        if element.tag == "article" and element.parent in in_article:
+            listings.append(span)
+            in_article.remove(element)
+        elif 1 < span.stop - span.first <= _MAX_ENTRY_BLOCKS:
+            may_be_step = element.tag == "li" and span.stop <= last_prose
+            if _is_entry(blocks[span.first : span.stop], may_be_step):
                 siblings[element.parent, element.tag].append(span)
-    listings = [span for entries in siblings.values() if len(entries) > 1 for span in entries]
-    for at in range(first_prose + 1, len(blocks)):
-        if blocks[at].is_heading and _COMMENTS_HEADING.fullmatch(blocks[at].text):
+    listings += [span for entries in siblings.values() if len(entries) > 1 for span in entries]
+    opening = first_prose if first_title is None else min(first_title + 1, first_prose)
+    for at in range(opening + 1, len(blocks)):
+        if blocks[at].is_heading and _LISTING_HEADING.fullmatch(blocks[at].text):
             listings.append(_Span(at, spans[blocks[at].element.parent].stop))
 
     listed = [False] * len(blocks)
@@ -141,7 +166,23 @@ def _in_listings(blocks: list[Block], spans: dict[Element, _Span]) -> list[bool]
     return listed
 
 
-def _is_entry(blocks: list[Block]) -> bool:
+def _last_sibling_paragraph(blocks: list[Block], first: int) -> int:
+    """Where the run of prose ends that begins with the block ``first``."""
+    later = (at for at in range(first, len(blocks)) if blocks[at].element.parent is blocks[first].element.parent)
+    return max((at for at in later if blocks[at].is_paragraph), default=first)
+
+
+def _is_entry(blocks: list[Block], may_be_step: bool) -> bool:
+    """Whether blocks look like a comment or a teaser. In a list amid the prose, a label rather opens a step."""
     opening = blocks[0]
-    is_labelled = len(opening.text) <= _MAX_LABEL_CHARS and not (opening.is_heading or opening.ends_sentence)
-    return (is_labelled or opening.is_link or blocks[-1].is_link) and any(block.ends_sentence for block in blocks)
+    is_label = len(opening.text) <= _MAX_LABEL_CHARS and not (opening.is_heading or opening.ends_sentence)
+    is_marked = (is_label and not may_be_step) or opening.is_link or blocks[-1].is_link
+    return is_marked and any(block.ends_sentence for block in blocks)
+
+
+def _is_prompt(element: Element, blocks: list[Block], span: _Span) -> bool:
+    """Whether a box with a button or a field holds just a few words about it, and no code or caption."""
+    is_small = element.size <= _MAX_PROMPT_CHARS and span.stop - span.first <= _MAX_ENTRY_BLOCKS
+    if element.tag not in ("div", "section") or element.holds_landmark or not is_small:
+        return False
+    return all(block.element.tag not in ("figcaption", "pre", "td") for block in blocks[span.first : span.stop])
