@@ -3,6 +3,9 @@
 An item that occurs with at most ``k`` edits and is cut into ``k + 1`` pieces has a piece that occurs unchanged.
 Only the surroundings of such a hit are then searched with the bit-parallel edit distance of Myers, "A Fast
 Bit-Vector Algorithm for Approximate String Matching Based on Dynamic Programming", 1999. Texts are not shuffled.
+
+In a large benchmark, many pieces are everyday phrases. Hits whose surroundings provably lack too many of the
+item's word pairs are set aside before the distance is computed, which loses no match.
 """
 
 import math
@@ -18,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearpass.llm.arrays import merge_spans, owners_of, ranges, slices_of
+from nearpass.llm.arrays import bounds_of, merge_spans, owners_of, ranges, scramble, slices_of
 from nearpass.llm.tasks import text_function
 from nearpass.llm.words import PhraseHashes, Words, as_bytes
 from nearpass.scratch import materialize
@@ -26,6 +29,7 @@ from nearpass.scratch import materialize
 BLOCK_BYTES = 16 << 20
 
 _HITS_AT_ONCE = 1 << 19
+_PAIRS_AT_ONCE = 1 << 15
 _MATCHES = "array<struct<distance int, item_id long>>"
 _MATCHES_TYPE = pa.list_(pa.struct([("distance", pa.int32()), ("item_id", pa.int64())]))
 _ASCII_FOLDING = bytes.maketrans(
@@ -92,6 +96,7 @@ class ItemMatcher:
         words = comparable_words(items["text"].combine_chunks())
         self._ids, self._words, self._bounds = items["item_id"].to_pylist(), words.hashes(), words.bounds
         self._budgets = tolerance.budgets(words.counts)
+        self._pairs = _PairFilter(self._words, words.counts, self._budgets)
 
         n_pieces = np.where(words.counts >= max(tolerance.min_words, 1), self._budgets + 1, 0)
         item, number = owners_of(n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
@@ -115,7 +120,7 @@ class ItemMatcher:
 
     def _regions(self, words: Words, hashes: np.ndarray) -> Iterator[list[int]]:
         """Text, item and the range of words in which a piece's hit places the item. Overlapping ranges are joined."""
-        phrases = PhraseHashes(hashes)
+        phrases, pairs = PhraseHashes(hashes), _word_pairs(hashes)
         for length, table in self._tables.items():
             for position, item, offset in table.hits(phrases.of_length(length)):
                 text = np.searchsorted(words.bounds, position, "right") - 1
@@ -125,8 +130,45 @@ class ItemMatcher:
                 # Each item gets a stretch of its own on the line, so that only its own ranges can overlap.
                 apart = item * len(hashes)
                 leaders, ends = merge_spans(apart + first, apart + stop)
-                regions = text[leaders], item[leaders], first[leaders], ends - apart[leaders]
-                yield from np.column_stack(regions).tolist()
+                text, item, first, stop = text[leaders], item[leaders], first[leaders], ends - apart[leaders]
+                is_possible = self._pairs.admits(pairs, item, first, stop)
+                yield from np.column_stack([text, item, first, stop])[is_possible].tolist()
+
+
+def _word_pairs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word together with the next: a 31-bit hash, and one of 32 bits chosen independently of it."""
+    pairs = scramble(hashes + 3 * np.roll(hashes, -1))
+    return (pairs >> 33).view(np.int64), np.uint32(1) << (pairs & 31).astype(np.uint32)
+
+
+class _PairFilter:
+    """A Bloom filter for each item over its pairs of neighbouring words, with a 32-bit cell per word.
+
+    An edit spoils at most two pairs, and the filter errs only by counting too many. See Jokinen and Ukkonen,
+    "Two Algorithms for Approximate String Matching in Static Texts", 1991.
+    """
+
+    def __init__(self, hashes: np.ndarray, sizes: np.ndarray, budgets: np.ndarray):
+        self._starts, self._sizes, self._needed = bounds_of(sizes), sizes, sizes - 1 - 2 * budgets
+        self._cells = np.zeros(len(hashes), np.uint32)
+        keys, bits = _word_pairs(hashes)
+        np.bitwise_or.at(self._cells, self._cell_of(keys, np.arange(len(sizes)), sizes), bits)
+
+    def admits(
+        self, pairs: tuple[np.ndarray, np.ndarray], items: np.ndarray, first: np.ndarray, stop: np.ndarray
+    ) -> np.ndarray:
+        """Whether each range of words has enough pairs in common with its item to hold it."""
+        (keys, bits), lengths, shared = pairs, stop - first, np.zeros(len(items), np.int64)
+        for part in slices_of(lengths, _PAIRS_AT_ONCE):
+            positions = ranges(first[part], lengths[part])
+            cells = self._cells[self._cell_of(keys[positions], items[part], lengths[part])]
+            known = np.flatnonzero((cells & bits[positions]) != 0)
+            shared[part] = np.diff(np.searchsorted(known, bounds_of(lengths[part])))
+        return shared >= self._needed[items]
+
+    def _cell_of(self, keys: np.ndarray, items: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The cells of consecutive runs of keys, each run in the filter of its own item."""
+        return np.repeat(self._starts[items], lengths) + ((keys * np.repeat(self._sizes[items], lengths)) >> 31)
 
 
 class _PieceTable:
@@ -134,7 +176,8 @@ class _PieceTable:
 
     def __init__(self, hashes: np.ndarray, items: np.ndarray, offsets: np.ndarray):
         order = np.argsort(hashes)
-        self._hashes, self._items, self._offsets = hashes[order], items[order], offsets[order]
+        self._items, self._offsets = items[order], offsets[order]
+        self._hashes, self._firsts, self._counts = np.unique(hashes[order], return_index=True, return_counts=True)
         self._shift = 64 - (32 * len(hashes)).bit_length()
         self._is_taken = np.zeros(1 << (64 - self._shift), bool)
         self._is_taken[hashes >> self._shift] = True
@@ -142,8 +185,8 @@ class _PieceTable:
     def hits(self, phrases: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The position, the item and the piece's offset in the item, for every phrase that is a piece."""
         positions = np.flatnonzero(self._is_taken.take((phrases >> self._shift).view(np.int64)))
-        first = np.searchsorted(self._hashes, phrases[positions])
-        counts = np.searchsorted(self._hashes, phrases[positions], "right") - first
+        nearest = np.searchsorted(self._hashes[:-1], phrases[positions])
+        first, counts = self._firsts[nearest], self._counts[nearest] * (self._hashes[nearest] == phrases[positions])
         for part in slices_of(counts, _HITS_AT_ONCE):
             pieces = ranges(first[part], counts[part])
             yield np.repeat(positions[part], counts[part]), self._items[pieces], self._offsets[pieces]

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nearpass.llm import queries
+from nearpass.llm import decontamination, queries
 from nearpass.llm.decontamination import ItemMatcher, Tolerance, drop_contaminated, least_distance, mark_contamination
 from tests.compare import plan_of
 from tests.llm.corpus import frame, in_any_order, odd_documents, prose, with_clashing_columns
@@ -51,6 +51,28 @@ def test_pieces_lose_no_match_within_the_budget():
         assert {match["item_id"]: match["distance"] for match in found} == expected
 
 
+@pytest.mark.parametrize("n_words", [9, 12, 40, 257])
+@pytest.mark.parametrize("edit", ["changed", "dropped", "added"])
+def test_edits_that_spoil_the_most_word_pairs_hide_no_item(n_words, edit):
+    item = [f"w{number}" for number in range(n_words)]
+    (budget,) = Tolerance().budgets(np.array([n_words]))
+    copy = list(item)
+    for place in range(2, 2 + 3 * budget, 3):
+        copy[place] = {"changed": "other", "dropped": "", "added": f"other {item[place]}"}[edit]
+    matcher = ItemMatcher(pa.table({"item_id": [1], "text": [" ".join(item)]}), Tolerance())
+    assert matcher.find(pa.array([" ".join(copy)])).to_pylist() == [[{"distance": budget, "item_id": 1}]]
+
+
+def test_a_phrase_that_opens_every_item_costs_few_distances(monkeypatch):
+    items = [f"which of the following is {prose(seed, 35)}" for seed in range(2_000)]
+    matcher = ItemMatcher(pa.table({"item_id": range(len(items)), "text": items}), Tolerance())
+    calls = []
+    monkeypatch.setattr(decontamination, "least_distance", lambda *both: calls.append(both) or least_distance(*both))
+    found = matcher.find(pa.array([f"which of the following is {prose(5_000, 80)}", items[7]])).to_pylist()
+    assert found == [[], [{"distance": 0, "item_id": 7}]]
+    assert len(calls) < 10
+
+
 def test_a_periodic_item_in_a_long_periodic_text():
     matcher = ItemMatcher(pa.table({"item_id": [1, 2], "text": ["x y " * 30, "x y " * 29 + "z z"]}), Tolerance())
     (found,) = matcher.find(pa.array(["x y " * 50_000])).to_pylist()
