@@ -55,6 +55,14 @@ class Location:
         """Create an empty file here. Returns False if there already is one."""
         return self._files.createNewFile(self._path)
 
+    def read_bytes(self) -> bytes:
+        """The content of the small file here."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Create a small file here, where there is none yet."""
         stream = self._files.create(self._path, False)
