@@ -2,12 +2,16 @@
 
 The files are Parquet with one row per block, so Spark commits them safely on any file system and can split
 them for reading. A row lists the block's documents and holds the bytes of ``range_coder.encode_block``.
+Checksums cannot tell that a whole file is gone, so a manifest, written last, counts the ids of each part.
 """
 
+import hashlib
+import json
 import os
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +24,13 @@ from nearpass.llm.range_coder import decode_block, encode_block
 from nearpass.llm.tasks import ship_package, text_batches
 from nearpass.llm.tokenizing import TextEncoder
 from nearpass.llm.words import cut_bytes
+from nearpass.sources.files import Location
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _BLOCKS = "part int, first_token long, n_tokens long, doc_ids array<long>, lengths array<long>, block binary"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
+_MANIFEST = "_manifest.json"
 _TEXT_BYTES_AT_ONCE = 8 << 20
 _FILE_OPTIONS = {
     "compression": "none",
@@ -35,6 +41,18 @@ _FILE_OPTIONS = {
 }
 
 
+class IncompleteFilesError(ValueError):
+    """A folder of token files was never finished, or no longer holds just the files that were written."""
+
+
+class Manifest(NamedTuple):
+    """The SHA-256 of the vocabulary file, the id that ends each document, and the number of ids in each part."""
+
+    tokenizer_sha256: str
+    end_id: int
+    part_tokens: list[int]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return str(Path(folder or os.environ[TOKENIZER_FOLDER_VARIABLE], name))
@@ -51,8 +69,9 @@ def write_token_files(
     """
     spark = docs.sparkSession
     ship_package(spark)
+    definition = Path(tokenizer_path).read_bytes()
     # A worker keeps a broadcast value between tasks, and with it the words that the encoder has met.
-    encoder = spark.sparkContext.broadcast(TextEncoder(Path(tokenizer_path).read_text(encoding="utf-8")))
+    encoder = spark.sparkContext.broadcast(TextEncoder(definition.decode()))
 
     def write_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_token = 0
@@ -73,17 +92,30 @@ def write_token_files(
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     in_order.mapInArrow(write_blocks, _BLOCKS).write.options(**_FILE_OPTIONS).parquet(path)
     encoder.destroy()
+    part_tokens = _part_tokens(spark.read.schema(_BLOCKS).parquet(path))
+    manifest = Manifest(hashlib.sha256(definition).hexdigest(), end_id, part_tokens)
+    (Location(spark, path) / _MANIFEST).write_bytes(json.dumps(manifest._asdict()).encode())
+
+
+def read_manifest(spark: SparkSession, path: str) -> Manifest:
+    """What a folder of token files was written with, and how much it must hold."""
+    stored = Location(spark, path) / _MANIFEST
+    if not stored.exists():
+        raise IncompleteFilesError(f"{path} has no manifest, so no write of token files was finished there")
+    return Manifest(**json.loads(stored.read_bytes()))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per stored document: ``doc_id``, ``start`` (the ids before it), ``n_tokens`` and ``ids``.
 
-    ``ids`` holds little-endian unsigned 32-bit numbers, the end id included. A damaged block fails the read.
+    ``ids`` holds little-endian unsigned 32-bit numbers, the end id included. A damaged block fails the read,
+    and a missing or repeated file raises ``IncompleteFilesError``.
     """
     ship_package(spark)
-    blocks = spark.read.schema(_BLOCKS).parquet(path)
-    sizes = dict(sorted(blocks.groupBy("part").sum("n_tokens").collect()))
-    part_starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    written, blocks = read_manifest(spark, path).part_tokens, spark.read.schema(_BLOCKS).parquet(path)
+    if (found := _part_tokens(blocks)) != written:
+        raise IncompleteFilesError(f"the files in {path} are not those written: {sum(found)} ids of {sum(written)}")
+    part_starts = list(accumulate(written, initial=0))
 
     def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
@@ -100,6 +132,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return blocks.mapInArrow(read_blocks, _DOCUMENTS)
 
 
+def _part_tokens(blocks: DataFrame) -> list[int]:
+    """The number of ids that each writing task stored. No block is read for this."""
+    sizes = dict(blocks.groupBy("part").sum("n_tokens").collect())
+    return [sizes.get(part, 0) for part in range(max(sizes, default=-1) + 1)]
+
+
 def _blocks(
     batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int, block_tokens: int
 ) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
