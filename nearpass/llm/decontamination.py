@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from nearpass.llm.arrays import bounds_of, merge_spans, owners_of, ranges, scramble, slices_of
 from nearpass.llm.tasks import text_function
-from nearpass.llm.words import PhraseHashes, Words, as_bytes
+from nearpass.llm.words import WORD_PATTERN, PhraseHashes, Words, as_bytes
 from nearpass.scratch import materialize
 
 BLOCK_BYTES = 16 << 20
+EXCERPT_WORDS = 50
 
 _HITS_AT_ONCE = 1 << 19
 _PAIRS_AT_ONCE = 1 << 15
@@ -192,6 +193,19 @@ class _PieceTable:
             yield np.repeat(positions[part], counts[part]), self._items[pieces], self._offsets[pieces]
 
 
+def with_excerpts(items: DataFrame, n_words: int = EXCERPT_WORDS) -> DataFrame:
+    """The ``item_id`` and ``text`` of all items, and under the same ids, stretches of ``n_words`` of the longer ones.
+
+    A document may quote the reading passage of a test and not its questions. The stretches overlap by half, so any
+    ``n_words`` in a row are within a quarter of edits of one. Null and empty texts have no stretches.
+    """
+    split = items.select("item_id", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0).alias("words"))
+    step, last = max(n_words // 2, 1), F.size("words") - n_words + 1
+    starts = F.sequence(F.lit(1), last + step - 1, F.lit(step))
+    stretches = F.transform(starts, lambda start: F.array_join(F.slice("words", F.least(start, last), n_words), " "))
+    return items.select("item_id", "text").union(split.where(last > 1).select("item_id", F.explode(stretches)))
+
+
 def mark_contamination(
     docs: DataFrame, items: DataFrame, tolerance: Tolerance = Tolerance(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:

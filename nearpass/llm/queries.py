@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearpass.llm.additive_model import AdditiveModel
-from nearpass.llm.decontamination import mark_contamination
+from nearpass.llm.decontamination import mark_contamination, with_excerpts
 from nearpass.llm.language import fit_language_model, identify_languages
 from nearpass.llm.main_text import extract_main_text, fit_block_classifier
 from nearpass.llm.mixing import plan_mix
@@ -39,6 +39,11 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Additi
     return fit_quality_model(docs, table(spark, data_dir, "labels").where(~is_held_out()))
 
 
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What no document may hold: the folder's benchmark items, and excerpts of the long ones."""
+    return with_excerpts(table(spark, data_dir, "benchmark"))
+
+
 def stored_token_digests(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Write ``docs`` as token files, and describe each document from what is read back."""
     write_token_files(docs, path, tokenizer_file(TOKENIZER))
@@ -46,12 +51,12 @@ def stored_token_digests(spark: SparkSession, docs: DataFrame, path: str) -> Dat
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether it holds a benchmark item, how many, and the closest with its distance in words."""
-    marked = mark_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    """Per document: whether it holds a benchmark item or a long excerpt, of how many, and the closest match."""
+    marked = mark_contamination(table(spark, data_dir, "documents"), benchmark_items(spark, data_dir))
     return marked.selectExpr(
         "doc_id",
         "size(matches) > 0 AS contaminated",
-        "size(matches) AS n_matches",
+        "size(array_distinct(matches.item_id)) AS n_matches",
         "get(matches, 0).item_id AS closest_item",
         "get(matches, 0).distance AS edit_distance",
     )

@@ -101,6 +101,18 @@ def test_disguised_items_are_found_among_odd_rows(spark, block_bytes):
     assert in_any_order(found) == in_any_order((doc_id, planted.get(doc_id, (0, []))[1]) for doc_id, _ in rows)
 
 
+def test_any_fifty_words_of_a_long_item_are_a_leak(spark):
+    words = prose(1, 163).split()
+    items = with_clashing_columns(frame(spark, [(1, " ".join(words)), (2, None), (3, ""), (4, prose(4, 50))], ITEMS))
+    quotes = [(at, f"{prose(2, 30)} {' '.join(words[at : at + 50])} {prose(3, 30)}") for at in range(len(words) - 49)]
+    docs = frame(spark, [*quotes, (-1, " ".join(words[40:60])), (-2, prose(5, 200))])
+    assert drop_contaminated(docs, items).count() == len(quotes) + 2
+
+    excerpts = decontamination.with_excerpts(items)
+    assert dict(excerpts.groupBy("item_id").count().collect()) == {1: 7, 2: 1, 3: 1, 4: 1}
+    assert {row.doc_id for row in drop_contaminated(docs, excerpts).collect()} == {-1, -2}
+
+
 def test_empty_tables(spark):
     docs, items = frame(spark, [(1, prose(1, 20))]), frame(spark, [(1, prose(1, 20))], ITEMS)
     assert drop_contaminated(docs, items).isEmpty()
