@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nearpass.llm.decontamination import drop_contaminated
 from nearpass.llm.mixing import mix_sources
 from nearpass.llm.quality import drop_low_quality
-from nearpass.llm.queries import SOURCE_WEIGHTS, quality_model, stored_token_digests, table
+from nearpass.llm.queries import SOURCE_WEIGHTS, benchmark_items, quality_model, stored_token_digests, table
 from nearpass.llm.simhash import drop_near_duplicates
 from nearpass.scratch import materialize, scratch_folder
 from nearpass.session import build_session
@@ -29,8 +29,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a benchmark item. Null and empty texts hold none."""
-    return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
+    """Drop every row that holds a benchmark item, or a long excerpt of one. Null and empty texts hold none."""
+    return drop_contaminated(docs, benchmark_items(spark, sf_dir))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
