@@ -1,19 +1,23 @@
 """Take superseded versions out of the warehouse table."""
 
 import logging
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearpass.operators.versions import current_rows
+from nearpass.operators.versions import current_rows, first_per_key, newest_first
 from nearpass.schemas import DATE, KEY, MONTH
 from nearpass.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def month_inventory(stored: DataFrame) -> DataFrame:
-    """What each month of the warehouse holds, and how many of its rows compaction would drop."""
+def month_inventory(stored: DataFrame, *more: Column) -> DataFrame:
+    """What each month of the warehouse holds, and how many of its rows compaction would drop.
+
+    Any ``more`` aggregates see a row per key, with the number ``n`` of its versions.
+    """
     per_key = stored.groupBy(MONTH, *KEY).agg(F.count("*").alias("n"), F.max("_version").alias("_version"))
     return per_key.groupBy(MONTH).agg(
         F.sum("n").alias("n_rows"),
@@ -22,9 +26,21 @@ def month_inventory(stored: DataFrame) -> DataFrame:
         F.min(DATE).alias("first_date"),
         F.max(DATE).alias("last_date"),
         F.max("_version").alias("max_version"),
+        *more,
     )
 
 
+def current_in_ranges(versions: DataFrame, crowded_ids: Collection[str] = ()) -> DataFrame:
+    """The current rows, ranged by month and key as the table stores them. One shuffle serves both ends.
+
+    A range cannot split a key, so the objects in ``crowded_ids`` are first thinned out where they are read.
+    """
+    if crowded_ids:
+        is_crowded = F.isnotnull("neo_id") & F.col("neo_id").isin(sorted(crowded_ids))
+        versions = versions.where(~is_crowded).unionByName(current_rows(versions.where(is_crowded)))
+    return first_per_key(versions.repartitionByRange(MONTH, *KEY), (MONTH, *KEY), newest_first())
+
+
 def compact(warehouse: Warehouse, first_month: int, last_month: int, min_share: float = 0.0) -> dict[int, int]:
     """Keep only the current rows in a range of months, and return the rows removed per month.
 
@@ -37,10 +53,15 @@ def compact(warehouse: Warehouse, first_month: int, last_month: int, min_share:
     # Files are counted before they are listed for reading, so that no load can slip in between unnoticed.
     read_at = warehouse.file_counts(months - warehouse.compacted_months(months))
     chosen = warehouse.read().where(F.col(MONTH).isin(list(read_at)))
-    inventory = month_inventory(chosen).select(MONTH, "n_rows", "n_reclaimable").collect()
-    warehouse.note_compacted({month: read_at[month] for month, _, n_spare in inventory if not n_spare})
-    if bloated := {month: n_spare for month, n_rows, n_spare in inventory if n_spare > min_share * n_rows}:
-        warehouse.rewrite_months(current_rows(chosen.where(F.col(MONTH).isin(list(bloated)))), read_at, compacted=True)
+    # Fewer keys than there are tasks can each exceed a task's share of the rows.
+    task_share = chosen.count() / int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    crowded = F.collect_set(F.when(F.col("n") > task_share, F.col("neo_id"))).alias("crowded")
+    inventory = month_inventory(chosen, crowded).select(MONTH, "n_rows", "n_reclaimable", "crowded").collect()
+    warehouse.note_compacted({month: read_at[month] for month, _, n_spare, _ in inventory if not n_spare})
+    if bloated := {month: n_spare for month, n_rows, n_spare, _ in inventory if n_spare > min_share * n_rows}:
+        crowded_ids = {neo_id for month in inventory for neo_id in month.crowded}
+        current = current_in_ranges(chosen.where(F.col(MONTH).isin(list(bloated))), crowded_ids)
+        warehouse.rewrite_months(current, read_at, compacted=True, distributed=True)
 
     removed = {month: bloated.get(month, 0) for month in sorted(months)}
     for month, n_rows in removed.items():

@@ -121,17 +121,20 @@ class PartitionedTable:
         others = [name for name in self.schema.names if name != self.partition]
         self._write(rows.select(*others).hint("rebalance").withColumn(self.partition, F.lit(value)), "overwrite")
 
-    def rewrite(self, rows: DataFrame, read_at: Mapping[str, int] | None = None, seal: bool = False) -> None:
+    def rewrite(
+        self, rows: DataFrame, read_at: Mapping[str, int] | None = None, seal: bool = False, distributed: bool = False
+    ) -> None:
         """Replace partitions by rows that were derived from them, without risk of losing any.
 
         An old folder has to give way before the new one can take its place. The new rows are therefore
         stored aside first, where ``finish_rewrites`` finds them after a stop. Given the ``file_counts``
         that the rows were ``read_at``, nothing is swapped if one has changed. A ``seal`` is set while
-        the files are still aside, so it covers none of another writer.
+        the files are still aside, so it covers none of another writer. Rows that come ``distributed`` are not shuffled.
         """
         with self.root.staging_folder(_REWRITE) as staging:
             staged = self._staged(staging)
-            staged.append(rows)
+            append = staged.append_as_distributed if distributed else staged.append
+            append(rows)
             for value, n_files in staged.file_counts(staged.partitions() if seal else ()).items():
                 staged.seal(value, n_files)
             listed = {value: self._folder(value).names() for value in staged.partitions()} if self.retired else {}

@@ -183,13 +183,17 @@ class Warehouse:
         self._register_months()
         return written.count
 
-    def rewrite_months(self, versions: DataFrame, read_at: Mapping[int, int], compacted: bool = False) -> None:
+    def rewrite_months(
+        self, versions: DataFrame, read_at: Mapping[int, int], compacted: bool = False, distributed: bool = False
+    ) -> None:
         """Replace months by ``versions`` read from them, unless they have grown beyond those ``file_counts``.
 
-        Each row is written once. The months' old files move to the folder ``<table>_retired``.
+        Each row is written once, and not shuffled if it comes ``distributed`` in ranges of month and key. The
+        months' old files move to the folder ``<table>_retired``.
         """
+        file_counts = {str(month): n_files for month, n_files in read_at.items()}
         try:
-            self._files.rewrite(versions, {str(month): n_files for month, n_files in read_at.items()}, seal=compacted)
+            self._files.rewrite(versions, file_counts, seal=compacted, distributed=distributed)
         finally:
             self.spark.catalog.refreshTable(self.name)
 

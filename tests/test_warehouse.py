@@ -12,8 +12,9 @@ from pyspark.errors import ParseException, SparkRuntimeException
 from nearpass import DayRange, Warehouse
 from nearpass.days import epoch_seconds, now
 from nearpass.operators.feed import latest_magnitudes
+from nearpass.plans import compaction
 from nearpass.plans.backfill import backfill_column
-from nearpass.plans.compaction import compact
+from nearpass.plans.compaction import compact, current_in_ranges
 from nearpass.plans.current_table import CurrentTable
 from nearpass.plans.daily_summary import DailySummary, summarize_days
 from nearpass.plans.load import load
@@ -142,6 +143,28 @@ def test_a_month_with_little_to_reclaim_may_keep_its_files(spark, warehouse):
     assert warehouse.current().count() == 5
 
 
+@pytest.mark.parametrize("crowded_ids", [[], ["a"], ["a", "b", "absent"]])
+def test_one_shuffle_resolves_and_ranges_all_but_crowded_objects(spark, warehouse, crowded_ids):
+    late_but_older = [stored("b", seq=4), stored("b", version=9, seq=5)]
+    warehouse.import_versions(frame(spark, TWO_VERSIONS_A_MONTH * 2 + late_but_older))
+    current = current_in_ranges(warehouse.read(), crowded_ids)
+    assert plan_of(current).count(") Exchange") == 1 + bool(crowded_ids)
+    assert tuples(current, *KEY, "_seq") == [("a", JULY, 2), ("a", DAY, 2), ("a", SEPTEMBER, 2), ("b", DAY, 4)]
+
+
+def test_compaction_thins_out_a_key_with_a_third_of_the_rows(spark, warehouse, monkeypatch):
+    warehouse.import_versions(frame(spark, [*(stored(str(n)) for n in range(40)), *[stored("hot")] * 20]))
+    crowded = []
+
+    def spy(versions, crowded_ids):
+        crowded.extend(crowded_ids)
+        return current_in_ranges(versions, crowded_ids)
+
+    monkeypatch.setattr(compaction, "current_in_ranges", spy)
+    assert compact(warehouse, 202608, 202608) == {202608: 19}
+    assert crowded == ["hot"] and warehouse.read().count() == 41
+
+
 def test_a_compacted_month_is_read_without_a_shuffle(spark, warehouse):
     warehouse.import_versions(frame(spark, [stored(flag=1), stored(seq=2), stored("b", flag=1), stored(on=day(1))]))
     compact(warehouse, 202608, 202608)
@@ -170,14 +193,15 @@ def test_compaction_keeps_rows_that_another_application_appended(spark, warehous
 
 def test_compaction_gives_way_to_a_load_that_lands_while_it_runs(spark, warehouse, monkeypatch):
     warehouse.import_versions(frame(spark, [stored(on=JULY), stored(), stored(seq=2)]))
-    store_aside = PartitionedTable.append
+    store_aside = PartitionedTable.append_as_distributed
 
     def store_aside_and_load(staged, rows):
         store_aside(staged, rows)
+        patch.undo()
         warehouse.append(frame(spark, [stored(on=JULY, seq=3), stored(seq=3)]))
 
     with monkeypatch.context() as patch, pytest.raises(ConcurrentWriteError):
-        patch.setattr(PartitionedTable, "append", store_aside_and_load)
+        patch.setattr(PartitionedTable, "append_as_distributed", store_aside_and_load)
         compact(warehouse, 202607, 202608)
     assert tuples(warehouse.current(), DATE, "_seq") == [(JULY, 3), (DAY, 3)]
     assert compact(warehouse, 202607, 202608) == {202607: 1, 202608: 2}
