@@ -2,7 +2,8 @@
 
 An item that occurs with at most ``k`` edits and is cut into ``k + 1`` pieces has a piece that occurs unchanged.
 Only the surroundings of such a hit are then searched with the bit-parallel edit distance of Myers, "A Fast
-Bit-Vector Algorithm for Approximate String Matching Based on Dynamic Programming", 1999. Texts are not shuffled.
+Bit-Vector Algorithm for Approximate String Matching Based on Dynamic Programming", 1999. Texts are not shuffled,
+unless the benchmark takes several blocks and their hits are too many to broadcast.
 
 In a large benchmark, many pieces are everyday phrases. Hits whose surroundings provably lack too many of the
 item's word pairs are set aside before the distance is computed, which loses no match.
@@ -14,14 +15,16 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearpass.llm.arrays import bounds_of, merge_spans, owners_of, ranges, scramble, slices_of
+from nearpass.llm.rows import ROW_KEY, row_key
 from nearpass.llm.tasks import text_function
 from nearpass.llm.words import WORD_PATTERN, PhraseHashes, Words, as_bytes
 from nearpass.scratch import materialize
@@ -229,16 +232,21 @@ def drop_contaminated(
 
 
 def _with_matches(docs: DataFrame, items: DataFrame, tolerance: Tolerance, block_bytes: int) -> DataFrame:
-    spark = docs.sparkSession
-    marked = docs.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
-    distinct = items.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
-    for number, block in enumerate(_blocks(distinct, block_bytes)):
+    """The first block is searched as the rows pass by. Any other has a pass of its own, which stores only its hits."""
+    spark, nothing = docs.sparkSession, F.array().cast(_MATCHES)
+
+    def search(block: pa.Table) -> Column:
         matcher = spark.sparkContext.broadcast(ItemMatcher(block, tolerance))
-        find = text_function(spark, lambda texts, matcher=matcher: matcher.value.find(texts), _MATCHES)
-        # Storing each pass keeps a task from holding more than one block.
-        marked = materialize(marked) if number else marked
-        marked = marked.withColumn("matches", F.concat("matches", find("row.text")))
-    return marked
+        return text_function(spark, lambda texts: matcher.value.find(texts), _MATCHES)("text")
+
+    distinct = items.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
+    searches = map(search, _blocks(distinct, block_bytes))
+    marked = docs.select(F.struct("*").alias("row"), *row_key("text"), next(searches, nothing).alias("matches"))
+    if hits := [materialize(docs.select(*row_key("text"), F.explode(found).alias("match"))) for found in searches]:
+        further = materialize(reduce(DataFrame.union, hits).groupBy(*ROW_KEY).agg(F.collect_set("match").alias("more")))
+        both = F.concat("matches", F.coalesce("more", nothing))
+        marked = marked.join(further, ROW_KEY, "left").withColumn("matches", both)
+    return marked.select("row", F.array_distinct("matches").alias("matches"))
 
 
 def _blocks(items: DataFrame, block_bytes: int, depth: int = 0) -> Iterator[pa.Table]:

@@ -1,6 +1,7 @@
 """Decontamination against the textbook edit distance."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +102,18 @@ def test_disguised_items_are_found_among_odd_rows(spark, block_bytes):
     assert in_any_order(found) == in_any_order((doc_id, planted.get(doc_id, (0, []))[1]) for doc_id, _ in rows)
 
 
+def test_a_benchmark_in_many_blocks_stores_and_shuffles_no_text(spark, medium_tables):
+    def scratch_bytes() -> int:
+        return sum(path.stat().st_size for path in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet"))
+
+    docs, items = (queries.table(spark, medium_tables, name) for name in ("documents", "benchmark"))
+    before = scratch_bytes()
+    in_blocks = mark_contamination(docs, items, block_bytes=sum(len(row.text) for row in items.collect()) // 3)
+    assert 0 < scratch_bytes() - before < 50_000
+    assert ") Exchange" not in plan_of(in_blocks)
+    assert in_any_order(in_blocks.collect()) == in_any_order(mark_contamination(docs, items).collect())
+
+
 def test_any_fifty_words_of_a_long_item_are_a_leak(spark):
     words = prose(1, 163).split()
     items = with_clashing_columns(frame(spark, [(1, " ".join(words)), (2, None), (3, ""), (4, prose(4, 50))], ITEMS))
