@@ -1,9 +1,8 @@
-"""Encode texts with a ``tokenizers`` vocabulary, asking the library about each distinct word only once."""
+"""Encode texts with a ``tokenizers`` vocabulary, remembering what the library said about each word."""
 
 import json
 from collections.abc import Callable
 from functools import cached_property
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +11,11 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from nearpass.llm.arrays import bounds_of, slices_of
+from nearpass.llm.word_cache import WordCache
 from nearpass.llm.words import as_bytes, cut_bytes, flat_bytes
 
-_MAX_REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 120
+REMEMBERED_WORDS = 1_500_000
+
 _BYTES_PER_CALL = 1 << 10
 
 # Latin or Cyrillic letters after at most one blank: surely a single match of the split pattern.
@@ -32,14 +32,16 @@ class TextEncoder:
     of tokenizer gets each text in one piece.
     """
 
-    def __init__(self, definition: str):
-        self._definition = definition
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
+        self._definition, self._remembered_words = definition, remembered_words
         settings = json.loads(definition)
         self._added_tokens = [token["content"].encode() for token in settings["added_tokens"]]
         self._can_cut = _is_plain_byte_bpe(settings)
 
+    @cached_property
+    def _known(self) -> WordCache:
+        return WordCache(self._remembered_words)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -74,31 +76,20 @@ class TextEncoder:
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         """Each piece's ids as little-endian bytes."""
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._forget_rare_words()
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        coded = pa.array(list(map(self._known.get, pieces)), pa.large_binary())
+        coded = self._known.get(distinct)
         is_plain = pc.and_(pc.match_substring_regex(_unknown(distinct, coded), _PLAIN_WORD), self._can_cut)
-        coded = self._fill_in(coded, pieces, is_plain.fill_null(False), self._encode_plain_words)
-        return self._fill_in(coded, pieces, coded.is_null(), self._encode_pieces)
-
-    def _forget_rare_words(self) -> None:
-        """Common words are met first, so the oldest entries stay, up to half of the limit."""
-        sizes = np.fromiter(map(len, self._known), np.int64) + np.fromiter(map(len, self._known.values()), np.int64)
-        bytes_before = bounds_of(sizes + _BYTES_PER_ENTRY)
-        n_kept = int(np.searchsorted(bytes_before, _MAX_REMEMBERED_BYTES // 2, "right")) - 1
-        self._known, self._known_bytes = dict(islice(self._known.items(), n_kept)), bytes_before[n_kept]
+        coded = self._fill_in(coded, distinct, is_plain.fill_null(False), self._encode_plain_words)
+        return self._fill_in(coded, distinct, coded.is_null(), self._encode_pieces)
 
-    def _fill_in(self, coded: pa.Array, pieces: np.ndarray, chosen: pa.Array, encode: Callable) -> pa.Array:
+    def _fill_in(self, coded: pa.Array, pieces: pa.Array, chosen: pa.Array, encode: Callable) -> pa.Array:
         """Let the library encode the ``chosen`` pieces, and remember its answers."""
-        new = pieces[np.asarray(chosen)]
+        new = pieces.filter(chosen)
         if not len(new):
             return coded
-        lengths = np.fromiter(map(len, new), np.int64)
-        ids, sizes = map(np.concatenate, zip(*(encode(new[part]) for part in slices_of(lengths, _BYTES_PER_CALL))))
+        listed, lengths = new.to_numpy(zero_copy_only=False), pc.binary_length(new).to_numpy()
+        ids, sizes = map(np.concatenate, zip(*(encode(listed[part]) for part in slices_of(lengths, _BYTES_PER_CALL))))
         answers = cut_bytes(ids, 4 * bounds_of(sizes))
-        self._known.update(zip(new, answers.to_numpy(zero_copy_only=False)))
-        self._known_bytes += lengths.sum() + ids.nbytes + _BYTES_PER_ENTRY * len(new)
+        self._known.put(new, answers)
         return pc.replace_with_mask(coded, chosen, answers)
 
     def _encode_plain_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

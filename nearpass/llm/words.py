@@ -35,6 +35,23 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of ``data[start:end]`` for every start and end, which takes in eight bytes at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    octets = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    sizes = ends - starts
+    seeds = sizes.view(np.uint64) * np.uint64(_BASE)
+    hashes = scramble(seeds ^ (octets[starts] & _LOW_BYTES.take(sizes, mode="clip")))
+    longer = np.flatnonzero(sizes > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        left = sizes[longer] - done
+        taken = octets[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
+        hashes[longer] = scramble(hashes[longer] ^ taken)
+        longer = longer[left > 8]
+    hashes[longer] = np.array([xxhash.xxh3_64_intdigest(data[starts[at] : ends[at]]) for at in longer], np.uint64)
+    return hashes
+
+
 class Words:
     """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words ``bounds[t]`` to ``bounds[t + 1]``.
 
@@ -63,20 +80,8 @@ class Words:
         return spaced.tobytes(), bounds
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, which takes in eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        octets = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        sizes = self.ends - self.starts
-        seeds = sizes.view(np.uint64) * np.uint64(_BASE)
-        hashes = scramble(seeds ^ (octets[self.starts] & _LOW_BYTES.take(sizes, mode="clip")))
-        longer = np.flatnonzero(sizes > 8)
-        for done in range(8, _LONG_WORD_BYTES, 8):
-            left = sizes[longer] - done
-            taken = octets[self.starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
-            hashes[longer] = scramble(hashes[longer] ^ taken)
-            longer = longer[left > 8]
-        hashes[longer] = np.array([xxhash.xxh3_64_intdigest(self.stretch(at, at + 1)) for at in longer], np.uint64)
-        return hashes
+        """A 64-bit hash of every word."""
+        return hash_spans(self.data, self.starts, self.ends)
 
 
 class PhraseHashes:
