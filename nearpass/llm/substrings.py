@@ -11,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,8 +73,8 @@ def remove_repeats(
 
 
 def _with_lists(texts: DataFrame, details: DataFrame, *columns: str) -> DataFrame:
-    """Attach each text's details as ``listed``. There are never more of them than the text has words."""
-    lists = details.groupBy(*ROW_KEY).agg(F.collect_list(F.struct(*columns)).alias("listed"))
+    """Attach each text's distinct details as ``listed``: no more than it has words, however often its row repeats."""
+    lists = details.groupBy(*ROW_KEY).agg(F.collect_set(F.struct(*columns)).alias("listed"))
     return texts.join(lists, ROW_KEY, "left")
 
 
@@ -108,8 +109,19 @@ def _listed(batch: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray]:
     return batch["listed"].flatten(), owners_of(batch["listed"].value_lengths().fill_null(0).to_numpy())
 
 
+def _distinct_with_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that have a list, but a repeated row only once in a task."""
+    seen = set()
+    for batch in batches:
+        rows = pc.indices_nonzero(batch["listed"].is_valid())
+        keys = zip(*(batch[name].take(rows).to_pylist() for name in ROW_KEY))
+        if new := {key: row for key, row in zip(keys, rows.to_pylist()) if key not in seen}:
+            seen.update(new)
+            yield batch.take(list(new.values()))
+
+
 def _copy_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batch.filter(batch["listed"].is_valid()) for batch in batches):
+    for batch in text_batches(_distinct_with_lists(batches)):
         words, (wanted, rows) = Words(batch["text"]), _listed(batch)
         first = words.bounds[rows] + wanted.field("first_word").to_numpy()
         last = first + wanted.field("n_words").to_numpy() - 1
@@ -120,6 +132,9 @@ def _copy_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _search(shard: pa.Table, window: int) -> pa.Table:
     """Index a shard, stream its passages through the index and report their spans that match twice or more."""
+    # The passages of a repeated row may have come from several tasks.
+    _, distinct = np.unique(np.column_stack([shard[name] for name in _PASSAGE]), axis=0, return_index=True)
+    shard = shard.take(distinct)
     words = Words(shard["text"].combine_chunks())
     spaced, word_bounds = words.single_spaced()
     symbols = cut_bytes(np.frombuffer(spaced, np.uint8), word_bounds).dictionary_encode().indices.to_numpy() + 1

@@ -101,3 +101,9 @@ def test_the_query_digests_the_kept_words(spark, small_tables):
     docs = queries.table(spark, small_tables, "documents").orderBy("doc_id").collect()
     expected = [hashlib.sha256(" ".join(kept).encode()).hexdigest() for kept in kept_words([d.text for d in docs], 35)]
     assert [row.kept_sha256 for row in sorted(queries.repeated_substrings(spark, small_tables).collect())] == expected
+
+
+def test_a_mass_of_repeated_rows_shares_one_list_of_spans(spark):
+    docs = spark.range(30_000).selectExpr("7L AS doc_id", f"'{prose(7, 60)}' AS text")
+    outcomes = remove_repeats(docs).groupBy("text", "n_removed", "removed").count()
+    assert outcomes.collect() == [("", 60, [(0, 60)], 30_000)]
