@@ -43,6 +43,7 @@ class Element:
     topic: tuple[str, ...] = ()
     is_vague: bool = False
     in_link: bool = False
+    attributes: str = ""
     size: int = 0
     holds_landmark: bool = False
     has_control: bool = False
@@ -136,7 +137,7 @@ class _PageReader:
         parent = self._current
         claim, is_unseen, topic, is_vague = describe(tag, attributes)
         in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
-        self._current = Element(tag, parent, claim, is_unseen or parent.is_unseen, topic, is_vague, in_link)
+        self._current = Element(tag, parent, claim, is_unseen or parent.is_unseen, topic, is_vague, in_link, attributes)
         self._elements.append(self._current)
         self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
         if is_block:

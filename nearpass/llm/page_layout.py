@@ -20,7 +20,12 @@ _LISTING_HEADING = re.compile(
     r"|related (articles|posts|stories)|you (may|might) also like) ?:?",
     re.IGNORECASE,
 )
-_COPYRIGHT = re.compile(r"(©|copyright\W+\d{4}).{0,150}", re.IGNORECASE)
+# Stock phrases of footers, side boxes, adverts, cookie notices and pointers to other articles.
+_COPYRIGHT = re.compile(r"(©|copyright\W+\d{4}).{0,150}|.{0,60}all rights reserved\.?", re.IGNORECASE)
+_BOX_HEADING = re.compile(r"about (us|me|the author|this (site|blog))|newsletter|subscribe|follow us", re.IGNORECASE)
+_ADVERT_LABEL = re.compile(r"advert(isement)?|sponsored( content)?|anzeige|werbung|publicidad|publicité", re.IGNORECASE)
+_COOKIE_NOTICE = re.compile(r"(we use|(this|our) (web ?)?site uses) cookies\b.{0,250}", re.IGNORECASE)
+_POINTER = re.compile(r"(read (also|more|next)|(see|also) (also|read)|related) ?:", re.IGNORECASE)
 _BODY_SHARE, _TITLED_BODY_SHARE = 0.7, 0.25
 _MAX_ENTRY_BLOCKS = 6
 _MAX_LABEL_CHARS, _MAX_PROMPT_CHARS = 60, 250
@@ -60,13 +65,17 @@ def place_blocks(blocks: list[Block]) -> list[Place]:
     places = [Place.OUTSIDE if body or _COPYRIGHT.fullmatch(block.text) else Place.UNKNOWN for block in blocks]
     if body:
         places[body.first : body.stop] = [Place.BODY] * (body.stop - body.first)
-    main_headings = [at for at in range(body.stop if body else 0) if blocks[at].element.tag == "h1"]
-    if main_headings:
+    candidates = range(body.stop) if body else [at for at, block in enumerate(blocks[1:]) if block.is_paragraph]
+    if main_headings := [at for at in candidates if blocks[at].element.tag == "h1"]:
         places[main_headings[-1]] = Place.TITLE
     for element, span in spans.items():
         is_minor = 2 * (weight_before[span.stop] - weight_before[span.first]) < weight_before[-1]
-        if element.has_control and is_minor and _is_prompt(element, blocks, span):
+        is_asking = element.has_control or _is_advert_label(blocks[span.first])
+        if is_asking and is_minor and _is_prompt(element, blocks, span):
             places[span.first : span.stop] = [Place.PROMPT] * (span.stop - span.first)
+        elif is_minor and _is_side_box(element, blocks[span.first]) and places[span.first] == Place.UNKNOWN:
+            places[span.first : span.stop] = [Place.OUTSIDE] * (span.stop - span.first)
+    places = [Place.PROMPT if _is_stock_phrase(block) else place for block, place in zip(blocks, places)]
     return [Place.LISTING if is_listed else place for place, is_listed in zip(places, listed)]
 
 
@@ -94,7 +103,7 @@ def _spans(blocks: list[Block]) -> dict[Element, _Span]:
 def _titled_body(blocks: list[Block], spans: dict[Element, _Span], shares: dict[Element, float]) -> _Span | None:
     """The innermost container that opens with a title and has a fair share of the text, or is called the article.
 
-    Siblings that follow it and look like further sections belong to it.
+    Siblings that follow it and look like further sections belong to it, even behind an advert or a figure.
     """
     found = None
     for element, share in shares.items():
@@ -107,18 +116,35 @@ def _titled_body(blocks: list[Block], spans: dict[Element, _Span], shares: dict[
     while found.tag != "article" and found.parent.region == Region.ARTICLE:
         found = found.parent
     body = _Span(spans[found].first, spans[found].stop)
+    reached = body.stop
     for element, span in spans.items():
-        follows = span.first == body.stop and element.parent is found.parent
-        if follows and _is_section(element, blocks[span.first : span.stop]):
-            body.stop = span.stop
+        if span.first == reached and element.parent is found.parent:
+            own = blocks[span.first : span.stop]
+            if element.tag == "figure" or _is_advert_label(own[0]) or not any(map(_weight, own)):
+                reached = span.stop
+            elif _is_section(element, own, found):
+                reached = body.stop = span.stop
     return body
 
 
-def _is_section(element: Element, blocks: list[Block]) -> bool:
-    """Whether an element holds prose and no links, and opens with a subheading or two paragraphs of its own."""
+def _is_section(element: Element, blocks: list[Block], first_section: Element) -> bool:
+    """Whether an element holds prose and no links, and opens with a subheading or two paragraphs of its own.
+
+    One paragraph will do in the page's main part, or if the element is named just like the first section.
+    """
     opening = [block.element.tag for block in blocks[:2] if block.element.parent is element]
+    is_vouched_for = element.region == Region.MAIN or element.attributes == first_section.attributes != ""
+    goes_on = is_vouched_for and blocks[0].is_paragraph and blocks[0].element.parent is element
+    opens_well = opening[:1] == ["h2"] or opening == ["p", "p"] or goes_on
     has_prose = any(len(block.text) > MIN_PROSE_CHARS for block in blocks)
-    return (opening[:1] == ["h2"] or opening == ["p", "p"]) and has_prose and not any(block.is_link for block in blocks)
+    is_box = _is_side_box(element, blocks[0]) or any(block.is_link for block in blocks)
+    return opens_well and has_prose and not is_box
+
+
+def _is_side_box(element: Element, opening: Block) -> bool:
+    """Whether an element opens with a subheading such as "About us"."""
+    is_own_subheading = opening.is_heading and opening.element.tag != "h1" and opening.element.parent is element
+    return is_own_subheading and bool(_BOX_HEADING.fullmatch(opening.text))
 
 
 def _dominant_body(spans: dict[Element, _Span], shares: dict[Element, float]) -> _Span | None:
@@ -180,8 +206,20 @@ def _is_entry(blocks: list[Block], may_be_step: bool) -> bool:
     return is_marked and any(block.ends_sentence for block in blocks)
 
 
+def _is_advert_label(block: Block) -> bool:
+    """Whether a block says only that an advert follows. In a heading, list or table, the word is a subject."""
+    return block.element.tag in ("div", "p") and bool(_ADVERT_LABEL.fullmatch(block.text))
+
+
+def _is_stock_phrase(block: Block) -> bool:
+    """Whether a block labels an advert, points to another article, or tells of cookies outside the article."""
+    is_pointer = block.link_share > 0.4 and _POINTER.match(block.text)
+    is_notice = block.region != Region.ARTICLE and _COOKIE_NOTICE.fullmatch(block.text)
+    return bool(is_pointer or is_notice) or _is_advert_label(block)
+
+
 def _is_prompt(element: Element, blocks: list[Block], span: _Span) -> bool:
-    """Whether a box with a button or a field holds just a few words about it, and no code or caption."""
+    """Whether a box with a button, a field or an advert holds just a few words, and no code or caption."""
     is_small = element.size <= _MAX_PROMPT_CHARS and span.stop - span.first <= _MAX_ENTRY_BLOCKS
     if element.tag not in ("div", "section") or element.holds_landmark or not is_small:
         return False
