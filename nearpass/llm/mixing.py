@@ -63,20 +63,22 @@ def _plan(
     docs: DataFrame, weights: Weights, share: float, max_epochs: int, quality: Column | None, seed: int
 ) -> DataFrame:
     measured = materialize(_measure(docs, quality, seed))
-    targets = materialize(_targets(measured, weights, share, max_epochs))
-
-    # Ranges of the sampling order spread a large source over many tasks.
-    order, n_pieces = ["draw", *ROW_KEY], shuffle_tasks(docs)
-    ranged = measured.join(targets, "source_key").repartitionByRange(n_pieces, "source_key", *order)
-    pieces = materialize(ranged.withColumn("piece", F.spark_partition_id()))
-    summed = OrderedGroups(["source_key"], order, "piece", n_pieces).before(pieces, before=total("size"))
+    targets = _targets(measured, weights, share, max_epochs)
+    summed = _sum_before(measured.join(targets, "source_key"), ["source_key"], ["draw", *ROW_KEY], F.col("size"))
 
     epochs = F.floor(F.try_divide("target", "source_size"))
     rest = F.col("target") - epochs * F.col("source_size")
-    is_sampled = F.zeroifnull("before") + F.col("size") / 2 <= rest
+    is_sampled = F.col("before") + F.col("size") / 2 <= rest
     return summed.withColumn("copies", F.when(F.col("size") > 0, epochs + is_sampled.cast("int")).otherwise(0))
 
 
+def _sum_before(rows: DataFrame, key: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
+    """Add ``before``, the sum of ``value`` over the key's earlier rows. Ranges of the order spread a large key out."""
+    n_pieces = shuffle_tasks(rows)
+    pieces = materialize(rows.repartitionByRange(n_pieces, *key, *order).withColumn("piece", F.spark_partition_id()))
+    return OrderedGroups(key, order, "piece", n_pieces).before(pieces, before=total(value)).fillna({"before": 0})
+
+
 def _measure(docs: DataFrame, quality: Column | None, seed: int) -> DataFrame:
     """Each row's size and its ``draw``, the exponential variate over its quality."""
     rating = F.regexp_count("text", F.lit(_SYMBOLS)) if quality is None else quality
@@ -95,25 +97,30 @@ def _measure(docs: DataFrame, quality: Column | None, seed: int) -> DataFrame:
 
 
 def _targets(measured: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
-    """Each source's size and target. The windows here see one row per source."""
+    """Each source's size and target. Sources may be as many as hosts on the web; no task sees them all."""
     sources = measured.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
-    weighted = sources.withColumns({"weight": _weight(weights), "limit": F.col("source_size") * float(max_epochs)})
+    weighted = materialize(_with_weight(sources, weights).withColumn("limit", F.col("source_size") * max_epochs))
+    target = F.least("limit", F.col("weight") * _words_per_weight(weighted, share))
+    return weighted.select("source_key", "source_size", target.alias("target"))
+
 
-    # Suppose that the sources which run dry before this one give their limit, and the others share the rest. That
-    # never gives more words per unit of weight than the true solution does, and for one source it is that solution.
-    by_reserve = Window.orderBy(F.try_divide("limit", "weight").asc_nulls_last(), "source_key")
-    everything = by_reserve.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = by_reserve.rowsBetween(Window.unboundedPreceding, -1)
-    words_left = share * F.sum("source_size").over(everything) - F.zeroifnull(F.sum("limit").over(earlier))
-    weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
-    levels = weighted.withColumn("level", F.try_divide(words_left, weight_left))
-    target = F.least("limit", F.col("weight") * F.zeroifnull(F.max("level").over(everything)))
-    return levels.select("source_key", "source_size", target.alias("target"))
+def _words_per_weight(sources: DataFrame, share: float) -> float:
+    """Share out what the sources at their limit cannot give, until no further source reaches its own."""
+    level, n_dry = 0.0, None
+    while True:
+        is_dry = F.col("limit") <= F.col("weight") * level
+        words_left = share * F.sum("source_size") - F.zeroifnull(F.sum(F.when(is_dry, F.col("limit"))))
+        weight_left = F.sum(F.when(~is_dry, F.col("weight")))
+        raised, count = sources.agg(F.try_divide(words_left, weight_left), F.count_if(is_dry)).first()
+        if raised is None or count == n_dry:
+            return level
+        level, n_dry = max(level, raised), count
 
 
-def _weight(weights: Weights) -> Column:
+def _with_weight(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in weights.items())
-        return F.coalesce(*named, F.lit(0.0))
-    position = F.row_number().over(Window.orderBy("source_key")) - 1
-    return F.array(*(F.lit(float(weight)) for weight in weights))[position % len(weights)]
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    pattern = F.array(*(F.lit(float(weight)) for weight in weights))
+    numbered = _sum_before(sources, [], ["source_key"], F.lit(1))
+    return numbered.withColumn("weight", pattern[F.col("before") % len(weights)])

@@ -62,6 +62,17 @@ def test_odd_rows_and_a_hot_source_give_the_same_mix_every_time(spark, many_task
     assert Counter(row.doc_id for row in mixed.select("doc_id").collect()) == planned
 
 
+def test_thousands_of_sources_get_their_weights_in_order(spark, many_tasks):
+    rows = [(n, "word " * (1 + 3_000 // (1 + n * 7 % 3_000)), f"host-{n % 2_500}") for n in range(3_000)]
+    assert_sound(plan_mix(frame(spark, rows, DOCS), (1, 2, 3)).collect(), rows)
+
+
+def test_a_mix_larger_than_all_limits_takes_every_weighted_source_to_its_limit(spark):
+    docs = frame(spark, [(1, "one two", "a"), (2, "one two three", "b"), (3, "one", "unnamed")], DOCS)
+    plan = plan_mix(docs, {"a": 0.1, "b": 0.7}, share=10)
+    assert sorted(plan.select("doc_id", "target", "copies").collect()) == [(1, 6, 3), (2, 9, 3), (3, 0, 0)]
+
+
 def test_quality_decides_the_chance_to_be_sampled(spark):
     rows = [(n, "one word", "a" if n < 4_000 else "unnamed") for n in range(4_100)]
     quality = F.expr("CASE doc_id % 4 WHEN 0 THEN 9 WHEN 1 THEN 1 WHEN 2 THEN double('nan') END")
