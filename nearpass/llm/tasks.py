@@ -19,6 +19,7 @@ from nearpass.sources.files import Location
 # About this much text, and the arrays made from it, stay in a core's cache.
 BATCH_BYTES = 1 << 19
 
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _ROW_BYTES = 64
 _contexts_with_package = weakref.WeakSet()
 
@@ -39,11 +40,21 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(spark.sparkContext)
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless it names a size of its own.
+
+    By default a batch has up to 64 MB, and each task keeps several copies of it outside the heap.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
 def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], return_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function that hands whole texts to ``compute``, a small batch at a time."""
     ship_package(spark)
+    limit_transfers(spark)
 
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in _text_slices(texts, BATCH_BYTES)])

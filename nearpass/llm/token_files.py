@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from nearpass.llm.arrays import bounds_of, slices_of
 from nearpass.llm.range_coder import decode_block, encode_block
-from nearpass.llm.tasks import ship_package, text_batches
+from nearpass.llm.tasks import limit_transfers, ship_package, text_batches
 from nearpass.llm.tokenizing import TextEncoder
 from nearpass.llm.words import cut_bytes
 from nearpass.sources.files import Location
@@ -69,6 +69,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     ship_package(spark)
+    limit_transfers(spark)
     definition = Path(tokenizer_path).read_bytes()
     # A worker keeps a broadcast value between tasks, and with it the words that the encoder has met.
     encoder = spark.sparkContext.broadcast(TextEncoder(definition.decode()))
