@@ -30,19 +30,61 @@ def snapshot(approaches: DataFrame, day: date | None = None) -> DataFrame:
 
 
 def body_rollup(approaches: DataFrame) -> DataFrame:
-    """Totals per month and orbiting body, per month, per body and overall; null stands for all."""
-    return (
+    """Totals per month and orbiting body, per month, per body and overall; null stands for all.
+
+    Each total counts an object at just one of its approaches, so all figures add up from the cells of month and body.
+    A distinct count would hold every object in memory once for each total that it is part of.
+    """
+    firsts = _firsts_of_object()
+    cells = (
         approaches.withColumns({MONTH: month_key(), "body": fold_ascii("orbiting_body")})
-        .cube(MONTH, "body")
+        .withColumns(firsts)
+        .groupBy(MONTH, "body")
         .agg(
             F.count("*").alias("n_approaches"),
-            F.count_distinct("neo_id").alias("n_objects"),
+            *(F.count(F.when(F.col(name), F.col("neo_id"))).alias(name) for name in firsts),
             F.count_if(is_hazardous()).alias("n_hazardous"),
-            (F.count_if(is_hazardous()) / F.count("*")).alias("hazardous_share"),
             F.min(known("miss_distance_km")).alias("min_miss_km"),
-            F.avg(known("relative_velocity_kmh")).alias("avg_velocity_kmh"),
+            F.sum(known("relative_velocity_kmh")).alias("velocity_sum"),
+            F.count(known("relative_velocity_kmh")).alias("n_velocities"),
         )
     )
+    all_months, all_bodies = F.grouping(MONTH) == 1, F.grouping("body") == 1
+    n_objects = (
+        F.when(all_months & all_bodies, F.sum("first_overall"))
+        .when(all_months, F.sum("first_at_body"))
+        .when(all_bodies, F.sum("first_in_month"))
+        .otherwise(F.sum("first_in_cell"))
+    )
+    return cells.cube(MONTH, "body").agg(
+        F.sum("n_approaches").alias("n_approaches"),
+        n_objects.alias("n_objects"),
+        F.sum("n_hazardous").alias("n_hazardous"),
+        (F.sum("n_hazardous") / F.sum("n_approaches")).alias("hazardous_share"),
+        F.min("min_miss_km").alias("min_miss_km"),
+        F.try_divide(F.sum("velocity_sum"), F.sum("n_velocities")).alias("avg_velocity_kmh"),
+    )
+
+
+def _firsts_of_object() -> dict[str, Column]:
+    """Conditions that each hold for one approach of an object: overall, per body, per month, and per both.
+
+    One sort serves all four. An object has at most one current row per date, so the calendar bounds its window.
+    """
+    passes = Window.partitionBy("neo_id").orderBy("body", MONTH)
+    month = F.coalesce(MONTH, F.lit(0))  # A set would leave out null.
+    months_seen = F.collect_set(month).over(passes.rowsBetween(Window.unboundedPreceding, -1))
+
+    def changes(name: str) -> Column:
+        return ~F.lag(name).over(passes).eqNullSafe(F.col(name))
+
+    first = F.row_number().over(passes) == 1
+    return {
+        "first_overall": first,
+        "first_at_body": first | changes("body"),
+        "first_in_month": ~F.array_contains(months_seen, month),
+        "first_in_cell": first | changes("body") | changes(MONTH),
+    }
 
 
 def monthly_leaders(approaches: DataFrame, top: int = 10) -> DataFrame:

@@ -2,13 +2,18 @@
 
 import math
 from datetime import date, datetime, timezone
+from itertools import combinations_with_replacement, product
+
+from pyspark.sql import functions as F
 
 from nearpass import DayRange
+from nearpass.functions.dates import month_key
 from nearpass.operators.revisions import validity_intervals
 from nearpass.operators.versions import approaching_on, current_rows, state_as_of
 from nearpass.quality.warehouse import missing_stretches, redated_pairs, volume_anomalies
 from nearpass.queries import dataset
 from nearpass.reports import dashboards, hazards, objects
+from nearpass.schemas import MONTH
 from tests.compare import plan_of
 from tests.rows import DAY, day, frame, raw, stored, tuples
 
@@ -78,6 +83,24 @@ def test_an_object_passing_twice_in_a_window_counts_once(spark):
     assert figures == [(1, 1), (1, 1), (2, 1), (1, 1), (1, 1), (0, 0)]
 
 
+def test_the_rollup_holds_no_group_per_object_and_sorts_once(spark):
+    plan = plan_of(dashboards.body_rollup(frame(spark, [stored("a"), stored("b")]))).splitlines()
+    group_keys = [line for line in plan if line.startswith("Keys")]
+    assert group_keys and not [keys for keys in group_keys if "neo_id" in keys]
+    assert sum(line.endswith(") Sort") for line in plan) == 1
+
+
+def test_the_rollup_counts_an_object_once_in_each_total(spark):
+    cells = list(product([day(0), day(31), day(62), None], ["earth", "mars", "", None]))
+    routes = [*enumerate(combinations_with_replacement(cells, 3)), (None, cells)]
+    rows = [stored(None if n is None else str(n), on, orbiting_body=body) for n, route in routes for on, body in route]
+    approaches = frame(spark, rows).repartition(3)
+    expected = approaches.select(month_key().alias(MONTH), "orbiting_body", "neo_id").cube(MONTH, "orbiting_body")
+    counted = tuples(dashboards.body_rollup(approaches), MONTH, "body", "n_approaches", "n_objects")
+    assert len(counted) == 25
+    assert counted == tuples(expected.agg(F.count("*"), F.count_distinct("neo_id")))
+
+
 def test_an_episode_runs_across_the_end_of_a_month(spark):
     dates = [date(2026, 7, 31), date(2026, 8, 1), date(2026, 8, 3)]
     episodes = objects.episodes(frame(spark, [stored(on=on) for on in dates]))
